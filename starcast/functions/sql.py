@@ -6,7 +6,7 @@ per column, where ``Column`` operators take several calls per node.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,9 @@ def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """Return a generator that turns each input row into one row per mapping of names to SQL."""
     structs = (", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows)
     return F.expr(f"inline(array({', '.join(f'named_struct({fields})' for fields in structs)}))")
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, float | int | str | None]]) -> DataFrame:
+    """Return a few rows of Python values as a DataFrame, without starting a Python worker."""
+    values = ({name: literal(value) for name, value in row.items()} for row in rows)
+    return spark.range(1, numPartitions=1).select(as_rows(values))

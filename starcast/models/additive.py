@@ -14,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.sql import literal
+from starcast.functions.sql import constant_rows, literal
 from starcast.functions.statistics import without_noise
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
+from starcast.sources.tables import with_stars
 
 FACTORS = ("movie_id", "user_id", "genres", "movie_age")
 DEFAULT_LAMBDA = 4.75
@@ -72,8 +73,8 @@ class AdditiveModel:
         """The factors in fitting order."""
         return [term.factor for term in self.terms]
 
-    def predict(self, rows: DataFrame, *extra_lookups: DataFrame) -> DataFrame:
-        """Score ``rows``, joining any ``extra_lookups`` in the same shuffles.
+    def predict(self, rows: DataFrame, *more_lookups: DataFrame) -> DataFrame:
+        """Score ``rows``, which need a column per factor; ``more_lookups`` join in the same shuffles.
 
         Adds ``mu``, one ``<factor>_effect`` each (null if missing), the unclipped ``prediction``,
         ``fallback`` where that is mu alone, and ``partial_prediction``: mu plus the known effects.
@@ -82,7 +83,7 @@ class AdditiveModel:
         tables = (self.effects[factor].selectExpr(factor, f"effect AS {factor}_effect") for factor in self.factors)
         mu = f"double({literal(self.mu)})"
         total = " + ".join([mu, *names])
-        return lookup(rows, *tables, *extra_lookups).selectExpr(
+        return lookup(rows, *tables, *more_lookups).selectExpr(
             "*",
             f"{mu} AS mu",
             f"coalesce({total}, {mu}) AS prediction",
@@ -90,6 +91,11 @@ class AdditiveModel:
             " + ".join([mu, *(f"coalesce({name}, 0)" for name in names)]) + " AS partial_prediction",
         )
 
+    def pair_residuals(self, rows: DataFrame) -> DataFrame:
+        """Return the ``value`` that the model leaves unexplained per user and movie, averaging repeats."""
+        per_pair = self.predict(with_stars(rows)).groupBy("user_id", "movie_id")
+        return per_pair.agg(F.expr("avg(rating - partial_prediction) AS value"))
+
     def listing(self) -> DataFrame:
         """Return all effects as one table of ``factor``, ``factor_value`` as text, ``n_rows`` and ``effect``."""
         listed = union_all(
@@ -101,7 +107,5 @@ class AdditiveModel:
     def listing_with_mean(self) -> DataFrame:
         """Return ``listing`` and one more row, with factor ``mu``, for the global mean."""
         listed = self.listing()
-        mean = listed.sparkSession.range(1, numPartitions=1).select(
-            F.lit("mu"), F.lit(None), F.lit(self.n_rows), F.lit(self.mu)
-        )
-        return listed.union(mean)
+        mean = constant_rows(listed.sparkSession, [{"factor": "mu", "n_rows": self.n_rows, "effect": self.mu}])
+        return union_all([listed, mean])

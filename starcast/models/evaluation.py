@@ -1,5 +1,6 @@
 """Scoring additive models on held-out ratings."""
 
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -7,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.sql import as_rows, literal
-from starcast.functions.statistics import rmse
+from starcast.functions.statistics import DECIMALS, rmse
 from starcast.models.additive import EVERY_ROW, Recipe
 from starcast.models.fitting import EffectFitter
 from starcast.sources.tables import with_stars
 
+# Each trial widens the effect tables by a column, so longer lists are fitted in batches.
+TRIALS_PER_FIT = 48
+
 
 class Trial(NamedTuple):
     """A recipe to score on the rows that pass the SQL test ``scored``; ``labels`` name its result."""
@@ -54,6 +58,18 @@ def score_trials(fitter: EffectFitter, rows: DataFrame, trials: Sequence[Trial])
     return with_errors.selectExpr(*map(" AS ".join, aggregates.items())).select(as_rows(results))
 
 
+def recipe_errors(fitter: EffectFitter, rows: DataFrame, recipes: Sequence[Recipe]) -> dict[Recipe, float | None]:
+    """Return the RMSE of each recipe on ``rows``, for searches that choose what to try next."""
+    trials = [Trial({"number": number}, recipe) for number, recipe in enumerate(recipes)]
+    scores = dict(score_trials(fitter, rows, trials).select("number", "rmse").collect())
+    return {recipe: scores[number] for number, recipe in enumerate(recipes)}
+
+
+def comparable(error: float | None) -> float:
+    """Return an error as searches rank it: without floating-point noise, and worst if undefined."""
+    return math.inf if error is None else round(error, DECIMALS)
+
+
 def error_summary(predictions: DataFrame, *groups: str) -> DataFrame:
     """Return ``n_rows``, ``fallback_rows`` and ``rmse`` of scored rows, overall or per group."""
     return predictions.groupBy(*groups).agg(

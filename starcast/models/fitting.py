@@ -85,7 +85,7 @@ class EffectFitter:
         for prefix in recipe.prefixes():
             step = _Step.last_of(prefix)
             table, totals = self._fitted[step]
-            columns = (step.factor, f"{totals.n_rows} AS n_rows", f"{self._effect(prefix)} AS effect")
+            columns = (step.factor, f"{totals.n_rows} AS n_rows", f"{self.effect_sql(prefix)} AS effect")
             effects[step.factor] = table.where(f"{totals.n_rows} > 0").selectExpr(*columns)
         n_rows, mu = self._subsets[recipe.subset]
         return AdditiveModel(mu, n_rows, recipe.terms, effects)
@@ -102,21 +102,27 @@ class EffectFitter:
         """Return SQL for the recipe's mu, which is null without training rows."""
         return f"double({literal(self._subsets[recipe.subset][1])})"
 
+    def effect_sql(self, recipe: Recipe) -> str:
+        """Return SQL for an attached row's effect of the recipe's last term, null if it is missing."""
+        _, totals = self._fitted[_Step.last_of(recipe)]
+        return f"{totals.residual} / (double({totals.n_rows}) + {recipe.terms[-1].lam!r}D)"
+
+    def support_sql(self, recipe: Recipe) -> str:
+        """Return SQL for the number of training rows behind that effect."""
+        _, totals = self._fitted[_Step.last_of(recipe)]
+        return f"coalesce({totals.n_rows}, 0L)"
+
     def fallback_sql(self, recipe: Recipe) -> str:
         """Return SQL that is true for an attached row that lacks one of the recipe's effects."""
-        counts = (self._fitted[_Step.last_of(prefix)][1].n_rows for prefix in recipe.prefixes())
-        return "(" + (" OR ".join(f"coalesce({n_rows}, 0L) = 0L" for n_rows in counts) or "false") + ")"
+        missing = " OR ".join(f"{self.support_sql(prefix)} = 0L" for prefix in recipe.prefixes())
+        return f"({missing or 'false'})"
 
     def prediction_sql(self, recipe: Recipe) -> str:
         """Return SQL for the prediction of an attached row."""
         return f"({self.mean_sql(recipe)} + coalesce({self._effect_sum(recipe.prefixes())}, 0D))"
 
-    def _effect(self, recipe: Recipe) -> str:
-        _, totals = self._fitted[_Step.last_of(recipe)]
-        return f"{totals.residual} / (double({totals.n_rows}) + {recipe.terms[-1].lam!r}D)"
-
     def _effect_sum(self, prefixes: Sequence[Recipe]) -> str:
-        return " + ".join(map(self._effect, prefixes)) or "0D"
+        return " + ".join(map(self.effect_sql, prefixes)) or "0D"
 
     def _with_totals(self, rows: DataFrame, prefixes: Iterable[Recipe]) -> DataFrame:
         wanted: dict[DataFrame, dict[str, None]] = {}
@@ -149,8 +155,11 @@ class EffectFitter:
         """Compute ``steps``, none of which depends on another, in one pass over ``source``."""
         factors = list(dict.fromkeys(step.factor for step in steps))
         rows, aggregates, totals = self._residual_sums(source, steps, self.mean_sql)
-        tables = dict(zip(factors, _aggregate_by_each(rows, factors, aggregates)))
-        self._fitted |= {step: (tables[step.factor], totals[step.after]) for step in steps}
+        for factor, table in zip(factors, _aggregate_by_each(rows, factors, aggregates)):
+            own = {step: totals[step.after] for step in steps if step.factor == factor}
+            names = {column: f"{column}_{factor}" for columns in own.values() for column in columns}
+            named = table.selectExpr(factor, *map(" AS ".join, names.items()))
+            self._fitted |= {step: (named, _Totals(*map(names.get, columns))) for step, columns in own.items()}
 
     def _residual_sums(
         self, source: _Source, steps: Sequence[_Step], offset: Callable[[Recipe], str]

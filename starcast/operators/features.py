@@ -70,6 +70,8 @@ def with_activity_counts(rows: DataFrame, counted_in: DataFrame | None = None) -
     return lookup(rows, *counts).select(*rows.columns, "user_count", "movie_count")
 
 
-def with_explored_features(rows: DataFrame) -> DataFrame:
-    """Complete ``NUMERIC_FEATURES`` on rows that have ``movie_age``, counting within these rows."""
-    return with_activity_counts(with_month_and_hour(rows))
+def with_all_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``genres`` and the ``NUMERIC_FEATURES``, with at most one shuffle by movie and one by user."""
+    joined = lookup(ratings, movie_traits(movies), *activity_counts(ratings))
+    added = ("genres", "movie_age", "rating_month", "rating_hour", "user_count", "movie_count")
+    return with_month_and_hour(with_movie_age(joined)).select(*ratings.columns, *added)

@@ -10,6 +10,7 @@ from starcast.sources.tables import ID_COLUMNS
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
+MUCH_SMALLER = 50
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,21 +31,32 @@ def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """
     small, large = [], {}
     for table in tables:
-        (small if fits_broadcast(table) else large.setdefault(table.columns[0], [])).append(table)
+        if fits_broadcast(table):
+            small.append(table)
+        else:
+            large.setdefault(table.columns[0], []).append(_needed_part(table, rows))
     joined = rows
     for key, same_key in large.items():
         joined = _salted_join(joined, key, same_key, _hot_key_test(rows, key))
     for table in small:
-        joined = _left_join(joined, F.broadcast(table), table.columns[0])
+        joined = _join(joined, F.broadcast(table), table.columns[:1], "left")
     return joined
 
 
-def _left_join(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     if keys[0] in ID_COLUMNS:
-        return rows.join(table, list(keys), "left")
+        return left.join(right, keys, how)
     renamed = {key: f"_matched_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), same_keys, "left").drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def _needed_part(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Filter a large table by the keys of a much smaller batch, so that little of it is shuffled."""
+    if not fits_broadcast(rows) or estimated_bytes(rows) * MUCH_SMALLER > estimated_bytes(table):
+        return table
+    key = table.columns[0]
+    return _join(table, F.broadcast(rows.select(key)), [key], "left_semi")
 
 
 def _salted_join(rows: DataFrame, key: str, tables: list[DataFrame], is_hot: str) -> DataFrame:
@@ -57,7 +69,7 @@ def _salted_join(rows: DataFrame, key: str, tables: list[DataFrame], is_hot: str
     every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     joined = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
     for table in tables:
-        joined = _left_join(joined, table.withColumn("_salt", every_salt), key, "_salt")
+        joined = _join(joined, table.withColumn("_salt", every_salt), [key, "_salt"], "left")
     return joined.drop("_salt")
 
 

@@ -1,7 +1,7 @@
-"""Small metadata operations on whichever Hadoop file system a path belongs to."""
+"""File operations on whichever Hadoop file system a path belongs to."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,6 +24,18 @@ def matches_anything(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents, unless they exist."""
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet to the new folder ``path``; return a scan of it, in ``spark`` if given."""
+    rows.write.parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small UTF-8 file; an existing file is an error, never overwritten."""
     system, location = resolve(spark, path)

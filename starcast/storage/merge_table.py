@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.operators.joins import fits_broadcast
-from starcast.storage.versions import SNAPSHOT, VersionedFolder
+from starcast.storage.versions import SNAPSHOT, VersionedFolder, batch_label
 
 MAX_PENDING_CHANGES = 32
 
@@ -36,15 +37,11 @@ class MergeTable:
         """Merge ``rows`` into the table, atomically. A ``batch_id`` is applied at most once."""
         if batch_id is None:
             self._write(self._merged(rows), "changes")
-        elif not self.has_batch(batch_id):
-            self._write(self._merged(rows), f"batch-{batch_id}")
+        elif not self._store.has(batch_label(batch_id)):
+            self._write(self._merged(rows), batch_label(batch_id))
         if len(self._live_paths()[1]) >= MAX_PENDING_CHANGES:
             self.compact()
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Tell whether the batch with this id has been applied."""
-        return any(version.label == f"batch-{batch_id}" for version in self._store.versions())
-
     def compact(self) -> None:
         """Fold the pending changes into a new snapshot, so that reading is a plain scan again."""
         if self._live_paths()[1]:
@@ -80,7 +77,7 @@ class MergeTable:
         return snapshot, changes
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows.groupBy(*self.keys))
+        return self.merge(rows.groupBy(*self.keys)).select(*StructType.fromDDL(self.schema).names)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -88,3 +85,14 @@ class MergeTable:
     def _write(self, rows: DataFrame, label: str) -> None:
         with self._store.new_version(label) as path:
             rows.write.parquet(path)
+
+
+def add_up(*columns: str) -> Callable[[GroupedData], DataFrame]:
+    """Return the merge rule that sums ``columns``."""
+    return lambda same_key: same_key.agg(*(F.expr(f"sum({name}) AS {name}") for name in columns))
+
+
+def keep_greatest(*columns: str) -> Callable[[GroupedData], DataFrame]:
+    """Return the merge rule that keeps the row that is greatest by ``columns``, null being smallest."""
+    greatest = f"max(struct({', '.join(columns)})) AS _kept"
+    return lambda same_key: same_key.agg(F.expr(greatest)).select("*", "_kept.*").drop("_kept")

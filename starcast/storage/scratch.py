@@ -36,12 +36,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
+    spark = spark or rows.sparkSession
     path = _new_table_path(spark)
-    rows.write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = files.write_table(rows, path, spark)
     _written[stored] = path
     return stored
 
@@ -56,17 +55,19 @@ def materialize_parts(rows: DataFrame, column: str, groups: Iterable[Iterable[in
     path = _new_table_path(spark)
     rows.write.partitionBy(column).parquet(path)
     present = set(files.list_names(spark, path))
-    shape = rows.drop(column)
+    schema = rows.drop(column).schema
 
     def scan(values: Iterable[int]) -> DataFrame:
         folders = [f"{path}/{name}" for value in values if (name := f"{column}={value}") in present]
-        return spark.read.schema(shape.schema).parquet(*folders) if folders else shape.limit(0)
+        return spark.read.schema(schema).parquet(*folders)
 
-    return [scan(values) for values in groups]
+    parts = [scan(values) for values in groups]
+    _written.update(dict.fromkeys(parts, path))
+    return parts
 
 
 def discard(*tables: DataFrame) -> None:
-    """Free results of ``materialize`` that nothing will read again; other frames are left alone."""
+    """Free the scratch tables behind scans that this module returned; other frames are left alone."""
     for table in tables:
         if path := _written.pop(table, None):
             system, location = files.resolve(table.sparkSession, path)

@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import in_parallel
 from starcast.storage import files
+from starcast.storage.scratch import output_folder
 
 SNAPSHOT = "snapshot"
 
 
+def batch_label(batch_id: int) -> str:
+    """Return the label under which a numbered batch is committed."""
+    return f"batch-{batch_id:d}"
+
+
 class Version(NamedTuple):
     """One committed write: what the writer called it, and where its files are."""
 
@@ -37,6 +43,10 @@ class VersionedFolder:
         names = files.list_names(self.spark, f"{self.folder}/_committed")
         return [Version(name.split("-", 2)[2], f"{self.folder}/{name}") for name in names]
 
+    def has(self, label: str) -> bool:
+        """Tell whether a version with this label has been committed."""
+        return any(version.label == label for version in self.versions())
+
     def current(self) -> str:
         """Return the path of the latest committed version."""
         versions = self.versions()
@@ -54,9 +64,30 @@ class VersionedFolder:
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store the named tables together as the new current version, and return scans of them."""
         with self.new_version() as path:
-            in_parallel(self.spark, lambda name: tables[name].write.parquet(f"{path}/{name}"), tables)
-        return {name: self.spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in tables.items()}
+            scans = in_parallel(self.spark, lambda name: files.write_table(tables[name], f"{path}/{name}"), tables)
+        return dict(zip(tables, scans))
 
     def read(self, name: str) -> DataFrame:
         """Return one table of the current version."""
         return self.spark.read.parquet(f"{self.current()}/{name}")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Return all tables that ``publish`` stored in the current version."""
+        path = self.current()
+        return {name: self.spark.read.parquet(f"{path}/{name}") for name in files.list_names(self.spark, path)}
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows`` to a table that grows by batches, unless this batch is already in it."""
+        if not self.has(batch_label(batch_id)):
+            with self.new_version(batch_label(batch_id)) as path:
+                rows.write.parquet(path)
+
+    def read_appended(self, schema: str) -> DataFrame:
+        """Return the rows of all appended batches."""
+        return self.spark.read.schema(schema).parquet(*(version.path for version in self.versions()))
+
+
+def publish(tables: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
+    """Publish a job's tables in ``output_dir``, or in a new shared folder, and return them as read back."""
+    spark = next(iter(tables.values())).sparkSession
+    return VersionedFolder(spark, output_folder(spark, output_dir)).publish(tables)
