@@ -21,6 +21,12 @@ def literal(value: float | int | str | None) -> str:
     return str(value)
 
 
+def choose(column: str, cases: Mapping[int, str], otherwise: str = "NULL") -> str:
+    """Return SQL that picks one of ``cases`` by the value of an integer ``column``."""
+    branches = " ".join(f"WHEN {value} THEN {sql}" for value, sql in sorted(cases.items()))
+    return f"CASE {column} {branches} ELSE {otherwise} END" if cases else otherwise
+
+
 def as_rows(rows: Iterable[Mapping[str, str]]) -> Column:
     """Return a generator that turns each input row into one row per mapping of names to SQL."""
     structs = (", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows)

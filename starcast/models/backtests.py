@@ -1,11 +1,15 @@
 """How the model's error depends on which ratings it was given: earlier years, or a share of all."""
 
+from collections.abc import Callable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_year
 from starcast.functions.hashing import seeded_bucket
+from starcast.functions.sql import choose
+from starcast.functions.statistics import rmse
 from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, Recipe
 from starcast.models.evaluation import TRIALS_PER_FIT, Trial, score_trials
 from starcast.models.fitting import EffectFitter
@@ -20,16 +24,10 @@ def backtest_by_year(rows: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Score every UTC year but the first with a model of all earlier years, fitting the years together."""
     dated = materialize(with_stars(rows).select(*FACTORS, "rating", utc_year("ts").alias("rating_year")))
     years = sorted(year for (year,) in dated.select("rating_year").distinct().collect())
-    trials = [
-        Trial({"rating_year": year}, Recipe.of(lam=lam, subset=f"rating_year < {year}"), f"rating_year = {year}")
-        for year in years[1:]
-    ]
-    if not trials:
-        counts = "rating_year int, train_rows bigint, test_rows bigint, fallback_rows bigint"
-        return rows.sparkSession.createDataFrame([], f"{counts}, rmse double, baseline_rmse double")
     fitter = EffectFitter(dated)
     # Each year has its own row counts as well as its own sums, so it takes two columns.
-    return union_all(score_trials(fitter, dated, batch) for batch in batched(trials, TRIALS_PER_FIT // 2))
+    batches = list(batched(years[1:], TRIALS_PER_FIT // 2)) or [()]
+    return union_all(_score_years(fitter, dated, batch, lam) for batch in batches)
 
 
 def errors_by_train_share(
@@ -39,3 +37,26 @@ def errors_by_train_share(
     bucketed = materialize(train.select(*FACTORS, "rating", seeded_bucket(seed, 10).alias("bucket")))
     trials = [Trial({"tenths": tenths}, Recipe.of(lam=lam, subset=f"bucket < {tenths}")) for tenths in range(1, 11)]
     return score_trials(EffectFitter(bucketed), test, trials).select("tenths", "train_rows", "fallback_rows", "rmse")
+
+
+def _score_years(fitter: EffectFitter, dated: DataFrame, years: Sequence[int], lam: float) -> DataFrame:
+    recipes = {year: Recipe.of(lam=lam, subset=f"rating_year < {year}") for year in years}
+    fitter.fit(recipes.values())
+
+    def of_own_year(sql: Callable[[Recipe], str], otherwise: str) -> str:
+        return choose("rating_year", {year: sql(recipe) for year, recipe in recipes.items()}, otherwise)
+
+    scored = fitter.attach(dated.where(F.col("rating_year").isin(*years)), recipes.values()).selectExpr(
+        "rating_year",
+        "rating",
+        of_own_year(lambda recipe: f"{fitter.train_rows(recipe)}L", "0L") + " AS train_rows",
+        of_own_year(fitter.fallback_sql, "true") + " AS fallback",
+        of_own_year(fitter.prediction_sql, "0D") + " AS prediction",
+        of_own_year(fitter.mean_sql, "0D") + " AS mu",
+    )
+    return scored.groupBy("rating_year", "train_rows").agg(
+        F.count("*").alias("test_rows"),
+        F.count_if("fallback").alias("fallback_rows"),
+        rmse().alias("rmse"),
+        rmse("mu").alias("baseline_rmse"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.sql import as_rows, literal
 from starcast.functions.statistics import DECIMALS, rmse
-from starcast.models.additive import EVERY_ROW, Recipe
+from starcast.models.additive import Recipe
 from starcast.models.fitting import EffectFitter
 from starcast.sources.tables import with_stars
 
@@ -18,44 +18,35 @@ TRIALS_PER_FIT = 48
 
 
 class Trial(NamedTuple):
-    """A recipe to score on the rows that pass the SQL test ``scored``; ``labels`` name its result."""
+    """A recipe to score, and the columns that name it in the result."""
 
     labels: Mapping[str, float | int | str]
     recipe: Recipe
-    scored: str = EVERY_ROW
 
 
 def score_trials(fitter: EffectFitter, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Fit the trials together and score them all in one pass over ``rows``.
 
-    Returns one row per trial: its labels, ``train_rows``, ``test_rows``, ``fallback_rows``,
-    ``rmse``, and ``baseline_rmse``, the error of always predicting mu.
+    Returns one row per trial: its labels, ``train_rows``, ``fallback_rows`` and ``rmse``.
     """
     recipes = [trial.recipe for trial in trials]
     fitter.fit(recipes)
-    errors: dict[str, str] = {}
     aggregates: dict[str, str] = {}
 
     def total(sql: str) -> str:
         return aggregates.setdefault(sql, f"_total_{len(aggregates)}")
 
-    def root_mean_square(prediction: str, scored: str) -> str:
-        error = errors.setdefault(f"rating - {prediction}", f"_error_{len(errors)}")
-        return f"sqrt({total(f'sum(if({scored}, {error} * {error}, NULL))')} / {total(f'count_if({scored})')})"
-
     results = [
         {
             **{name: literal(value) for name, value in labels.items()},
             "train_rows": f"{fitter.train_rows(recipe)}L",
-            "test_rows": total(f"count_if({scored})"),
-            "fallback_rows": total(f"count_if(({scored}) AND {fitter.fallback_sql(recipe)})"),
-            "rmse": root_mean_square(fitter.prediction_sql(recipe), scored),
-            "baseline_rmse": root_mean_square(fitter.mean_sql(recipe), scored),
+            "fallback_rows": total(f"count_if({fitter.fallback_sql(recipe)})"),
+            "squares": total(f"sum(pow(rating - {fitter.prediction_sql(recipe)}, 2D))"),
         }
-        for labels, recipe, scored in trials
+        for labels, recipe in trials
     ]
-    with_errors = fitter.attach(with_stars(rows), recipes).selectExpr("*", *map(" AS ".join, errors.items()))
-    return with_errors.selectExpr(*map(" AS ".join, aggregates.items())).select(as_rows(results))
+    totals = fitter.attach(with_stars(rows), recipes).selectExpr("count(*) AS n", *map(" AS ".join, aggregates.items()))
+    return totals.select(as_rows(results), "n").withColumn("rmse", F.expr("sqrt(squares / n)")).drop("squares", "n")
 
 
 def recipe_errors(fitter: EffectFitter, rows: DataFrame, recipes: Sequence[Recipe]) -> dict[Recipe, float | None]:

@@ -4,6 +4,9 @@ Each quartile bin of the rating gives its first ``ceil(n * share)`` rows in seed
 Ranking within four strata would put the table on four tasks. Instead, a histogram of hash
 positions locates the last drawn row of each stratum, and the draw becomes a comparison with it.
 Only the histogram and the few rows around each boundary are collected.
+
+Hashes are evenly spread, so a draw of a tenth ends close to a tenth of the hash range. Rows well
+beyond that are set aside at the start: they are counted, but never ranked or written again.
 """
 
 import math
@@ -14,22 +17,56 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.functions.hashing import POSITIONS, seeded_digest, seeded_position
-from starcast.functions.sql import literal
-from starcast.operators.partitions import repeat_rows, spread
+from starcast.functions.sql import choose, literal
+from starcast.operators.partitions import repeat_rows
 from starcast.operators.ranking import with_running_total
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_parts, scan_together
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
-BINS_PER_SIDE = 128
+REACH_MARGIN = 1.2
+BINS_PER_SIDE = 64
 MAX_HISTOGRAM_ROWS = 50_000
 MAX_BOUNDARY_ROWS = 5_000
 
 
+class Pool(NamedTuple):
+    """Two stored tables of ratings with the columns in ``schema``.
+
+    ``near`` rows have a hash position below ``reach`` for one of ``seeds``, and carry their
+    positions in extra columns. ``far`` rows are all the others.
+    """
+
+    near: DataFrame
+    far: DataFrame
+    schema: StructType
+    seeds: tuple[int, ...]
+    reach: int
+
+
+class Draw(NamedTuple):
+    """The near rows of ``pool``, ``marked`` with ``stratum`` and ``held_out``. No far row is drawn."""
+
+    pool: Pool
+    marked: DataFrame
+    stratum: Column
+
+
+class _Bin(NamedTuple):
+    """The ``n_rows`` of one rating value or stratum whose positions, ``low`` to ``high``, share a bin."""
+
+    key: float
+    bin: int
+    n_rows: int
+    low: int
+    high: int
+
+
 class _Window(NamedTuple):
     """Hash positions ``low`` to ``high`` hold ``n_rows`` of a stratum, and the first ``wanted`` are drawn."""
 
@@ -52,58 +89,66 @@ class _Boundary(NamedTuple):
     copies_left: int
 
 
-def position_column(seed: int) -> str:
-    """Return the name under which ``with_positions`` stores the hash position for ``seed``."""
-    return f"_position_{seed:d}".replace("-", "minus_")
-
-
-def with_positions(ratings: DataFrame, *seeds: int) -> DataFrame:
-    """Drop null ratings and store the rest with their hash positions, so that each is hashed once."""
-    positions = {position_column(seed): seeded_position(seed) for seed in seeds}
-    return materialize(spread(with_stars(ratings)).withColumns(positions))
-
-
 def exact_share(share: float) -> Fraction:
     """Return ``share`` as the fraction it was written as, so that a tenth of 30 is exactly 3."""
     if not 0 < share <= 1:
         raise ValueError(f"a share must be above 0 and at most 1, not {share}")
-    return Fraction(share).limit_denominator(10**6)
+    return Fraction(share).limit_denominator(10**9)
+
 
+def prepare_pool(ratings: DataFrame, share: float, *seeds: int) -> Pool:
+    """Hash the non-null ratings once and store them, ready for draws of ``share`` with any of ``seeds``."""
+    reach = min(math.ceil(exact_share(share) * REACH_MARGIN * POSITIONS), POSITIONS)
+    positions = {_position_column(seed): seeded_position(seed) for seed in seeds}
+    is_near = " OR ".join(f"{name} < {reach}L" for name in positions)
+    kept = {name: F.expr(f"if({is_near}, {name}, NULL)") for name in positions}
+    parted = with_stars(ratings).withColumns(positions).withColumns({**kept, "near": F.expr(f"int({is_near})")})
+    return Pool(*materialize_parts(parted, "near", ([1], [0])), ratings.schema, seeds, reach)
 
-def stratified_draw(rows: DataFrame, seed: int, share: float) -> DataFrame:
-    """Add ``stratum`` and ``held_out`` to rows that ``with_positions`` prepared for ``seed``.
+
+def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
+    """Draw ``share`` of each stratum of ``pool``.
 
     Rows with equal hashes go by rating and then by their other columns. Identical rows may end up
     on different sides, so that the counts are exact.
     """
-    fraction, position = exact_share(share), position_column(seed)
-    stratum, histograms = _measure_strata(rows, position, share)
+    fraction, position = exact_share(share), _position_column(seed)
+    near = pool.near.selectExpr("rating", f"least({position}, {pool.reach}L) AS {position}")
+    stratum, histograms = _measure_strata(near.union(pool.far.selectExpr("rating", f"{pool.reach}L")), position, share)
     windows = {
         number: _locate(bins, math.ceil(fraction * sum(each.n_rows for each in bins)))
         for number, bins in histograms.items()
     }
-    stratified = rows.withColumn("stratum", F.expr(stratum))
+    if any(window.high == pool.reach for window in windows.values()):
+        # A tiny stratum, or one made of many copies, can end its draw anywhere among the hashes.
+        everything = prepare_pool(scan_together(pool.schema, pool.near, pool.far), 1, *pool.seeds)
+        return stratified_draw(everything, seed, share)
+    stratified = pool.near.withColumn("stratum", F.expr(stratum))
     while wide := {number: window for number, window in windows.items() if not window.is_narrow}:
         windows |= _narrow(stratified, position, wide)
-    return _mark_drawn(stratified, _find_boundaries(stratified, seed, windows))
+    return Draw(pool, _mark_drawn(stratified, _find_boundaries(stratified, seed, windows)), F.expr(stratum))
+
+
+def _position_column(seed: int) -> str:
+    return f"_position_{seed:d}".replace("-", "minus_")
 
 
-def _measure_strata(rows: DataFrame, position: str, share: float) -> tuple[str, dict[int, list[Row]]]:
+def _measure_strata(rows: DataFrame, position: str, share: float) -> tuple[str, dict[int, list[_Bin]]]:
     """Return SQL for a row's stratum, and each stratum's histogram of hash positions.
 
     On a star scale, one histogram per rating value gives the quartiles as well. Ratings with many
     distinct values need a separate, distributed search for the quartiles.
     """
     bin_number = _bin_number(position, 0, POSITIONS, share)
-    bins = _histogram(rows, "rating", position, bin_number).limit(MAX_HISTOGRAM_ROWS + 1).collect()
-    if len(bins) <= MAX_HISTOGRAM_ROWS:
+    bins = _histogram(rows, "rating", position, bin_number)
+    if len(bins) < MAX_HISTOGRAM_ROWS:
         cuts = _cuts_of_few_values(bins)
         return _stratum(cuts), _grouped(bins, lambda each: bisect_left(cuts, each.key))
     stratum = _stratum(_cuts_of_many_values(rows))
-    return stratum, _grouped(_histogram(rows, stratum, position, bin_number).collect(), lambda each: each.key)
+    return stratum, _grouped(_histogram(rows, stratum, position, bin_number), lambda each: each.key)
 
 
-def _cuts_of_few_values(bins: list[Row]) -> list[float]:
+def _cuts_of_few_values(bins: list[_Bin]) -> list[float]:
     counts = Counter()
     for each in bins:
         counts[each.key] += each.n_rows
@@ -131,7 +176,8 @@ def _cuts(values: list[float], last_ranks: list[int], total: int) -> list[float]
 
 
 def _stratum(cuts: list[float]) -> str:
-    return " + ".join(f"int(rating > {literal(cut)})" for cut in cuts) or "int(0)"
+    branches = " ".join(f"WHEN rating <= {literal(cut)} THEN {number}" for number, cut in enumerate(cuts))
+    return f"CASE {branches} ELSE {len(cuts)} END" if cuts else "int(0)"
 
 
 def _bin_number(position: str, low: int, high: int, share: float) -> str:
@@ -140,12 +186,14 @@ def _bin_number(position: str, low: int, high: int, share: float) -> str:
     return f"floor({BINS_PER_SIDE} * signum({distance}) * sqrt(sqrt(abs({distance}))))"
 
 
-def _histogram(rows: DataFrame, key: str, position: str, bin_number: str) -> DataFrame:
+def _histogram(rows: DataFrame, key: str, position: str, bin_number: str) -> list[_Bin]:
+    """Return up to ``MAX_HISTOGRAM_ROWS`` bins, which is far more than four strata can fill."""
     binned = rows.selectExpr(f"{key} AS key", f"{bin_number} AS bin", position).groupBy("key", "bin")
-    return binned.agg(*map(F.expr, ("count(*) AS n_rows", f"min({position}) AS low", f"max({position}) AS high")))
+    bins = binned.agg(F.count(position), F.min(position), F.max(position))
+    return [_Bin(*row) for row in bins.limit(MAX_HISTOGRAM_ROWS).collect()]
 
 
-def _locate(bins: list[Row], wanted: int) -> _Window:
+def _locate(bins: list[_Bin], wanted: int) -> _Window:
     """Return the bin that holds row number ``wanted``."""
     for _, parts in sorted(_grouped(bins, lambda each: each.bin).items()):
         n_rows = sum(part.n_rows for part in parts)
@@ -156,17 +204,17 @@ def _locate(bins: list[Row], wanted: int) -> _Window:
 
 
 def _narrow(rows: DataFrame, position: str, windows: Mapping[int, _Window]) -> dict[int, _Window]:
-    bin_number = _per_stratum(
-        {number: _bin_number(position, w.low, w.high, w.wanted / w.n_rows) for number, w in windows.items()}
+    bin_number = choose(
+        "stratum", {number: _bin_number(position, w.low, w.high, w.wanted / w.n_rows) for number, w in windows.items()}
     )
-    bins = _histogram(_inside(rows, position, windows), "stratum", position, bin_number).collect()
+    bins = _histogram(_inside(rows, position, windows), "stratum", position, bin_number)
     histograms = _grouped(bins, lambda each: each.key)
     return {number: _locate(histograms[number], window.wanted) for number, window in windows.items()}
 
 
 def _find_boundaries(rows: DataFrame, seed: int, windows: Mapping[int, _Window]) -> dict[int, _Boundary]:
     """Put the distinct rows of each narrow window in their full order, and find the last one drawn."""
-    position = position_column(seed)
+    position = _position_column(seed)
     identity = f"md5(to_json(struct({', '.join(f'`{name}`' for name in rows.columns)})))"
     distinct = _inside(rows, position, windows).groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
     described = distinct.withColumns({"_digest": seeded_digest(seed), "_identity": F.expr(identity)})
@@ -188,12 +236,12 @@ def _find_boundaries(rows: DataFrame, seed: int, windows: Mapping[int, _Window])
 
 def _mark_drawn(rows: DataFrame, boundaries: Mapping[int, _Boundary]) -> DataFrame:
     """Add ``held_out``. No test can tell copies apart, so those that straddle a boundary are rebuilt."""
-    held_out = F.expr(_per_stratum({number: each.is_drawn for number, each in boundaries.items()}, "false"))
+    held_out = F.expr(choose("stratum", {number: each.is_drawn for number, each in boundaries.items()}, "false"))
     divided = {number: each for number, each in boundaries.items() if each.copies_left}
     if not divided:
         return rows.withColumn("held_out", held_out)
-    straddles = _per_stratum({number: each.is_last for number, each in divided.items()}, "false")
-    sides = _per_stratum({n: f"map(true, {b.copies_drawn}L, false, {b.copies_left}L)" for n, b in divided.items()})
+    straddles = choose("stratum", {number: each.is_last for number, each in divided.items()}, "false")
+    sides = choose("stratum", {n: f"map(true, {b.copies_drawn}L, false, {b.copies_left}L)" for n, b in divided.items()})
     copies = rows.where(straddles).distinct().selectExpr("*", f"explode({sides}) AS (held_out, _copies)")
     others = rows.where(f"NOT {straddles}").withColumn("held_out", held_out)
     return others.unionByName(materialize(repeat_rows(copies, "_copies")))
@@ -201,15 +249,11 @@ def _mark_drawn(rows: DataFrame, boundaries: Mapping[int, _Boundary]) -> DataFra
 
 def _inside(rows: DataFrame, position: str, windows: Mapping[int, _Window]) -> DataFrame:
     tests = {number: f"{position} >= {w.low} AND {position} <= {w.high}" for number, w in windows.items()}
-    return rows.where(_per_stratum(tests, "false"))
-
-
-def _per_stratum(cases: Mapping[int, str], otherwise: str = "NULL") -> str:
-    branches = " ".join(f"WHEN {number} THEN {sql}" for number, sql in sorted(cases.items()))
-    return f"CASE stratum {branches} ELSE {otherwise} END" if cases else otherwise
+    low, high = min((w.low for w in windows.values()), default=0), max((w.high for w in windows.values()), default=0)
+    return rows.where(f"{position} <= {high} AND {position} >= {low} AND {choose('stratum', tests, 'false')}")
 
 
-def _grouped(rows: Iterable[Row], key: Callable[[Row], int]) -> dict[int, list[Row]]:
+def _grouped[T](rows: Iterable[T], key: Callable[[T], int]) -> dict[int, list[T]]:
     groups = defaultdict(list)
     for row in rows:
         groups[key(row)].append(row)

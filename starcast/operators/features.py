@@ -7,6 +7,7 @@ from starcast.functions import calendar
 from starcast.functions.catalogue import release_year
 from starcast.operators.joins import lookup
 from starcast.session import in_parallel
+from starcast.sources.tables import with_stars
 from starcast.storage.scratch import materialize
 
 NUMERIC_FEATURES = ("user_count", "movie_count", "movie_age", "rating_month", "rating_hour")
@@ -70,8 +71,14 @@ def with_activity_counts(rows: DataFrame, counted_in: DataFrame | None = None) -
     return lookup(rows, *counts).select(*rows.columns, "user_count", "movie_count")
 
 
+def with_explored_features(rows: DataFrame) -> DataFrame:
+    """Complete the ``NUMERIC_FEATURES`` of rows that have ``movie_age``, counting within these rows."""
+    return with_activity_counts(with_month_and_hour(rows))
+
+
 def with_all_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``genres`` and the ``NUMERIC_FEATURES``, with at most one shuffle by movie and one by user."""
-    joined = lookup(ratings, movie_traits(movies), *activity_counts(ratings))
+    """Give the non-null ratings ``genres`` and the ``NUMERIC_FEATURES``, shuffling at most once per id."""
+    rated = with_stars(ratings)
+    joined = lookup(rated, movie_traits(movies), *activity_counts(rated))
     added = ("genres", "movie_age", "rating_month", "rating_hour", "user_count", "movie_count")
     return with_month_and_hour(with_movie_age(joined)).select(*ratings.columns, *added)

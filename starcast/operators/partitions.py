@@ -22,9 +22,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input too small to be scanned by all; leave larger ones alone."""
+    """Give every core a share of a scan too small to occupy them all; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * MIN_SCAN_BYTES // 2 else rows
+    return rows.repartition(cores, *rows.columns) if estimated_bytes(rows) < cores * MIN_SCAN_BYTES // 2 else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

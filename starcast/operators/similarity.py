@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from starcast.storage.scratch import materialize
 MIN_COMMON_USERS = 5
 TILE_RATINGS = 4_000_000
 PRODUCTS_PER_STEP = 500_000
-BLOCK_COUNTS = (8, 16, 32, 64)
+BLOCK_COUNTS = (4, 8, 16, 32, 64)
 
 _WHOLE_TILE = -1
 _SUMS = ("n", "xy", "xx", "yy")
@@ -85,7 +86,6 @@ def _block_sizes(movies: DataFrame) -> list[int]:
 
 def _pair_sums(entries: DataFrame, block_sizes: list[int], most_active: list[int], min_common: int) -> DataFrame:
     """Return the ``_SUMS`` over common users, once for each pair of movies that may qualify."""
-    spark = entries.sparkSession
     blocks = len(block_sizes)
     slices = max(1, math.ceil(2 * max(block_sizes) / TILE_RATINGS))
     sizes = f"array({', '.join(f'{size}L' for size in block_sizes)})"
@@ -97,24 +97,33 @@ def _pair_sums(entries: DataFrame, block_sizes: list[int], most_active: list[int
                            WHEN user_slice IS NULL THEN sequence(0, {slices - 1})
                            ELSE array(user_slice) END"""
     copies = columns.selectExpr(
-        "*", f"int(pmod(xxhash64(movie_id), {blocks})) AS block", f"explode(sequence(0, {blocks - 1})) AS other"
-    )
+        "movie_id",
+        "user_slice",
+        "ratings.user_id AS users",
+        "ratings.value AS values",
+        f"int(pmod(xxhash64(movie_id), {blocks})) AS block",
+    ).withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
     tiles = copies.selectExpr(
         "least(block, other) AS low",
         "greatest(block, other) AS high",
         f"explode({tile_slices}) AS tile_slice",
         "block",
         "movie_id",
-        "ratings",
+        "users",
+        "values",
     )
 
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low, high, tile_slice = (part.as_py() for part in key)
+        _, low, high, tile_slice = (part.as_py() for part in key)
         needed = min_common if tile_slice == _WHOLE_TILE else 1
         return _multiply_tile(pa.Table.from_batches(batches), low, high, most_active, needed)
 
-    keys = ("low", "high", "tile_slice")
-    partial = tiles.repartition(shuffle_partitions(spark), *keys).groupBy(*keys).applyInArrow(multiply, _TILE_SCHEMA)
+    # Tiles are few and heavy, so they are dealt out in turn; hashing would leave some tasks with several.
+    block_pairs = blocks * (blocks + 1) // 2
+    partitions = min(block_pairs * slices, max(block_pairs, shuffle_partitions(entries.sparkSession)))
+    task = F.expr(f"int((high * (high + 1) DIV 2 + low + greatest(tile_slice, 0) * {block_pairs}L) % {partitions})")
+    dealt = tiles.withColumn("task", task).repartitionById(partitions, "task")
+    partial = dealt.groupBy("task", "low", "high", "tile_slice").applyInArrow(multiply, _TILE_SCHEMA)
     if slices == 1:
         return partial.withColumns({name: F.expr(f"{name} + active_{name}") for name in _SUMS})
     # Every slice reports the same share for the most active users, so it is counted once.
@@ -137,10 +146,9 @@ def _multiply_tile(
     tile: pa.Table, low: int, high: int, most_active: list[int], min_common: int
 ) -> Iterator[pa.RecordBatch]:
     """Yield ``_TILE_COLUMNS`` for the pairs of a ``low`` and a ``high`` movie with enough users."""
-    ratings = tile["ratings"].combine_chunks()
-    row = ratings.value_parent_indices().to_numpy()
+    row = pc.list_parent_indices(tile["users"].combine_chunks()).to_numpy()
     movie_ids, movie = np.unique(tile["movie_id"].to_numpy(), return_inverse=True)
-    entries = _Entries(movie[row], *(field.to_numpy() for field in ratings.flatten().flatten()))
+    entries = _Entries(movie[row], *(pc.list_flatten(tile[name]).to_numpy() for name in ("users", "values")))
     block = tile["block"].to_numpy()[row]
 
     is_active = np.isin(entries.user, most_active)

@@ -1,25 +1,29 @@
 """Reproducible division of ratings into sets for fitting, tuning and final scoring.
 
 All splits drop null ratings, keep every other row exactly once, and carry extra columns along.
+The exact ones read their input once and return scans of stored tables, which are cheap to reuse.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.draws import exact_share, position_column, stratified_draw, with_positions
+from starcast.operators.draws import Pool, exact_share, prepare_pool, stratified_draw
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
 from starcast.session import in_parallel
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_parts, scan_together
 
 HELD_OUT_SHARE = 0.1
 VALIDATION_SEED = 1
 TEST_SEED = 2
 
+_UNSEEN_FLAGS = ("unseen_user", "unseen_movie")
+_IS_UNSEEN = " OR ".join(_UNSEEN_FLAGS)
+
 
 class Holdout(NamedTuple):
     """A validation set whose users and movies all occur in the development set.
@@ -45,25 +49,22 @@ class Splits(NamedTuple):
         """The train and test rows together."""
         return self.train.unionByName(self.test)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Splits":
-        """Apply ``step`` to each of the three sets."""
-        return Splits(*map(step, self))
-
-    def stored(self) -> "Splits":
-        """Store the train and test sets, which tuning reads many times."""
-        train, test = in_parallel(self.train.sparkSession, materialize, (self.train, self.test))
-        return Splits(train, test, self.validation)
-
 
 def stratified_split(ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED) -> DataFrame:
     """Add ``stratum``, the rating's quartile bin, and ``held_out`` for an exact share of each bin."""
-    return stratified_draw(with_positions(ratings, seed), seed, share).drop(position_column(seed))
+    pool, marked, stratum = stratified_draw(prepare_pool(ratings, share, seed), seed, share)
+    undrawn = pool.far.withColumns({"stratum": stratum, "held_out": F.lit(False)})
+    return marked.unionByName(undrawn).select(*ratings.columns, "stratum", "held_out")
 
 
 def covered_holdout(ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED) -> Holdout:
     """Draw a stratified validation set, giving back rows whose user or movie has no undrawn row."""
-    holdout = _hold_out(with_positions(ratings, seed), share, seed)
-    return Holdout(*(rows.drop(position_column(seed)) for rows in holdout))
+    rest, validation = _set_aside_validation(prepare_pool(ratings, share, seed), seed, share)
+    return Holdout(
+        development=scan_together(ratings.schema, rest.far, rest.near),
+        validation=validation,
+        returned=rest.near.where(_IS_UNSEEN).select(*ratings.columns, *_UNSEEN_FLAGS),
+    )
 
 
 def three_way_split(
@@ -73,10 +74,12 @@ def three_way_split(
     test_seed: int = TEST_SEED,
 ) -> Splits:
     """Take a covered validation set, then draw a test set from the rest with no such check."""
-    holdout = _hold_out(with_positions(ratings, validation_seed, test_seed), share, validation_seed)
-    drawn = stratified_draw(holdout.development, test_seed, share)
-    splits = Splits(drawn.where("NOT held_out"), drawn.where("held_out"), holdout.validation)
-    return splits.transform(lambda rows: rows.select(*ratings.columns))
+    pool = prepare_pool(ratings, share, validation_seed, test_seed)
+    rest, validation = _set_aside_validation(pool, validation_seed, share)
+    draw = stratified_draw(rest, test_seed, share)
+    marked = draw.marked.select(*ratings.columns, F.expr("int(held_out) AS part"))
+    undrawn, test = materialize_parts(marked, "part", ([0], [1]))
+    return Splits(scan_together(ratings.schema, draw.pool.far, undrawn), test, validation)
 
 
 def stable_split(ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED) -> DataFrame:
@@ -95,19 +98,17 @@ def labelled(sets: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.withColumn("split", F.lit(name)) for name, rows in sets.items())
 
 
-def _hold_out(rows: DataFrame, share: float, seed: int) -> Holdout:
-    marked = stratified_draw(rows, seed, share)
+def _set_aside_validation(pool: Pool, seed: int, share: float) -> tuple[Pool, DataFrame]:
+    """Return the pool of development rows, whose near rows gain ``_UNSEEN_FLAGS``, and the validation rows."""
+    pool, marked, _ = stratified_draw(pool, seed, share)
 
     def only_drawn(kind: str) -> DataFrame:
-        per_id = marked.groupBy(f"{kind}_id").agg(F.expr(f"bool_and(held_out) AS unseen_{kind}"))
+        sides = marked.selectExpr(f"{kind}_id", "held_out").union(pool.far.selectExpr(f"{kind}_id", "false"))
+        per_id = sides.groupBy(f"{kind}_id").agg(F.expr(f"bool_and(held_out) AS unseen_{kind}"))
         return materialize(per_id.where(f"unseen_{kind}"))
 
-    flags = ["unseen_user", "unseen_movie"]
-    unseen = in_parallel(rows.sparkSession, only_drawn, ("user", "movie"))
-    drawn = lookup(marked.where("held_out"), *unseen).fillna(False, flags)
-    returned = materialize(drawn.where("unseen_user OR unseen_movie").select(*rows.columns, *flags).hint("rebalance"))
-    return Holdout(
-        development=marked.where("NOT held_out").select(*rows.columns).unionByName(returned.drop(*flags)),
-        validation=drawn.where("NOT (unseen_user OR unseen_movie)").select(*rows.columns),
-        returned=returned,
-    )
+    flagged = lookup(marked, *in_parallel(marked.sparkSession, only_drawn, ("user", "movie")))
+    part = F.expr(f"int(held_out AND NOT ({_IS_UNSEEN}))")
+    parted = flagged.fillna(False, _UNSEEN_FLAGS).withColumn("part", part).drop("stratum", "held_out")
+    development, validation = materialize_parts(parted, "part", ([0], [1]))
+    return pool._replace(near=development), scan_together(pool.schema, validation)

@@ -5,10 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models import backtests, diagnostics
 from starcast.models.evaluation import error_summary
 from starcast.models.fitting import fit_additive
-from starcast.operators.features import with_movie_features
-from starcast.operators.partitions import spread
 from starcast.operators.splits import labelled
-from starcast.plans.inputs import model_splits, ratings_and_movies
+from starcast.plans.inputs import factor_rows, model_splits
 from starcast.sources.tables import RATING_COLUMNS
 
 
@@ -51,8 +49,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the model predicts the future: score each year from all earlier years."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return backtests.backtest_by_year(with_movie_features(spread(ratings), movies))
+    return backtests.backtest_by_year(factor_rows(spark, data_dir))
 
 
 def _test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import profiles, trends
 from starcast.operators.features import NUMERIC_FEATURES, with_all_features, with_catalogue
-from starcast.operators.partitions import spread
 from starcast.operators.sampling import sample_per_movie
 from starcast.operators.splits import covered_holdout
-from starcast.plans.inputs import ratings_and_movies, train_features
-from starcast.sources.tables import RATING_COLUMNS, with_stars
+from starcast.plans.inputs import rated_rows, ratings_and_movies, train_features
+from starcast.sources.tables import RATING_COLUMNS, read_table
 from starcast.storage.scratch import materialize
 from starcast.storage.versions import publish
 
 
 def development_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the development set's shape, mean rating and number of genre combinations."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return profiles.overview(with_catalogue(covered_holdout(ratings).development, movies))
+    development = covered_holdout(rated_rows(spark, data_dir)).development
+    return profiles.overview(with_catalogue(development, read_table(spark, data_dir, "movies")))
 
 
 def development_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first six rows of the development set, in a stable order."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return with_catalogue(materialize(profiles.preview(covered_holdout(ratings).development)), movies)
+    first_rows = materialize(profiles.preview(covered_holdout(rated_rows(spark, data_dir)).development))
+    return with_catalogue(first_rows, read_table(spark, data_dir, "movies"))
 
 
 def grouped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,7 @@ def rating_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on all ratings how the five features relate to the rating and to one another."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return profiles.correlations(with_all_features(spread(with_stars(ratings)), movies))
+    return profiles.correlations(with_all_features(*ratings_and_movies(spark, data_dir)))
 
 
 def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from starcast.functions.catalogue import release_year
 from starcast.operators import features
 from starcast.operators.splits import labelled
 from starcast.plans.inputs import feature_splits, ratings_and_movies
-from starcast.sources.tables import read_table, with_stars
+from starcast.sources.tables import read_table
 from starcast.storage.versions import publish
 
 
@@ -28,8 +28,7 @@ def movie_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unsplit_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put genres, movie age, month, hour and the two activity counts on every non-null rating."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return features.with_all_features(with_stars(ratings), movies)
+    return features.with_all_features(*ratings_and_movies(spark, data_dir))
 
 
 def rating_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

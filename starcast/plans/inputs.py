@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.additive import AdditiveModel
 from starcast.models.fitting import fit_additive
 from starcast.models.store import ModelStore
-from starcast.operators.features import with_all_features, with_movie_features
+from starcast.operators.features import with_explored_features, with_movie_features
 from starcast.operators.partitions import spread
 from starcast.operators.splits import Splits, three_way_split
 from starcast.session import in_parallel
@@ -18,30 +18,40 @@ def ratings_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
 
 
+def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the non-null ratings, spread over the cores for work that costs much more than the scan."""
+    return spread(with_stars(read_table(spark, data_dir, "ratings")))
+
+
+def factor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return ``rated_rows`` with ``genres`` and ``movie_age``, which complete the model's factors."""
+    return with_movie_features(rated_rows(spark, data_dir), read_table(spark, data_dir, "movies"))
+
+
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all non-null ratings with ``genres`` and ``movie_age``."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return materialize(with_movie_features(spread(with_stars(ratings)), movies))
+    """Store ``factor_rows`` for a fit, which reads them several times."""
+    return materialize(factor_rows(spark, data_dir))
 
 
 def model_splits(spark: SparkSession, data_dir: str) -> Splits:
-    """Split the ratings three ways and add ``genres`` and ``movie_age``; train and test are stored."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return three_way_split(ratings).transform(lambda rows: with_movie_features(rows, movies)).stored()
+    """Split ``factor_rows`` into train, test and validation sets."""
+    return three_way_split(factor_rows(spark, data_dir))
 
 
 def feature_splits(spark: SparkSession, data_dir: str) -> Splits:
-    """Split the ratings three ways, with all features on train and test, each counted on its own."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    *explored, validation = three_way_split(ratings)
-    train, test = in_parallel(spark, lambda rows: with_all_features(rows, movies), explored)
-    return Splits(train, test, with_movie_features(validation, movies))
+    """Return ``model_splits`` with month, hour and activity counts on the train and test sets."""
+    return with_explored_splits(model_splits(spark, data_dir))
 
 
 def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the train rows of ``feature_splits``, without preparing the other two sets."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return materialize(with_all_features(three_way_split(ratings).train, movies))
+    """Return the train set of ``feature_splits``, without counting within the test set."""
+    return with_explored_features(model_splits(spark, data_dir).train)
+
+
+def with_explored_splits(splits: Splits) -> Splits:
+    """Add the explored features to the train and test sets, each counted on its own."""
+    train, test = in_parallel(splits.train.sparkSession, with_explored_features, (splits.train, splits.test))
+    return splits._replace(train=train, test=test)
 
 
 def published_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> AdditiveModel:

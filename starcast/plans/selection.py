@@ -4,23 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models import selection
 from starcast.plans.inputs import feature_splits, model_splits
+from starcast.session import in_parallel
+from starcast.storage.scratch import materialize
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one unshrunken effect at a time and report whether each lowers the test error."""
-    train, test, _ = feature_splits(spark, data_dir).stored()
+    train, test = _stored_features(spark, data_dir)
     return selection.compare_ladder(train, test)
 
 
 def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the gain from each added factor exceeds noise, by a paired comparison of test rows."""
-    train, test, _ = feature_splits(spark, data_dir).stored()
+    train, test = _stored_features(spark, data_dir)
     return selection.ladder_significance(train, test)
 
 
 def count_models_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retest the two activity counts fairly, by giving test rows the counts of the train set."""
-    train, test, _ = feature_splits(spark, data_dir).stored()
+    train, test = _stored_features(spark, data_dir)
     return selection.compare_count_sources(train, test)
 
 
@@ -38,5 +40,11 @@ def factor_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_factor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep adding the one of eight factors that lowers the test error most, until none helps."""
-    train, test, _ = feature_splits(spark, data_dir).stored()
+    train, test = _stored_features(spark, data_dir)
     return selection.forward_selection(train, test)
+
+
+def _stored_features(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """Store the train and test features, so that the counts are not joined again in every pass."""
+    train, test, _ = feature_splits(spark, data_dir)
+    return in_parallel(spark, materialize, (train.drop("ts"), test.drop("ts")))

@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.functions.statistics import without_noise
 from starcast.models import tuning
 from starcast.models.fitting import fit_additive
-from starcast.operators.features import with_movie_features
 from starcast.operators.splits import covered_holdout
-from starcast.plans.inputs import model_splits, ratings_and_movies
+from starcast.plans.inputs import factor_rows, model_splits
 from starcast.sources.tables import RATING_COLUMNS
 
 _EFFECT_NAMES = {
@@ -32,8 +31,7 @@ def per_factor_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and spread of each lambda's error over five folds of the development set."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    return tuning.cross_validate(with_movie_features(covered_holdout(ratings).development, movies))
+    return tuning.cross_validate(covered_holdout(factor_rows(spark, data_dir)).development)
 
 
 def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,24 @@ import tempfile
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
+from typing import NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starcast.storage import files
 
-_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+class _Location(NamedTuple):
+    """The scratch table that a scan belongs to, and the folders of it that the scan reads."""
+
+    table: str
+    folders: list[str]
+
+
+_locations: WeakKeyDictionary[DataFrame, _Location] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +51,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = _new_table_path(spark)
     stored = files.write_table(rows, path, spark)
-    _written[stored] = path
+    _locations[stored] = _Location(path, [path])
     return stored
 
 
@@ -59,19 +69,25 @@ def materialize_parts(rows: DataFrame, column: str, groups: Iterable[Iterable[in
 
     def scan(values: Iterable[int]) -> DataFrame:
         folders = [f"{path}/{name}" for value in values if (name := f"{column}={value}") in present]
-        return spark.read.schema(schema).parquet(*folders)
+        part = spark.read.schema(schema).parquet(*folders)
+        _locations[part] = _Location(path, folders)
+        return part
+
+    return [scan(values) for values in groups]
+
 
-    parts = [scan(values) for values in groups]
-    _written.update(dict.fromkeys(parts, path))
-    return parts
+def scan_together(schema: StructType, *scans: DataFrame) -> DataFrame:
+    """Append scans that this module returned into a single scan of the columns in ``schema``."""
+    folders = (folder for scan in scans for folder in _locations[scan].folders)
+    return scans[0].sparkSession.read.schema(schema).parquet(*folders)
 
 
 def discard(*tables: DataFrame) -> None:
     """Free the scratch tables behind scans that this module returned; other frames are left alone."""
     for table in tables:
-        if path := _written.pop(table, None):
-            system, location = files.resolve(table.sparkSession, path)
-            system.delete(location, True)
+        if location := _locations.pop(table, None):
+            system, path = files.resolve(table.sparkSession, location.table)
+            system.delete(path, True)
 
 
 def _new_table_path(spark: SparkSession) -> str:
