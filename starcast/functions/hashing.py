@@ -21,7 +21,12 @@ def seeded_digest(seed: int) -> Column:
 
 def seeded_position(seed: int) -> Column:
     """Return the digest's first eight hex digits as a number below ``POSITIONS``."""
-    return F.expr(f"CAST(conv(substring({_digest(seed)}, 1, 8), 16, 10) AS BIGINT)")
+    return F.expr(position_of(_digest(seed)))
+
+
+def position_of(digest: str) -> str:
+    """Return SQL for the position of a digest that has already been computed."""
+    return f"CAST(conv(substring({digest}, 1, 8), 16, 10) AS BIGINT)"
 
 
 def seeded_bucket(seed: int, buckets: int) -> Column:

@@ -41,18 +41,18 @@ def errors_by_train_share(
 
 def _score_years(fitter: EffectFitter, dated: DataFrame, years: Sequence[int], lam: float) -> DataFrame:
     recipes = {year: Recipe.of(lam=lam, subset=f"rating_year < {year}") for year in years}
-    fitter.fit(recipes.values())
+    attached = fitter.attach(dated.where(F.col("rating_year").isin(*years)), recipes.values())
 
     def of_own_year(sql: Callable[[Recipe], str], otherwise: str) -> str:
         return choose("rating_year", {year: sql(recipe) for year, recipe in recipes.items()}, otherwise)
 
-    scored = fitter.attach(dated.where(F.col("rating_year").isin(*years)), recipes.values()).selectExpr(
+    scored = attached.rows.selectExpr(
         "rating_year",
         "rating",
-        of_own_year(lambda recipe: f"{fitter.train_rows(recipe)}L", "0L") + " AS train_rows",
-        of_own_year(fitter.fallback_sql, "true") + " AS fallback",
-        of_own_year(fitter.prediction_sql, "0D") + " AS prediction",
-        of_own_year(fitter.mean_sql, "0D") + " AS mu",
+        of_own_year(attached.train_rows, "0L") + " AS train_rows",
+        of_own_year(attached.fallback, "true") + " AS fallback",
+        of_own_year(attached.prediction, "0D") + " AS prediction",
+        of_own_year(attached.mean, "0D") + " AS mu",
     )
     return scored.groupBy("rating_year", "train_rows").agg(
         F.count("*").alias("test_rows"),

@@ -29,8 +29,7 @@ def score_trials(fitter: EffectFitter, rows: DataFrame, trials: Sequence[Trial])
 
     Returns one row per trial: its labels, ``train_rows``, ``fallback_rows`` and ``rmse``.
     """
-    recipes = [trial.recipe for trial in trials]
-    fitter.fit(recipes)
+    attached = fitter.attach(with_stars(rows), (trial.recipe for trial in trials))
     aggregates: dict[str, str] = {}
 
     def total(sql: str) -> str:
@@ -39,13 +38,13 @@ def score_trials(fitter: EffectFitter, rows: DataFrame, trials: Sequence[Trial])
     results = [
         {
             **{name: literal(value) for name, value in labels.items()},
-            "train_rows": f"{fitter.train_rows(recipe)}L",
-            "fallback_rows": total(f"count_if({fitter.fallback_sql(recipe)})"),
-            "squares": total(f"sum(pow(rating - {fitter.prediction_sql(recipe)}, 2D))"),
+            "train_rows": attached.train_rows(recipe),
+            "fallback_rows": total(f"count_if({attached.fallback(recipe)})"),
+            "squares": total(f"sum(pow(rating - {attached.prediction(recipe)}, 2D))"),
         }
         for labels, recipe in trials
     ]
-    totals = fitter.attach(with_stars(rows), recipes).selectExpr("count(*) AS n", *map(" AS ".join, aggregates.items()))
+    totals = attached.rows.selectExpr("count(*) AS n", *map(" AS ".join, aggregates.items()))
     return totals.select(as_rows(results), "n").withColumn("rmse", F.expr("sqrt(squares / n)")).drop("squares", "n")
 
 

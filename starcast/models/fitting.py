@@ -6,7 +6,8 @@ column per distinct history of earlier terms, and divides only after looking the
 columns, and a later ``fit`` reuses what earlier ones stored.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.sql import literal
 from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, AdditiveModel, Recipe
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup_wide
+from starcast.operators.skew import salt_for
 from starcast.sources.tables import ID_COLUMNS, with_stars
 from starcast.storage.scratch import materialize, materialize_parts
 
+# With this many sums per looked-up column, shuffling the ratings moves less than shuffling partial sums.
+GATHER_FIRST_RATIO = 8
+
 
 class _Step(NamedTuple):
     """The sums, per value of ``factor``, of what the recipe ``after`` leaves unexplained."""
@@ -37,15 +42,25 @@ class _Totals(NamedTuple):
     residual: str
     n_rows: str
 
+    def effect(self, lam: float) -> str:
+        return f"{self.residual} / (double({self.n_rows}) + {lam!r}D)"
+
+
+class _Subset(NamedTuple):
+    """The size and the mean rating of one set of training rows."""
+
+    n_rows: int
+    mu: float | None
+
 
 class _Source(NamedTuple):
-    """Single or pooled ratings, with the totals that they already carry for some recipes."""
+    """Single or pooled ratings, with their sums of (rating - effects) for some recipes."""
 
     rows: DataFrame
     totals: Mapping[Recipe, _Totals]
 
     def starting_point(self, recipe: Recipe) -> Recipe | None:
-        """Return the longest beginning of ``recipe`` whose residual these rows carry."""
+        """Return the longest beginning of ``recipe`` whose sums these rows carry."""
         beginnings = [Recipe((), recipe.subset), *recipe.prefixes()]
         return next((each for each in reversed(beginnings) if each in self.totals), None)
 
@@ -53,13 +68,50 @@ class _Source(NamedTuple):
         return step.factor in self.rows.columns and self.starting_point(step.after) is not None
 
 
+@dataclass(frozen=True)
+class Attached:
+    """``rows`` joined to fitted recipes. The methods return SQL to evaluate on those rows."""
+
+    rows: DataFrame
+    totals: Mapping[_Step, _Totals]
+    subsets: Mapping[str, _Subset]
+
+    def train_rows(self, recipe: Recipe) -> str:
+        """The number of ratings that the recipe was fitted on."""
+        return f"{self.subsets[recipe.subset].n_rows}L"
+
+    def mean(self, recipe: Recipe) -> str:
+        """The recipe's mu, null without training rows."""
+        return f"double({literal(self.subsets[recipe.subset].mu)})"
+
+    def effect(self, recipe: Recipe) -> str:
+        """The row's effect of the recipe's last term, null if it is missing."""
+        return self.totals[_Step.last_of(recipe)].effect(recipe.terms[-1].lam)
+
+    def support(self, recipe: Recipe) -> str:
+        """The number of training rows behind that effect."""
+        return f"coalesce({self.totals[_Step.last_of(recipe)].n_rows}, 0L)"
+
+    def effect_sum(self, recipes: Iterable[Recipe]) -> str:
+        """The sum of the last effects of ``recipes``, null if any is missing."""
+        return " + ".join(map(self.effect, recipes)) or "0D"
+
+    def fallback(self, recipe: Recipe) -> str:
+        """Whether the row lacks one of the recipe's effects."""
+        return " OR ".join(f"{self.support(prefix)} = 0L" for prefix in recipe.prefixes()) or "false"
+
+    def prediction(self, recipe: Recipe) -> str:
+        """The row's prediction."""
+        return f"({self.mean(recipe)} + coalesce({self.effect_sum(recipe.prefixes())}, 0D))"
+
+
 class EffectFitter:
     """Fits recipes on one training table. A given ``mu`` replaces the training mean."""
 
     def __init__(self, train: DataFrame, mu: float | None = None):
         self._train = with_stars(train)
         self._given_mu = mu
-        self._subsets: dict[str, tuple[int, float | None]] = {}
+        self._subsets: dict[str, _Subset] = {}
         self._fitted: dict[_Step, tuple[DataFrame, _Totals]] = {}
         self._pooled: _Source | None = None
         self._column_numbers = count()
@@ -82,106 +134,90 @@ class EffectFitter:
         """Return the model of ``recipe``, fitting it if necessary."""
         self.fit([recipe])
         effects = {}
-        for prefix in recipe.prefixes():
-            step = _Step.last_of(prefix)
-            table, totals = self._fitted[step]
-            columns = (step.factor, f"{totals.n_rows} AS n_rows", f"{self.effect_sql(prefix)} AS effect")
-            effects[step.factor] = table.where(f"{totals.n_rows} > 0").selectExpr(*columns)
+        for (factor, lam), prefix in zip(recipe.terms, recipe.prefixes()):
+            table, totals = self._fitted[_Step.last_of(prefix)]
+            seen = table.where(f"{totals.n_rows} > 0")
+            effects[factor] = seen.selectExpr(factor, f"{totals.n_rows} AS n_rows", f"{totals.effect(lam)} AS effect")
         n_rows, mu = self._subsets[recipe.subset]
         return AdditiveModel(mu, n_rows, recipe.terms, effects)
 
-    def attach(self, rows: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:
-        """Look up, for ``rows``, the columns that the SQL of these fitted recipes refers to."""
-        return self._with_totals(rows, (prefix for recipe in recipes for prefix in recipe.prefixes()))
-
-    def train_rows(self, recipe: Recipe) -> int:
-        """Return the number of ratings that ``recipe`` was fitted on."""
-        return self._subsets[recipe.subset][0]
-
-    def mean_sql(self, recipe: Recipe) -> str:
-        """Return SQL for the recipe's mu, which is null without training rows."""
-        return f"double({literal(self._subsets[recipe.subset][1])})"
-
-    def effect_sql(self, recipe: Recipe) -> str:
-        """Return SQL for an attached row's effect of the recipe's last term, null if it is missing."""
-        _, totals = self._fitted[_Step.last_of(recipe)]
-        return f"{totals.residual} / (double({totals.n_rows}) + {recipe.terms[-1].lam!r}D)"
-
-    def support_sql(self, recipe: Recipe) -> str:
-        """Return SQL for the number of training rows behind that effect."""
-        _, totals = self._fitted[_Step.last_of(recipe)]
-        return f"coalesce({totals.n_rows}, 0L)"
-
-    def fallback_sql(self, recipe: Recipe) -> str:
-        """Return SQL that is true for an attached row that lacks one of the recipe's effects."""
-        missing = " OR ".join(f"{self.support_sql(prefix)} = 0L" for prefix in recipe.prefixes())
-        return f"({missing or 'false'})"
-
-    def prediction_sql(self, recipe: Recipe) -> str:
-        """Return SQL for the prediction of an attached row."""
-        return f"({self.mean_sql(recipe)} + coalesce({self._effect_sum(recipe.prefixes())}, 0D))"
-
-    def _effect_sum(self, prefixes: Sequence[Recipe]) -> str:
-        return " + ".join(map(self.effect_sql, prefixes)) or "0D"
+    def attach(self, rows: DataFrame, recipes: Iterable[Recipe]) -> Attached:
+        """Look up all effects of ``recipes`` for ``rows``, fitting them if necessary."""
+        recipes = list(recipes)
+        return self.fit(recipes)._attach_last_terms(rows, [each for recipe in recipes for each in recipe.prefixes()])
 
-    def _with_totals(self, rows: DataFrame, prefixes: Iterable[Recipe]) -> DataFrame:
+    def _attach_last_terms(self, rows: DataFrame, recipes: Sequence[Recipe]) -> Attached:
+        stored = {step: self._fitted[step] for step in map(_Step.last_of, recipes)}
         wanted: dict[DataFrame, dict[str, None]] = {}
-        for step in map(_Step.last_of, prefixes):
-            table, totals = self._fitted[step]
+        for step, (table, totals) in stored.items():
             wanted.setdefault(table, {}).update(dict.fromkeys((step.factor, *totals)))
-        return lookup(rows, *(table.selectExpr(*columns) for table, columns in wanted.items()))
+        joined, sql = lookup_wide(rows, *(table.selectExpr(*columns) for table, columns in wanted.items()))
+        looked_up = {step: _Totals(sql[totals.residual], sql[totals.n_rows]) for step, (_, totals) in stored.items()}
+        return Attached(joined, looked_up, self._subsets)
 
     def _measure_subsets(self, recipes: Sequence[Recipe]) -> None:
         subsets = [each for each in dict.fromkeys(recipe.subset for recipe in recipes) if each not in self._subsets]
         if subsets:
             measures = (f"struct(count_if({subset}), avg(if({subset}, rating, NULL)))" for subset in subsets)
             for subset, (n_rows, mean) in zip(subsets, self._train.selectExpr(*measures).collect()[0]):
-                self._subsets[subset] = n_rows, mean if self._given_mu is None else self._given_mu
+                self._subsets[subset] = _Subset(n_rows, mean if self._given_mu is None else self._given_mu)
 
     def _source_for(self, pending: Sequence[_Step], ready: Sequence[_Step]) -> _Source:
         """Return the smallest table from which all pending steps can be computed."""
         if self._pooled and all(map(self._pooled.serves, pending)):
             return self._pooled
-        totals = {Recipe((), s): _Totals(f"if({s}, rating, NULL)", f"if({s}, 1L, 0L)") for s in self._subsets}
-        ratings = _Source(self._train, totals)
-        factors = list(dict.fromkeys(step.factor for step in pending))
+        single = {Recipe((), s): _Totals(f"if({s}, rating, NULL)", f"if({s}, 1L, 0L)") for s in self._subsets}
+        ratings = _Source(self._train, single)
+        factors = _factors_of(pending)
         if len(ready) == len(pending) or any(factor in ID_COLUMNS for factor in factors):
             return ratings
-        rows, aggregates, totals = self._residual_sums(ratings, ready, lambda recipe: "0D")
-        self._pooled = _Source(materialize(rows.groupBy(*factors).agg(*aggregates)), totals)
+        rows, remaining = self._remainders(ratings, ready)
+        aggregates, names = self._sums(remaining, centred=False)
+        self._pooled = _Source(materialize(rows.groupBy(*factors).agg(*aggregates)), names)
         return self._pooled
 
     def _fit_level(self, source: _Source, steps: Sequence[_Step]) -> None:
         """Compute ``steps``, none of which depends on another, in one pass over ``source``."""
-        factors = list(dict.fromkeys(step.factor for step in steps))
-        rows, aggregates, totals = self._residual_sums(source, steps, self.mean_sql)
+        factors = _factors_of(steps)
+        rows, remaining = self._remainders(source, steps)
+        aggregates, names = self._sums(remaining, centred=True)
         for factor, table in zip(factors, _aggregate_by_each(rows, factors, aggregates)):
-            own = {step: totals[step.after] for step in steps if step.factor == factor}
-            names = {column: f"{column}_{factor}" for columns in own.values() for column in columns}
-            named = table.selectExpr(factor, *map(" AS ".join, names.items()))
-            self._fitted |= {step: (named, _Totals(*map(names.get, columns))) for step, columns in own.items()}
-
-    def _residual_sums(
-        self, source: _Source, steps: Sequence[_Step], offset: Callable[[Recipe], str]
-    ) -> tuple[DataFrame, list[Column], dict[Recipe, _Totals]]:
-        """Return rows to group, aggregates for the steps' residuals, and the names these are given.
-
-        ``offset`` is subtracted per rating, but only after summing. That keeps mu out of the
-        per-row code, which Spark then compiles once for all folds and refits.
+            own = {step: names[step.after] for step in steps if step.factor == factor}
+            unique = {column: f"{column}_{factor}" for columns in own.values() for column in columns}
+            renamed = table.selectExpr(factor, *map(" AS ".join, unique.items()))
+            self._fitted |= {step: (renamed, _Totals(*map(unique.get, columns))) for step, columns in own.items()}
+
+    def _remainders(self, source: _Source, steps: Sequence[_Step]) -> tuple[DataFrame, dict[Recipe, _Totals]]:
+        """Return rows to group by the steps' factors, and each row's (rating - earlier effects)."""
+        starts = {step.after: source.starting_point(step.after) for step in steps}
+        later = {recipe: recipe.prefixes()[len(start.terms) :] for recipe, start in starts.items()}
+        attached = self._attach_last_terms(source.rows, [each for prefixes in later.values() for each in prefixes])
+        remaining = {}
+        for recipe, start in starts.items():
+            carried, n_rows = source.totals[start]
+            explained = f"double({n_rows}) * ({attached.effect_sum(later[recipe])})"
+            remaining[recipe] = _Totals(f"{carried} - {explained}", n_rows)
+
+        factor, *more = _factors_of(steps)
+        if factor in ID_COLUMNS and not more and len(remaining) > GATHER_FIRST_RATIO * (len(attached.totals) + 1):
+            return attached.rows.repartition(factor, salt_for(source.rows, factor).of_row), remaining
+        return attached.rows, remaining
+
+    def _sums(self, remaining: Mapping[Recipe, _Totals], centred: bool) -> tuple[list[Column], dict[Recipe, _Totals]]:
+        """Return aggregates that add up ``remaining``, and the column names that they are given.
+
+        Mu comes off only after summing. That keeps it out of the per-row code, which Spark then
+        compiles once for all folds and refits.
         """
-        aggregates, count_names, totals, looked_up = [], {}, {}, []
-        for recipe in dict.fromkeys(step.after for step in steps):
-            start = source.starting_point(recipe)
-            residual, n_rows = source.totals[start]
-            later = recipe.prefixes()[len(start.terms) :]
-            looked_up += later
+        aggregates, count_names, names = [], {}, {}
+        for recipe, (residual, n_rows) in remaining.items():
             if n_rows not in count_names:
                 count_names[n_rows] = f"_rows_{next(self._column_numbers)}"
-                aggregates.append(f"sum({n_rows}) AS {count_names[n_rows]}")
-            totals[recipe] = _Totals(f"_sum_{next(self._column_numbers)}", count_names[n_rows])
-            remaining = f"{residual} - double({n_rows}) * ({self._effect_sum(later)})"
-            aggregates.append(f"sum({remaining}) - sum({n_rows}) * {offset(recipe)} AS {totals[recipe].residual}")
-        return self._with_totals(source.rows, looked_up), [F.expr(sql) for sql in aggregates], totals
+                aggregates.append(F.expr(f"sum({n_rows}) AS {count_names[n_rows]}"))
+            names[recipe] = _Totals(f"_sum_{next(self._column_numbers)}", count_names[n_rows])
+            offset = f" - sum({n_rows}) * {literal(self._subsets[recipe.subset].mu)}" if centred else ""
+            aggregates.append(F.expr(f"sum({residual}){offset} AS {names[recipe].residual}"))
+        return aggregates, names
 
 
 def fit_additive(
@@ -191,6 +227,10 @@ def fit_additive(
     return EffectFitter(train, mu).model(Recipe.of(factors, lam))
 
 
+def _factors_of(steps: Iterable[_Step]) -> list[str]:
+    return list(dict.fromkeys(step.factor for step in steps))
+
+
 def _aggregate_by_each(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column]) -> list[DataFrame]:
     """Store the aggregates per value of each key, reading ``rows`` once."""
     if len(keys) == 1:

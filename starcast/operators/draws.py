@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.functions.hashing import POSITIONS, seeded_digest, seeded_position
+from starcast.functions.hashing import POSITIONS, position_of, seeded_digest
 from starcast.functions.sql import choose, literal
 from starcast.operators.partitions import repeat_rows
 from starcast.operators.ranking import with_running_total
@@ -39,7 +39,7 @@ class Pool(NamedTuple):
     """Two stored tables of ratings with the columns in ``schema``.
 
     ``near`` rows have a hash position below ``reach`` for one of ``seeds``, and carry their
-    positions in extra columns. ``far`` rows are all the others.
+    positions, capped at ``reach``, in extra columns. ``far`` rows are all the others.
     """
 
     near: DataFrame
@@ -99,10 +99,15 @@ def exact_share(share: float) -> Fraction:
 def prepare_pool(ratings: DataFrame, share: float, *seeds: int) -> Pool:
     """Hash the non-null ratings once and store them, ready for draws of ``share`` with any of ``seeds``."""
     reach = min(math.ceil(exact_share(share) * REACH_MARGIN * POSITIONS), POSITIONS)
-    positions = {_position_column(seed): seeded_position(seed) for seed in seeds}
-    is_near = " OR ".join(f"{name} < {reach}L" for name in positions)
-    kept = {name: F.expr(f"if({is_near}, {name}, NULL)") for name in positions}
-    parted = with_stars(ratings).withColumns(positions).withColumns({**kept, "near": F.expr(f"int({is_near})")})
+    digests = {_position_column(seed): seeded_digest(seed) for seed in seeds}
+    # Comparing the hex text spares most rows its conversion to a number.
+    in_reach = {name: f"{name} < '{reach:08x}'" if reach < POSITIONS else "true" for name in digests}
+    is_near = " OR ".join(in_reach.values())
+    positions = {
+        name: F.expr(f"CASE WHEN {test} THEN {position_of(name)} WHEN {is_near} THEN {reach}L END")
+        for name, test in in_reach.items()
+    }
+    parted = with_stars(ratings).withColumns(digests).withColumns({**positions, "near": F.expr(f"int({is_near})")})
     return Pool(*materialize_parts(parted, "near", ([1], [0])), ratings.schema, seeds, reach)
 
 
@@ -113,8 +118,8 @@ def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
     on different sides, so that the counts are exact.
     """
     fraction, position = exact_share(share), _position_column(seed)
-    near = pool.near.selectExpr("rating", f"least({position}, {pool.reach}L) AS {position}")
-    stratum, histograms = _measure_strata(near.union(pool.far.selectExpr("rating", f"{pool.reach}L")), position, share)
+    counted = pool.near.selectExpr("rating", position).union(pool.far.selectExpr("rating", f"{pool.reach}L"))
+    stratum, histograms = _measure_strata(counted, position, share)
     windows = {
         number: _locate(bins, math.ceil(fraction * sum(each.n_rows for each in bins)))
         for number, bins in histograms.items()

@@ -1,22 +1,33 @@
-"""Many-to-one lookups that stay balanced however large the tables and however hot a key."""
+"""Lookups that stay balanced however large the tables and however hot a key."""
 
-from functools import lru_cache
+from collections import defaultdict
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.partitions import estimated_bytes, shuffle_partitions
+from starcast.operators.partitions import broadcast_limit, estimated_bytes, shuffle_partitions
+from starcast.operators.skew import salt_for
 from starcast.sources.tables import ID_COLUMNS
 
-HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1000
-MUCH_SMALLER = 50
+# A table this many times larger than a batch of rows is filtered by the batch's keys first.
+MUCH_LARGER = 50
+# A shuffle join hashes a table whose partitions stay below this, and sorts a larger one.
+MAX_HASHED_PARTITION_BYTES = 32 * 2**20
+MIN_PACKED_COLUMNS = 4
+
+
+class _Side(NamedTuple):
+    """A table to look up by its first column, and its size in bytes."""
+
+    table: DataFrame
+    size: int
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Check the size of ``table`` against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -29,54 +40,65 @@ def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     one shuffle of ``rows``. Finding those keys samples ``rows``, so pass all the tables in one call
     rather than nesting lookups.
     """
-    small, large = [], {}
+    return _lookup(rows, [_Side(table, estimated_bytes(table)) for table in tables])
+
+
+def lookup_wide(rows: DataFrame, *tables: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Do a ``lookup`` of tables with many columns; return the rows and SQL for each added column.
+
+    Columns of one type travel as a single array, because Spark stops compiling a stage whose rows
+    have over a hundred fields. Sizes are taken beforehand, as the planner cannot size an array.
+    """
+    sides, sql = [], {}
     for table in tables:
-        if fits_broadcast(table):
-            small.append(table)
-        else:
-            large.setdefault(table.columns[0], []).append(_needed_part(table, rows))
-    joined = rows
+        (key, _), *others = table.dtypes
+        by_type, packed = defaultdict(list), [key]
+        for name, data_type in others:
+            by_type[data_type].append(name)
+        for names in by_type.values():
+            if len(names) < MIN_PACKED_COLUMNS:
+                packed += names
+                sql |= {name: name for name in names}
+            else:
+                packed.append(f"array({', '.join(names)}) AS {names[0]}_onwards")
+                sql |= {name: f"{names[0]}_onwards[{index}]" for index, name in enumerate(names)}
+        sides.append(_Side(table.selectExpr(*packed), estimated_bytes(table)))
+    return _lookup(rows, sides), sql
+
+
+def _lookup(rows: DataFrame, sides: Sequence[_Side]) -> DataFrame:
+    limit = broadcast_limit(rows.sparkSession)
+    large = defaultdict(list)
+    for side in sides:
+        if side.size > limit:
+            large[side.table.columns[0]].append(side)
+
+    salts = {key: salt_for(rows, key) for key in large}
+    joined = rows.withColumns({f"_salt_{key}": salt.of_row for key, salt in salts.items()}) if large else rows
     for key, same_key in large.items():
-        joined = _salted_join(joined, key, same_key, _hot_key_test(rows, key))
-    for table in small:
-        joined = _join(joined, F.broadcast(table), table.columns[:1], "left")
+        for side in same_key:
+            copies = _needed_part(side, rows).withColumn(f"_salt_{key}", F.explode(salts[key].all_of_key))
+            is_hashable = side.size <= MAX_HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession)
+            strategy = "shuffle_hash" if is_hashable else "merge"
+            joined = _join(joined, copies.hint(strategy), [key, f"_salt_{key}"], "left")
+        joined = joined.drop(f"_salt_{key}")
+    for table, size in sides:
+        if size <= limit:
+            joined = _join(joined, F.broadcast(table), table.columns[:1], "left")
     return joined
 
 
+def _needed_part(side: _Side, rows: DataFrame) -> DataFrame:
+    """Filter a large table by the keys of a much smaller batch, so that little of it is shuffled."""
+    if not fits_broadcast(rows) or estimated_bytes(rows) * MUCH_LARGER > side.size:
+        return side.table
+    key = side.table.columns[0]
+    return _join(side.table, F.broadcast(rows.select(key)), [key], "left_semi")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     if keys[0] in ID_COLUMNS:
         return left.join(right, keys, how)
     renamed = {key: f"_matched_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
-def _needed_part(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Filter a large table by the keys of a much smaller batch, so that little of it is shuffled."""
-    if not fits_broadcast(rows) or estimated_bytes(rows) * MUCH_SMALLER > estimated_bytes(table):
-        return table
-    key = table.columns[0]
-    return _join(table, F.broadcast(rows.select(key)), [key], "left_semi")
-
-
-def _salted_join(rows: DataFrame, key: str, tables: list[DataFrame], is_hot: str) -> DataFrame:
-    """Join with each hot key split by input partition, and its table rows copied to every salt.
-
-    Unlike a random salt, the partition number stays the same when a task is retried. Unlike a hash
-    of the row, it also spreads identical rows.
-    """
-    salts = shuffle_partitions(rows.sparkSession)
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
-    joined = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
-    for table in tables:
-        joined = _join(joined, table.withColumn("_salt", every_salt), [key, "_salt"], "left")
-    return joined.drop("_salt")
-
-
-@lru_cache(maxsize=16)
-def _hot_key_test(rows: DataFrame, key: str) -> str:
-    """Return SQL that is true for the most frequent keys. It affects balance, never the result."""
-    wanted = min(4 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
-    sampled = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(key)).count()
-    hashes = [f"{key_hash}L" for key_hash, _ in sampled.orderBy(F.desc("count")).limit(wanted).collect()]
-    return f"xxhash64({key}) IN ({', '.join(hashes)})" if hashes else "false"

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 # Spark does not cut a scan into pieces smaller than this by default.
 MIN_SCAN_BYTES = 4 * 2**20
-COPIES_PER_CHUNK = 100_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -16,6 +15,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """Return ``spark.sql.autoBroadcastJoinThreshold`` in bytes; it is negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the planner's size of ``rows``: file bytes for a scan, a generous bound after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -24,7 +28,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan too small to occupy them all; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *rows.columns) if estimated_bytes(rows) < cores * MIN_SCAN_BYTES // 2 else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * MIN_SCAN_BYTES // 2 else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,8 +39,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its positive column ``copies`` says, and drop that column.
 
-    Large counts are cut into chunks and shuffled first, so no task expands a huge group alone.
+    A count n is cut into sqrt(n) chunks, which are shuffled before they expand, so no task expands a
+    huge group alone. The partition count is explicit, or Spark would merge the tiny chunk rows again.
     """
-    chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0L, {copies} - 1, {COPIES_PER_CHUNK}L))"))
-    each_copy = F.expr(f"explode(sequence(1L, least({copies} - _done, {COPIES_PER_CHUNK}L)))")
-    return chunks.repartition(*chunks.columns).withColumn("_copy", each_copy).drop(copies, "_done", "_copy")
+    chunk = f"ceil(sqrt({copies}))"
+    chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0L, {copies} - 1, {chunk}))"))
+    dealt = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    each_copy = F.expr(f"explode(sequence(1L, least({copies} - _done, {chunk})))")
+    return dealt.withColumn("_copy", each_copy).drop(copies, "_done", "_copy")

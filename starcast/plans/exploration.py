@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import profiles, trends
 from starcast.operators.features import NUMERIC_FEATURES, with_all_features, with_catalogue
-from starcast.operators.sampling import sample_per_movie
+from starcast.operators.sampling import sample_with_features
 from starcast.operators.splits import covered_holdout
-from starcast.plans.inputs import rated_rows, ratings_and_movies, train_features
+from starcast.plans.inputs import model_splits, rated_rows, ratings_and_movies
 from starcast.sources.tables import RATING_COLUMNS, read_table
 from starcast.storage.scratch import materialize
 from starcast.storage.versions import publish
@@ -26,7 +26,7 @@ def development_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a seeded tenth of each movie's train rows, with the features they have in the full train set."""
-    return sample_per_movie(train_features(spark, data_dir))
+    return sample_with_features(model_splits(spark, data_dir).train)
 
 
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,10 +30,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def write_table(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet to the new folder ``path``; return a scan of it, in ``spark`` if given."""
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to the new folder ``path``, and return a scan of it."""
     rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast.storage import files
@@ -50,7 +50,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = _new_table_path(spark)
-    stored = files.write_table(rows, path, spark)
+    _writer(rows).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
     _locations[stored] = _Location(path, [path])
     return stored
 
@@ -63,7 +64,7 @@ def materialize_parts(rows: DataFrame, column: str, groups: Iterable[Iterable[in
     """
     spark = rows.sparkSession
     path = _new_table_path(spark)
-    rows.write.partitionBy(column).parquet(path)
+    _writer(rows).partitionBy(column).parquet(path)
     present = set(files.list_names(spark, path))
     schema = rows.drop(column).schema
 
@@ -90,6 +91,13 @@ def discard(*tables: DataFrame) -> None:
             system.delete(path, True)
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Try dictionary encoding only where values repeat; on ids, times and sums it costs much and gains nothing."""
+    repeating = (name for name, data_type in rows.dtypes if data_type in ("string", "int") or name == "rating")
+    options = {"parquet.enable.dictionary": "false"} | {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
+    return rows.write.options(**options)
+
+
 def _new_table_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
 

@@ -6,9 +6,8 @@ from fractions import Fraction
 import pytest
 
 from starcast.functions.calendar import utc_year
-from starcast.operators import draws, partitions, splits
-from starcast.operators.features import with_activity_counts
-from starcast.operators.sampling import sample_per_movie
+from starcast.operators import draws, splits
+from starcast.operators.sampling import sample_with_features
 from starcast.sources.tables import RATING_COLUMNS, SCHEMAS, read_table
 from tests import brute_force
 from tests.frames import bag, frame
@@ -48,7 +47,6 @@ def test_tied_quartiles_merge_strata(spark, share, expected):
 def test_draw_is_exact_beyond_all_size_limits(spark, monkeypatch):
     monkeypatch.setattr(draws, "MAX_HISTOGRAM_ROWS", 600)
     monkeypatch.setattr(draws, "MAX_BOUNDARY_ROWS", 2)
-    monkeypatch.setattr(partitions, "COPIES_PER_CHUNK", 64)
     rng = random.Random(3)
     rows = rated(rng.uniform(0, 100) for _ in range(4000))
     rows += [min(rows, key=brute_force.hash_order(9))] * 2000
@@ -94,13 +92,12 @@ def test_stable_split_holds_out_about_a_tenth_of_every_group(spark, medium_dir):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_sample_takes_each_movies_first_tenth_rounded_half_to_even(spark, monkeypatch):
-    monkeypatch.setattr(partitions, "COPIES_PER_CHUNK", 7)
+def test_sample_takes_each_movies_first_tenth_rounded_half_to_even(spark):
     rows = [(user, size, 3.0, user) for size in (5, 6, 15, 25, 3000) for user in range(size)]
     rows += [(1, 1, 2.0, 0)] * 30 + [(1, 1, 4.0, 0)] * 470
     per_movie = defaultdict(list)
     for row in sorted(rows, key=brute_force.hash_order(3)):
         per_movie[row[1]].append(row)
-    sample = bag(sample_per_movie(with_activity_counts(frame(spark, rows))).select(*RATING_COLUMNS))
+    sample = bag(sample_with_features(frame(spark, rows)).select(*RATING_COLUMNS))
     assert sample == Counter(row for own in per_movie.values() for row in own[: round(len(own) / 10)])
     assert Counter(row[1] for row in sample.elements()) == {6: 1, 15: 2, 25: 2, 3000: 300, 1: 50}
