@@ -7,6 +7,7 @@ their list could still change.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,8 @@ def recommend_additive(model: AdditiveModel, ratings: DataFrame, movies: DataFra
 
     first_slots = f"sequence(0, least(size(rated) + {k}, {PAGE_SIZE}) - 1)"
     unrated = F.expr(f"slice(array_except({first_slots}, rated), 1, {k})")
-    offers = _page_visits(users, ratings, pages, first_page=0).withColumn("unrated", unrated).drop("rated")
+    visits, visited = _page_visits(users, ratings, pages, first_page=0)
+    offers = visits.withColumn("unrated", unrated).drop("rated")
     earlier = "sum(size(unrated)) OVER (PARTITION BY user_id ORDER BY page) - size(unrated) AS earlier"
     listed = (
         top_per_group(offers.where("size(unrated) > 0"), "user_id", ["page"], k)
@@ -62,8 +64,8 @@ def recommend_additive(model: AdditiveModel, ratings: DataFrame, movies: DataFra
         .selectExpr("*", "posexplode(unrated) AS (index, slot)")
         .selectExpr("user_id", "user_mean", "int(earlier + index + 1) AS place", f"page * {PAGE_SIZE} + slot AS rank")
     )
-    named = lookup(listed.where(f"place <= {k}"), pages.select("rank", "movie_id", "score"))
-    return named.where("movie_id IS NOT NULL").selectExpr("user_id", "place", "movie_id", "user_mean + score AS prediction")
+    named = lookup(listed.where(f"place <= {k}"), visited.select("rank", "movie_id", "score")).dropna(subset="movie_id")
+    return named.selectExpr("user_id", "place", "movie_id", "user_mean + score AS prediction")
 
 
 def recommend_latent(model: LatentModel, ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
@@ -85,7 +87,7 @@ def recommend_latent(model: LatentModel, ratings: DataFrame, movies: DataFrame,
     pages = _paged(candidates, [F.expr("score + ceiling").desc(), "movie_id"])
 
     def best_offers(readers: DataFrame, first_page: int) -> DataFrame:
-        return _best_on_pages(_page_visits(readers, ratings, pages, first_page), pages, n_users, model.rank, k)
+        return _best_on_pages(*_page_visits(readers, ratings, pages, first_page), n_users, model.rank, k)
 
     first = materialize(best_offers(users.withColumn("last_page", F.lit(0)), first_page=0))
     to_beat = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(prediction), NULL) AS to_beat"))
@@ -99,8 +101,8 @@ def _movie_scores(model: AdditiveModel, ratings: DataFrame, movies: DataFrame) -
     """Give each movie the sum of its known effects as ``score``, at its age in the latest rated year."""
     (year,) = with_stars(ratings).agg(F.max("ts").alias("ts")).select(utc_year("ts")).collect()[0]
     aged = movie_traits(movies).withColumn("movie_age", F.expr(f"{literal(year)} - release_year"))
-    terms = tuple(term for term in model.terms if term.factor != "user_id")
-    return AdditiveModel(0.0, model.n_rows, terms, model.effects).predict(aged).withColumnRenamed("partial_prediction", "score")
+    movie_side = replace(model, mu=0.0, terms=tuple(term for term in model.terms if term.factor != "user_id"))
+    return movie_side.predict(aged).withColumnRenamed("partial_prediction", "score")
 
 
 def _paged(candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -109,14 +111,22 @@ def _paged(candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(numbered.selectExpr("*", f"rank DIV {PAGE_SIZE} AS page", f"int(rank % {PAGE_SIZE}) AS slot"))
 
 
-def _page_visits(users: DataFrame, ratings: DataFrame, pages: DataFrame, first_page: int) -> DataFrame:
-    """Return a row per user and ``page`` up to their ``last_page``, with the slots they ``rated`` on it."""
+def _page_visits(
+    users: DataFrame, ratings: DataFrame, pages: DataFrame, first_page: int
+) -> tuple[DataFrame, DataFrame]:
+    """Return a row per user and ``page`` up to their ``last_page``, with the slots they ``rated`` on it.
+
+    Also returns the pages that anyone visits. They are usually few enough to broadcast, and then
+    the ratings of all other movies are dropped without a shuffle.
+    """
     deep_readers = materialize(users.where("last_page > 0").select("user_id", "last_page"))
-    placed = lookup(with_stars(ratings), pages.select("movie_id", "page", "slot"), deep_readers)
-    relevant = placed.where(f"page >= {first_page} AND page <= coalesce(last_page, 0)")
+    (deepest,) = deep_readers.selectExpr("coalesce(max(last_page), 0)").collect()[0]
+    visited = materialize(pages.where(f"page >= {first_page} AND page <= {deepest}"))
+    placed = lookup(with_stars(ratings), visited.select("movie_id", "page", "slot")).where("page IS NOT NULL")
+    relevant = lookup(placed, deep_readers).where("page <= coalesce(last_page, 0)")
     rated = relevant.groupBy("user_id", "page").agg(F.collect_set("slot").alias("rated"))
     visits = users.withColumn("page", F.expr(f"explode(sequence({first_page}L, last_page))"))
-    return visits.join(rated, ["user_id", "page"], "left").withColumn("rated", F.coalesce("rated", F.array()))
+    return visits.join(rated, ["user_id", "page"], "left").withColumn("rated", F.coalesce("rated", F.array())), visited
 
 
 def _last_useful_page(pages: DataFrame, longest: float) -> Column:
@@ -124,12 +134,12 @@ def _last_useful_page(pages: DataFrame, longest: float) -> Column:
 
     A movie can reach ``score`` for a user vector of length 0 and ``ceiling`` for the longest one.
     """
-    tiers = pages.where("page > 0").groupBy(F.length(F.bin("page"))).agg(F.max("page"), F.max("score"), F.max("ceiling"))
-    useful = [
-        f"if(to_beat > user_mean + {literal(score)} + length * {literal((ceiling - score) / longest)} + {NOISE}D, 0, {page}L)"
-        for _, page, score, ceiling in tiers.collect()
-    ]
-    return F.expr(f"array_max(array({', '.join(['0L', *useful])}))")
+    tiers = pages.where("page > 0").groupBy(F.length(F.bin("page"))).max("page", "score", "ceiling")
+    last_pages = ["0L"]
+    for _, page, score, ceiling in tiers.collect():
+        best_possible = f"user_mean + {literal(score + NOISE)} + length * {literal((ceiling - score) / longest)}"
+        last_pages.append(f"if(to_beat > {best_possible}, 0L, {page}L)")
+    return F.expr(f"array_max(array({', '.join(last_pages)}))")
 
 
 def _best_on_pages(visits: DataFrame, pages: DataFrame, n_users: int, rank: int, k: int) -> DataFrame:
@@ -158,5 +168,5 @@ def _best_on_pages(visits: DataFrame, pages: DataFrame, n_users: int, rank: int,
             {"user_id": users["user_id"].take(user), "movie_id": page["movie_id"].take(slot), "prediction": prediction}
         )
 
-    left, right = (side.repartition(partitions, "page", "user_group").groupBy("page", "user_group") for side in (readers, copies))
+    left, right = (side.repartition(partitions, *wanted.columns).groupBy(*wanted.columns) for side in (readers, copies))
     return left.cogroup(right).applyInArrow(multiply, "user_id bigint, movie_id bigint, prediction double")

@@ -84,9 +84,10 @@ def _flaws_per_movie(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def _overlap(rows: DataFrame, *keys: str) -> DataFrame:
     """Per split: its distinct ``keys``, and its rows whose key the train set has or lacks."""
     per_key = rows.groupBy(*keys).agg(*(F.expr(f"count_if(split = {literal(s)}) AS {s}") for s in Splits._fields))
-    present = per_key.withColumn("in_train", F.expr("train > 0")).unpivot("in_train", list(Splits._fields), "split", "n")
     return (
-        present.where("n > 0")
+        per_key.withColumn("in_train", F.expr("train > 0"))
+        .unpivot("in_train", list(Splits._fields), "split", "n")
+        .where("n > 0")
         .groupBy("split")
         .agg(
             F.count("*").alias("n_keys"),

@@ -26,11 +26,13 @@ from starcast.functions.sql import choose, literal
 from starcast.operators.partitions import repeat_rows
 from starcast.operators.ranking import with_running_total
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import materialize, materialize_parts, scan_together
+from starcast.storage.scratch import discard, materialize, materialize_parts, scan_together
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
+# Rows count as near up to this multiple of the share. A draw that ends later starts over with all rows.
 REACH_MARGIN = 1.2
 BINS_PER_SIDE = 64
+# Limits on what is collected. Beyond them, the search takes further distributed passes.
 MAX_HISTOGRAM_ROWS = 50_000
 MAX_BOUNDARY_ROWS = 5_000
 
@@ -112,7 +114,7 @@ def prepare_pool(ratings: DataFrame, share: float, *seeds: int) -> Pool:
 
 
 def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
-    """Draw ``share`` of each stratum of ``pool``.
+    """Draw ``share`` of each stratum of ``pool``; from then on use the pool of the result, which may differ.
 
     Rows with equal hashes go by rating and then by their other columns. Identical rows may end up
     on different sides, so that the counts are exact.
@@ -127,6 +129,7 @@ def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
     if any(window.high == pool.reach for window in windows.values()):
         # A tiny stratum, or one made of many copies, can end its draw anywhere among the hashes.
         everything = prepare_pool(scan_together(pool.schema, pool.near, pool.far), 1, *pool.seeds)
+        discard(pool.near, pool.far)
         return stratified_draw(everything, seed, share)
     stratified = pool.near.withColumn("stratum", F.expr(stratum))
     while wide := {number: window for number, window in windows.items() if not window.is_narrow}:

@@ -56,7 +56,7 @@ def components(ratings: DataFrame) -> DataFrame:
     for step in count():
         if edges.isEmpty():
             return _merge_groups(groups).drop("node")
-        edges, groups = _contract(edges, groups, seed=step)
+        edges, groups = _merge_neighbours(edges, groups, seed=step)
 
 
 def _link_ends(links: DataFrame, user_change: str, movie_change: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:
     return ends.where("low < high").distinct()
 
 
-def _contract(edges: DataFrame, groups: DataFrame, seed: int) -> list[DataFrame]:
+def _merge_neighbours(edges: DataFrame, groups: DataFrame, seed: int) -> list[DataFrame]:
     """Rename every node to the best of itself and its neighbours; return the new edges and groups."""
     degrees = materialize(edges.selectExpr("stack(2, low, high) AS neighbour").groupBy("neighbour").count())
     around = lookup(edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)"), degrees)

@@ -6,8 +6,8 @@ per user and pair of movies. A tile too large for one task, such as a hot movie'
 user and its partial sums are added up afterwards.
 
 A pair needs ``min_common`` users, so the ``min_common - 1`` most active users cannot qualify one on
-their own. They are left out of the product, where their cost would be quadratic, and their share
-is added exactly to the pairs that other users found.
+their own. They are left out of the product, where their cost would be quadratic. Each movie carries
+their few values instead, and their share is added exactly to the pairs that other users found.
 """
 
 import math
@@ -21,11 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.sql import literal
 from starcast.functions.statistics import DECIMALS, NOISE
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import shuffle_partitions
 from starcast.operators.ranking import top_per_group
-from starcast.session import in_parallel
 from starcast.sources.tables import with_stars
 from starcast.storage.scratch import materialize
 
@@ -58,17 +58,21 @@ def movie_similarities(values: DataFrame, min_common: int = MIN_COMMON_USERS, ce
     ``values`` is a stored table with one ``value`` per user and movie; ``centre`` subtracts each
     user's mean first. Pairs with fewer than ``min_common`` users, or without variation, are left out.
     """
-    per_id = (
-        values.groupBy("user_id").agg(F.count("*").alias("n_movies"), F.avg("value").alias("user_mean")),
-        values.groupBy("movie_id").agg(F.count("*").alias("n_users")).where(f"n_users >= {min_common:d}"),
+    offset = F.avg("value") if centre else F.lit(0.0)
+    users = materialize(values.groupBy("user_id").agg(offset.alias("offset"), F.count("*").alias("n_movies")))
+    most_active = dict(users.orderBy(F.desc("n_movies")).limit(min_common - 1).drop("n_movies").collect())
+    active_values = (f"max(if(user_id = {user}, value - {literal(mean)}, NULL))" for user, mean in most_active.items())
+    per_movie = values.groupBy("movie_id").agg(
+        F.count("*").alias("n_users"), F.expr(f"CAST(array({', '.join(active_values)}) AS ARRAY<DOUBLE>) AS active")
     )
-    users, movies = in_parallel(values.sparkSession, materialize, per_id)
-    most_active = [row.user_id for row in users.orderBy(F.desc("n_movies")).limit(min_common - 1).collect()]
-    entries = lookup(values, movies, *([users] if centre else [])).where("n_users IS NOT NULL")
-    if centre:
-        entries = entries.withColumn("value", F.expr("value - user_mean"))
+    movies = materialize(per_movie.where(f"n_users >= {min_common:d}"))
 
-    sums = _pair_sums(entries, _block_sizes(movies), most_active, min_common)
+    others = values.where(~F.col("user_id").isin(*most_active))
+    if centre:
+        entries = lookup(others, users, movies).withColumn("value", F.expr("value - offset"))
+    else:
+        entries = lookup(others, movies)
+    sums = _pair_sums(entries.where("n_users IS NOT NULL"), _block_sizes(movies), min_common)
     return sums.where(f"n >= {min_common:d} AND xx >= {NOISE} AND yy >= {NOISE}").selectExpr(
         "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
         "bigint(n) AS common_users",
@@ -84,45 +88,19 @@ def _block_sizes(movies: DataFrame) -> list[int]:
     return [sum(sizes.get(part, 0) for part in range(block, finest, blocks)) for block in range(blocks)]
 
 
-def _pair_sums(entries: DataFrame, block_sizes: list[int], most_active: list[int], min_common: int) -> DataFrame:
+def _pair_sums(entries: DataFrame, block_sizes: list[int], min_common: int) -> DataFrame:
     """Return the ``_SUMS`` over common users, once for each pair of movies that may qualify."""
-    blocks = len(block_sizes)
-    slices = max(1, math.ceil(2 * max(block_sizes) / TILE_RATINGS))
-    sizes = f"array({', '.join(f'{size}L' for size in block_sizes)})"
-    user_slice = F.when(~F.col("user_id").isin(most_active), F.expr(f"int(pmod(xxhash64(user_id), {slices}))"))
-    columns = entries.groupBy("movie_id", user_slice.alias("user_slice")).agg(
-        F.expr("collect_list(struct(user_id, value)) AS ratings")
-    )
-    tile_slices = f"""CASE WHEN {sizes}[block] + {sizes}[other] <= {TILE_RATINGS} THEN array({_WHOLE_TILE})
-                           WHEN user_slice IS NULL THEN sequence(0, {slices - 1})
-                           ELSE array(user_slice) END"""
-    copies = columns.selectExpr(
-        "movie_id",
-        "user_slice",
-        "ratings.user_id AS users",
-        "ratings.value AS values",
-        f"int(pmod(xxhash64(movie_id), {blocks})) AS block",
-    ).withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-    tiles = copies.selectExpr(
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        f"explode({tile_slices}) AS tile_slice",
-        "block",
-        "movie_id",
-        "users",
-        "values",
-    )
 
     def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, low, high, tile_slice = (part.as_py() for part in key)
-        needed = min_common if tile_slice == _WHOLE_TILE else 1
-        return _multiply_tile(pa.Table.from_batches(batches), low, high, most_active, needed)
+        return _multiply_tile(pa.Table.from_batches(batches), low, high, min_common if tile_slice == _WHOLE_TILE else 1)
 
     # Tiles are few and heavy, so they are dealt out in turn; hashing would leave some tasks with several.
-    block_pairs = blocks * (blocks + 1) // 2
+    slices = max(1, math.ceil(2 * max(block_sizes) / TILE_RATINGS))
+    block_pairs = math.comb(len(block_sizes) + 1, 2)
     partitions = min(block_pairs * slices, max(block_pairs, shuffle_partitions(entries.sparkSession)))
-    task = F.expr(f"int((high * (high + 1) DIV 2 + low + greatest(tile_slice, 0) * {block_pairs}L) % {partitions})")
-    dealt = tiles.withColumn("task", task).repartitionById(partitions, "task")
+    task = F.expr(f"int((high * (high + 1) DIV 2 + low + greatest(tile_slice, 0) * {block_pairs + 1}L) % {partitions})")
+    dealt = _tiles(entries, block_sizes, slices).withColumn("task", task).repartitionById(partitions, "task")
     partial = dealt.groupBy("task", "low", "high", "tile_slice").applyInArrow(multiply, _TILE_SCHEMA)
     if slices == 1:
         return partial.withColumns({name: F.expr(f"{name} + active_{name}") for name in _SUMS})
@@ -131,6 +109,27 @@ def _pair_sums(entries: DataFrame, block_sizes: list[int], most_active: list[int
     return partial.groupBy("movie_id", "neighbour_id").agg(*merged)
 
 
+def _tiles(entries: DataFrame, block_sizes: list[int], slices: int) -> DataFrame:
+    """Pack each movie's ratings by one slice of the users into arrays, and copy those to the block's tiles."""
+    user_slice = F.expr(f"int(pmod(xxhash64(user_id), {slices})) AS user_slice")
+    grouped = entries.groupBy("movie_id", user_slice).agg(
+        F.expr("collect_list(struct(user_id, value)) AS ratings"), F.first("active").alias("active")
+    )
+    packed = grouped.selectExpr(
+        "*",
+        "ratings.user_id AS users",
+        "ratings.value AS values",
+        f"int(pmod(xxhash64(movie_id), {len(block_sizes)})) AS block",
+    )
+    sizes = f"array({', '.join(f'{size}L' for size in block_sizes)})"
+    return packed.withColumn("other", F.expr(f"explode(sequence(0, {len(block_sizes) - 1}))")).selectExpr(
+        "least(block, other) AS low",
+        "greatest(block, other) AS high",
+        f"if({sizes}[block] + {sizes}[other] <= {TILE_RATINGS}, {_WHOLE_TILE}, user_slice) AS tile_slice",
+        *("block", "movie_id", "active", "users", "values"),
+    )
+
+
 class _Entries(NamedTuple):
     """Parallel arrays with one element per rating; ``movie`` numbers the movies of a tile."""
 
@@ -142,29 +141,22 @@ class _Entries(NamedTuple):
         return _Entries(*(column[selection] for column in self))
 
 
-def _multiply_tile(
-    tile: pa.Table, low: int, high: int, most_active: list[int], min_common: int
-) -> Iterator[pa.RecordBatch]:
+def _multiply_tile(tile: pa.Table, low: int, high: int, min_common: int) -> Iterator[pa.RecordBatch]:
     """Yield ``_TILE_COLUMNS`` for the pairs of a ``low`` and a ``high`` movie with enough users."""
+    users, values, active = (pc.list_flatten(tile[name]).to_numpy() for name in ("users", "values", "active"))
+    movie_ids, first_row, movie = np.unique(tile["movie_id"].to_numpy(), return_index=True, return_inverse=True)
+    active = active.reshape(len(tile), -1)[first_row]
+    has_active = ~np.isnan(active)
     row = pc.list_parent_indices(tile["users"].combine_chunks()).to_numpy()
-    movie_ids, movie = np.unique(tile["movie_id"].to_numpy(), return_inverse=True)
-    entries = _Entries(movie[row], *(pc.list_flatten(tile[name]).to_numpy() for name in ("users", "values")))
-    block = tile["block"].to_numpy()[row]
-
-    is_active = np.isin(entries.user, most_active)
-    active = entries.take(is_active)
-    cell = active.movie, np.searchsorted(np.sort(most_active), active.user)
-    rated, values = np.zeros((len(movie_ids), len(most_active)), bool), np.zeros((len(movie_ids), len(most_active)))
-    rated[cell], values[cell] = True, active.value
-
-    left, right = (entries.take(~is_active & (block == side)) for side in (low, high))
-    for x, y in _co_ratings(left, right, same_block=low == high):
+    entries, block = _Entries(movie[row], users, values), tile["block"].to_numpy()[row]
+
+    for x, y in _co_ratings(entries.take(block == low), entries.take(block == high), same_block=low == high):
         pairs, pair, n = np.unique(x.movie * len(movie_ids) + y.movie, return_inverse=True, return_counts=True)
         first, second = np.divmod(pairs, len(movie_ids))
-        shared = rated[first] & rated[second]
+        shared = has_active[first] & has_active[second]
         keep = n + shared.sum(axis=1) >= min_common
         first, second, shared = first[keep], second[keep], shared[keep]
-        active_x, active_y = values[first] * shared, values[second] * shared
+        active_x, active_y = np.where(shared, active[first], 0), np.where(shared, active[second], 0)
         sums = [
             n[keep],
             *(np.bincount(pair, product)[keep] for product in (x.value * y.value, x.value**2, y.value**2)),
@@ -178,6 +170,7 @@ def _co_ratings(left: _Entries, right: _Entries, same_block: bool) -> Iterator[t
     """Yield aligned entries of the same user, a few whole ``left`` movies at a time to bound memory."""
     right = right.take(np.lexsort((right.movie, right.user)))
     if same_block:
+        # Within one block, a rating meets only the same user's ratings of later movies.
         by_movie = np.argsort(right.movie, kind="stable")
         left, start = right.take(by_movie), by_movie + 1
     else:

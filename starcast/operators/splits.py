@@ -15,7 +15,7 @@ from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
 from starcast.session import in_parallel
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import materialize, materialize_parts, scan_together
+from starcast.storage.scratch import discard, materialize, materialize_parts, scan_together
 
 HELD_OUT_SHARE = 0.1
 VALIDATION_SEED = 1
@@ -79,6 +79,7 @@ def three_way_split(
     draw = stratified_draw(rest, test_seed, share)
     marked = draw.marked.select(*ratings.columns, F.expr("int(held_out) AS part"))
     undrawn, test = materialize_parts(marked, "part", ([0], [1]))
+    discard(draw.pool.near)
     return Splits(scan_together(ratings.schema, draw.pool.far, undrawn), test, validation)
 
 
@@ -111,4 +112,5 @@ def _set_aside_validation(pool: Pool, seed: int, share: float) -> tuple[Pool, Da
     part = F.expr(f"int(held_out AND NOT ({_IS_UNSEEN}))")
     parted = flagged.fillna(False, _UNSEEN_FLAGS).withColumn("part", part).drop("stratum", "held_out")
     development, validation = materialize_parts(parted, "part", ([0], [1]))
+    discard(pool.near)
     return pool._replace(near=development), scan_together(pool.schema, validation)

@@ -33,7 +33,8 @@ refit_0 AS (
 _BOTH_LAMBDAS = "SELECT *, lam AS variant, true AS is_train FROM rated, (VALUES (0::DOUBLE), (4.75)) AS both_fits(lam)"
 _EFFECT_SIZES = " UNION ALL ".join(
     f"""SELECT '{factor}' AS factor, count(*) FILTER (lam = 0) AS n,
-               abs(min({factor}_effect) FILTER (lam = 0)) AS plain, abs(min({factor}_effect) FILTER (lam > 0)) AS shrunken
+               abs(min({factor}_effect) FILTER (lam = 0)) AS plain,
+               abs(min({factor}_effect) FILTER (lam > 0)) AS shrunken
         FROM fitted GROUP BY {factor}"""
     for factor in FACTORS
 )

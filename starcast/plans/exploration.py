@@ -56,5 +56,5 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ratings of each single genre label, to judge whether combinations are worth splitting."""
+    """Give the ratings of each single genre label, to show whether combinations are worth splitting."""
     return profiles.label_profile(*ratings_and_movies(spark, data_dir))

@@ -10,7 +10,8 @@ from starcast.storage.scratch import output_folder
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's daily batches into the stored table of each user's current rating per movie."""
     table = upserts.current_ratings_table(spark, output_folder(spark, output_dir))
-    upserts.upsert_rating_feed(table, read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_feed"))
+    history = read_table(spark, data_dir, "ratings")
+    upserts.upsert_rating_feed(table, history, read_table(spark, data_dir, "rating_feed"))
     return table.read()
 
 

@@ -4,7 +4,8 @@ CURRENT_RATINGS = """
 SELECT user_id, movie_id, rating, ts, event_id
 FROM (FROM ratings UNION ALL BY NAME FROM rating_feed)
 WHERE rating IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                           ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1"""
 
 CURRENT_CATALOGUE = """
 WITH winners AS (

@@ -7,7 +7,8 @@ from starcast.plans.inputs_sql import FACTORS, FALLBACK_ROWS, RMSE, SPLITS, addi
 _COUNTS = ("user_count", "movie_count")
 _FACTOR_LISTS = [*(FACTORS[:length] for length in range(5)), *((*FACTORS, count) for count in _COUNTS)]
 _LADDER_SCORES = " UNION ALL ".join(
-    f"""SELECT {["mean", *factors]}[-1] AS model, {["mean", *factors]}[-2] AS parent, row_no, rating, prediction, fallback
+    f"""SELECT {["mean", *factors]}[-1] AS model, {["mean", *factors]}[-2] AS parent,
+               row_no, rating, prediction, fallback
         FROM {additive_model(train_and_test(lam=0, table="numbered"), factors)} WHERE NOT is_train"""
     for factors in _FACTOR_LISTS
 )

@@ -9,7 +9,6 @@ import tempfile
 from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
-from typing import NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -18,15 +17,8 @@ from pyspark.sql.types import StructType
 
 from starcast.storage import files
 
-
-class _Location(NamedTuple):
-    """The scratch table that a scan belongs to, and the folders of it that the scan reads."""
-
-    table: str
-    folders: list[str]
-
-
-_locations: WeakKeyDictionary[DataFrame, _Location] = WeakKeyDictionary()
+# The folders behind each scan that this module handed out. Nothing else is ever deleted.
+_folders: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +44,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = _new_table_path(spark)
     _writer(rows).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    _locations[stored] = _Location(path, [path])
+    _folders[stored] = [path]
     return stored
 
 
@@ -71,7 +63,7 @@ def materialize_parts(rows: DataFrame, column: str, groups: Iterable[Iterable[in
     def scan(values: Iterable[int]) -> DataFrame:
         folders = [f"{path}/{name}" for value in values if (name := f"{column}={value}") in present]
         part = spark.read.schema(schema).parquet(*folders)
-        _locations[part] = _Location(path, folders)
+        _folders[part] = folders
         return part
 
     return [scan(values) for values in groups]
@@ -79,23 +71,23 @@ def materialize_parts(rows: DataFrame, column: str, groups: Iterable[Iterable[in
 
 def scan_together(schema: StructType, *scans: DataFrame) -> DataFrame:
     """Append scans that this module returned into a single scan of the columns in ``schema``."""
-    folders = (folder for scan in scans for folder in _locations[scan].folders)
+    folders = (folder for scan in scans for folder in _folders[scan])
     return scans[0].sparkSession.read.schema(schema).parquet(*folders)
 
 
 def discard(*tables: DataFrame) -> None:
     """Free the scratch tables behind scans that this module returned; other frames are left alone."""
     for table in tables:
-        if location := _locations.pop(table, None):
-            system, path = files.resolve(table.sparkSession, location.table)
-            system.delete(path, True)
+        for folder in _folders.pop(table, []):
+            system, location = files.resolve(table.sparkSession, folder)
+            system.delete(location, True)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Try dictionary encoding only where values repeat; on ids, times and sums it costs much and gains nothing."""
     repeating = (name for name, data_type in rows.dtypes if data_type in ("string", "int") or name == "rating")
-    options = {"parquet.enable.dictionary": "false"} | {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
-    return rows.write.options(**options)
+    exceptions = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
+    return rows.write.option("parquet.enable.dictionary", "false").options(**exceptions)
 
 
 def _new_table_path(spark: SparkSession) -> str:

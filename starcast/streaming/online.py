@@ -45,7 +45,8 @@ class OnlineModel(FeedJob):
         scored = self._start.predict(with_movie_features(with_stars(batch), self._movies))
         period = f"unix_seconds(received_at) DIV {self._period_seconds:d}"
         cells = (f"struct(string({name}) AS value, {period} AS period) AS {name}_cell" for name in self._start.factors)
-        events = materialize(scored.selectExpr("event_id", *RATING_COLUMNS, "mu", "prediction AS frozen_prediction", *cells))
+        kept = ("event_id", *RATING_COLUMNS, "mu", "prediction AS frozen_prediction")
+        events = materialize(scored.selectExpr(*kept, *cells))
         stored, learned = self._totals.read(), {}
         try:
             for term in self._start.terms:
@@ -81,7 +82,8 @@ class OnlineModel(FeedJob):
     def _learn(term: Term, events: DataFrame, earlier: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
         """Per value and period: what its events add, and the effect ``before`` and ``after`` them."""
         residual = " - ".join(["rating - mu", *(f"{factor}_effect" for factor in earlier)])
-        per_cell = _with_effects(events, earlier, "after").groupBy(f"{term.factor}_cell.value", f"{term.factor}_cell.period")
+        cell = f"{term.factor}_cell"
+        per_cell = _with_effects(events, earlier, "after").groupBy(f"{cell}.value", f"{cell}.period")
         added = per_cell.agg(F.count("*").alias("n_rows"), F.expr(f"sum({residual}) AS residual"))
         own = stored.where(f"factor = {literal(term.factor)}")
         known = lookup(added, own.selectExpr("value", "n_rows AS stored_rows", "residual AS stored_residual"))

@@ -57,7 +57,14 @@ def test_only_noise_becomes_zero(spark):
 
 @pytest.mark.parametrize(
     ("degrees", "expected"),
-    [(1, 12.7062047362), (2, 4.3026527297), (3, 3.1824463053), (10, 2.2281388520), (100, 1.9839715185), (1000, 1.9623390808)],
+    [
+        (1, 12.7062047362),
+        (2, 4.3026527297),
+        (3, 3.1824463053),
+        (10, 2.2281388520),
+        (100, 1.9839715185),
+        (1000, 1.9623390808),
+    ],
 )
 def test_student_quantile_matches_published_tables(degrees, expected):
     assert student_t_critical(0.95, degrees) == pytest.approx(expected, abs=1e-9)

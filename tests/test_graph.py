@@ -32,9 +32,11 @@ def test_components_of_odd_tables(spark, odd_dir):
 
 
 def test_long_chains_take_few_steps(spark, monkeypatch):
-    rng, steps, contract = random.Random(5), [], graph._contract
-    monkeypatch.setattr(graph, "_contract", lambda *tables, seed: steps.append(seed) or contract(*tables, seed))
+    rng, steps, merge = random.Random(5), [], graph._merge_neighbours
+    monkeypatch.setattr(graph, "_merge_neighbours", lambda *tables, seed: steps.append(seed) or merge(*tables, seed))
     rows = [(step, step + side, 3.0, 0) for step in range(200) for side in (0, 1)]
-    rows += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300), rng.choice([4.0, 2.0, None]), 0) for _ in range(450)]
+    rows += [
+        (rng.randrange(1000, 1300), rng.randrange(1000, 1300), rng.choice([4.0, 2.0, None]), 0) for _ in range(450)
+    ]
     assert bag(graph.components(frame(spark, rows))) == Counter(brute_force.components(rows))
     assert len(steps) <= 12

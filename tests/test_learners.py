@@ -114,11 +114,12 @@ def test_comparison_uses_the_final_validation_as_its_yardstick(odd_dir, odd_resu
 
 
 def test_linear_model_matches_least_squares_on_the_rows(odd_dir, odd_results):
-    train = run_sql(features_sql.RATING_FEATURES, odd_dir).to_pandas().query("split == 'train'").dropna(subset="movie_age")
+    features = run_sql(features_sql.RATING_FEATURES, odd_dir).to_pandas()
+    train = features.query("split == 'train'").dropna(subset="movie_age")
     design = np.column_stack([np.ones(len(train)), train[list(NUMERIC_FEATURES)]])
     coefficients, (squares,), *_ = np.linalg.lstsq(design, train.rating)
-    fitted = odd_results[learners.linear_rating_model].to_pandas().set_index("term").loc[["intercept", *NUMERIC_FEATURES]]
-    np.testing.assert_allclose(fitted.coefficient, coefficients, rtol=1e-8)
+    fitted = odd_results[learners.linear_rating_model].to_pandas().set_index("term")
+    np.testing.assert_allclose(fitted.coefficient[["intercept", *NUMERIC_FEATURES]], coefficients, rtol=1e-8)
     np.testing.assert_allclose(fitted[["n_rows", "train_rmse"]], [[len(train), np.sqrt(squares / len(train))]] * 6)
 
 

@@ -23,7 +23,8 @@ def assert_is_percentile(estimate, values, percent):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir, exact):
-    periods = {str(year): rows for year, rows in exact.groupby(exact.ts.astype("datetime64[s]").dt.year)} | {"all": exact}
+    years = exact.groupby(exact.ts.astype("datetime64[s]").dt.year)
+    periods = {str(year): rows for year, rows in years} | {"all": exact}
     estimates = quality.approx_distinct_by_year(spark, data_dir).collect()
     assert sorted(row.period for row in estimates) == sorted(periods)
     for period, n_rows, *counts in estimates:
@@ -59,7 +60,8 @@ def test_error_quantiles_are_within_a_thousandth_of_the_ranks(spark, odd_dir):
 def test_most_rated_movies_are_all_found(spark, data_dir, exact):
     shares = exact.movie_id.value_counts(normalize=True)
     reported = quality.approx_most_rated_movies(spark, data_dir).collect()
-    assert set(shares.index[shares >= 0.005]) <= {row.movie_id for row in reported} <= set(shares.index[shares >= 0.004])
+    required, allowed = (set(shares.index[shares >= lowest]) for lowest in (0.005, 0.004))
+    assert required <= {row.movie_id for row in reported} <= allowed
     for movie_id, estimate, total in reported:
         assert total == len(exact) and estimate / total == pytest.approx(shares[movie_id], abs=0.001)
 
@@ -67,4 +69,5 @@ def test_most_rated_movies_are_all_found(spark, data_dir, exact):
 def test_most_rated_movies_survive_more_movies_than_the_sketch_tracks(spark):
     movie_id = "CASE WHEN id < 1500 THEN -1 WHEN id < 2690 THEN -2 WHEN id % 100 = 0 THEN -3 ELSE id END AS movie_id"
     reported = sketches.most_rated_movies(spark.range(0, 300_000, numPartitions=3).selectExpr(movie_id, "3D AS rating"))
-    assert {row.movie_id: row.estimated_rows for row in reported.collect()} == pytest.approx({-1: 1500, -3: 2973}, abs=300)
+    estimates = {row.movie_id: row.estimated_rows for row in reported.collect()}
+    assert estimates == pytest.approx({-1: 1500, -3: 2973}, abs=300)
