@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.sql import literal
 from starcast.functions.statistics import DECIMALS, rmse, without_noise
-from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, Recipe
+from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, AdditiveModel, Recipe
 from starcast.models.fitting import EffectFitter
 from starcast.operators.features import with_calendar
 from starcast.operators.partitions import union_all
@@ -72,3 +72,25 @@ def shrinkage_report(rows: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
         F.avg("shrunken").alias("avg_abs_shrunken"),
     )
     return without_noise(report, "avg_abs_plain", "avg_abs_shrunken")
+
+
+def effect_drift(old: AdditiveModel, new: AdditiveModel) -> DataFrame:
+    """Summarise, per ``factor``, how a refit differs from the model that it would replace.
+
+    ``kept_values`` have an effect in both, ``added_values`` and ``dropped_values`` in only one.
+    ``mean_shift`` and ``max_shift`` measure the absolute change of the kept values' effects.
+    """
+    effects = union_all(
+        table.selectExpr(f"{literal(factor)} AS factor", f"string({factor}) AS value", f"effect AS {version}")
+        for version, model in (("old", old), ("new", new))
+        for factor, table in model.effects.items()
+    )
+    per_value = effects.groupBy("factor", "value").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    drift = per_value.groupBy("factor").agg(
+        F.expr("count(old, new) AS kept_values"),
+        F.expr("count_if(old IS NULL) AS added_values"),
+        F.expr("count_if(new IS NULL) AS dropped_values"),
+        F.expr("avg(abs(new - old)) AS mean_shift"),
+        F.expr("max(abs(new - old)) AS max_shift"),
+    )
+    return without_noise(drift, "mean_shift", "max_shift")

@@ -1,4 +1,4 @@
-"""Scoring additive models on held-out ratings."""
+"""Scoring models and their recommendations on held-out ratings."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,9 @@ from starcast.functions.sql import as_rows, literal
 from starcast.functions.statistics import DECIMALS, rmse
 from starcast.models.additive import Recipe
 from starcast.models.fitting import EffectFitter
+from starcast.operators.partitions import side_by_side
 from starcast.sources.tables import with_stars
+from starcast.storage.scratch import materialize
 
 # Each trial widens the effect tables by a column, so longer lists are fitted in batches.
 TRIALS_PER_FIT = 48
@@ -65,3 +67,23 @@ def error_summary(predictions: DataFrame, *groups: str) -> DataFrame:
     return predictions.groupBy(*groups).agg(
         F.count("*").alias("n_rows"), F.count_if("fallback").alias("fallback_rows"), rmse().alias("rmse")
     )
+
+
+def list_quality(lists: DataFrame, train: DataFrame, test: DataFrame, liked_from: float = 4.0) -> DataFrame:
+    """Score recommendation ``lists``, made from ``train``, against the movies that users liked in ``test``.
+
+    A liked movie has a test rating of at least ``liked_from`` and no train rating by that user, as
+    no list could offer it otherwise. Returns one row: ``n_users`` who liked any, ``hit_rate`` (the
+    share of them whose list has one), ``recall`` (the mean share of a user's liked movies listed)
+    and ``movies_listed``, the number of different movies in all the lists.
+    """
+    pair = ["user_id", "movie_id"]
+    listed = materialize(lists.selectExpr(*pair, "true AS listed"))
+    liked = test.where(F.col("rating") >= liked_from).select(pair).distinct()
+    new_and_liked = liked.join(with_stars(train).select(pair).distinct(), pair, "left_anti")
+    found = F.expr("count(listed) / count(*) AS found")
+    per_user = new_and_liked.join(listed, pair, "left").groupBy("user_id").agg(found)
+    return side_by_side(
+        per_user.selectExpr("count(*) AS n_users", "avg(int(found > 0)) AS hit_rate", "avg(found) AS recall"),
+        listed.selectExpr("count(DISTINCT movie_id) AS movies_listed"),
+    )

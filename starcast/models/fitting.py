@@ -21,9 +21,6 @@ from starcast.operators.skew import salt_for
 from starcast.sources.tables import ID_COLUMNS, with_stars
 from starcast.storage.scratch import materialize, materialize_parts
 
-# With this many sums per looked-up column, shuffling the ratings moves less than shuffling partial sums.
-GATHER_FIRST_RATIO = 8
-
 
 class _Step(NamedTuple):
     """The sums, per value of ``factor``, of what the recipe ``after`` leaves unexplained."""
@@ -199,7 +196,9 @@ class EffectFitter:
             remaining[recipe] = _Totals(f"{carried} - {explained}", n_rows)
 
         factor, *more = _factors_of(steps)
-        if factor in ID_COLUMNS and not more and len(remaining) > GATHER_FIRST_RATIO * (len(attached.totals) + 1):
+        if factor in ID_COLUMNS and not more and len(remaining) > len(attached.totals) > 0:
+            # An id's rows are scattered, so partial sums would hardly combine. Where a grid makes those
+            # sums wider than the rows that they come from, it is cheaper to move the rows.
             return attached.rows.repartition(factor, salt_for(source.rows, factor).of_row), remaining
         return attached.rows, remaining
 

@@ -1,4 +1,4 @@
-"""Keeping work spread over the cluster."""
+"""Sizing, spreading and combining DataFrames."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -36,6 +36,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def side_by_side(*summaries: DataFrame) -> DataFrame:
+    """Put the columns of several one-row frames into a single row."""
+    appended = union_all(summaries)
+    return appended.selectExpr(*(f"max({name}) AS {name}" for name in appended.columns))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its positive column ``copies`` says, and drop that column.
 

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models import recommend
+from starcast.models.diagnostics import effect_drift
 from starcast.models.fitting import fit_additive
 from starcast.models.store import ModelStore
 from starcast.operators.features import with_movie_features
 from starcast.operators.similarity import nearest_movies
 from starcast.plans.inputs import model_rows, published_model, ratings_and_movies
 from starcast.sources.tables import read_table
-from starcast.storage.scratch import output_folder
+from starcast.storage.scratch import materialize, output_folder
 from starcast.storage.versions import publish
 
 
@@ -42,6 +43,14 @@ def fold_in_new_users(spark: SparkSession, data_dir: str, model_dir: str | None
     return store.add_users(read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"]))
 
 
+def refit_effect_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Show how far the published effects would move in a refit on history plus feed, to decide if one is due."""
+    ratings, movies = ratings_and_movies(spark, data_dir)
+    events = read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"]).select(*ratings.columns)
+    refit = fit_additive(materialize(with_movie_features(ratings.union(events), movies)))
+    return effect_drift(published_model(spark, data_dir, model_dir), refit)
+
+
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to every user the ten unrated movies with the highest predicted rating."""
     rows = model_rows(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from starcast.plans.inputs_sql import (
     EVENTS,
+    FACTORS,
     MOVIE_AGE,
     RATED,
     RATED_AT,
@@ -31,6 +32,23 @@ FROM {additive_model(history_and("FROM rated_feed"), ["movie_id"])}
 WHERE user_id NOT IN (SELECT user_id FROM rated) AND NOT fallback
 GROUP BY user_id"""
 
+_OLD_AND_NEW = """
+SELECT *, 4.75::DOUBLE AS lam, variant = 'new' OR event_id IS NULL AS is_train
+FROM (FROM rated UNION ALL BY NAME FROM rated_feed), (VALUES ('old'), ('new')) AS fits(variant)"""
+_EFFECT_VERSIONS = " UNION ALL ".join(
+    f"""SELECT '{factor}' AS factor, min({factor}_effect) FILTER (variant = 'old') AS old_effect,
+               min({factor}_effect) FILTER (variant = 'new') AS new_effect, abs(new_effect - old_effect) AS shift
+        FROM fitted GROUP BY {factor}"""
+    for factor in FACTORS
+)
+
+REFIT_EFFECT_DRIFT = f"""
+WITH {RATED}, {EVENTS}, fitted AS MATERIALIZED (FROM {additive_model(_OLD_AND_NEW)})
+SELECT factor, count(shift) AS kept_values, count(*) - count(old_effect) AS added_values,
+       count(*) - count(new_effect) AS dropped_values,
+       {zeroed("avg(shift)")} AS mean_shift, {zeroed("max(shift)")} AS max_shift
+FROM ({_EFFECT_VERSIONS}) GROUP BY factor"""
+
 _MOVIES_TODAY = f"SELECT *, (SELECT max(year({RATED_AT})) FROM rated) - {RELEASE_YEAR} AS movie_age FROM movies"
 
 RECOMMENDED_MOVIES = f"""

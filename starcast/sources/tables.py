@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 ID_COLUMNS = ("user_id", "movie_id")
+# A stream works through a backlog in batches of this many files, so that a stop loses little.
+FILES_PER_BATCH = 1000
 
 # ``ts`` is Unix seconds throughout.
 SCHEMAS = {
@@ -20,11 +22,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read the present and future files of one table as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream accepts a single file only when it is named by a glob, hence the braces.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -1,12 +1,14 @@
 """File operations on whichever Hadoop file system a path belongs to."""
 
-from py4j.java_gateway import JavaObject
+import posixpath
+
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop ``FileSystem`` and ``Path`` of ``path``."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,7 +17,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Joining the paths in the JVM takes one call, however many commits a long-lived stream has made.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted(map(posixpath.basename, listing.splitlines()))
 
 
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
@@ -54,3 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark._jvm, class_name)

@@ -78,6 +78,7 @@ STATEMENTS = {
     serving.publish_rating_model: serving_sql.PUBLISHED_MODEL,
     serving.score_request_batch: serving_sql.SCORED_REQUESTS,
     serving.fold_in_new_users: serving_sql.NEW_USER_EFFECTS,
+    serving.refit_effect_drift: serving_sql.REFIT_EFFECT_DRIFT,
     serving.recommend_top_movies: serving_sql.RECOMMENDED_MOVIES,
     serving.top_movies_per_genres: serving_sql.TOP_MOVIES_PER_GENRES,
     serving.similar_movies: serving_sql.SIMILAR_MOVIES,

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
+from starcast.operators.partitions import repeat_rows
 from starcast.operators.ranking import top_per_group, with_running_total
 from starcast.storage.scratch import materialize
 from tests.frames import bag, frame, physical_plan
@@ -42,6 +43,12 @@ def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, configure
     assert bag(joined) == Counter([("7", 7), (None, 5), ("x", None)])
 
 
+def test_a_huge_group_of_copies_is_rebuilt_by_many_tasks(spark):
+    repeated = repeat_rows(frame(spark, [(1, 90_001), (2, 1), (3, 2)], "id int, copies bigint"), "copies")
+    assert dict(repeated.groupBy("id").count().collect()) == {1: 90_001, 2: 1, 3: 2}
+    assert max(size for _, size in repeated.groupBy(F.spark_partition_id()).count().collect()) < 20_000
+
+
 def test_top_per_group_limits_before_the_shuffle(spark):
     top = top_per_group(spark.range(1000).selectExpr("id % 2 AS parity", "id"), "parity", [F.desc("id")], 2)
     assert bag(top) == Counter([(0, 998, 1), (0, 996, 2), (1, 999, 1), (1, 997, 2)])

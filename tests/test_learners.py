@@ -48,7 +48,7 @@ def models(spark, splits):
 @pytest.fixture(scope="module")
 def odd_results(spark, odd_dir):
     others = [learners.compare_learned_models, learners.latent_recommendations, learners.forest_feature_importance]
-    jobs = [*others, *PREDICTING_JOBS, learners.linear_rating_model]
+    jobs = [*others, *PREDICTING_JOBS, learners.recommendation_hit_rate, learners.linear_rating_model]
     return dict(zip(jobs, in_parallel(spark, lambda job: job(spark, odd_dir).toArrow(), jobs)))
 
 
@@ -84,6 +84,11 @@ def test_every_odd_test_row_gets_one_finite_prediction(odd_dir, odd_results, job
     assert scored.groupby(["user_id", "movie_id", "ts"]).prediction.nunique().max() == 1
 
 
+def test_a_tree_without_train_ratings_predicts_null(splits):
+    scored = trees.grow_tree(trees.TreeFeatures(splits.train.limit(0))).predict(splits.test)
+    assert scored.select("leaf_id", "prediction").distinct().collect() == [(0, None)]
+
+
 def test_rows_of_a_leaf_share_their_prediction(odd_results):
     scored = odd_results[learners.tree_rating_model].to_pandas()
     assert scored.leaf_id.nunique() > 1 and scored.groupby("leaf_id").prediction.nunique().max() == 1
@@ -101,6 +106,12 @@ def test_latent_lists_are_numbered_without_repeats(odd_results):
         assert sorted(own.place) == list(range(1, len(own) + 1)) and own.movie_id.is_unique and len(own) <= 10
 
 
+def test_both_recommenders_are_scored_on_the_same_users(odd_results):
+    quality = odd_results[learners.recommendation_hit_rate].to_pandas()
+    assert sorted(quality.model) == ["additive", "latent"] and quality.n_users.nunique() == 1
+    assert ((quality.recall > 0) & (quality.recall <= quality.hit_rate) & (quality.hit_rate <= 1)).all()
+
+
 def test_comparison_uses_the_final_validation_as_its_yardstick(odd_dir, odd_results):
     (final,) = run_sql(tuning_sql.FINAL_VALIDATION, odd_dir).to_pylist()
     sets = run_sql(features_sql.RATING_FEATURES, odd_dir).to_pandas().groupby("split").rating

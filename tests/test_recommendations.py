@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from starcast.models import recommend
+from starcast.models.evaluation import list_quality
 from starcast.models.latent import fit_latent
 from starcast.operators import similarity
 from starcast.operators.features import with_movie_features
@@ -23,6 +24,12 @@ def test_similarity_is_exact_when_tiles_are_sliced(spark, odd_dir, monkeypatch,
     assert_same_table(serving.similar_movies(spark, odd_dir).toArrow(), run_sql(serving_sql.SIMILAR_MOVIES, odd_dir))
 
 
+def test_one_common_user_may_be_enough(spark):
+    ratings = frame(spark, [(1, 10, 5.0, 0), (1, 20, 4.0, 0), (1, 30, 1.0, 0)])
+    nearest = sorted(map(tuple, similarity.nearest_movies(ratings, min_common=1).collect()))
+    assert nearest == [pytest.approx((10, 1, 20, 1, 1)), pytest.approx((20, 1, 10, 1, 1))]
+
+
 def test_users_who_rated_everything_count_in_full(spark, tmp_path):
     rng = random.Random(2)
     rows = [(user, movie, rng.randrange(1, 11) / 2, 0) for user in range(4) for movie in range(60)]
@@ -56,3 +63,12 @@ def test_latent_lists_equal_scoring_every_unrated_movie(spark, odd_dir, monkeypa
     lists = recommend.recommend_latent(model, rows, movies, k=3).toArrow().to_pandas().sort_values(["user_id", "place"])
     np.testing.assert_array_equal(lists[["user_id", "movie_id"]], expected[["user_id", "movie_id"]])
     np.testing.assert_allclose(lists.prediction, expected.prediction)
+
+
+def test_list_quality_counts_only_liked_movies_that_could_be_offered(spark):
+    lists = frame(spark, [(1, 10), (1, 11), (2, 10), (3, 12)], "user_id bigint, movie_id bigint")
+    train = frame(spark, [(1, 30, 2.0, 0), (1, 20, None, 0), (4, 10, 5.0, 0)])
+    liked = [(1, 10, 4.0, 0), (1, 10, 5.0, 1), (1, 20, 4.5, 0), (1, 30, 5.0, 0), (2, 11, 4.0, 0), (4, 10, 5.0, 0)]
+    test = frame(spark, [*liked, (2, 10, 3.5, 0), (3, 12, None, 0)])
+    expected = {"n_users": 2, "hit_rate": 0.5, "recall": 0.25, "movies_listed": 3}
+    assert list_quality(lists, train, test).first().asDict() == expected
