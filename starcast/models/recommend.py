@@ -148,7 +148,9 @@ def _best_on_pages(visits: DataFrame, pages: DataFrame, n_users: int, rank: int,
     groups = max(4 * partitions, math.ceil(n_users / USERS_PER_GROUP))
     user_group = F.expr(f"pmod(xxhash64(user_id), {groups}) AS user_group")
     readers = materialize(visits.select("page", user_group, "user_id", "user_mean", "vector", "rated"))
-    wanted = materialize(readers.select("page", "user_group").distinct())
+    keys = ("page", "user_group")
+    # The list of groups is tiny, so it is spread out before each of its rows grows into a whole page.
+    wanted = materialize(readers.select(*keys).distinct()).repartition(partitions, *keys)
     copies = lookup(wanted, pages.select("page", "slot", "movie_id", "score", "vector"))
 
     def multiply(users: pa.Table, page: pa.Table) -> pa.Table:
@@ -168,5 +170,5 @@ def _best_on_pages(visits: DataFrame, pages: DataFrame, n_users: int, rank: int,
             {"user_id": users["user_id"].take(user), "movie_id": page["movie_id"].take(slot), "prediction": prediction}
         )
 
-    left, right = (side.repartition(partitions, *wanted.columns).groupBy(*wanted.columns) for side in (readers, copies))
+    left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (readers, copies))
     return left.cogroup(right).applyInArrow(multiply, "user_id bigint, movie_id bigint, prediction double")

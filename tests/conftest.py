@@ -17,6 +17,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that any dependence on the session time zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
