@@ -35,7 +35,8 @@ def salt_for(rows: DataFrame, key: str) -> Salt:
     sampled = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(key)).count()
     frequent = sampled.orderBy(F.desc("count")).limit(min(4 * partitions, MAX_HOT_KEYS)).collect()
     hashes = ", ".join(f"{key_hash}L" for key_hash, _ in frequent)
-    is_hot = f"xxhash64({key}) IN ({hashes})" if hashes else "false"
+    # Equal numbers of different widths hash differently, so the other side of a join is cast first.
+    is_hot = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]})) IN ({hashes})" if hashes else "false"
     return Salt(
         of_row=F.expr(f"if({is_hot}, pmod(xxhash64({varying}), {salts}), 0)"),
         all_of_key=F.expr(f"sequence(0L, if({is_hot}, {salts - 1}, 0))"),

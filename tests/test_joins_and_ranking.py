@@ -35,6 +35,14 @@ def test_a_hot_key_is_joined_by_several_tasks_in_one_shuffle(spark, configure):
     assert sum(sizes) == 20_000 and max(sizes) <= 10_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize(("row_type", "table_type"), [("int", "bigint"), ("bigint", "int")])
+def test_hot_keys_match_across_integer_widths(spark, row_type, table_type):
+    rows = spark.range(5000).selectExpr(f"{row_type}(id % 3) AS movie_age")
+    table = spark.range(3).selectExpr(f"{table_type}(id) AS movie_age", "id AS found")
+    assert lookup(rows, table).where("found = movie_age").count() == 5000
+
+
 def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "20KB")
     table = materialize(spark.range(200_000).selectExpr("string(nullif(id, 5)) AS genres", "id"))
