@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcast.storage.scratch import discard, materialize
 
-# Seen event ids grow without bound, so they are kept on disk rather than on the executors' heap.
+# Seen events grow without bound, so they are kept on disk rather than on the executors' heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,7 +43,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
         with _defaults(stream.sparkSession, STATE_DEFAULTS):
@@ -65,7 +66,7 @@ class FeedJob(StreamJob):
     """
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        return super().start(stream.dropDuplicates(["event_id"]), **trigger)
+        return super().start(first_deliveries(stream), **trigger)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the deduplication exactly once, whether apply reads it often or never.
@@ -76,6 +77,19 @@ class FeedJob(StreamJob):
             discard(events)
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Pass each event of a stream on once, in the batch that first brings it; needs update mode.
+
+    A streaming ``dropDuplicates`` would shuffle every copy of an event to one task, whereas an
+    aggregation combines them first. ``current_timestamp`` is fixed per batch, and recorded in the
+    checkpoint, so an event is new exactly if all its deliveries so far carry the same one.
+    """
+    content = (F.first(name).alias(name) for name in feed.columns if name != "event_id")
+    deliveries = feed.withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
+    events = deliveries.agg(*content, F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return events.where("is_new").select(*feed.columns)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset ``settings`` for the moment in which a starting query copies the session's."""
