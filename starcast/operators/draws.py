@@ -109,8 +109,8 @@ def prepare_pool(ratings: DataFrame, share: float, *seeds: int) -> Pool:
         name: F.expr(f"CASE WHEN {test} THEN {position_of(name)} WHEN {is_near} THEN {reach}L END")
         for name, test in in_reach.items()
     }
-    parted = with_stars(ratings).withColumns(digests).withColumns({**positions, "near": F.expr(f"int({is_near})")})
-    return Pool(*materialize_parts(parted, "near", ([1], [0])), ratings.schema, seeds, reach)
+    parted = with_stars(ratings).withColumns(digests).withColumns({**positions, "_near": F.expr(f"int({is_near})")})
+    return Pool(*materialize_parts(parted, "_near", ([1], [0])), ratings.schema, seeds, reach)
 
 
 def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:

@@ -2,6 +2,7 @@
 
 All splits drop null ratings, keep every other row exactly once, and carry extra columns along.
 The exact ones read their input once and return scans of stored tables, which are cheap to reuse.
+The column names ``stratum`` and ``held_out`` are reserved.
 """
 
 from collections.abc import Mapping
@@ -77,8 +78,8 @@ def three_way_split(
     pool = prepare_pool(ratings, share, validation_seed, test_seed)
     rest, validation = _set_aside_validation(pool, validation_seed, share)
     draw = stratified_draw(rest, test_seed, share)
-    marked = draw.marked.select(*ratings.columns, F.expr("int(held_out) AS part"))
-    undrawn, test = materialize_parts(marked, "part", ([0], [1]))
+    marked = draw.marked.select(*ratings.columns, F.expr("int(held_out) AS _part"))
+    undrawn, test = materialize_parts(marked, "_part", ([0], [1]))
     discard(draw.pool.near)
     return Splits(scan_together(ratings.schema, draw.pool.far, undrawn), test, validation)
 
@@ -110,7 +111,7 @@ def _set_aside_validation(pool: Pool, seed: int, share: float) -> tuple[Pool, Da
 
     flagged = lookup(marked, *in_parallel(marked.sparkSession, only_drawn, ("user", "movie")))
     part = F.expr(f"int(held_out AND NOT ({_IS_UNSEEN}))")
-    parted = flagged.fillna(False, _UNSEEN_FLAGS).withColumn("part", part).drop("stratum", "held_out")
-    development, validation = materialize_parts(parted, "part", ([0], [1]))
+    parted = flagged.fillna(False, _UNSEEN_FLAGS).withColumn("_part", part).drop("stratum", "held_out")
+    development, validation = materialize_parts(parted, "_part", ([0], [1]))
     discard(pool.near)
     return pool._replace(near=development), scan_together(pool.schema, validation)

@@ -24,7 +24,7 @@ def publish_rating_model(spark: SparkSession, data_dir: str, model_dir: str | No
 def score_request_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Store a prediction for every request, from the model published in ``model_dir``."""
+    """Store a prediction for every request, from the model in ``model_dir``; if it has none, publish one first."""
     requests = with_movie_features(read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "movies"))
     scored = published_model(spark, data_dir, model_dir).predict(requests)
     predictions = scored.select("request_id", "user_id", "movie_id", "prediction", "fallback")
