@@ -8,7 +8,9 @@ _SWEEP_ROWS = f"SELECT {_MODEL_COLUMNS}, lam, lam AS variant, split = 'train' AS
 _BEST = "splits, (SELECT lam, 0 AS variant FROM sweep WHERE is_best)"
 _FINAL_ROWS = f"SELECT *, split = 'train' AS is_train FROM {_BEST}"
 _REFIT_ROWS = f"SELECT *, split <> 'validation' AS is_train FROM {_BEST}"
-_REPORT = f"min(lam) AS lam, min(mu) AS mu, count(*) AS n_rows, {FALLBACK_ROWS} AS fallback_rows, {RMSE} AS rmse"
+_REPORT = f"""
+(SELECT lam FROM sweep WHERE is_best) AS lam, (SELECT avg(rating) FROM development) AS mu,
+count(*) AS n_rows, {FALLBACK_ROWS} AS fallback_rows, {RMSE} AS rmse"""
 
 TUNED_MODEL = f"""{SPLITS},
 sweep AS MATERIALIZED (
