@@ -1,0 +1,85 @@
+"""Searching a set of query vectors against all vectors, one bounded tile at a time.
+
+Both sides are dealt into blocks by a hash of the id, so neither is broadcast and copies of one
+vector spread evenly. A task gets one block of each side and returns only its best rows per query.
+"""
+
+import math
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from starcast.operators.partitions import shuffle_partitions
+from starcast.operators.ranking import top_per_group
+
+BLOCK_ROWS = 8192
+
+# Takes a block of queries and a block of candidates; gives the best (score, vec_id) pairs of each query.
+TileSearch = Callable[[pa.Table, pa.Table], Iterable[list[tuple[float, int]]]]
+
+
+def is_finite(number: Column) -> Column:
+    """Return false for null, NaN and the infinities."""
+    return F.coalesce(F.abs(number.cast("double")) < math.inf, F.lit(False))
+
+
+def usable_vectors(rows: DataFrame, element_type: str) -> DataFrame:
+    """Keep ``vec_id`` and ``embedding`` where the id is filled and all components are finite.
+
+    Of several usable rows with one id, the greatest vector stands for the id.
+    """
+    usable = rows.where(F.isnotnull("vec_id") & F.forall("embedding", is_finite))
+    typed = usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element_type}>"))
+    return typed.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return one or more equally long Arrow lists as the rows of a matrix."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), len(values) // len(vectors))
+
+
+def search_tiles(
+    queries: DataFrame, candidates: DataFrame, search: TileSearch, score_type: pa.DataType, k: int, block_rows: int
+) -> DataFrame:
+    """Run ``search`` on every tile of two stored tables, and rank the ``k`` best results of each query.
+
+    Vectors meet only those of their own length. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    """
+    schema = pa.schema([("query_id", pa.int64()), ("score", score_type), ("vec_id", pa.int64())])
+
+    def search_tile(query_block: pa.Table, candidate_block: pa.Table) -> pa.Table:
+        if not len(query_block) or not len(candidate_block):
+            return schema.empty_table()
+        found = zip(query_block["vec_id"].to_pylist(), search(query_block, candidate_block), strict=True)
+        rows = [(query_id, *pair) for query_id, pairs in found for pair in pairs]
+        return pa.Table.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+    sides = {"query_block": queries, "candidate_block": candidates}
+    n_blocks = {side: max(math.ceil(rows.count() / block_rows), 1) for side, rows in sides.items()}
+    tile = [*sides, "dimensions"]
+
+    def dealt(own: str, other: str) -> GroupedData:
+        copies = sides[own].select(
+            "*",
+            F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks[own])).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))).alias(other),
+            F.size("embedding").alias("dimensions"),
+        )
+        # A tile is little data but much work, so the partitions must not be merged by their size.
+        return copies.repartition(shuffle_partitions(queries.sparkSession), *tile).groupBy(*tile)
+
+    tiles = dealt("query_block", "candidate_block").cogroup(dealt("candidate_block", "query_block"))
+    found = tiles.applyInArrow(search_tile, from_arrow_schema(schema))
+    best = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
+    return best.selectExpr("query_id", "place AS rank", "vec_id", "score")
+
+
+def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Return the positions of the ``k`` highest scores, best first, with ties to the smaller id."""
+    return np.lexsort((ids, -scores))[:k]
