@@ -31,15 +31,31 @@ def canonical_url(url: Column) -> Column:
     scheme, authority, path, query = (F.regexp_extract(F.trim(url), _PARTS, group) for group in (1, 2, 3, 4))
     prefix = F.when(F.lower(scheme).isin("", "http", "https"), "").otherwise(F.concat(F.lower(scheme), F.lit("://")))
     host = F.regexp_replace(F.lower(authority), r"^www\.|\.?(:(80|443)?)?$", "")
-    segments = F.aggregate(F.split(_normalise_escapes(path), "/"), F.array().cast("array<string>"), _follow_segment)
-    parameters = F.filter(F.split(_normalise_escapes(query), "&"), lambda it: (it != "") & ~it.rlike(TRACKING_PARAMETER))
-    sorted_query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)^(?=.)", "?")
-    return F.concat(prefix, F.nullif(host, F.lit("")), F.lit("/"), F.array_join(segments, "/"), sorted_query)
+    return F.concat(prefix, F.nullif(host, F.lit("")), _resolved_path(path), _sorted_query(query))
 
 
-def _follow_segment(trail: Column, segment: Column) -> Column:
-    parent = F.slice(trail, 1, F.greatest(F.size(trail) - 1, F.lit(0)))
-    return F.when(segment.isin("", "."), trail).when(segment == "..", parent).otherwise(F.concat(trail, F.array(segment)))
+def _resolved_path(path: Column) -> Column:
+    """Rebuild the path from its end, where each ``..`` cancels one of the segments before it."""
+
+    def state(cancel: Column, kept: Column) -> Column:
+        return F.struct(cancel.alias("cancel"), kept.alias("kept"))
+
+    def prepend(after: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin("", "."), after)
+            .when(segment == "..", state(after.cancel + 1, after.kept))
+            .when(after.cancel > 0, state(after.cancel - 1, after.kept))
+            .otherwise(state(after.cancel, F.concat(F.lit("/"), segment, after.kept)))
+        )
+
+    segments = F.reverse(F.split(_normalise_escapes(path), "/"))
+    return F.regexp_replace(F.aggregate(segments, state(F.lit(0), F.lit("")), prepend).kept, "^$", "/")
+
+
+def _sorted_query(query: Column) -> Column:
+    parameters = F.split(_normalise_escapes(query), "&")
+    meaningful = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER))
+    return F.regexp_replace(F.array_join(F.sort_array(meaningful), "&"), r"(?s)^(?=.)", "?")
 
 
 def _normalise_escapes(text: Column) -> Column:
