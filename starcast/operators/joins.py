@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.partitions import broadcast_limit, estimated_bytes, shuffle_partitions
+from starcast.operators.partitions import estimated_bytes, shuffle_partitions
+from starcast.operators.sizes import fits_broadcast
 from starcast.operators.skew import salt_for
 from starcast.sources.tables import ID_COLUMNS
 
@@ -19,15 +20,15 @@ MIN_PACKED_COLUMNS = 4
 
 
 class _Side(NamedTuple):
-    """A table to look up by its first column, and its size in bytes."""
+    """A table to look up by its first column, its size on disk, and whether it may be broadcast."""
 
     table: DataFrame
     size: int
+    is_small: bool
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Check the size of ``table`` against the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    @classmethod
+    def of(cls, table: DataFrame) -> "_Side":
+        return cls(table, estimated_bytes(table), fits_broadcast(table))
 
 
 def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -36,11 +37,11 @@ def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     A null key matches a null key, except that a null user or movie id matches nothing.
 
     A table that passes ``fits_broadcast`` is broadcast. A larger one is joined by shuffle, with the
-    most frequent keys of ``rows`` salted over all partitions; tables with the same key then share
+    hot keys of ``rows`` salted in proportion to their share; tables with the same key then share
     one shuffle of ``rows``. Finding those keys samples ``rows``, so pass all the tables in one call
     rather than nesting lookups.
     """
-    return _lookup(rows, [_Side(table, estimated_bytes(table)) for table in tables])
+    return _lookup(rows, [_Side.of(table) for table in tables])
 
 
 def lookup_wide(rows: DataFrame, *tables: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -62,15 +63,14 @@ def lookup_wide(rows: DataFrame, *tables: DataFrame) -> tuple[DataFrame, dict[st
             else:
                 packed.append(f"array({', '.join(names)}) AS {names[0]}_onwards")
                 sql |= {name: f"{names[0]}_onwards[{index}]" for index, name in enumerate(names)}
-        sides.append(_Side(table.selectExpr(*packed), estimated_bytes(table)))
+        sides.append(_Side.of(table)._replace(table=table.selectExpr(*packed)))
     return _lookup(rows, sides), sql
 
 
 def _lookup(rows: DataFrame, sides: Sequence[_Side]) -> DataFrame:
-    limit = broadcast_limit(rows.sparkSession)
     large = defaultdict(list)
     for side in sides:
-        if side.size > limit:
+        if not side.is_small:
             large[side.table.columns[0]].append(side)
 
     salts = {key: salt_for(rows, key) for key in large}
@@ -82,17 +82,17 @@ def _lookup(rows: DataFrame, sides: Sequence[_Side]) -> DataFrame:
             strategy = "shuffle_hash" if is_hashable else "merge"
             joined = _join(joined, copies.hint(strategy), [key, f"_salt_{key}"], "left")
         joined = joined.drop(f"_salt_{key}")
-    for table, size in sides:
-        if size <= limit:
+    for table, _, is_small in sides:
+        if is_small:
             joined = _join(joined, F.broadcast(table), table.columns[:1], "left")
     return joined
 
 
 def _needed_part(side: _Side, rows: DataFrame) -> DataFrame:
     """Filter a large table by the keys of a much smaller batch, so that little of it is shuffled."""
-    if not fits_broadcast(rows) or estimated_bytes(rows) * MUCH_LARGER > side.size:
-        return side.table
     key = side.table.columns[0]
+    if estimated_bytes(rows) * MUCH_LARGER > side.size or not fits_broadcast(rows.select(key)):
+        return side.table
     return _join(side.table, F.broadcast(rows.select(key)), [key], "left_semi")
 
 

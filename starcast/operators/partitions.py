@@ -31,6 +31,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * MIN_SCAN_BYTES // 2 else rows
 
 
+def gather_if_tiny(rows: DataFrame) -> DataFrame:
+    """Read a scan of a few megabytes in one task, so that aggregating it takes no shuffle."""
+    return rows.coalesce(1) if estimated_bytes(rows) < MIN_SCAN_BYTES else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; a column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

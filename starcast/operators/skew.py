@@ -1,5 +1,7 @@
 """Salting: spreading the rows of a hot key over many tasks."""
 
+import math
+from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -10,8 +12,10 @@ from starcast.operators.partitions import shuffle_partitions
 from starcast.sources.tables import ID_COLUMNS
 
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEYS = 1000
-MIN_SALTS = 64
+# A key that the sample meets fewer times than this is too small to matter, whatever its share.
+MIN_SAMPLED_ROWS = 4
+# A hot key is cut into pieces of at most a quarter of a partition's fair share, since pieces may collide.
+SALTS_PER_SHARE = 4
 
 
 class Salt(NamedTuple):
@@ -22,22 +26,33 @@ class Salt(NamedTuple):
 
 
 @lru_cache(maxsize=16)
-def salt_for(rows: DataFrame, key: str) -> Salt:
-    """Return a salt for the keys that are most frequent in a sample of ``rows``.
+def salt_for(rows: DataFrame, key: str, *identity: str) -> Salt:
+    """Salt every key that holds more than one partition's fair share of ``rows``, in proportion to its count.
 
-    The sample affects only the balance, never a result. The salt hashes the rating's identity, so
-    unlike a random number it stays the same when a task is retried. It also hashes the input
-    partition, which spreads identical rows; so evaluate it on ``rows``, before any other shuffle.
+    Shares come from a sample, which affects only the balance, never a result. The salt hashes the
+    ``identity`` columns, by default a rating's, so unlike a random number it stays the same when a
+    task is retried. It also hashes the input partition, which spreads identical rows; so evaluate
+    it on ``rows``, before any other shuffle.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    salts = max(partitions, MIN_SALTS)
-    varying = ", ".join(["spark_partition_id()", *(name for name in (*ID_COLUMNS, "ts") if name in rows.columns)])
-    sampled = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(F.xxhash64(key)).count()
-    frequent = sampled.orderBy(F.desc("count")).limit(min(4 * partitions, MAX_HOT_KEYS)).collect()
-    hashes = ", ".join(f"{key_hash}L" for key_hash, _ in frequent)
+    identity = identity or [name for name in (*ID_COLUMNS, "ts") if name in rows.columns]
     # Equal numbers of different widths hash differently, so the other side of a join is cast first.
-    is_hot = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]})) IN ({hashes})" if hashes else "false"
+    key_hash = f"xxhash64(try_cast({key} AS {dict(rows.dtypes)[key]}))"
+    cases = [f"WHEN {key_hash} IN ({', '.join(hashes)}) THEN {n}L" for n, hashes in _hot_keys(rows, key).items()]
+    salts = f"CASE {' '.join(cases)} ELSE 1L END" if cases else "1L"
     return Salt(
-        of_row=F.expr(f"if({is_hot}, pmod(xxhash64({varying}), {salts}), 0)"),
-        all_of_key=F.expr(f"sequence(0L, if({is_hot}, {salts - 1}, 0))"),
+        of_row=F.expr(f"pmod(xxhash64({', '.join(['spark_partition_id()', *identity])}), {salts})"),
+        all_of_key=F.expr(f"sequence(0L, {salts} - 1)"),
     )
+
+
+def _hot_keys(rows: DataFrame, key: str) -> dict[int, list[str]]:
+    """Group the hashes of the hot keys, which are fewer than the partitions, by their power of two of salts."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    sampled = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(key).alias("hash"))
+    counts = dict(sampled.rollup("hash").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
+    fair_share = counts.pop(None, 0) / partitions
+    by_salts = defaultdict(list)
+    for key_hash, count in counts.items():
+        if count > fair_share and count >= MIN_SAMPLED_ROWS:
+            by_salts[2 ** math.ceil(math.log2(SALTS_PER_SHARE * count / fair_share))].append(f"{key_hash}L")
+    return by_salts

@@ -1,6 +1,9 @@
 """File operations on whichever Hadoop file system a path belongs to."""
 
 import posixpath
+from functools import lru_cache
+from itertools import islice
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +15,29 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with its scheme, and made absolute."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside ``folder``; a missing folder has none."""
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    # Joining the paths in the JVM takes one call, however many commits a long-lived stream has made.
+    # Joining the paths in the JVM takes one call, however many there are.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     listing = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return sorted(map(posixpath.basename, listing.splitlines()))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Tell whether any file or folder matches the glob ``pattern``."""
     system, location = resolve(spark, pattern)
@@ -61,5 +76,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@lru_cache(maxsize=1024)
+def parquet_extent(spark: SparkSession, uri: str, *string_columns: str) -> tuple[int, int] | None:
+    """Return a file's rows and the decoded bytes of ``string_columns``, or None if its footer does not say."""
+    location = _java(spark, "org.apache.hadoop.fs.Path")(unquote(uri))
+    opener = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    source = opener.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        sizes = []
+        for group in reader.getRowGroups() if string_columns else ():
+            chunks = (chunk for chunk in group.getColumns() if chunk.getPath().toDotString() in string_columns)
+            statistics = [chunk.getSizeStatistics() for chunk in islice(chunks, len(string_columns))]
+            if len(statistics) < len(string_columns) or any(each is None for each in statistics):
+                return None
+            sizes += (each.getUnencodedByteArrayDataBytes().orElse(None) for each in statistics)
+        return None if None in sizes else (reader.getRecordCount(), sum(sizes))
+    finally:
+        reader.close()
+
+
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)

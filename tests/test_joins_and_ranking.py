@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
-from starcast.operators.partitions import repeat_rows
+from starcast.operators.partitions import broadcast_limit, estimated_bytes, repeat_rows
 from starcast.operators.ranking import top_per_group, with_running_total
+from starcast.operators.skew import salt_for
 from starcast.storage.scratch import materialize
 from tests.frames import bag, frame, physical_plan
 
@@ -43,6 +44,29 @@ def test_hot_keys_match_across_integer_widths(spark, row_type, table_type):
     assert lookup(rows, table).where("found = movie_age").count() == 5000
 
 
+def test_only_keys_above_a_fair_share_are_salted_and_in_proportion(spark, configure):
+    configure("spark.sql.shuffle.partitions", "100")
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 30 = 1 THEN -2 WHEN id % 300 = 2 THEN -3 ELSE id END AS movie_id"
+    salt = salt_for(spark.range(1_000_000).selectExpr(key), "movie_id")
+    copies = spark.range(-3, 1_000_000).toDF("movie_id").select("movie_id", F.size(salt.all_of_key).alias("n"))
+    assert dict(copies.where("n != 1").collect()) == {-1: 256, -2: 16}
+
+
+def test_unique_keys_are_not_replicated_however_many_partitions(spark, configure):
+    configure("spark.sql.shuffle.partitions", "8000")
+    rows = spark.range(100_000).toDF("movie_id")
+    assert rows.select(F.explode(salt_for(rows, "movie_id").all_of_key)).count() == 100_000
+
+
+@pytest.mark.parametrize("column", ["title", "upper(title)", "tags", "movie_id + 1"])
+def test_a_compressible_catalogue_is_judged_by_its_loaded_size(spark, column):
+    wide = ("id AS movie_id", "repeat('Long Title ', 1000) AS title", "array_repeat(0D, 1000) AS tags")
+    movies = materialize(spark.range(2000).selectExpr(*wide))
+    assert estimated_bytes(movies) < broadcast_limit(spark) / 5
+    joined = lookup(spark.range(100_000).toDF("movie_id"), movies.selectExpr("movie_id", f"{column} AS found"))
+    assert ("Broadcast" in physical_plan(joined)) == (column == "movie_id + 1")
+
+
 def test_a_small_batch_filters_a_large_table_before_the_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "20KB")
     table = materialize(spark.range(200_000).selectExpr("string(nullif(id, 5)) AS genres", "id"))
