@@ -2,37 +2,40 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup
-from starcast.operators.partitions import union_all
+from starcast.operators.partitions import shuffle_partitions, union_all
 from starcast.session import in_parallel
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import discard, materialize, materialize_parts
+from starcast.storage.scratch import PartedTable, discard, materialize
+
+MIN_BUCKETS = 16
 
 
 def dense_core(ratings: DataFrame, min_partners: int = 5) -> DataFrame:
     """Keep the ratings within the largest set of users and movies that all have ``min_partners``.
 
-    Members with too few partners are removed until none is left, however long that takes. The
-    links are stored once; each step rewrites only the partner counts, subtracting the links of
-    the members just removed.
+    Members with too few partners are removed in waves until none is left, however long that takes.
+    Links and partner counts are stored in buckets by member. A wave reads only the links in the
+    buckets of the members that it removes, and rewrites only the counts in those of their partners.
     """
     rated = with_stars(ratings)
-    links = materialize(rated.select("user_id", "movie_id").distinct())
-    changes, previous = [_link_ends(links, "1L", "1L")], []
-    while True:
-        # Members removed earlier have no count left to subtract from, and drop out here.
-        members = union_all(changes).groupBy("user_id", "movie_id").agg(F.sum("partners").alias("partners"))
-        part = F.expr(f"int(user_id IS NULL) + 2 * int(partners < {min_partners:d})")
-        parts = materialize_parts(members.where("partners > 0").withColumn("part", part), "part", ([0], [1], [2], [3]))
-        discard(*previous)
-        users, movies, weak_users, weak_movies = previous = parts
-        if not (weak_users.inputFiles() or weak_movies.inputFiles()):
-            return _flag_members(rated, users, movies).where("has_user AND has_movie").select(*ratings.columns)
-        cut = _flag_members(links, weak_users, weak_movies).where("has_user OR has_movie")
-        changes = [users, movies, _link_ends(cut, "if(has_movie, -1L, 0L)", "if(has_user, -1L, 0L)")]
+    n_buckets = max(shuffle_partitions(rated.sparkSession), MIN_BUCKETS)
+    bucket = F.expr(f"pmod(xxhash64(member), {n_buckets})")
+    both_ways = "stack(2, user, movie, movie, user) AS (member, partner)"
+    links = PartedTable(_as_members(rated.select("user_id", "movie_id").distinct()).selectExpr(both_ways), bucket)
+    # The weak members of bucket b are kept apart, in part -1 - b.
+    standing = F.when(F.col("partners") < min_partners, -1 - bucket).otherwise(bucket)
+    members = PartedTable(links.scan(links.parts).groupBy("member").agg(F.count("*").alias("partners")), standing)
+    while weak := {part for part in members.parts if part < 0}:
+        _remove_members(weak, members, links, bucket)
+
+    core = members.scan(members.parts)
+    users = core.where("member.is_user").selectExpr("member.id AS user_id", "true AS has_user")
+    movies = core.where("NOT member.is_user").selectExpr("member.id AS movie_id", "true AS has_movie")
+    return lookup(rated, users, movies).where("has_user AND has_movie").select(*ratings.columns)
 
 
 def components(ratings: DataFrame) -> DataFrame:
@@ -59,16 +62,21 @@ def components(ratings: DataFrame) -> DataFrame:
         edges, groups = _merge_neighbours(edges, groups, seed=step)
 
 
-def _link_ends(links: DataFrame, user_change: str, movie_change: str) -> DataFrame:
-    """Return two rows per link: a change to its user's partner count, and one to its movie's."""
-    ends = f"stack(2, user_id, NULL, {user_change}, NULL, movie_id, {movie_change})"
-    return links.selectExpr(f"{ends} AS (user_id, movie_id, partners)")
+def _as_members(links: DataFrame) -> DataFrame:
+    return links.selectExpr(
+        "struct(true AS is_user, user_id AS id) AS user", "struct(false AS is_user, movie_id AS id) AS movie"
+    )
 
 
-def _flag_members(rows: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    return lookup(
-        rows, users.selectExpr("user_id", "true AS has_user"), movies.selectExpr("movie_id", "true AS has_movie")
-    )
+def _remove_members(weak: set[int], members: PartedTable, links: PartedTable, bucket: Column) -> None:
+    """Drop the ``weak`` parts of ``members``, and take their links off their partners' counts."""
+    removed = members.scan(weak).selectExpr("member", "true AS is_removed")
+    cut = lookup(links.scan(-1 - part for part in weak), removed).where("is_removed")
+    losses = PartedTable(cut.groupBy(F.col("partner").alias("member")).agg(F.expr("-count(*) AS partners")), bucket)
+    counts = members.scan(losses.parts).unionByName(losses.scan(losses.parts)).groupBy("member")
+    # Members removed earlier have no count left to subtract from, and drop out here.
+    members.replace(weak | losses.parts, counts.agg(F.sum("partners").alias("partners")).where("partners > 0"))
+    losses.discard(losses.parts)
 
 
 def _distinct_edges(rows: DataFrame, one: str, other: str) -> DataFrame:

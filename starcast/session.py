@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +33,6 @@ def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iter
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapping per item gives every thread its own copy of the caller's job group and tags.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Wrapping per item gives every thread its own copy of the caller's job group, tags and context.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

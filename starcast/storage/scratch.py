@@ -1,24 +1,28 @@
 """Intermediate tables in the cluster's shared folder.
 
 Writing a result and reading it back cuts its lineage, outlives any executor, and tells the
-planner its true size. Scratch tables are removed when the process that wrote them ends.
+planner its size. A job that ``frees_scratch`` removes the tables that its result does not read; all
+others are removed when the process that wrote them ends.
 """
 
 import re
 import tempfile
-from collections.abc import Iterable
-from functools import cache
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
+from functools import cache, wraps
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast.storage import files
 
 # The folders behind each scan that this module handed out. Nothing else is ever deleted.
 _folders: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
+# The tables written so far by the innermost job that frees its scratch.
+_written: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scratch tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,8 +83,67 @@ def discard(*tables: DataFrame) -> None:
     """Free the scratch tables behind scans that this module returned; other frames are left alone."""
     for table in tables:
         for folder in _folders.pop(table, []):
-            system, location = files.resolve(table.sparkSession, folder)
-            system.delete(location, True)
+            _delete(table.sparkSession, folder)
+
+
+def frees_scratch[**P, R: DataFrame | None](job: Callable[P, R]) -> Callable[P, R]:
+    """Make ``job`` free, when it ends or fails, the scratch tables that it wrote and its result does not read."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        written, result = [], None
+        outer = _written.set(written)
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _written.reset(outer)
+            needed = "\n".join(result.inputFiles()) if written and result is not None else ""
+            for spark, path in written:
+                if path.rpartition("/")[2] in needed:
+                    _written.get([]).append((spark, path))
+                else:
+                    _delete(spark, path)
+
+    return run
+
+
+class PartedTable:
+    """A scratch table in numbered parts, each of which can be read or replaced without touching the others."""
+
+    def __init__(self, rows: DataFrame, part: Column):
+        self._spark, self._schema, self._part = rows.sparkSession, rows.schema, part
+        self._folders: dict[int, str] = {}
+        self.replace((), rows)
+
+    @property
+    def parts(self) -> set[int]:
+        """The numbers of the parts that hold rows."""
+        return set(self._folders)
+
+    def scan(self, parts: Iterable[int]) -> DataFrame:
+        """Read the given parts."""
+        folders = (self._folders[part] for part in self.parts.intersection(parts))
+        return self._spark.read.schema(self._schema).option("recursiveFileLookup", "true").parquet(*folders)
+
+    def replace(self, parts: Iterable[int], rows: DataFrame) -> None:
+        """Put ``rows``, which may be computed from this table, in the place of ``parts``."""
+        path = _new_table_path(self._spark)
+        # Rebalancing gives each part few files, and still splits a hot one among tasks.
+        _writer(rows.withColumn("_part", self._part).hint("rebalance", "_part")).partitionBy("_part").parquet(path)
+        self.discard(parts)
+        names = (name for name in files.list_names(self._spark, path) if name.startswith("_part="))
+        self._folders |= {int(name.removeprefix("_part=")): f"{path}/{name}" for name in names}
+
+    def discard(self, parts: Iterable[int]) -> None:
+        """Remove the given parts."""
+        for part in self.parts.intersection(parts):
+            _delete(self._spark, self._folders.pop(part))
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    system, location = files.resolve(spark, folder)
+    system.delete(location, True)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -91,7 +154,9 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _new_table_path(spark: SparkSession) -> str:
-    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    _written.get([]).append((spark, path))
+    return path
 
 
 @cache

@@ -22,6 +22,20 @@ def test_removals_cascade_along_a_chain_and_stop_at_the_core(spark):
     assert bag(graph.dense_core(frame(spark, core + chain + unrated_way_back), min_partners=2)) == Counter(core)
 
 
+def test_a_wave_reads_only_the_buckets_of_its_frontier(spark, monkeypatch):
+    core = [(-1 - user, -movie, 3.0, 0) for user in range(60) for movie in range(60)]
+    chain = [(step, step + side, 3.0, 0) for step in range(8) for side in (0, 1)]
+    links_read, lookup = [], graph.lookup
+
+    def counting(rows, *tables):
+        links_read.extend([rows.count()] if "partner" in rows.columns else [])
+        return lookup(rows, *tables)
+
+    monkeypatch.setattr(graph, "lookup", counting)
+    assert bag(graph.dense_core(frame(spark, core + chain), 2)) == Counter(brute_force.dense_core(core + chain, 2))
+    assert len(links_read) == len(chain) and max(links_read) < len(core) / 3
+
+
 def test_dense_core_may_be_empty(spark):
     assert graph.dense_core(frame(spark, [(user, 1, 3.0, 0) for user in range(9)])).count() == 0
 
