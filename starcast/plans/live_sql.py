@@ -43,7 +43,7 @@ SELECT {RATED_AT}::DATE AS rating_date, count(*) AS n_rows, {FALLBACK_ROWS} AS f
        {zeroed("avg(prediction - rating)")} AS bias, {zeroed(RMSE)} AS rmse
 FROM {_FROZEN} WHERE NOT is_train GROUP BY rating_date"""
 
-# The history is the earliest period. This holds when no hour of the feed is divided between batches.
+# The history is the earliest period.
 _LEARNING = ", ".join(
     f"""learned_{number + 1} AS (
         SELECT * REPLACE (residual - sum(residual) OVER so_far / (count(*) OVER so_far + 4.75) AS residual,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.operators.joins import fits_broadcast
+from starcast.storage.buckets import read_bucketed, write_bucketed
 from starcast.storage.versions import SNAPSHOT, VersionedFolder, batch_label
 
 MAX_PENDING_CHANGES = 32
@@ -15,7 +15,7 @@ MAX_PENDING_CHANGES = 32
 
 @dataclass(frozen=True)
 class MergeTable:
-    """A Parquet snapshot plus later batches of changes, which are merged on reading.
+    """A snapshot bucketed by key plus later batches of changes, which are merged on reading.
 
     ``merge`` aggregates the rows that share their ``keys`` into one row of ``schema``. It must not
     care how rows are ordered or batched; sums and "greatest wins" both qualify. Every
@@ -30,61 +30,81 @@ class MergeTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the starting content, unless the table has been written before."""
-        if not self._store.versions():
-            self._write(self._merged(rows), SNAPSHOT)
+        if not self._store.latest():
+            self._write_snapshot(self._merged(rows))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``rows`` into the table, atomically. A ``batch_id`` is applied at most once."""
-        if batch_id is None:
-            self._write(self._merged(rows), "changes")
-        elif not self._store.has(batch_label(batch_id)):
-            self._write(self._merged(rows), batch_label(batch_id))
+        """Merge ``rows`` into the table, atomically. Batch ids must rise, and each is applied at most once."""
+        if batch_id is None or not self.has_batch(batch_id):
+            with self._store.new_version("changes" if batch_id is None else batch_label(batch_id)) as path:
+                self._merged(rows).write.parquet(path)
         if len(self._live_paths()[1]) >= MAX_PENDING_CHANGES:
             self.compact()
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Tell whether this batch has been applied."""
+        return self._store.has_batch(batch_id)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Return the changes that an applied batch brought."""
+        label = batch_label(batch_id)
+        return self._scan([next(version.path for version in self._store.newest_first() if version.label == label)])
+
     def compact(self) -> None:
         """Fold the pending changes into a new snapshot, so that reading is a plain scan again."""
         if self._live_paths()[1]:
-            self._write(self.read(), SNAPSHOT)
+            self._write_snapshot(self.read())
 
     def read(self) -> DataFrame:
-        """Return the table as of its latest commit; later upserts do not affect the result."""
+        """Return the table as of its latest commit; later upserts do not affect the result.
+
+        The changed keys are sent to the snapshot's buckets. Only the rows that they match there are
+        merged anew, and all others pass through without a shuffle or a sort.
+        """
         snapshot, changes = self._live_paths()
-        if len(snapshot + changes) < 2:
-            return self._scan(snapshot + changes)
-        stored, changed = self._scan(snapshot), self._scan(changes)
-        changed_keys = changed.selectExpr(*(f"{key} AS changed_{key}" for key in self.keys))
-        if not snapshot or not fits_broadcast(changed_keys):
-            return self._merged(self._scan(snapshot + changes))
-        # With few changes, the untouched bulk of the snapshot passes through without a shuffle.
-        same_key = F.expr(" AND ".join(f"{key} <=> changed_{key}" for key in self.keys))
-        touched = stored.join(F.broadcast(changed_keys), same_key, "left_semi")
-        untouched = stored.join(F.broadcast(changed_keys), same_key, "left_anti")
-        return untouched.unionByName(self._merged(touched.unionByName(changed)))
+        changed = self._scan(changes)
+        if not snapshot:
+            return self._merged(changed) if len(changes) > 1 else changed
+        stored = read_bucketed(self.spark, snapshot, self.schema, self.keys)
+        if not changes:
+            return stored
+        # A null-safe join could not use the buckets, so the few keys with a null always count as changed.
+        has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
+        changed_keys = changed.select(*self.keys).hint("shuffle_hash")
+        touched, untouched = (
+            stored.where(~has_null).join(changed_keys, list(self.keys), how) for how in ("left_semi", "left_anti")
+        )
+        return self._merged(changed.unionByName(touched).unionByName(stored.where(has_null))).unionByName(untouched)
+
+    def obsolete_paths(self) -> list[str]:
+        """List the folders that the table no longer needs. Remove them once no reader is left that opened them."""
+        versions = self._store.versions()
+        snapshot = max((version.number for version in versions if version.label == SNAPSHOT), default=0)
+        # A resumed stream may still ask for the batch that set off the compaction.
+        return [version.path for version in versions if version.number < snapshot - 1]
 
     @property
     def _store(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.folder)
 
-    def _live_paths(self) -> tuple[list[str], list[str]]:
+    def _live_paths(self) -> tuple[str | None, list[str]]:
         """Return the latest snapshot, if there is one, and the changes committed after it."""
-        snapshot, changes = [], []
-        for label, path in self._store.versions():
-            if label == SNAPSHOT:
-                snapshot, changes = [path], []
-            else:
-                changes.append(path)
-        return snapshot, changes
+        changes = []
+        for version in self._store.newest_first():
+            if version.label == SNAPSHOT:
+                return version.path, changes
+            changes.append(version.path)
+        return None, changes
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.merge(rows.groupBy(*self.keys)).select(*StructType.fromDDL(self.schema).names)
+        return self.merge(rows.groupBy(*self.keys)).to(StructType.fromDDL(self.schema))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, label: str) -> None:
-        with self._store.new_version(label) as path:
-            rows.write.parquet(path)
+    def _write_snapshot(self, rows: DataFrame) -> None:
+        with self._store.new_version(SNAPSHOT) as path:
+            write_bucketed(rows, path, self.keys)
 
 
 def add_up(*columns: str) -> Callable[[GroupedData], DataFrame]:

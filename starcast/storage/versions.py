@@ -3,10 +3,15 @@
 Every write goes to a new subfolder, and counts only once an empty marker of the same name exists
 in ``_committed``. Creating that marker is atomic on HDFS and on object stores alike. Readers thus
 never see a half-written result, and a rerun replaces a result without deleting anything.
+
+Markers are filed in numbered pages, so finding the latest commits takes a few probes and one short
+listing, however long a stream has been running.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -17,16 +22,19 @@ from starcast.storage import files
 from starcast.storage.scratch import output_folder
 
 SNAPSHOT = "snapshot"
+COMMITS_PER_PAGE = 100
+_BATCH = "batch-"
 
 
 def batch_label(batch_id: int) -> str:
     """Return the label under which a numbered batch is committed."""
-    return f"batch-{batch_id:d}"
+    return f"{_BATCH}{batch_id:d}"
 
 
 class Version(NamedTuple):
-    """One committed write: what the writer called it, and where its files are."""
+    """One committed write: its place in the series, what the writer called it, and where its files are."""
 
+    number: int
     label: str
     path: str
 
@@ -38,32 +46,47 @@ class VersionedFolder:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def newest_first(self) -> Iterator[Version]:
+        """Yield the committed versions from the latest backwards, listing only as many as are asked for."""
+        for page in range(self._last_page(), -1, -1):
+            for name in reversed(files.list_names(self.spark, self._page(page))):
+                number, _, label = name.split("-", 2)
+                yield Version(int(number), label, f"{self.folder}/{name}")
+
     def versions(self) -> list[Version]:
-        """Return the committed versions, oldest first."""
-        names = files.list_names(self.spark, f"{self.folder}/_committed")
-        return [Version(name.split("-", 2)[2], f"{self.folder}/{name}") for name in names]
+        """Return all committed versions, oldest first."""
+        return sorted(self.newest_first())
+
+    def latest(self) -> Version | None:
+        """Return the latest committed version, if there is one."""
+        return next(self.newest_first(), None)
+
+    def is_current(self, label: str) -> bool:
+        """Tell whether the latest committed version has this label."""
+        return any(version.label == label for version in islice(self.newest_first(), 1))
 
-    def has(self, label: str) -> bool:
-        """Tell whether a version with this label has been committed."""
-        return any(version.label == label for version in self.versions())
+    def has_batch(self, batch_id: int) -> bool:
+        """Tell whether this batch has been committed; batches must be committed in rising order."""
+        labels = (version.label for version in self.newest_first() if version.label.startswith(_BATCH))
+        return any(batch_id <= int(label.removeprefix(_BATCH)) for label in islice(labels, 1))
 
     def current(self) -> str:
         """Return the path of the latest committed version."""
-        versions = self.versions()
-        if not versions:
+        if not (latest := self.latest()):
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return versions[-1].path
+        return latest.path
 
     @contextmanager
     def new_version(self, label: str = SNAPSHOT) -> Iterator[str]:
         """Yield a fresh path to write to, and commit it if the block ends without an error."""
-        name = f"{len(self.versions()):08d}-{uuid4().hex[:12]}-{label}"
+        number = latest.number + 1 if (latest := self.latest()) else 0
+        name = f"{number:08d}-{uuid4().hex[:12]}-{label}"
         yield f"{self.folder}/{name}"
-        files.write_text(self.spark, f"{self.folder}/_committed/{name}")
+        files.write_text(self.spark, f"{self._page(number // COMMITS_PER_PAGE)}/{name}")
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish(self, tables: Mapping[str, DataFrame], label: str = SNAPSHOT) -> dict[str, DataFrame]:
         """Store the named tables together as the new current version, and return scans of them."""
-        with self.new_version() as path:
+        with self.new_version(label) as path:
             scans = in_parallel(self.spark, lambda name: files.write_table(tables[name], f"{path}/{name}"), tables)
         return dict(zip(tables, scans))
 
@@ -78,7 +101,7 @@ class VersionedFolder:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add ``rows`` to a table that grows by batches, unless this batch is already in it."""
-        if not self.has(batch_label(batch_id)):
+        if not self.has_batch(batch_id):
             with self.new_version(batch_label(batch_id)) as path:
                 rows.write.parquet(path)
 
@@ -86,6 +109,18 @@ class VersionedFolder:
         """Return the rows of all appended batches."""
         return self.spark.read.schema(schema).parquet(*(version.path for version in self.versions()))
 
+    def _page(self, number: int) -> str:
+        return f"{self.folder}/_committed/{number:06d}"
+
+    def _last_page(self) -> int:
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._page(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
 
 def publish(tables: Mapping[str, DataFrame], output_dir: str | None) -> dict[str, DataFrame]:
     """Publish a job's tables in ``output_dir``, or in a new shared folder, and return them as read back."""

@@ -5,13 +5,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.storage.scratch import discard, materialize
+from starcast.storage.scratch import frees_scratch, materialize
 
-# Seen events grow without bound, so they are kept on disk rather than on the executors' heap.
+# Seen ids grow without bound, so they are kept on disk rather than on the executors' heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,7 +44,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
         with _defaults(stream.sparkSession, STATE_DEFAULTS):
@@ -68,26 +69,24 @@ class FeedJob(StreamJob):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         return super().start(first_deliveries(stream), **trigger)
 
+    @frees_scratch
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the batch runs the deduplication exactly once, whether apply reads it often or never.
-        events = materialize(batch, self.spark)
-        try:
-            self.apply(events, batch_id)
-        finally:
-            discard(events)
+        self.apply(materialize(batch, self.spark), batch_id)
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Pass each event of a stream on once, in the batch that first brings it; needs update mode.
+    """Pass each event of a stream on once, in the batch that first brings it; the state holds only ids.
 
-    A streaming ``dropDuplicates`` would shuffle every copy of an event to one task, whereas an
-    aggregation combines them first. ``current_timestamp`` is fixed per batch, and recorded in the
-    checkpoint, so an event is new exactly if all its deliveries so far carry the same one.
+    ``dropDuplicates`` alone would shuffle every copy of an event to one task, so the copies within
+    each Arrow batch are dropped first.
     """
-    content = (F.first(name).alias(name) for name in feed.columns if name != "event_id")
-    deliveries = feed.withColumn("batch_time", F.current_timestamp()).groupBy("event_id")
-    events = deliveries.agg(*content, F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return events.where("is_new").select(*feed.columns)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
 
 
 @contextmanager

@@ -24,7 +24,7 @@ class RatingFileLoader(StreamJob):
         self._tally = MergeTable(spark, f"{folder}/tally", schema, ["file_name"], add_up(*_COUNTS, "stars"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self._batches.has(batch_label(batch_id)):
+        if not self._batches.has_batch(batch_id):
             with self._batches.new_version(batch_label(batch_id)) as path:
                 write_rating_lines(batch, path)
         # Counting what was stored avoids parsing twice, and keeps the tally true to the tables.

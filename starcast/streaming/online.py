@@ -1,33 +1,34 @@
 """An additive model that goes on learning from the live feed."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.sql import literal
+from starcast.functions.sql import as_rows, literal
 from starcast.models.additive import AdditiveModel, Term
 from starcast.operators.features import with_movie_features
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
 from starcast.sources.tables import RATING_COLUMNS, SCHEMAS, with_stars
-from starcast.storage.merge_table import MergeTable, add_up
-from starcast.storage.scratch import discard, materialize
-from starcast.storage.versions import VersionedFolder
+from starcast.storage.merge_table import MergeTable, add_up, keep_greatest
+from starcast.storage.scratch import materialize
 from starcast.streaming.jobs import FeedJob
 
 
 class OnlineModel(FeedJob):
     """Predicts each rated event, then adds it to the totals behind all effects of ``model``.
 
-    The model learns once per ``period_seconds`` of ``received_at`` and at the end of every batch,
-    so no event takes part in its own prediction. Running totals let one batch catch up on any
-    number of periods at once. Mu stays fixed, and residuals once added are not revised.
+    The model learns once per ``period_seconds`` of ``received_at``, so a prediction rests on exactly
+    the events of earlier periods. A batch that reaches back into periods already learned replays the
+    logged events from its earliest period on; the order of files, the size of batches and restarts
+    therefore never change the result. Running totals let one batch cover any number of periods at
+    once. Mu stays fixed.
 
     The result logs each event's ``prediction`` and ``fallback``, beside the ``frozen_prediction``
     of the starting model.
     """
 
-    SCHEMA = f"event_id bigint, {SCHEMAS['ratings']}, prediction double, fallback boolean, frozen_prediction double"
-
     def __init__(
         self, spark: SparkSession, folder: str, model: AdditiveModel, movies: DataFrame, period_seconds: int = 3600
     ):
@@ -35,30 +36,26 @@ class OnlineModel(FeedJob):
         self._start = model
         self._movies = movies
         self._period_seconds = period_seconds
-        self._log = VersionedFolder(spark, f"{folder}/predictions")
+        # Per factor, the log also has the event's value, its residual, and how far its last batch changed that.
+        logged = ["batch_id bigint", "is_new boolean", *SCHEMAS["ratings"].split(", ")]
+        logged += ["prediction double", "fallback boolean", "frozen_prediction double"]
+        for factor in model.factors:
+            logged += [f"{factor}_value string", f"{factor}_residual double", f"{factor}_change double"]
+        schema, latest = f"period bigint, event_id bigint, {', '.join(logged)}", [each.split()[0] for each in logged]
+        self._log = MergeTable(spark, f"{folder}/predictions", schema, ["period", "event_id"], keep_greatest(*latest))
         # One table for all factors makes a batch's update atomic.
         schema, keys = "factor string, value string, n_rows bigint, residual double", ["factor", "value"]
         self._totals = MergeTable(spark, f"{folder}/totals", schema, keys, add_up("n_rows", "residual"))
         self._totals.initialize(union_all(map(self._starting_totals, model.terms)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self._start.predict(with_movie_features(with_stars(batch), self._movies))
-        period = f"unix_seconds(received_at) DIV {self._period_seconds:d}"
-        cells = (f"struct(string({name}) AS value, {period} AS period) AS {name}_cell" for name in self._start.factors)
-        kept = ("event_id", *RATING_COLUMNS, "mu", "prediction AS frozen_prediction")
-        events = materialize(scored.selectExpr(*kept, *cells))
-        stored, learned = self._totals.read(), {}
-        try:
-            for term in self._start.terms:
-                learned[term.factor] = materialize(self._learn(term, events, learned, stored))
-            # The log comes first: if the job stops in between, the totals are still those it was made from.
-            self._log.append(self._predictions(events, learned), batch_id)
-            self._totals.upsert(union_all(learned.values()), batch_id)
-        finally:
-            discard(events, *learned.values())
+        # The log comes first: if the job stops in between, it says what the totals still lack.
+        if not self._log.has_batch(batch_id):
+            self._log.upsert(self._replay(with_stars(batch)).withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._totals.upsert(self._per_factor(self._log.read_batch(batch_id), "bigint(is_new)", "{}_change"), batch_id)
 
     def result(self) -> DataFrame:
-        return self._log.read_appended(self.SCHEMA)
+        return self._log.read().select("event_id", *RATING_COLUMNS, "prediction", "fallback", "frozen_prediction")
 
     def current_model(self) -> AdditiveModel:
         """Return the model as of the last committed batch, ready to score with or to publish."""
@@ -78,13 +75,42 @@ class OnlineModel(FeedJob):
             f"effect * (n_rows + {term.lam}D) AS residual",
         )
 
+    def _replay(self, batch: DataFrame) -> DataFrame:
+        """Return log rows for the batch's events, and for all logged ones from its earliest period on."""
+        factors, period = self._start.factors, f"unix_seconds(received_at) DIV {self._period_seconds:d}"
+        (earliest,) = batch.selectExpr(f"min({period})").collect()[0]
+        replayed = materialize(self._log.read().where(f"period >= {literal(earliest)}"))
+        new = self._start.predict(with_movie_features(batch, self._movies)).selectExpr(
+            *("event_id", *RATING_COLUMNS, f"{period} AS period", "prediction AS frozen_prediction"),
+            *(f"string({factor}) AS {factor}_value" for factor in factors),
+        )
+        cells = (f"struct({factor}_value AS value, period) AS {factor}_cell" for factor in factors)
+        both = union_all([new, replayed.drop("prediction", "fallback")])
+        events = materialize(both.selectExpr("*", f"double({literal(self._start.mu)}) AS mu", *cells))
+
+        undone = self._totals.read().unionByName(self._per_factor(replayed, "-1L", "-{}_residual"))
+        wanted = self._per_factor(events, "0L", "0D").selectExpr("struct(factor, value) AS key", "true AS is_wanted")
+        relevant = lookup(undone.selectExpr("*", "struct(factor, value) AS key"), materialize(wanted.distinct()))
+        stored = materialize(self._totals.merge(relevant.where("is_wanted").groupBy("factor", "value")))
+        learned = {}
+        for term in self._start.terms:
+            learned[term.factor] = materialize(self._learn(term, events, learned, stored))
+        return self._log_rows(events, learned)
+
+    def _per_factor(self, log: DataFrame, n_rows: str, residual: str) -> DataFrame:
+        """Turn each log row into one change of the totals per factor, whose name fills ``{}`` in ``residual``."""
+        changes = (
+            {"factor": literal(name), "value": f"{name}_value", "n_rows": n_rows, "residual": residual.format(name)}
+            for name in self._start.factors
+        )
+        return log.select(as_rows(changes))
+
     @staticmethod
     def _learn(term: Term, events: DataFrame, earlier: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
         """Per value and period: what its events add, and the effect ``before`` and ``after`` them."""
-        residual = " - ".join(["rating - mu", *(f"{factor}_effect" for factor in earlier)])
         cell = f"{term.factor}_cell"
-        per_cell = _with_effects(events, earlier, "after").groupBy(f"{cell}.value", f"{cell}.period")
-        added = per_cell.agg(F.count("*").alias("n_rows"), F.expr(f"sum({residual}) AS residual"))
+        per_cell = _with_effects(events, earlier).groupBy(f"{cell}.value", f"{cell}.period")
+        added = per_cell.agg(F.count("*").alias("n_rows"), F.expr(f"sum({_residual(earlier)}) AS residual"))
         own = stored.where(f"factor = {literal(term.factor)}")
         known = lookup(added, own.selectExpr("value", "n_rows AS stored_rows", "residual AS stored_residual"))
         so_far = "OVER (PARTITION BY value ORDER BY period)"
@@ -104,21 +130,28 @@ class OnlineModel(FeedJob):
         )
 
     @staticmethod
-    def _predictions(events: DataFrame, learned: dict[str, DataFrame]) -> DataFrame:
-        total = " + ".join(["mu", *(f"{factor}_effect" for factor in learned)])
-        return _with_effects(events, learned, "before").selectExpr(
-            "event_id",
-            *RATING_COLUMNS,
-            f"coalesce({total}, mu) AS prediction",
-            f"({total}) IS NULL AS fallback",
-            "frozen_prediction",
-        )
+    def _log_rows(events: DataFrame, learned: dict[str, DataFrame]) -> DataFrame:
+        total = " + ".join(["mu", *(f"{factor}_before" for factor in learned)])
+        columns = {"prediction": f"coalesce({total}, mu)", "fallback": f"({total}) IS NULL"}
+        for place, factor in enumerate(learned):
+            residual = _residual(list(learned)[:place])
+            columns[f"{factor}_residual"] = residual
+            columns[f"{factor}_change"] = f"{residual} - coalesce({factor}_residual, 0)"
+        computed = {name: F.expr(sql) for name, sql in columns.items()}
+        return _with_effects(events, learned).withColumns({**computed, "is_new": F.isnull("batch_id")})
+
 
+def _residual(earlier: Iterable[str]) -> str:
+    """Return SQL for what the ``earlier`` factors leave unexplained, once they have learned the event's period."""
+    return " - ".join(["rating - mu", *(f"{factor}_after" for factor in earlier)])
 
-def _with_effects(events: DataFrame, learned: dict[str, DataFrame], moment: str) -> DataFrame:
-    """Add each learned factor's effect as it stood ``before`` or ``after`` the event's period."""
+
+def _with_effects(events: DataFrame, learned: dict[str, DataFrame]) -> DataFrame:
+    """Add each learned factor's effect as it stood before and after the event's period."""
     tables = (
-        table.selectExpr(f"struct(value, period) AS {factor}_cell", f"{moment} AS {factor}_effect")
+        table.selectExpr("struct(value, period)", "before", "after").toDF(
+            f"{factor}_cell", f"{factor}_before", f"{factor}_after"
+        )
         for factor, table in learned.items()
     )
     return lookup(events, *tables)

@@ -33,3 +33,14 @@ def bag(rows: DataFrame) -> Counter:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Return how many rows went through shuffles when ``rows`` was collected without adaptive execution."""
+    total, waiting = 0, [rows._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += (node.children().apply(number) for number in range(node.children().size()))
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
