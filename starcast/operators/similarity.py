@@ -1,187 +1,114 @@
-"""Exact cosine similarity between movies, over the users who rated both.
+"""Each movie's nearest neighbours by exact cosine similarity, over the users who rated both.
 
 This is the product of the sparse rating matrix with itself, computed in tiles. Movies are hashed
-into blocks; a task takes the ratings of two blocks and returns only sums, so no row is ever made
-per user and pair of movies. A tile too large for one task, such as a hot movie's, is sliced by
-user and its partial sums are added up afterwards.
+into as many blocks as the number of products calls for. A tile gets the ratings of two blocks by the
+users who rated in both, so its sums are complete, and it emits only each movie's best ``k``.
+
+A movie with too many ratings for a block is multiplied with all others by slices of the users
+instead. Only these few hot movies have partial sums to shuffle.
 
 A pair needs ``min_common`` users, so the ``min_common - 1`` most active users cannot qualify one on
-their own. They are left out of the product, where their cost would be quadratic. Each movie carries
-their few values instead, and their share is added exactly to the pairs that other users found.
+their own. They are left out of the product, where their cost would be quadratic, and their share is
+added exactly to the pairs that other users found.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.sql import literal
 from starcast.functions.statistics import DECIMALS, NOISE
+from starcast.operators import similarity_tiles
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import shuffle_partitions
 from starcast.operators.ranking import top_per_group
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import discard, materialize
 
 MIN_COMMON_USERS = 5
+# What one task should hold and compute.
 TILE_RATINGS = 4_000_000
-PRODUCTS_PER_STEP = 500_000
-BLOCK_COUNTS = (4, 8, 16, 32, 64)
-
-_WHOLE_TILE = -1
-_SUMS = ("n", "xy", "xx", "yy")
-_TILE_COLUMNS = ("movie_id", "neighbour_id", *_SUMS, *(f"active_{name}" for name in _SUMS))
-_TILE_SCHEMA = ", ".join(f"{name} {'bigint' if name.endswith('_id') else 'double'}" for name in _TILE_COLUMNS)
+TILE_PRODUCTS = 200_000_000
+HOT_MOVIE_RATINGS = 250_000
+MIN_BLOCKS = 4
 
 
 def nearest_movies(ratings: DataFrame, k: int = 10, min_common: int = MIN_COMMON_USERS) -> DataFrame:
     """Return each movie's ``k`` most similar movies, among those with a positive ``similarity``.
 
     A user's ratings of one movie are averaged, and then centred on the mean of that user's averages.
+    Pairs with fewer than ``min_common`` users, or without variation, are left out.
     """
-    means = materialize(with_stars(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("value")))
-    rounded = F.round("similarity", DECIMALS)
-    similar = movie_similarities(means, min_common, centre=True).where(rounded > 0)
-    nearest = top_per_group(similar, "movie_id", [rounded.desc(), "neighbour_id"], k)
+    means = materialize(with_stars(ratings).groupBy("user_id", "movie_id").agg(F.avg("rating").alias("mean")))
+    users = materialize(means.groupBy("user_id").agg(F.avg("mean").alias("offset"), F.count("*").alias("n_movies")))
+    movies = materialize(means.groupBy("movie_id").agg(F.count("*").alias("n_users")))
+    usable = lookup(means, users.drop("n_movies"), movies).where(f"n_users >= {min_common:d}")
+    is_hot = f"n_users > {HOT_MOVIE_RATINGS} AS is_hot"
+    entries = materialize(usable.selectExpr("user_id", "movie_id", "mean - offset AS value", is_hot))
+    active = [row.user_id for row in users.orderBy(F.desc("n_movies"), "user_id").limit(min_common - 1).collect()]
+    discard(means, users, movies)
+
+    found = _best_in_tiles(entries.where("NOT is_hot"), active, k, min_common)
+    if not entries.where("is_hot").isEmpty():
+        found = found.unionByName(_hot_similarities(entries, active, min_common))
+    nearest = top_per_group(found, "movie_id", [F.round("similarity", DECIMALS).desc(), "neighbour_id"], k)
     return nearest.select("movie_id", "place", "neighbour_id", "common_users", "similarity")
 
 
-def movie_similarities(values: DataFrame, min_common: int = MIN_COMMON_USERS, centre: bool = False) -> DataFrame:
-    """Return ``movie_id``, ``neighbour_id``, ``common_users`` and ``similarity``, in both directions.
-
-    ``values`` is a stored table with one ``value`` per user and movie; ``centre`` subtracts each
-    user's mean first. Pairs with fewer than ``min_common`` users, or without variation, are left out.
-    """
-    offset = F.avg("value") if centre else F.lit(0.0)
-    users = materialize(values.groupBy("user_id").agg(offset.alias("offset"), F.count("*").alias("n_movies")))
-    most_active = dict(users.orderBy(F.desc("n_movies")).limit(min_common - 1).drop("n_movies").collect())
-    active_values = (f"max(if(user_id = {user}, value - {literal(mean)}, NULL))" for user, mean in most_active.items())
-    per_movie = values.groupBy("movie_id").agg(
-        F.count("*").alias("n_users"), F.expr(f"CAST(array({', '.join(active_values)}) AS ARRAY<DOUBLE>) AS active")
-    )
-    movies = materialize(per_movie.where(f"n_users >= {min_common:d}"))
-
-    others = values.where(~F.col("user_id").isin(*most_active))
-    if centre:
-        entries = lookup(others, users, movies).withColumn("value", F.expr("value - offset"))
-    else:
-        entries = lookup(others, movies)
-    sums = _pair_sums(entries.where("n_users IS NOT NULL"), _block_sizes(movies), min_common)
-    return sums.where(f"n >= {min_common:d} AND xx >= {NOISE} AND yy >= {NOISE}").selectExpr(
-        "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
-        "bigint(n) AS common_users",
-        "try_divide(xy, sqrt(xx * yy)) AS similarity",
-    )
-
+def _best_in_tiles(entries: DataFrame, active: list[int], k: int, min_common: int) -> DataFrame:
+    """Return up to ``k`` neighbours per movie and tile."""
 
-def _block_sizes(movies: DataFrame) -> list[int]:
-    """Return the ratings per block, for the fewest blocks that make a typical tile fit one task."""
-    finest = BLOCK_COUNTS[-1]
-    sizes = dict(movies.groupBy(F.expr(f"pmod(xxhash64(movie_id), {finest})")).sum("n_users").collect())
-    blocks = next((count for count in BLOCK_COUNTS if 3 * sum(sizes.values()) <= count * TILE_RATINGS), finest)
-    return [sum(sizes.get(part, 0) for part in range(block, finest, blocks)) for block in range(blocks)]
+    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        _, low, high = (part.as_py() for part in key)
+        return similarity_tiles.best_neighbours(tile, low, high, active, k, min_common)
 
+    tiles = _tiles(entries, _block_count(entries, active)).groupBy("task", "low", "high")
+    return tiles.applyInArrow(multiply, similarity_tiles.NEIGHBOUR_SCHEMA)
 
-def _pair_sums(entries: DataFrame, block_sizes: list[int], min_common: int) -> DataFrame:
-    """Return the ``_SUMS`` over common users, once for each pair of movies that may qualify."""
 
-    def multiply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, low, high, tile_slice = (part.as_py() for part in key)
-        return _multiply_tile(pa.Table.from_batches(batches), low, high, min_common if tile_slice == _WHOLE_TILE else 1)
+def _block_count(entries: DataFrame, active: list[int]) -> int:
+    """Return the fewest blocks that keep a tile within its products and its ratings.
 
+    With b blocks, a tile has 1/b^2 of the products. It has at most 2/b of the ratings, and at most
+    two per product.
+    """
+    per_user = entries.where(~F.col("user_id").isin(active)).groupBy("user_id").count()
+    n_ratings, products = per_user.selectExpr("sum(count)", "sum(pow(count, 2))").fillna(0).collect()[0]
+    by_ratings = min(2 * n_ratings / TILE_RATINGS, math.sqrt(2 * products / TILE_RATINGS))
+    return math.ceil(max(math.sqrt(products / TILE_PRODUCTS), by_ratings, MIN_BLOCKS))
+
+
+def _tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
+    """Send each rating to the tiles that pair its block with a block in which its user has rated."""
+    placed = entries.drop("is_hot").withColumn("block", F.expr(f"int(pmod(xxhash64(movie_id), {n_blocks}))"))
+    visited = materialize(placed.groupBy("user_id").agg(F.collect_set("block").alias("blocks")))
+    copies = lookup(placed, visited).select(*placed.columns, F.explode("blocks").alias("other"))
+    tiles = copies.selectExpr(*placed.columns, "least(block, other) AS low", "greatest(block, other) AS high")
     # Tiles are few and heavy, so they are dealt out in turn; hashing would leave some tasks with several.
-    slices = max(1, math.ceil(2 * max(block_sizes) / TILE_RATINGS))
-    block_pairs = math.comb(len(block_sizes) + 1, 2)
-    partitions = min(block_pairs * slices, max(block_pairs, shuffle_partitions(entries.sparkSession)))
-    task = F.expr(f"int((high * (high + 1) DIV 2 + low + greatest(tile_slice, 0) * {block_pairs + 1}L) % {partitions})")
-    dealt = _tiles(entries, block_sizes, slices).withColumn("task", task).repartitionById(partitions, "task")
-    partial = dealt.groupBy("task", "low", "high", "tile_slice").applyInArrow(multiply, _TILE_SCHEMA)
-    if slices == 1:
-        return partial.withColumns({name: F.expr(f"{name} + active_{name}") for name in _SUMS})
-    # Every slice reports the same share for the most active users, so it is counted once.
-    merged = (F.expr(f"sum({name}) + max(active_{name}) AS {name}") for name in _SUMS)
-    return partial.groupBy("movie_id", "neighbour_id").agg(*merged)
+    tasks = min(math.comb(n_blocks + 1, 2), 4 * shuffle_partitions(entries.sparkSession))
+    task = F.expr(f"int((high * (high + 1L) DIV 2 + low) % {tasks})")
+    return tiles.withColumn("task", task).repartitionById(tasks, "task")
 
 
-def _tiles(entries: DataFrame, block_sizes: list[int], slices: int) -> DataFrame:
-    """Pack each movie's ratings by one slice of the users into arrays, and copy those to the block's tiles."""
-    user_slice = F.expr(f"int(pmod(xxhash64(user_id), {slices})) AS user_slice")
-    grouped = entries.groupBy("movie_id", user_slice).agg(
-        F.expr("collect_list(struct(user_id, value)) AS ratings"), F.first("active").alias("active")
-    )
-    packed = grouped.selectExpr(
-        "*",
-        "ratings.user_id AS users",
-        "ratings.value AS values",
-        f"int(pmod(xxhash64(movie_id), {len(block_sizes)})) AS block",
-    )
-    sizes = f"array({', '.join(f'{size}L' for size in block_sizes)})"
-    return packed.withColumn("other", F.expr(f"explode(sequence(0, {len(block_sizes) - 1}))")).selectExpr(
-        "least(block, other) AS low",
-        "greatest(block, other) AS high",
-        f"if({sizes}[block] + {sizes}[other] <= {TILE_RATINGS}, {_WHOLE_TILE}, user_slice) AS tile_slice",
-        *("block", "movie_id", "active", "users", "values"),
-    )
+def _hot_similarities(entries: DataFrame, active: list[int], min_common: int) -> DataFrame:
+    """Return, in both directions, the positive similarities of the hot movies with any other."""
 
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return similarity_tiles.hot_sums(pa.Table.from_batches(batches), active)
 
-class _Entries(NamedTuple):
-    """Parallel arrays with one element per rating; ``movie`` numbers the movies of a tile."""
-
-    movie: np.ndarray
-    user: np.ndarray
-    value: np.ndarray
-
-    def take(self, selection: np.ndarray) -> "_Entries":
-        return _Entries(*(column[selection] for column in self))
-
-
-def _multiply_tile(tile: pa.Table, low: int, high: int, min_common: int) -> Iterator[pa.RecordBatch]:
-    """Yield ``_TILE_COLUMNS`` for the pairs of a ``low`` and a ``high`` movie with enough users."""
-    users, values, active = (pc.list_flatten(tile[name]).to_numpy() for name in ("users", "values", "active"))
-    movie_ids, first_row, movie = np.unique(tile["movie_id"].to_numpy(), return_index=True, return_inverse=True)
-    active = active.reshape(len(tile), -1)[first_row]
-    has_active = ~np.isnan(active)
-    row = pc.list_parent_indices(tile["users"].combine_chunks()).to_numpy()
-    entries, block = _Entries(movie[row], users, values), tile["block"].to_numpy()[row]
-
-    for x, y in _co_ratings(entries.take(block == low), entries.take(block == high), same_block=low == high):
-        pairs, pair, n = np.unique(x.movie * len(movie_ids) + y.movie, return_inverse=True, return_counts=True)
-        first, second = np.divmod(pairs, len(movie_ids))
-        shared = has_active[first] & has_active[second]
-        keep = n + shared.sum(axis=1) >= min_common
-        first, second, shared = first[keep], second[keep], shared[keep]
-        active_x, active_y = np.where(shared, active[first], 0), np.where(shared, active[second], 0)
-        sums = [
-            n[keep],
-            *(np.bincount(pair, product)[keep] for product in (x.value * y.value, x.value**2, y.value**2)),
-            *(product.sum(axis=1) for product in (shared, active_x * active_y, active_x**2, active_y**2)),
-        ]
-        columns = [movie_ids[first], movie_ids[second], *(total.astype(float) for total in sums)]
-        yield pa.record_batch(columns, names=_TILE_COLUMNS)
-
-
-def _co_ratings(left: _Entries, right: _Entries, same_block: bool) -> Iterator[tuple[_Entries, _Entries]]:
-    """Yield aligned entries of the same user, a few whole ``left`` movies at a time to bound memory."""
-    right = right.take(np.lexsort((right.movie, right.user)))
-    if same_block:
-        # Within one block, a rating meets only the same user's ratings of later movies.
-        by_movie = np.argsort(right.movie, kind="stable")
-        left, start = right.take(by_movie), by_movie + 1
-    else:
-        left = left.take(np.argsort(left.movie, kind="stable"))
-        start = np.searchsorted(right.user, left.user, side="left")
-    matches = np.searchsorted(right.user, left.user, side="right") - start
-    earlier = np.cumsum(matches) - matches
-
-    movie_starts = np.flatnonzero(np.diff(left.movie, prepend=-1))
-    step_starts = movie_starts[np.diff(earlier[movie_starts] // PRODUCTS_PER_STEP, prepend=-1) > 0]
-    for begin, end in pairwise([*step_starts, len(matches)]):
-        source = np.repeat(np.arange(begin, end), matches[begin:end])
-        offset = np.arange(len(source)) + earlier[begin] - earlier[source]
-        yield left.take(source), right.take(start[source] + offset)
+    n_slices = math.ceil(entries.count() / TILE_RATINGS)
+    own_slice = F.expr(f"array(pmod(xxhash64(user_id), {n_slices}))")
+    every_slice = F.expr(f"sequence(0L, {n_slices - 1})")
+    slices = F.explode(F.when(F.col("user_id").isin(active), every_slice).otherwise(own_slice))
+    partial = entries.withColumn("slice", slices).groupBy("slice").applyInArrow(multiply, similarity_tiles.SUMS_SCHEMA)
+    # Every slice reports the same share for the most active users, so it is counted once.
+    totals = (F.expr(f"sum({name}) + max(active_{name}) AS {name}") for name in similarity_tiles.SUMS)
+    sums = partial.groupBy("movie_id", "neighbour_id").agg(*totals)
+    both_ways = sums.where(f"n >= {min_common:d} AND xx >= {NOISE} AND yy >= {NOISE}").selectExpr(
+        "stack(2, movie_id, neighbour_id, neighbour_id, movie_id) AS (movie_id, neighbour_id)",
+        "bigint(n) AS common_users",
+        "try_divide(xy, sqrt(xx * yy)) AS similarity",
+    )
+    return both_ways.where(F.round("similarity", DECIMALS) > 0)

@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.models import recommend
 from starcast.models.evaluation import list_quality
 from starcast.models.latent import fit_latent
-from starcast.operators import similarity
+from starcast.operators import similarity, similarity_tiles
 from starcast.operators.features import with_movie_features
 from starcast.plans import serving, serving_sql
 from starcast.plans.inputs import model_rows
@@ -16,14 +17,31 @@ from tests.compare import assert_same_table, run_sql
 from tests.frames import frame
 
 
+@pytest.mark.parametrize("hot_ratings", [24, 1000])
 @pytest.mark.parametrize("tile_ratings", [150, 450])
-def test_similarity_is_exact_when_tiles_are_sliced(spark, odd_dir, monkeypatch, tile_ratings):
+def test_similarity_is_exact_in_small_tiles_and_slices(spark, odd_dir, monkeypatch, tile_ratings, hot_ratings):
     monkeypatch.setattr(similarity, "TILE_RATINGS", tile_ratings)
-    monkeypatch.setattr(similarity, "BLOCK_COUNTS", (4,))
-    monkeypatch.setattr(similarity, "PRODUCTS_PER_STEP", 40)
+    monkeypatch.setattr(similarity, "HOT_MOVIE_RATINGS", hot_ratings)
+    monkeypatch.setattr(similarity_tiles, "PRODUCTS_PER_STEP", 40)
     assert_same_table(serving.similar_movies(spark, odd_dir).toArrow(), run_sql(serving_sql.SIMILAR_MOVIES, odd_dir))
 
 
+def test_twenty_users_who_rate_everything_give_few_rows_and_even_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_PRODUCTS", 250_000)
+    monkeypatch.setattr(similarity_tiles, "PRODUCTS_PER_STEP", 20_000)
+    rng, seen = random.Random(3), {}
+    for name, step in ((name, getattr(similarity, name)) for name in ("_tiles", "_best_in_tiles")):
+        monkeypatch.setattr(similarity, name, lambda *args, name=name, step=step: seen.setdefault(name, step(*args)))
+    rows = [(user, movie, rng.randrange(1, 11) / 2, 0) for user in range(20) for movie in range(600)]
+    data_dir = odd_tables.write(tmp_path, {"ratings": rows})
+    assert_same_table(serving.similar_movies(spark, data_dir).toArrow(), run_sql(serving_sql.SIMILAR_MOVIES, data_dir))
+
+    blocks = seen["_tiles"].select("block").distinct().count()
+    assert blocks == 5 and seen["_best_in_tiles"].count() <= 600 * blocks * 10
+    loads = [size for _, size in seen["_tiles"].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) == 15 and max(loads) < 1.5 * np.mean(loads)
+
+
 def test_one_common_user_may_be_enough(spark):
     ratings = frame(spark, [(1, 10, 5.0, 0), (1, 20, 4.0, 0), (1, 30, 1.0, 0)])
     nearest = sorted(map(tuple, similarity.nearest_movies(ratings, min_common=1).collect()))
