@@ -9,7 +9,7 @@ from starcast.models import trees
 from starcast.models.fitting import fit_additive
 from starcast.models.latent import fit_latent
 from starcast.models.linear import linear_model
-from starcast.models.neighbours import fit_neighbours
+from starcast.models.neighbours import CELL_RATINGS, fit_neighbours
 from starcast.operators.features import NUMERIC_FEATURES
 from starcast.plans import diagnostics_sql, features_sql, learners, tuning_sql
 from starcast.plans.inputs import model_splits
@@ -54,7 +54,13 @@ def odd_results(spark, odd_dir):
 
 @pytest.mark.parametrize(
     ("name", "yardstick", "ratio"),
-    [("knn", "additive", 0.98), ("latent", "additive", 0.98), ("tree", "mean", 0.9), ("forest", "mean", 0.9)],
+    [
+        ("knn", "additive", 0.98),
+        ("knn", "mean", 0.95),
+        ("latent", "additive", 0.98),
+        ("tree", "mean", 0.9),
+        ("forest", "mean", 0.9),
+    ],
 )
 def test_held_out_accuracy(splits, models, name, yardstick, ratio):
     error, allowed = (models[each].predict(splits.test).agg(rmse()).first()[0] for each in (name, yardstick))
@@ -75,6 +81,30 @@ def test_forest_is_the_same_for_any_row_order(splits, models):
     assert_same_table(again.importances().toArrow(), models["forest"].importances().toArrow())
 
 
+@pytest.mark.parametrize("partitions", ["4", "7"])
+def test_tree_and_forest_do_not_depend_on_the_partition_count(configure, splits, models, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    features = trees.TreeFeatures(splits.train)
+    for name, again in (("tree", trees.grow_tree(features)), ("forest", trees.grow_forest(features))):
+        assert_same_table(again.predict(splits.test).toArrow(), models[name].predict(splits.test).toArrow())
+        assert_same_table(again.importances().toArrow(), models[name].importances().toArrow())
+
+
+@pytest.mark.parametrize("name", ["knn", "tree", "forest"])
+def test_validation_accuracy(splits, models, name):
+    error, allowed = (models[each].predict(splits.validation).agg(rmse()).first()[0] for each in (name, "mean"))
+    assert error <= 0.96 * allowed
+
+
+def test_a_request_meets_few_candidates_even_if_its_user_rated_everything(spark):
+    stars = "pmod(xxhash64(id), 10) / 2D + 0.5 AS rating"
+    features = ("'' AS genres", "0 AS movie_age")
+    rows = spark.range(20_000).selectExpr("id % 5 AS user_id", "id DIV 5 AS movie_id", stars, *features)
+    per_request = fit_neighbours(rows).candidates(rows.select("user_id", "movie_id")).groupBy("pair").count()
+    requests, most = per_request.agg(F.count("*"), F.max("count")).first()
+    assert requests == 20_000 and most < 3 * CELL_RATINGS
+
+
 @pytest.mark.parametrize("job", PREDICTING_JOBS, ids=lambda job: job.__name__)
 def test_every_odd_test_row_gets_one_finite_prediction(odd_dir, odd_results, job):
     expected = run_sql(diagnostics_sql.TEST_PREDICTIONS, odd_dir)
