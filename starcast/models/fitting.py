@@ -7,6 +7,7 @@ columns, and a later ``fit`` reuses what earlier ones stored.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.sql import literal
-from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, AdditiveModel, Recipe
+from starcast.models.additive import DEFAULT_LAMBDA, EVERY_ROW, FACTORS, AdditiveModel, Recipe
 from starcast.operators.joins import lookup_wide
-from starcast.operators.skew import salt_for
+from starcast.operators.partitions import gather_if_tiny
 from starcast.sources.tables import ID_COLUMNS, with_stars
 from starcast.storage.scratch import materialize, materialize_parts
 
@@ -120,22 +121,36 @@ class EffectFitter:
         later levels read only those pools. The usual four-factor model thus takes three passes.
         """
         recipes = list(recipes)
-        self._measure_subsets(recipes)
         needed = dict.fromkeys(_Step.last_of(prefix) for recipe in recipes for prefix in recipe.prefixes())
         while pending := [step for step in needed if step not in self._fitted]:
             ready = [step for step in pending if not step.after.terms or _Step.last_of(step.after) in self._fitted]
             self._fit_level(self._source_for(pending, ready), ready)
+        self._measure_subsets(self._train, _single_ratings(recipes))
         return self
 
+    def recentred(self, more_rows: DataFrame) -> "EffectFitter":
+        """Return a fitter on the same training rows whose mu is the mean of those and ``more_rows`` together.
+
+        The sums of first terms do not depend on mu, so it starts with the ones that this fitter has.
+        """
+        n_rows, mean = self.fit([Recipe()])._subsets[EVERY_ROW]
+        n_more, more_stars = gather_if_tiny(more_rows).selectExpr("count(rating)", "sum(rating)").collect()[0]
+        other = copy(self)
+        other._given_mu = (n_rows * (mean or 0) + (more_stars or 0)) / (n_rows + n_more) if n_rows + n_more else None
+        other._fitted = {step: stored for step, stored in self._fitted.items() if not step.after.terms}
+        other._pooled = None
+        return other
+
     def model(self, recipe: Recipe) -> AdditiveModel:
         """Return the model of ``recipe``, fitting it if necessary."""
         self.fit([recipe])
         effects = {}
         for (factor, lam), prefix in zip(recipe.terms, recipe.prefixes()):
             table, totals = self._fitted[_Step.last_of(prefix)]
+            effect = f"{self._centred(totals, recipe.subset).effect(lam)} AS effect"
             seen = table.where(f"{totals.n_rows} > 0")
-            effects[factor] = seen.selectExpr(factor, f"{totals.n_rows} AS n_rows", f"{totals.effect(lam)} AS effect")
-        n_rows, mu = self._subsets[recipe.subset]
+            effects[factor] = seen.selectExpr(factor, f"{totals.n_rows} AS n_rows", effect)
+        n_rows, mu = self._centres()[recipe.subset]
         return AdditiveModel(mu, n_rows, recipe.terms, effects)
 
     def attach(self, rows: DataFrame, recipes: Iterable[Recipe]) -> Attached:
@@ -147,38 +162,54 @@ class EffectFitter:
         stored = {step: self._fitted[step] for step in map(_Step.last_of, recipes)}
         wanted: dict[DataFrame, dict[str, None]] = {}
         for step, (table, totals) in stored.items():
-            wanted.setdefault(table, {}).update(dict.fromkeys((step.factor, *totals)))
+            centred = f"{self._centred(totals, step.after.subset).residual} AS {totals.residual}"
+            wanted.setdefault(table, {}).update(dict.fromkeys((step.factor, centred, totals.n_rows)))
         joined, sql = lookup_wide(rows, *(table.selectExpr(*columns) for table, columns in wanted.items()))
         looked_up = {step: _Totals(sql[totals.residual], sql[totals.n_rows]) for step, (_, totals) in stored.items()}
-        return Attached(joined, looked_up, self._subsets)
-
-    def _measure_subsets(self, recipes: Sequence[Recipe]) -> None:
-        subsets = [each for each in dict.fromkeys(recipe.subset for recipe in recipes) if each not in self._subsets]
-        if subsets:
-            measures = (f"struct(count_if({subset}), avg(if({subset}, rating, NULL)))" for subset in subsets)
-            for subset, (n_rows, mean) in zip(subsets, self._train.selectExpr(*measures).collect()[0]):
-                self._subsets[subset] = _Subset(n_rows, mean if self._given_mu is None else self._given_mu)
+        return Attached(joined, looked_up, self._centres())
+
+    def _centres(self) -> dict[str, _Subset]:
+        """Return each measured subset with the mu that its effects are fitted around."""
+        if self._given_mu is None:
+            return self._subsets
+        return {test: subset._replace(mu=self._given_mu) for test, subset in self._subsets.items()}
+
+    def _centred(self, totals: _Totals, subset: str) -> _Totals:
+        """Take mu off stored sums. That keeps it out of the per-row code, which all folds and refits then share."""
+        mu = literal(self._centres()[subset].mu)
+        return totals._replace(residual=f"({totals.residual} - {totals.n_rows} * {mu})")
+
+    def _measure_subsets(self, table: DataFrame, sums: Mapping[Recipe, _Totals]) -> None:
+        """Note the size and mean of each new subset of which ``table`` holds plain rating sums."""
+        new = {each.subset: sums[each] for each in sums if not each.terms and each.subset not in self._subsets}
+        if new:
+            measures = (
+                f"struct(coalesce(sum({n_rows}), 0), try_divide(sum({stars}), sum({n_rows})))"
+                for stars, n_rows in new.values()
+            )
+            measured = gather_if_tiny(table).selectExpr(*measures).collect()[0]
+            self._subsets |= {subset: _Subset(*size_and_mean) for subset, size_and_mean in zip(new, measured)}
 
     def _source_for(self, pending: Sequence[_Step], ready: Sequence[_Step]) -> _Source:
         """Return the smallest table from which all pending steps can be computed."""
         if self._pooled and all(map(self._pooled.serves, pending)):
             return self._pooled
-        single = {Recipe((), s): _Totals(f"if({s}, rating, NULL)", f"if({s}, 1L, 0L)") for s in self._subsets}
-        ratings = _Source(self._train, single)
+        ratings = _Source(self._train, _single_ratings(step.after for step in pending))
         factors = _factors_of(pending)
         if len(ready) == len(pending) or any(factor in ID_COLUMNS for factor in factors):
             return ratings
         rows, remaining = self._remainders(ratings, ready)
-        aggregates, names = self._sums(remaining, centred=False)
-        self._pooled = _Source(materialize(rows.groupBy(*factors).agg(*aggregates)), names)
+        aggregates, names = self._sums(remaining)
+        self._pooled = _Source(gather_if_tiny(materialize(rows.groupBy(*factors).agg(*aggregates))), names)
         return self._pooled
 
     def _fit_level(self, source: _Source, steps: Sequence[_Step]) -> None:
         """Compute ``steps``, none of which depends on another, in one pass over ``source``."""
         factors = _factors_of(steps)
         rows, remaining = self._remainders(source, steps)
-        aggregates, names = self._sums(remaining, centred=True)
+        aggregates, names = self._sums(remaining)
         for factor, table in zip(factors, _aggregate_by_each(rows, factors, aggregates)):
+            self._measure_subsets(table, names)
             own = {step: names[step.after] for step in steps if step.factor == factor}
             unique = {column: f"{column}_{factor}" for columns in own.values() for column in columns}
             renamed = table.selectExpr(factor, *map(" AS ".join, unique.items()))
@@ -198,24 +229,20 @@ class EffectFitter:
         factor, *more = _factors_of(steps)
         if factor in ID_COLUMNS and not more and len(remaining) > len(attached.totals) > 0:
             # An id's rows are scattered, so partial sums would hardly combine. Where a grid makes those
-            # sums wider than the rows that they come from, it is cheaper to move the rows.
-            return attached.rows.repartition(factor, salt_for(source.rows, factor).of_row), remaining
+            # sums wider than the rows that they come from, it is cheaper to move the rows; rebalancing
+            # does that, and still splits a hot id.
+            return attached.rows.hint("rebalance", factor), remaining
         return attached.rows, remaining
 
-    def _sums(self, remaining: Mapping[Recipe, _Totals], centred: bool) -> tuple[list[Column], dict[Recipe, _Totals]]:
-        """Return aggregates that add up ``remaining``, and the column names that they are given.
-
-        Mu comes off only after summing. That keeps it out of the per-row code, which Spark then
-        compiles once for all folds and refits.
-        """
+    def _sums(self, remaining: Mapping[Recipe, _Totals]) -> tuple[list[Column], dict[Recipe, _Totals]]:
+        """Return aggregates that add up ``remaining``, and the column names that they are given."""
         aggregates, count_names, names = [], {}, {}
         for recipe, (residual, n_rows) in remaining.items():
             if n_rows not in count_names:
                 count_names[n_rows] = f"_rows_{next(self._column_numbers)}"
                 aggregates.append(F.expr(f"sum({n_rows}) AS {count_names[n_rows]}"))
             names[recipe] = _Totals(f"_sum_{next(self._column_numbers)}", count_names[n_rows])
-            offset = f" - sum({n_rows}) * {literal(self._subsets[recipe.subset].mu)}" if centred else ""
-            aggregates.append(F.expr(f"sum({residual}){offset} AS {names[recipe].residual}"))
+            aggregates.append(F.expr(f"sum({residual}) AS {names[recipe].residual}"))
         return aggregates, names
 
 
@@ -226,6 +253,12 @@ def fit_additive(
     return EffectFitter(train, mu).model(Recipe.of(factors, lam))
 
 
+def _single_ratings(recipes: Iterable[Recipe]) -> dict[Recipe, _Totals]:
+    """Return what one rating adds to the plain sums of each recipe's subset."""
+    subsets = (recipe.subset for recipe in recipes)
+    return {Recipe((), subset): _Totals(f"if({subset}, rating, NULL)", f"if({subset}, 1L, 0L)") for subset in subsets}
+
+
 def _factors_of(steps: Iterable[_Step]) -> list[str]:
     return list(dict.fromkeys(step.factor for step in steps))
 

@@ -134,6 +134,8 @@ def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
     stratified = pool.near.withColumn("stratum", F.expr(stratum))
     while wide := {number: window for number, window in windows.items() if not window.is_narrow}:
         windows |= _narrow(stratified, position, wide)
+    if any(window.n_rows > MAX_BOUNDARY_ROWS for window in windows.values()):
+        return Draw(pool, _mark_by_ranking(stratified, seed, windows), F.expr(stratum))
     return Draw(pool, _mark_drawn(stratified, _find_boundaries(stratified, seed, windows)), F.expr(stratum))
 
 
@@ -255,6 +257,21 @@ def _mark_drawn(rows: DataFrame, boundaries: Mapping[int, _Boundary]) -> DataFra
     return others.unionByName(materialize(repeat_rows(copies, "_copies")))
 
 
+def _mark_by_ranking(rows: DataFrame, seed: int, windows: Mapping[int, _Window]) -> DataFrame:
+    """Add ``held_out`` with a distributed sort of the windows, for when one position holds too much to collect."""
+    position, numbers = _position_column(seed), sorted(windows)
+    distinct = _inside(rows, position, windows).groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    order = ["stratum", seeded_digest(seed), "rating", *rows.columns]
+    ranked = with_running_total(distinct, order, F.col("_copies"), "_rank")
+    earlier = accumulate((windows[number].n_rows for number in numbers), initial=0)
+    last_rank = choose("stratum", {n: f"{before + windows[n].wanted}L" for n, before in zip(numbers, earlier)})
+    left = f"least(greatest(_rank - {last_rank}, 0L), _copies)"
+    sides = F.expr(f"stack(2, true, _copies - {left}, false, {left}) AS (held_out, _side)")
+    inside = materialize(repeat_rows(ranked.select(*rows.columns, sides).where("_side > 0"), "_side"))
+    tests = {n: f"if({position} BETWEEN {w.low} AND {w.high}, NULL, {position} < {w.low})" for n, w in windows.items()}
+    return rows.withColumn("held_out", F.expr(choose("stratum", tests))).dropna(subset="held_out").unionByName(inside)
+
+
 def _inside(rows: DataFrame, position: str, windows: Mapping[int, _Window]) -> DataFrame:
     tests = {number: f"{position} >= {w.low} AND {position} <= {w.high}" for number, w in windows.items()}
     low, high = min((w.low for w in windows.values()), default=0), max((w.high for w in windows.values()), default=0)

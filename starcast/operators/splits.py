@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from starcast.operators.draws import Pool, exact_share, prepare_pool, stratified_draw
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
-from starcast.session import in_parallel
-from starcast.sources.tables import with_stars
-from starcast.storage.scratch import discard, materialize, materialize_parts, scan_together
+from starcast.sources.tables import ID_COLUMNS, with_stars
+from starcast.storage.scratch import discard, materialize_parts, scan_together
 
 HELD_OUT_SHARE = 0.1
 VALIDATION_SEED = 1
@@ -103,15 +102,14 @@ def labelled(sets: Mapping[str, DataFrame]) -> DataFrame:
 def _set_aside_validation(pool: Pool, seed: int, share: float) -> tuple[Pool, DataFrame]:
     """Return the pool of development rows, whose near rows gain ``_UNSEEN_FLAGS``, and the validation rows."""
     pool, marked, _ = stratified_draw(pool, seed, share)
-
-    def only_drawn(kind: str) -> DataFrame:
-        sides = marked.selectExpr(f"{kind}_id", "held_out").union(pool.far.selectExpr(f"{kind}_id", "false"))
-        per_id = sides.groupBy(f"{kind}_id").agg(F.expr(f"bool_and(held_out) AS unseen_{kind}"))
-        return materialize(per_id.where(f"unseen_{kind}"))
-
-    flagged = lookup(marked, *in_parallel(marked.sparkSession, only_drawn, ("user", "movie")))
+    sides = marked.select(*ID_COLUMNS, "held_out").union(pool.far.selectExpr(*ID_COLUMNS, "false"))
+    members = sides.selectExpr("stack(2, 0, user_id, NULL, 1, NULL, movie_id) AS (kind, user_id, movie_id)", "held_out")
+    only_drawn = members.groupBy("kind", *ID_COLUMNS).agg(F.bool_and("held_out").alias("unseen")).where("unseen")
+    unseen = materialize_parts(only_drawn, "kind", ([0], [1]))
+    flags = (ids.selectExpr(key, f"unseen AS {flag}") for ids, key, flag in zip(unseen, ID_COLUMNS, _UNSEEN_FLAGS))
+    flagged = lookup(marked, *flags)
     part = F.expr(f"int(held_out AND NOT ({_IS_UNSEEN}))")
     parted = flagged.fillna(False, _UNSEEN_FLAGS).withColumn("_part", part).drop("stratum", "held_out")
     development, validation = materialize_parts(parted, "_part", ([0], [1]))
-    discard(pool.near)
+    discard(pool.near, *unseen)
     return pool._replace(near=development), scan_together(pool.schema, validation)

@@ -54,6 +54,13 @@ def test_draw_is_exact_beyond_all_size_limits(spark, monkeypatch):
     assert bag(splits.stratified_split(frame(spark, rows), share=0.07, seed=9)) == Counter(expected)
 
 
+def test_rows_crowded_at_one_hash_are_ranked_without_collecting_them(spark, monkeypatch):
+    monkeypatch.setattr(draws, "MAX_BOUNDARY_ROWS", 20)
+    monkeypatch.setattr(draws, "_find_boundaries", None)
+    rows = DRAWS["equal hashes"] + rated([1.5, 2.5] * 10)
+    assert bag(splits.stratified_split(frame(spark, rows))) == Counter(brute_force.draw(rows, 1))
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_three_way_split_ignores_row_order_and_breaks_ties_by_the_other_columns(spark):
     rows = half_stars(3000) + [(1000 + number, 1000 + number % 200, 3.0, 0) for number in range(300)]
