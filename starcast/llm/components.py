@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.selectExpr("explode(array(one, other)) AS node", "least(one, other) AS component")
         steps.append(materialize(ends.groupBy("node").agg(F.min("component").alias("component"))))
         renamed = relabel(relabel(edges, "one", steps[-1]), "other", steps[-1]).where("one != other")
-        contracted = materialize(renamed.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct())
+        ordered = renamed.selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
+        contracted = materialize(ordered.distinct())
         discard(edges)
         edges = contracted
 

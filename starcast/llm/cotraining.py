@@ -123,7 +123,9 @@ def _examples(rows: DataFrame, limit: int) -> pa.Table:
     return rows.select("lot", "views", "label").distinct().orderBy("lot", "views").limit(limit).toArrow()
 
 
-def _exchange(model: QualityModel, pool: DataFrame, lessons: list[pa.Table], number: int, settings: CoTraining) -> list[pa.Table]:
+def _exchange(
+    model: QualityModel, pool: DataFrame, lessons: list[pa.Table], number: int, settings: CoTraining
+) -> list[pa.Table]:
     """Extend each view's examples by a fresh draw of the other view's confident labels."""
     confident = model.confident_labels(pool, settings.confidence)
     order = [F.xxhash64(F.lit(number), "lot"), "views"]
@@ -138,10 +140,10 @@ def _exchange(model: QualityModel, pool: DataFrame, lessons: list[pa.Table], num
 
 def _fit(lessons: list[pa.Table], n_labelled: int) -> QualityModel:
     """Fit each view on its own examples, of which the first ``n_labelled`` have true labels."""
-    classifiers = [
-        fit_calibrated(view_matrices(examples["views"].combine_chunks())[view], examples["label"].to_numpy(), n_labelled, penalty)
-        for view, (examples, penalty) in enumerate(zip(lessons, PENALTIES, strict=True))
-    ]
+    classifiers = []
+    for view, examples in enumerate(lessons):
+        features = view_matrices(examples["views"].combine_chunks())[view]
+        classifiers.append(fit_calibrated(features, examples["label"].to_numpy(), n_labelled, PENALTIES[view]))
     prior = log_odds_of(lessons[0]["label"].to_numpy()[:n_labelled].mean())
     return QualityModel(classifiers, prior, [len(examples) - n_labelled for examples in lessons])
 

@@ -15,8 +15,12 @@ LAYOUT_TAGS = frozenset("div section article main td center header footer nav as
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The content of these is not markup, and is not shown as text.
 RAW_TAGS = frozenset("script style title textarea noscript iframe noframes noembed".split())
-FURNITURE_TAGS = frozenset("nav footer aside menu dialog button select datalist template svg canvas audio video object".split())
-FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split())
+FURNITURE_TAGS = frozenset(
+    "nav footer aside menu dialog button select datalist template svg canvas audio video object".split()
+)
+FURNITURE_ROLES = frozenset(
+    "navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split()
+)
 # Words in a class or id that announce something other than the article.
 FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead topbar footer foot copyright "
@@ -38,7 +42,11 @@ IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|(/?)([A-Za-z][^\s/>]*+)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]++|=)*+)>?|[!?/][^>]*+>?)""", re.DOTALL
+    r"""<(?: !--.*?(?:-->|\Z)                                              # a comment
+           | (/?) ([A-Za-z][^\s/>]*+)                                       # a tag
+             ((?: =\s*"[^"]*" | =\s*'[^']*' | [^>=]++ | = )*+) >?           # and its attributes
+           | [!?/][^>]*+>? )                                                # a declaration""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
@@ -145,7 +153,7 @@ class _Builder:
             for column, value in zip(self.page, (owner, tag, style, role, 0, 0)):
                 column.append(value)
             owner = len(self.page.tags) - 1
-        elif role == Role.FURNITURE or (role == Role.NAMED_FURNITURE and not self._depth("pre") and not self._depth("code")):
+        elif role == Role.FURNITURE or (role == Role.NAMED_FURNITURE and not any(map(self._depth, ("pre", "code")))):
             is_hidden = True
         elif tag == "a" and "href" in attributes.lower():
             is_link = True
@@ -177,7 +185,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     phrases = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     words = {word for phrase in phrases if QUALIFIERS.isdisjoint(phrase[:-1]) for word in phrase}
     aria_role = values.get("role", "").lower()
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+    is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
 
     if tag in FURNITURE_TAGS or aria_role in FURNITURE_ROLES or is_hidden:
         role = Role.FURNITURE

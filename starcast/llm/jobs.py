@@ -32,7 +32,8 @@ INTEGER_SCALE = 256
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources; per document, its ``size`` in words, its source's size and target, and the words ``taken``."""
     mix = production_mix(read_corpus_table(spark, data_dir, "documents"))
-    return mix.documents.selectExpr("doc_id", "size", "source_size", "target", "size * repeats AS taken", "source", "repeats")
+    taken = "size * repeats AS taken"
+    return mix.documents.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "repeats")
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float) -> Linear:
-    """Minimise the log loss on targets from 0 to 1, plus ``penalty / 2`` times the squared weights, by Newton's method."""
+    """Minimise the log loss plus ``penalty / 2`` times the squared weights, by Newton's method."""
     design = np.column_stack([features, np.ones(len(features))])
     penalties = np.append(np.full(features.shape[1], penalty), 1e-3)
 

@@ -30,7 +30,9 @@ BLOCK_BYTES = 2**20
 MIN_TEXT_BYTES = 2048
 
 
-def near_duplicate_classes(docs: DataFrame, sketch: OrderMinHash = OrderMinHash(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, sketch: OrderMinHash = OrderMinHash(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Return ``doc_id``, ``class_id``, ``is_kept`` and ``key`` for each row of ``docs`` (``doc_id``, ``text``).
 
     A class is named by its smallest id, and that document is the one kept; null ids come last.
@@ -151,8 +153,9 @@ def _promising_texts(members: DataFrame, texts: DataFrame, sketch: OrderMinHash)
     occurrences = placed.mapInArrow(explode, "node long, component long, shingle long")
     spread = occurrences.groupBy("shingle").agg(F.expr("min(component) != max(component) AS crosses"))
     crossing = materialize(spread.where("crosses"))
-    shares = occurrences.join(crossing, "shingle", "left").groupBy("node").agg(F.count("crosses").alias("crossing"), F.count("*").alias("length"))
-    promising = materialize(texts.join(shares.where(F.col("crossing") >= sketch.least_overlap(F.col("length"))), "node", "left_semi"))
+    per_node = occurrences.join(crossing, "shingle", "left").groupBy("node")
+    verdicts = per_node.agg((F.count("crosses") >= sketch.least_overlap(F.count("*"))).alias("shares_enough"))
+    promising = materialize(texts.join(verdicts.where("shares_enough"), "node", "left_semi"))
     discard(crossing)
     return promising
 
@@ -163,15 +166,17 @@ def _tile_links(members: DataFrame, texts: DataFrame, sketch: OrderMinHash, bloc
     The largest component has blocks of its own, which need not meet one another. They are numbered
     after the blocks of the outsiders, and tile (low, high) exists for every outsider block ``low``.
     """
-    sized = members.join(texts.select("node", F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("size")), "node")
+    size = F.greatest(F.octet_length("text"), F.lit(MIN_TEXT_BYTES)).alias("size")
+    sized = members.join(texts.select("node", size), "node")
     blocks = sized.groupBy("bucket").agg(
         F.expr(f"ceil(sum(size) FILTER (WHERE component != largest) / {block_bytes:d}) AS outer_blocks"),
         F.expr(f"ceil(sum(size) FILTER (WHERE component = largest) / {block_bytes:d}) AS inner_blocks"),
     )
     block = F.expr("if(component = largest, outer_blocks + pmod(node, inner_blocks), pmod(node, outer_blocks))")
     partner = F.expr("explode(sequence(0L, outer_blocks + if(component = largest, 0, inner_blocks) - 1))")
-    dealt = members.join(materialize(blocks), "bucket").join(texts, "node").withColumn("block", block).withColumn("partner", partner)
-    tiles = dealt.selectExpr("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "node", "component", "text")
+    dealt = members.join(materialize(blocks), "bucket").join(texts, "node").withColumn("block", block)
+    address = ("bucket", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    tiles = dealt.withColumn("partner", partner).selectExpr(*address, "block", "node", "component", "text")
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.sort_by([("block", "ascending"), ("node", "ascending")]), sketch)

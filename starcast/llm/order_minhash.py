@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from starcast.llm.alignment import within_distance
 from starcast.llm.words import hash_words, slices, split_words
@@ -56,7 +57,7 @@ class OrderMinHash:
             buckets = _scramble(buckets ^ shingles[positions])
         return buckets.view(np.int64)
 
-    def least_overlap(self, length: int | np.ndarray) -> float | np.ndarray:
+    def least_overlap(self, length: int | np.ndarray | Column) -> float | np.ndarray | Column:
         """Return how many labelled shingles a text of ``length`` shingles must share with a similar one."""
         return length * (self.threshold - 1e-12)
 

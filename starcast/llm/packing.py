@@ -49,11 +49,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces that carry ``ids`` into ``sequence_id``, ``ids``, and the ``doc_ids`` and ``offsets`` within."""
+    """Join packed pieces that carry ``ids`` into ``sequence_id``, ``ids``, ``doc_ids`` and their ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     sequences = packed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    return sequences.select("sequence_id", ids, "parts.doc_id", "parts.offset").toDF(
+        "sequence_id", "ids", "doc_ids", "offsets"
+    )
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:

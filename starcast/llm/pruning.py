@@ -40,7 +40,8 @@ def main_text(page: Page, scores: Sequence[tuple[float, float]], threshold: floa
     for element, (parent, tag, style) in enumerate(zip(page.parents, page.tags, page.styles, strict=True)):
         is_inside = element > 0 and kept[parent]
         is_prose = is_inside and parent > 0 and not style and (tag in PROSE_TAGS or tag == "td")
-        kept.append(not is_furniture[element] and (is_inside or element in roots) and (peak[element] >= bar or is_prose))
+        is_important = not is_furniture[element] and (peak[element] >= bar or is_prose)
+        kept.append(is_important and (is_inside or element in roots))
     return "\n\n".join(text for owner, text in zip(page.owners, page.texts, strict=True) if kept[owner])
 
 

@@ -14,14 +14,22 @@ from starcast.llm.words import hash_words, slices, split_words
 
 VIEWS = ("content", "metadata")
 # Bytes are counted in these classes, and in one more for all others.
-BYTE_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace, ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
+BYTE_CLASSES = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    string.whitespace,
+    ".,;:'\"()-",
+    "!?",
+    "#$%&*+/<=>@[\\]^_`{|}~",
+)
 LONG_WORD = 12
 WORD_BUCKETS = 128
 # Hashed words are many and individually weak, so they enter on a smaller scale than the statistics.
 WORD_SCALE = 0.3
 METADATA_BUCKETS = 192
 _CLASS_OF_BYTE = np.array(
-    [next((n for n, members in enumerate(BYTE_CLASSES) if chr(byte) in members), len(BYTE_CLASSES)) for byte in range(256)]
+    [[*(chr(byte) in members for members in BYTE_CLASSES), True].index(True) for byte in range(256)]
 )
 
 
@@ -72,7 +80,10 @@ def _describe(text: bytes, words: np.ndarray, lengths: np.ndarray) -> np.ndarray
     n_words = max(len(words), 1)
     classes = np.bincount(_CLASS_OF_BYTE, np.bincount(np.frombuffer(text, np.uint8), minlength=256)) / max(len(text), 1)
     triples = words[:-2] * 3 + words[1:-1] * 5 + words[2:] * 7
-    repeats = np.array([np.count_nonzero(run[1:] == run[:-1]) for run in (words, np.sort(words), np.sort(triples))]) / n_words
+    # How often a word repeats the one before it, a word repeats at all, and three words in a row do.
+    runs = (words, np.sort(words), np.sort(triples))
+    repeats = np.array([np.count_nonzero(run[1:] == run[:-1]) for run in runs]) / n_words
     length_shares = np.bincount(lengths - 1, minlength=LONG_WORD) / n_words
     word_shares = np.bincount(words % WORD_BUCKETS, minlength=WORD_BUCKETS) / n_words
-    return np.concatenate([classes, np.sqrt(classes), repeats, np.sqrt(repeats), length_shares, WORD_SCALE * np.sqrt(word_shares)])
+    shares = np.concatenate([classes, repeats])
+    return np.concatenate([shares, np.sqrt(shares), length_shares, WORD_SCALE * np.sqrt(word_shares)])

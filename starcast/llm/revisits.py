@@ -38,8 +38,9 @@ def resolve_revisits(records: DataFrame, refreshed_headers: Sequence[str] = REFR
     Of responses at the same instant, the greatest record id wins. Repeated records count once, null
     ids are allowed, and null headers are empty. A table without revisits gives no rows.
     """
+    identity = F.struct("record_id", "record_type", "url", F.unix_micros("captured_at"), "status", "headers")
     relevant = records.where(f"({_IS_FULL}) OR ({_IS_REVISIT})").select(
-        F.unhex(F.md5(F.to_json(F.struct("record_id", "record_type", "url", F.unix_micros("captured_at"), "status", "headers")))).alias("key"),
+        F.unhex(F.md5(F.to_json(identity))).alias("key"),
         F.expr(f"({_IS_FULL}) IS TRUE").alias("is_full"),
         *("record_id", "url", "captured_at", "status", "payload"),
         F.coalesce("headers", F.array()).alias("headers"),
@@ -77,7 +78,7 @@ def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
 
 def _attach_responses(matched: DataFrame, responses: DataFrame) -> DataFrame:
     """Shuffle the bodies once, copying a much revisited one to each of the tasks that share its revisits."""
-    salt = salt_for(matched, "response_key")
+    salt = salt_for(matched, "response_key", "key")
     keys = ["response_key", "salt"]
     copies = responses.withColumnRenamed("key", "response_key").withColumn("salt", F.explode(salt.all_of_key))
     return matched.withColumn("salt", salt.of_row).join(copies.dropDuplicates(keys), keys, "left")
@@ -92,7 +93,8 @@ def _outcome() -> Column:
     new_tag, old_tag = (F.regexp_replace(_header(side, "etag"), "^W/", "") for side in sides)
     new_date, old_date = (_header(side, "last-modified") for side in sides)
     agree = F.coalesce(new_tag == old_tag, new_date == old_date)
-    return F.when(F.isnull("response_key"), "no_response").when(agree, "resolved").when(~agree, "changed").otherwise("unverified")
+    checked = F.when(agree, "resolved").when(~agree, "changed").otherwise("unverified")
+    return F.when(F.isnull("response_key"), "no_response").otherwise(checked)
 
 
 def _merged_headers(refreshed_headers: Sequence[str]) -> Column:

@@ -33,7 +33,9 @@ THRESHOLD = 0.5
 # A feature is a layout of children, with 0 characters, or a text block. Its hash matters only within its node.
 _SIGHTING = pa.struct([("node", pa.int64()), ("feature", pa.int32()), ("chars", pa.int32())])
 _OBSERVED = pa.struct([("fingerprint", pa.int64()), ("template", pa.int64()), ("sightings", pa.list_(_SIGHTING))])
-_PAGE = pa.struct((name, pa.list_(pa.string() if name in ("tags", "styles", "texts") else pa.int32())) for name in Page._fields)
+_PAGE = pa.struct(
+    (name, pa.list_(pa.string() if name in ("tags", "styles", "texts") else pa.int32())) for name in Page._fields
+)
 _PARSED = pa.struct([("template", pa.int64()), ("nodes", pa.list_(pa.int64())), ("page", _PAGE)])
 
 
@@ -61,7 +63,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, min_pages:
             by_node = {score["node"]: (score["presentation"], score["content"]) for score in scores or ()}
             return main_text(Page(**row["page"]), [by_node.get(node, (1.0, 1.0)) for node in row["nodes"]], threshold)
 
-        return pa.array((text(row.as_py(), scores.as_py()) for row, scores in zip(parsed, known, strict=True)), pa.string())
+        texts = (text(row.as_py(), scores.as_py()) for row, scores in zip(parsed, known, strict=True))
+        return pa.array(texts, pa.string())
 
     parse = F.arrow_udf(_parse, from_arrow_type(_PARSED))
     parsed = pages.select("page_id", "url", parse(*inputs).alias("parsed"))
@@ -70,9 +73,10 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, min_pages:
 
 
 def node_importance(observed: DataFrame, min_pages: int) -> DataFrame:
-    """Return the ``presentation`` and ``content`` importance of each ``node`` that is on at least ``min_pages`` pages."""
+    """Return the ``presentation`` and ``content`` importance of each ``node`` on at least ``min_pages`` pages."""
     sightings = observed.select(F.inline("sightings")).withColumn("is_text", F.col("chars") > 0)
-    features = sightings.groupBy("node", "feature", "is_text").agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+    per_feature = sightings.groupBy("node", "feature", "is_text")
+    features = per_feature.agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
     nodes = features.groupBy("node").agg(
         F.expr("sum(pages) FILTER (WHERE NOT is_text) AS pages"),
         F.expr("sum(pages * ln(pages)) FILTER (WHERE NOT is_text) AS layout_repetition"),
@@ -123,7 +127,8 @@ def _observe(hosts: pa.Array, sources: pa.Array) -> pa.Array:
             (nodes[owner], _hash(text.encode().translate(None, b"0123456789")) >> 32): len(text)
             for owner, text in zip(page.owners, page.texts, strict=True)
         }
-        rows.append((_hash(repr((layouts, list(blocks)))), template, layouts + [(*key, chars) for key, chars in blocks.items()]))
+        fingerprint = _hash(repr((layouts, list(blocks))))
+        rows.append((fingerprint, template, layouts + [(*block, chars) for block, chars in blocks.items()]))
     return pa.array(rows, _OBSERVED)
 
 

@@ -20,7 +20,9 @@ MAX_CACHED_WORDS = 700_000
 WORDS_PER_CALL = 2000
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, word_wise: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, word_wise: bool = False
+) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut what is longer than ``capacity`` into full pieces and a rest.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -75,7 +77,9 @@ class _Encoder:
 
 def _cut(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:
     step = capacity * TOKEN.itemsize
-    cuts = [(row, at // step, ids[at : at + step]) for row, ids in enumerate(documents) for at in range(0, len(ids), step)]
+    cuts = [
+        (row, at // step, ids[at : at + step]) for row, ids in enumerate(documents) for at in range(0, len(ids), step)
+    ]
     rows, numbers, pieces = zip(*cuts, strict=True)
     return pa.record_batch(
         {

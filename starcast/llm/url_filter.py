@@ -50,7 +50,8 @@ class BlockedBloomFilter(NamedTuple):
         block, bits = _address(column, self.n_blocks)
         all_set = reduce(operator.and_, (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits)))
         joined = rows.withColumn("block", block).join(F.broadcast(self.blocks), "block", "left")
-        return joined.select(*rows.columns, (F.isnotnull("words") & F.isnotnull(column) & all_set).alias("possible_hit"))
+        possible_hit = F.isnotnull("words") & F.isnotnull(column) & all_set
+        return joined.select(*rows.columns, possible_hit.alias("possible_hit"))
 
 
 def filter_urls(
@@ -66,12 +67,13 @@ def filter_urls(
     lacks ``://`` has an empty host and path. Null and repeated list entries change nothing, an
     empty list blocks nothing, and no pages give no rows.
     """
-    canonical = canonical_url(F.col("url")).alias("canonical_url")
+    url = F.col("url")
+    canonical = canonical_url(url).alias("canonical_url")
     listed = materialize(block_list.select(canonical).distinct()).dropna()
     needed = math.ceil(listed.count() * BITS_PER_URL / (64 * BLOCK_WORDS))
     bloom = BlockedBloomFilter.build(listed, "canonical_url", min(max(needed, 1), max_blocks))
 
-    parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), canonical)
+    parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), canonical)
     probed = bloom.probe(parsed, "canonical_url").withColumn("possible_hit", F.col("possible_hit").cast("int"))
     misses, possible_hits = materialize_parts(probed, "possible_hit", ([0], [1]))
     checked = possible_hits.join(listed.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "canonical_url", "left")
@@ -101,5 +103,6 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     outcomes = []
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host.lower()}")
-        outcomes.append(F.when(on_host & F.col("path").startswith(rule.path), F.lit([rule.host + rule.path, rule.verdict])))
+        fits = on_host & F.col("path").startswith(rule.path)
+        outcomes.append(F.when(fits, F.lit([rule.host + rule.path, rule.verdict])))
     return F.coalesce(*outcomes, F.lit(None).cast("array<string>"))

@@ -16,16 +16,44 @@ from tests.frames import bag, frame
 from tests.llm.samples import prose, with_clashing_columns
 
 LONG = "A paragraph that is clearly the longest thing on this page, by some margin."
+FRAGMENTS = [*"<>/=\"' x&", "<a href>", *"<p> </p> <div </div> <li> <td> <!-- <script> &#x110000;".split()]
 LONE_PAGES = {
-    "<title>T</title><script>'</p>'</script><style>p{}</style><p>a &amp;lt; <b>b</b>c&#233;<br> d\n e<!-- <p>x --><p>1 < 2": "a &lt; bcé d e\n\n1 < 2",
-    "<header><h1>Site</h1></header><main><article><header><h1>T</h1></header><p>x<footer>f</footer></article><p>y</main>": "T\n\nx",
-    f"<article><p>x</p><section id=comments><article><p>{LONG}</article></section><div class='ad-slot'>buy</div></article>": "x",
-    f"<form><div class='layout has-sidebar'><div><h1>T</h1><p>{LONG}</div><div class=sideBar>s</div></div></form>": f"T\n\n{LONG}",
-    f"<div><a href=a>A</a> <a href=b>B</a></div><div><h1>T</h1><p>{LONG}</div><div><div><p>First!</div></div>": f"T\n\n{LONG}",
-    f"<table><tr><td><a href=a>A</a><br><a href=b>B</a><td><h1>T</h1><p>{LONG}<tr><td>(c) us</table>": f"T\n\n{LONG}",
-    f"<h1>T</h1><div class=part><p>{LONG}</div><div class=part><p>more</div><div class=x9><p>unrelated</div>": f"T\n\n{LONG}\n\nmore",
-    "<article><ul><li>a<li><a href=b>b</a></ul><table><tr><th>c<td>d</table><p hidden>e<p title='>'>f<button>g</button>": "a\n\nb\n\nc\n\nd\n\nf",
-    "<nav>menu</nav><article></article><footer>small print</footer>": "",
+    "markup and references": (
+        "<title>T</title><script>'</p>'</script><style>p{}</style>"
+        "<p>a &amp;lt; <b>b</b>c&#233;<br> d\n e<!-- <p>x --><p>1 < 2",
+        ["a &lt; bcé d e", "1 < 2"],
+    ),
+    "headers and footers": (
+        "<header><h1>Site</h1></header>"
+        "<main><article><header><h1>T</h1></header><p>x<footer>f</footer></article><p>y</main>",
+        ["T", "x"],
+    ),
+    "comments and adverts": (
+        f"<article><p>x</p><section id=comments><article><p>{LONG}</article></section><div class='ad-slot'>buy</div>",
+        ["x"],
+    ),
+    "wrappers": (
+        f"<form><div class='layout has-sidebar'><div><h1>T</h1><p>{LONG}</div><div class=sideBar>s</div></div></form>",
+        ["T", LONG],
+    ),
+    "nameless divisions": (
+        f"<div><a href=a>A</a> <a href=b>B</a></div><div><h1>T</h1><p>{LONG}</div><div><div><p>First!</div></div>",
+        ["T", LONG],
+    ),
+    "table layout": (
+        f"<table><tr><td><a href=a>A</a><br><a href=b>B</a><td><h1>T</h1><p>{LONG}<tr><td>(c) us</table>",
+        ["T", LONG],
+    ),
+    "sections": (
+        f"<h1>T</h1><div class=part><p>{LONG}</div><div class=part><p>more</div><div class=x9><p>unrelated</div>",
+        ["T", LONG, "more"],
+    ),
+    "lists, tables and hidden parts": (
+        "<article><ul><li>a<li><a href=b>b</a></ul><table><tr><th>c<td>d</table>"
+        "<p hidden>e<p title='>'>f<button>g</button>",
+        ["a", "b", "c", "d", "f"],
+    ),
+    "no article": ("<nav>menu</nav><article></article><footer>small print</footer>", []),
 }
 
 
@@ -38,13 +66,13 @@ def extract(spark, rows):
     return extract_main_text(with_clashing_columns(frame(spark, rows, "page_id bigint, url string, html string")))
 
 
-@pytest.mark.parametrize("source", LONE_PAGES, ids=range(len(LONE_PAGES)))
-def test_a_page_without_a_site(source):
-    assert alone(source) == LONE_PAGES[source]
+@pytest.mark.parametrize(("source", "blocks"), LONE_PAGES.values(), ids=LONE_PAGES)
+def test_a_page_without_a_site(source, blocks):
+    assert alone(source) == "\n\n".join(blocks)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "<p>", "</p>", "<div", "</div>", "<li>", "<td>", "<a href>", "<!--", "<script>", "&#x110000;"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_tidy_blocks(pieces):
     assert all(block == " ".join(block.split()) for block in alone("".join(pieces)).split("\n\n"))
 
@@ -57,7 +85,8 @@ def test_entropy_finds_the_template_where_markup_says_nothing(spark):
     for number in range(12):
         blocks = [" ".join(prose(rng, 20)), "Background", *(" ".join(prose(rng, 20)) for _ in range(1 + number % 3))]
         story = f"<h1>{blocks[0]}</h1><h2>{blocks[1]}</h2><div>{slogans[number % 2]}</div><p>" + "<p>".join(blocks[2:])
-        rows.append((number, f"http://Site.example/{number}", f"<div><p>{legal}<p>Visitor {number}</div><div>{story}</div>"))
+        source = f"<div><p>{legal}<p>Visitor {number}</div><div>{story}</div>"
+        rows.append((number, f"http://Site.example/{number}", source))
         expected.append("\n\n".join(blocks))
     assert all(legal in alone(source) for _, _, source in rows)
 

@@ -18,8 +18,8 @@ def rows():
     sized = [("hot", 10)] * 300 + [("small", 5)] * 20 + [(None, 8)] * 125 + [("muted", 10)] * 5 + [("unlisted", 10)] * 3
     rng.shuffle(sized)
     regular = [(number, " ".join(["word"] * size), source) for number, (source, size) in enumerate(sized)]
-    odd = [(1000, None, "hot"), (1001, " \t\n", "blank"), (None, "a\u00a0b c", "hot"), *[(1002, "x\ty\nz", "small")] * 6]
-    return regular + odd
+    odd = [(1000, None, "hot"), (1001, " \t\n", "blank"), (None, "a\u00a0b c", "hot")]
+    return regular + odd + [(1002, "x\ty\nz", "small")] * 6
 
 
 @pytest.fixture(scope="module")

@@ -89,7 +89,13 @@ def test_components_of_a_chain_and_a_star(spark):
 @pytest.mark.usefixtures("no_broadcast")
 def test_clouds_and_chains_in_small_tiles_match_brute_force(spark, monkeypatch):
     rng, tiled, tile_links = random.Random(10), [], near_duplicates._tile_links
-    monkeypatch.setattr(near_duplicates, "_tile_links", lambda *args: tiled.append(tile_links(*args).count()) or tile_links(*args))
+
+    def counting(*args):
+        links = tile_links(*args)
+        tiled.append(links.count())
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_tile_links", counting)
     base, chain = prose(rng, 60), prose(rng, 200)
     texts = [edited(rng, base, rng.randrange(7)) for _ in range(50)] + [chain[at : at + 54] for at in range(0, 140, 9)]
     # Pairs that resemble each other, and whose every bucket is led by a text that they do not resemble.

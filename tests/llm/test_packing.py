@@ -3,7 +3,7 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -54,7 +54,8 @@ def test_the_search_keeps_every_piece_and_ends_where_no_exchange_helps(lengths,
     assert len(bins) <= len(start) and all(0 < sum(contents) <= 30 for contents in bins)
     for one, other in permutations(bins, 2):
         for n_given, n_taken in ((0, 1), (1, 1), (1, 2), (2, 1)):
-            gains = {sum(taken) - sum(out) for out in combinations(one, n_given) for taken in combinations(other, n_taken)}
+            swaps = product(combinations(one, n_given), combinations(other, n_taken))
+            gains = {sum(taken) - sum(out) for out, taken in swaps}
             assert not any(gain > 0 and sum(other) < sum(one) + gain <= 30 for gain in gains)
 
 
@@ -66,7 +67,8 @@ def test_a_piece_that_cannot_fit_is_refused():
 @pytest.mark.parametrize(("name", "word_wise"), [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_round_trip_through_sequences(spark, name, word_wise):
     rng = random.Random(3)
-    awkward = ["ΟΔΟΣ", "İ", "e\u0301", "\u0301", "it's", "'", "s", "<|endoftext|>", "😀", "12", *" \t\n\x0b\x1c\x85\u00a0\u2003\0"]
+    awkward = ["ΟΔΟΣ", "İ", "é", "́", "it's", "'", "s", "<|endoftext|>", "😀", "12"]
+    awkward += " \t\n\x0b\x1c\x85  \0"
     rows = [(number, "".join(rng.choices(awkward, k=rng.randrange(40)))) for number in range(150)]
     rows += [(200, None), (201, ""), (None, "no id"), (202, "a " * 63), (203, "a " * 64), *[(204, "the same")] * 300]
     rows.append((205, " ".join(prose(rng, 30_000))))
@@ -81,7 +83,8 @@ def test_odd_documents_round_trip_through_sequences(spark, name, word_wise):
 
 def test_job_packs_within_one_sequence_of_the_lower_bound(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
-    expected = list(expected_pieces(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()), tokenizer_path(), 2048))
+    rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist())
+    expected = list(expected_pieces(rows, tokenizer_path(), 2048))
     placed = jobs.pack_documents(spark, medium_dir).collect()
     assert Counter(tuple(piece)[:5] for piece in placed) == Counter((*row[:4], zlib.crc32(row[4])) for row in expected)
     assert count_gapless_sequences(placed, 2048) <= math.ceil(sum(row[3] for row in expected) / 2048) + 1

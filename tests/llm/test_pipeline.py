@@ -13,7 +13,8 @@ from tests.llm.samples import DOCUMENT_SCHEMA, documents, prose, with_clashing_c
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    frame(spark, [(n, int(n < 100)) for n in range(0, 140, 2)], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labels = frame(spark, [(n, int(n < 100)) for n in range(0, 140, 2)], "doc_id bigint, quality int")
+    labels.write.parquet(f"{folder}/labels.parquet")
     frame(spark, [], DOCUMENT_SCHEMA).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
@@ -43,7 +44,8 @@ def test_every_stage_takes_effect(spark, data_dir):
 )
 def test_each_stage_copes_with_odd_rows(spark, data_dir, name, n_rows):
     repeated, blank = (1, "two words", "en", "web", 9), (None,) * len(DOCUMENT_COLUMNS)
-    rows = [repeated] * 3 + [blank] * 2 + [(1, "same id", None, "web", None), (None, "no id", "en", "web", 5), (3, "", "", "", 0)]
+    rows = [(1, "same id", None, "web", None), (None, "no id", "en", "web", 5), (3, "", "", "", 0)]
+    rows += [repeated] * 3 + [blank] * 2
     docs = with_clashing_columns(frame(spark, rows, DOCUMENT_SCHEMA))
     assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect()) == n_rows
 

@@ -27,7 +27,9 @@ def test_the_metadata_view_teaches_a_kind_of_junk_that_no_label_shows(spark):
 
     def text(kind):
         words = prose(rng, 60)
-        return {"good": " ".join(words), "shouting": "!! ".join(words).upper(), "looping": " ".join(words[:20] * 3)}[kind]
+        if kind == "shouting":
+            return "!! ".join(words).upper()
+        return " ".join(words if kind == "good" else words[:20] * 3)
 
     # Deliberately corrupted texts. Only shouting is labelled, but its source also holds looping ones.
     kinds = [("good", "press")] * 60 + [("shouting", "farm")] * 60 + [("good", "press"), ("looping", "farm")] * 150

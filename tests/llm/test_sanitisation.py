@@ -31,9 +31,12 @@ def plain_spans(text):
         luhn = sum(digits[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
         if kind == "ip":
             return max(map(int, found.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
-    spans = [(kind, *found.span()) for kind in KINDS for found in re.finditer(PLAIN_PATTERNS[kind], text) if passes(kind, found[0])]
+    matches = ((kind, found) for kind in KINDS for found in re.finditer(PLAIN_PATTERNS[kind], text))
+    spans = [(kind, *found.span()) for kind, found in matches if passes(kind, found[0])]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -45,7 +48,8 @@ def test_identifiers_are_those_of_the_plain_patterns(text):
 
 
 def test_long_runs_take_linear_time():
-    assert [found.kind for found in find_identifiers("a" * 10**6 + " " + "1" * 10**6 + " x@y.z " + "@" * 10**5)] == ["email"]
+    text = "a" * 10**6 + " " + "1" * 10**6 + " x@y.z " + "@" * 10**5
+    assert [found.kind for found in find_identifiers(text)] == ["email"]
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):

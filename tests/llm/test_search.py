@@ -16,7 +16,8 @@ def vectors(spark, rows, element):
 
 def brute_force(rows, measure, k):
     for query_id, query in sorted(rows):
-        others = [(-measure(query, vector), vec_id) for vec_id, vector in rows if vec_id != query_id and len(vector) == len(query)]
+        comparable = (row for row in rows if row[0] != query_id and len(row[1]) == len(query))
+        others = [(-measure(query, vector), vec_id) for vec_id, vector in comparable]
         for rank, (score, vec_id) in enumerate(sorted(others)[:k] if query_id % 5 == 0 else [], 1):
             yield query_id, rank, vec_id, -score
 
