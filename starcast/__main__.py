@@ -68,10 +68,18 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 command.add_argument(parameter.name)
             else:
-                command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default)
+                _add_option(command, parameter.name.replace("_", "-"), parameter.default)
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Let an option take values of the same kind as its default."""
+    if isinstance(default, tuple):
+        command.add_argument(f"--{name}", default=default, type=type(default[0]), nargs="+")
+    else:
+        command.add_argument(f"--{name}", default=default, type=str if default is None else type(default))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names and print the start of its result."""
     arguments = vars(build_parser().parse_args(argv))

@@ -61,12 +61,16 @@ class Recipe(NamedTuple):
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. Each table in ``effects`` has the columns (factor, ``n_rows``, ``effect``)."""
+    """A fitted model. Each table in ``effects`` has the columns (factor, ``n_rows``, ``effect``).
+
+    A model that was fitted with a ``catalogue`` of its own must take genres and titles from that one.
+    """
 
     mu: float | None
     n_rows: int
     terms: tuple[Term, ...]
     effects: Mapping[str, DataFrame]
+    catalogue: DataFrame | None = None
 
     @property
     def factors(self) -> list[str]:

@@ -33,9 +33,10 @@ def with_movie_age(rows: DataFrame) -> DataFrame:
     return rows.withColumn("movie_age", calendar.utc_year("ts") - F.col("release_year")).drop("release_year")
 
 
-def with_month_and_hour(rows: DataFrame) -> DataFrame:
-    """Add ``rating_month`` and ``rating_hour`` in UTC."""
-    return rows.withColumns({"rating_month": calendar.utc_month("ts"), "rating_hour": calendar.utc_hour("ts")})
+def with_month_and_hour(rows: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Add ``rating_month`` in UTC, and ``rating_hour`` in ``zone``."""
+    hour = calendar.utc_hour("ts") if zone == "UTC" else calendar.local_hour("ts", zone)
+    return rows.withColumns({"rating_month": calendar.utc_month("ts"), "rating_hour": hour})
 
 
 def with_calendar(rows: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -71,9 +72,9 @@ def with_activity_counts(rows: DataFrame, counted_in: DataFrame | None = None) -
     return lookup(rows, *counts).select(*rows.columns, "user_count", "movie_count")
 
 
-def with_explored_features(rows: DataFrame) -> DataFrame:
+def with_explored_features(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     """Complete the ``NUMERIC_FEATURES`` of rows that have ``movie_age``, counting within these rows."""
-    return with_activity_counts(with_month_and_hour(rows))
+    return with_activity_counts(with_month_and_hour(rows, zone))
 
 
 def with_all_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:

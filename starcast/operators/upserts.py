@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_date
-from starcast.sources.tables import with_stars
+from starcast.operators.partitions import union_all
+from starcast.sources.tables import RATING_COLUMNS, with_stars
 from starcast.storage.merge_table import MergeTable, keep_greatest
 
+_LATEST_RATING = keep_greatest("ts", "event_id", "rating")
+_LATEST_ENTRY = keep_greatest("changed_at", "update_id", "title", "genres")
+
 
 def current_ratings_table(spark: SparkSession, folder: str) -> MergeTable:
     """Open the table of each user's current rating per movie.
@@ -21,7 +25,12 @@ def current_ratings_table(spark: SparkSession, folder: str) -> MergeTable:
     greater event id wins, and among history the greater rating.
     """
     schema = "user_id bigint, movie_id bigint, rating double, ts bigint, event_id bigint"
-    return MergeTable(spark, folder, schema, ("user_id", "movie_id"), keep_greatest("ts", "event_id", "rating"))
+    return MergeTable(spark, folder, schema, ("user_id", "movie_id"), _LATEST_RATING)
+
+
+def current_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Return the ratings that ``current_ratings_table`` would hold after ``feed``, without storing them."""
+    return _LATEST_RATING(with_stars(union_all([history, feed])).groupBy("user_id", "movie_id")).select(*RATING_COLUMNS)
 
 
 def upsert_rating_feed(table: MergeTable, history: DataFrame, feed: DataFrame, days_per_commit: int = 31) -> None:
@@ -40,7 +49,12 @@ def upsert_rating_feed(table: MergeTable, history: DataFrame, feed: DataFrame, d
 def catalogue_table(spark: SparkSession, folder: str) -> MergeTable:
     """Open the stored catalogue, where the latest edit and then the greatest update id wins."""
     schema = "movie_id bigint, title string, genres string, update_id bigint, changed_at timestamp"
-    return MergeTable(spark, folder, schema, ("movie_id",), keep_greatest("changed_at", "update_id", "title", "genres"))
+    return MergeTable(spark, folder, schema, ("movie_id",), _LATEST_ENTRY)
+
+
+def current_catalogue(movies: DataFrame, updates: DataFrame) -> DataFrame:
+    """Return the entries that ``catalogue_table`` would hold after ``updates``, without storing them."""
+    return _LATEST_ENTRY(union_all([movies, updates]).groupBy("movie_id")).select(*movies.columns)
 
 
 def upsert_movie_updates(table: MergeTable, movies: DataFrame, updates: DataFrame) -> None:

@@ -8,45 +8,54 @@ from starcast.models.fitting import fit_additive
 from starcast.operators.splits import labelled
 from starcast.plans.inputs import factor_rows, model_splits
 from starcast.sources.tables import RATING_COLUMNS
+from starcast.storage.scratch import frees_scratch
 
 
+@frees_scratch
 def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every test rating from the train set, falling back to the mean if an effect is missing."""
     return _test_predictions(spark, data_dir).select(*RATING_COLUMNS, "prediction", "fallback")
 
 
+@frees_scratch
 def regularized_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's error on the train set it was fitted on with its error on the test set."""
     train, test, _ = model_splits(spark, data_dir)
     return error_summary(fit_additive(train).predict(labelled({"train": train, "test": test})), "split")
 
 
+@frees_scratch
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test error and bias by genres, movie age, year, month and hour."""
     return diagnostics.errors_by_segment(_test_predictions(spark, data_dir))
 
 
+@frees_scratch
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether predicted stars match given stars, per half-star band of the test predictions."""
     return diagnostics.calibration(_test_predictions(spark, data_dir))
 
 
+@frees_scratch
 def fallback_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which missing effects force test rows back to the mean, and what that costs."""
     return diagnostics.fallback_causes(_test_predictions(spark, data_dir))
 
 
+@frees_scratch
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail of the absolute test error at each rating value."""
     return diagnostics.error_quantiles(_test_predictions(spark, data_dir))
 
 
+@frees_scratch
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the test error falls as the model gets one to ten tenths of the train set."""
     train, test, _ = model_splits(spark, data_dir)
     return backtests.errors_by_train_share(train, test)
 
 
+@frees_scratch
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the model predicts the future: score each year from all earlier years."""
     return backtests.backtest_by_year(factor_rows(spark, data_dir))

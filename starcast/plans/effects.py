@@ -7,23 +7,28 @@ from starcast.models.diagnostics import shrinkage_report
 from starcast.models.fitting import fit_additive
 from starcast.models.selection import count_effects
 from starcast.plans.inputs import model_rows, model_splits, train_features
+from starcast.storage.scratch import frees_scratch
 
 
+@frees_scratch
 def fit_plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the train set's unshrunken movie, user, genres and age effects, each after the earlier ones."""
     return fit_additive(model_splits(spark, data_dir).train, lam=0).listing()
 
 
+@frees_scratch
 def fit_count_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what ratings per user and ratings per movie still explain after the four main effects."""
     return count_effects(train_features(spark, data_dir))
 
 
+@frees_scratch
 def backfit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the four effects of all ratings after refitting each against the others ten times."""
     return backfit(model_rows(spark, data_dir)).listing()
 
 
+@frees_scratch
 def shrinkage_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much shrinkage suppresses the effects of rarely rated movies, users, genres and ages."""
     return shrinkage_report(model_rows(spark, data_dir))

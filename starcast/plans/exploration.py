@@ -8,53 +8,62 @@ from starcast.operators.sampling import sample_with_features
 from starcast.operators.splits import covered_holdout
 from starcast.plans.inputs import model_splits, rated_rows, ratings_and_movies
 from starcast.sources.tables import RATING_COLUMNS, read_table
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import frees_scratch, materialize
 from starcast.storage.versions import publish
 
 
+@frees_scratch
 def development_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the development set's shape, mean rating and number of genre combinations."""
     development = covered_holdout(rated_rows(spark, data_dir)).development
     return profiles.overview(with_catalogue(development, read_table(spark, data_dir, "movies")))
 
 
+@frees_scratch
 def development_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first six rows of the development set, in a stable order."""
     first_rows = materialize(profiles.preview(covered_holdout(rated_rows(spark, data_dir)).development))
     return with_catalogue(first_rows, read_table(spark, data_dir, "movies"))
 
 
+@frees_scratch
 def grouped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a seeded tenth of each movie's train rows, with the features they have in the full train set."""
     return sample_with_features(model_splits(spark, data_dir).train)
 
 
+@frees_scratch
 def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the sample's mean rating at each value of the five explored features."""
     return profiles.feature_profile(grouped_sample(spark, data_dir))
 
 
+@frees_scratch
 def group_mean_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put beside each sampled rating the mean of its group, for each of the five explored features."""
     with_means = profiles.with_group_means(materialize(grouped_sample(spark, data_dir)))
     return with_means.select(*RATING_COLUMNS, *(f"avg_by_{name}" for name in NUMERIC_FEATURES))
 
 
+@frees_scratch
 def explore_feature_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sample's five rating profiles, and return the least-squares line through each."""
     return trends.trend_lines(publish({"profiles": rating_profile(spark, data_dir)}, output_dir)["profiles"])
 
 
+@frees_scratch
 def rating_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's trend line with its 95% confidence band, at 80 points ready for plotting."""
     return trends.trend_bands(rating_profile(spark, data_dir))
 
 
+@frees_scratch
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure on all ratings how the five features relate to the rating and to one another."""
     return profiles.correlations(with_all_features(*ratings_and_movies(spark, data_dir)))
 
 
+@frees_scratch
 def genre_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ratings of each single genre label, to show whether combinations are worth splitting."""
     return profiles.label_profile(*ratings_and_movies(spark, data_dir))

@@ -7,6 +7,7 @@ from starcast.operators import features
 from starcast.operators.splits import labelled
 from starcast.plans.inputs import feature_splits, ratings_and_movies
 from starcast.sources.tables import read_table
+from starcast.storage.scratch import frees_scratch
 from starcast.storage.versions import publish
 
 
@@ -26,11 +27,13 @@ def movie_release_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies.select("movie_id", "title", release_year("title").alias("release_year"))
 
 
+@frees_scratch
 def unsplit_rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put genres, movie age, month, hour and the two activity counts on every non-null rating."""
     return features.with_all_features(*ratings_and_movies(spark, data_dir))
 
 
+@frees_scratch
 def rating_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each split's feature table; validation gets only genres and movie age, all the model needs."""
     tables = publish(feature_splits(spark, data_dir)._asdict(), output_dir)

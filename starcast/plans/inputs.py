@@ -1,8 +1,11 @@
 """The prepared inputs that several jobs start from."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.additive import AdditiveModel
+from starcast.models.additive import FACTORS, AdditiveModel
 from starcast.models.fitting import fit_additive
 from starcast.models.store import ModelStore
 from starcast.operators.features import with_explored_features, with_movie_features
@@ -48,15 +51,22 @@ def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_explored_features(model_splits(spark, data_dir).train)
 
 
-def with_explored_splits(splits: Splits) -> Splits:
-    """Add the explored features to the train and test sets, each counted on its own."""
-    train, test = in_parallel(splits.train.sparkSession, with_explored_features, (splits.train, splits.test))
+def with_explored_splits(splits: Splits, zone: str = "UTC") -> Splits:
+    """Add the explored features, with the hour in ``zone``, to the train and test sets, each counted on its own."""
+    explore = partial(with_explored_features, zone=zone)
+    train, test = in_parallel(splits.train.sparkSession, explore, (splits.train, splits.test))
     return splits._replace(train=train, test=test)
 
 
 def published_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> AdditiveModel:
-    """Load the model in ``model_dir``; if there is none yet, publish one of all ratings first."""
+    """Load the four-effect model in ``model_dir``; if there is none yet, publish one of all ratings first.
+
+    Its ``catalogue`` is the one that it was published with, or else the ``movies`` table.
+    """
     store = ModelStore(spark, output_folder(spark, model_dir))
     if store.is_empty():
         store.publish(fit_additive(model_rows(spark, data_dir)))
-    return store.load()
+    model = store.load()
+    if tuple(model.factors) != FACTORS:
+        raise ValueError(f"the model in {model_dir} has the factors {model.factors}, but this job needs {FACTORS}")
+    return replace(model, catalogue=model.catalogue or read_table(spark, data_dir, "movies"))

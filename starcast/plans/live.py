@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.plans.inputs import published_model
 from starcast.sources.tables import read_table, stream_table
-from starcast.storage.scratch import output_folder
+from starcast.storage.scratch import frees_scratch, output_folder
 from starcast.streaming import feed
 from starcast.streaming.online import OnlineModel
 
@@ -37,21 +37,23 @@ def stream_feature_profile(spark: SparkSession, data_dir: str, output_dir: str |
     return job.catch_up(stream_table(spark, data_dir, "rating_feed"))
 
 
+@frees_scratch
 def stream_daily_rmse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Monitor the published model on live ratings: its error, bias and fallbacks per day."""
     folder = output_folder(spark, output_dir)
     model = published_model(spark, data_dir, model_dir or f"{folder}/model")
-    job = feed.DailyErrors(spark, folder, model, read_table(spark, data_dir, "movies"))
+    job = feed.DailyErrors(spark, folder, model, model.catalogue)
     return job.catch_up(stream_table(spark, data_dir, "rating_feed"))
 
 
+@frees_scratch
 def stream_online_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Update all four effects from the feed, logging each event's prediction before learning from it."""
     folder = output_folder(spark, output_dir)
     model = published_model(spark, data_dir, model_dir or f"{folder}/model")
-    job = OnlineModel(spark, folder, model, read_table(spark, data_dir, "movies"))
+    job = OnlineModel(spark, folder, model, model.catalogue)
     return job.catch_up(stream_table(spark, data_dir, "rating_feed"))

@@ -6,18 +6,22 @@ from starcast.operators import audits, graph, sketches
 from starcast.operators.features import with_catalogue
 from starcast.plans.inputs import ratings_and_movies
 from starcast.sources.tables import read_table
+from starcast.storage.scratch import frees_scratch
 
 
+@frees_scratch
 def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count nulls, repeats, unknown movies and unusable release years, which silently change a model."""
     return audits.quality_audit(*ratings_and_movies(spark, data_dir))
 
 
+@frees_scratch
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ratings among the users and movies that have at least five partners among each other."""
     return graph.dense_core(read_table(spark, data_dir, "ratings"))
 
 
+@frees_scratch
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of users and movies linked by ratings; effects compare only within one group."""
     return graph.components(read_table(spark, data_dir, "ratings"))
@@ -28,11 +32,13 @@ def approx_distinct_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_per_year(with_catalogue(*ratings_and_movies(spark, data_dir)))
 
 
+@frees_scratch
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of ratings per user, ratings per movie, movie age and the rating itself."""
     return sketches.activity_quantiles(*ratings_and_movies(spark, data_dir))
 
 
+@frees_scratch
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the movies that hold at least 0.5% of all ratings, with approximate counts."""
     return sketches.most_rated_movies(read_table(spark, data_dir, "ratings"))

@@ -5,39 +5,45 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models import selection
 from starcast.plans.inputs import feature_splits, model_splits
 from starcast.session import in_parallel
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one unshrunken effect at a time and report whether each lowers the test error."""
     train, test = _stored_features(spark, data_dir)
-    return selection.compare_ladder(train, test)
+    return materialize(selection.compare_ladder(train, test))
 
 
+@frees_scratch
 def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the gain from each added factor exceeds noise, by a paired comparison of test rows."""
     train, test = _stored_features(spark, data_dir)
     return selection.ladder_significance(train, test)
 
 
+@frees_scratch
 def count_models_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retest the two activity counts fairly, by giving test rows the counts of the train set."""
     train, test = _stored_features(spark, data_dir)
     return selection.compare_count_sources(train, test)
 
 
+@frees_scratch
 def factor_subset_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all 15 non-empty subsets of the four factors."""
     train, test, _ = model_splits(spark, data_dir)
     return selection.subset_errors(train, test)
 
 
+@frees_scratch
 def factor_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all 24 orders in which the four effects can be fitted."""
     train, test, _ = model_splits(spark, data_dir)
     return selection.order_errors(train, test)
 
 
+@frees_scratch
 def forward_factor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep adding the one of eight factors that lowers the test error most, until none helps."""
     train, test = _stored_features(spark, data_dir)

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models import recommend
+from starcast.models import promotion, recommend
+from starcast.models.additive import AdditiveModel
 from starcast.models.diagnostics import effect_drift
 from starcast.models.fitting import fit_additive
 from starcast.models.store import ModelStore
+from starcast.operators import upserts
 from starcast.operators.features import with_movie_features
 from starcast.operators.similarity import nearest_movies
 from starcast.plans.inputs import model_rows, published_model, ratings_and_movies
+from starcast.session import in_parallel
 from starcast.sources.tables import read_table
-from starcast.storage.scratch import materialize, output_folder
+from starcast.storage.scratch import frees_scratch, materialize, output_folder
 from starcast.storage.versions import publish
 
 
+@frees_scratch
 def publish_rating_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the four-effect model on all ratings, publish it atomically, and list it as read back."""
     store = ModelStore(spark, output_folder(spark, model_dir))
@@ -21,28 +25,57 @@ def publish_rating_model(spark: SparkSession, data_dir: str, model_dir: str | No
     return store.load().listing_with_mean()
 
 
+@frees_scratch
 def score_request_batch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Store a prediction for every request, from the model in ``model_dir``; if it has none, publish one first."""
-    requests = with_movie_features(read_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "movies"))
-    scored = published_model(spark, data_dir, model_dir).predict(requests)
+    model = published_model(spark, data_dir, model_dir)
+    scored = model.predict(with_movie_features(read_table(spark, data_dir, "score_requests"), model.catalogue))
     predictions = scored.select("request_id", "user_id", "movie_id", "prediction", "fallback")
     return publish({"predictions": predictions}, output_dir)["predictions"]
 
 
+@frees_scratch
 def fold_in_new_users(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Add effects for the feed's new users to the model in ``model_dir``, and list them.
 
-    Without a published model, one of movie and user effects is fitted first; later factors would
-    not change a user's effect.
+    If there is no model yet, the whole four-effect model is published first.
     """
-    store = ModelStore(spark, output_folder(spark, model_dir))
-    if store.is_empty():
-        store.publish(fit_additive(read_table(spark, data_dir, "ratings"), factors=("movie_id", "user_id")))
-    return store.add_users(read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"]))
+    folder = output_folder(spark, model_dir)
+    published_model(spark, data_dir, folder)
+    return ModelStore(spark, folder).add_users(read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"]))
+
+
+@frees_scratch
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Retrain on the updated ratings and catalogue, and put that model in use only if it wins a trial.
+
+    The trial is the newest tenth of the feed's rated events, which neither model is fitted on. The
+    ``current`` model of the history, the ``candidate`` and their ``trial`` scores are stored in
+    ``output_dir``. The winner is then published in ``model_dir``, by default ``output_dir/model``.
+    """
+    folder = output_folder(spark, output_dir)
+    ratings, movies = ratings_and_movies(spark, data_dir)
+    earlier, trial = promotion.hold_out_newest(read_table(spark, data_dir, "rating_feed"))
+    catalogue = materialize(upserts.current_catalogue(movies, read_table(spark, data_dir, "movie_updates")))
+    sources = {"current": (ratings, movies), "candidate": (upserts.current_ratings(ratings, earlier), catalogue)}
+
+    def fit_and_store(name: str) -> AdditiveModel:
+        store = ModelStore(spark, f"{folder}/{name}")
+        store.publish(promotion.fit_with_catalogue(*sources[name]))
+        return store.load()
+
+    models = dict(zip(sources, in_parallel(spark, fit_and_store, sources)))
+    winner, scores = promotion.run_trial(models, trial)
+    stored = publish({"scores": scores}, f"{folder}/trial")["scores"]
+    ModelStore(spark, model_dir or f"{folder}/model").publish(models[winner])
+    return stored
 
 
+@frees_scratch
 def refit_effect_drift(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Show how far the published effects would move in a refit on history plus feed, to decide if one is due."""
     ratings, movies = ratings_and_movies(spark, data_dir)
@@ -51,17 +84,20 @@ def refit_effect_drift(spark: SparkSession, data_dir: str, model_dir: str | None
     return effect_drift(published_model(spark, data_dir, model_dir), refit)
 
 
+@frees_scratch
 def recommend_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend to every user the ten unrated movies with the highest predicted rating."""
     rows = model_rows(spark, data_dir)
     return recommend.recommend_additive(fit_additive(rows), rows, read_table(spark, data_dir, "movies"))
 
 
+@frees_scratch
 def top_movies_per_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each genre combination's ten best movies by shrunken mean, so that rare movies do not lead."""
     return recommend.best_per_genres(*ratings_and_movies(spark, data_dir))
 
 
+@frees_scratch
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each movie's ten nearest neighbours by how the same users rated them."""
     return nearest_movies(read_table(spark, data_dir, "ratings"))

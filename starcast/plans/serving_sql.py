@@ -3,15 +3,18 @@
 from starcast.plans.inputs_sql import (
     EVENTS,
     FACTORS,
+    FALLBACK_ROWS,
     MOVIE_AGE,
     RATED,
     RATED_AT,
     RELEASE_YEAR,
+    RMSE,
     additive_model,
     effect_listing,
     history_and,
     zeroed,
 )
+from starcast.plans.maintenance_sql import CURRENT_CATALOGUE
 
 PUBLISHED_MODEL = f"""
 WITH {RATED}, fitted AS MATERIALIZED (FROM {additive_model(history_and("FROM rated WHERE false"))})
@@ -32,6 +35,30 @@ FROM {additive_model(history_and("FROM rated_feed"), ["movie_id"])}
 WHERE user_id NOT IN (SELECT user_id FROM rated) AND NOT fallback
 GROUP BY user_id"""
 
+PROMOTION_TRIAL = f"""
+WITH events AS (
+    SELECT *, row_number() OVER (ORDER BY received_at DESC, event_id DESC) > (count(*) OVER () + 9) // 10 AS is_train
+    FROM (SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)),
+history AS (SELECT *, true AS is_train FROM ratings WHERE rating IS NOT NULL),
+merged AS (
+    FROM (FROM history UNION ALL BY NAME FROM events WHERE is_train)
+    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC) = 1),
+contest AS (
+    SELECT *, 'current' AS variant
+    FROM (FROM history UNION ALL BY NAME FROM events WHERE NOT is_train) LEFT JOIN movies USING (movie_id)
+    UNION ALL BY NAME
+    SELECT *, 'candidate' AS variant
+    FROM (FROM merged UNION ALL BY NAME FROM events WHERE NOT is_train)
+         LEFT JOIN ({CURRENT_CATALOGUE}) USING (movie_id)),
+scored AS MATERIALIZED (FROM {additive_model(f"SELECT *, {MOVIE_AGE} AS movie_age, 4.75::DOUBLE AS lam FROM contest")}),
+scores AS (
+    SELECT variant AS model, count(*) AS trial_rows, {FALLBACK_ROWS} AS fallback_rows, {RMSE} AS rmse
+    FROM scored WHERE NOT is_train GROUP BY variant)
+SELECT model, (SELECT count(*) FROM scored WHERE is_train AND variant = model) AS fitted_rows,
+       trial_rows, fallback_rows, rmse, row_number() OVER (ORDER BY round(rmse, 9), model DESC) = 1 AS in_use
+FROM scores"""
+
 _OLD_AND_NEW = """
 SELECT *, 4.75::DOUBLE AS lam, variant = 'new' OR event_id IS NULL AS is_train
 FROM (FROM rated UNION ALL BY NAME FROM rated_feed), (VALUES ('old'), ('new')) AS fits(variant)"""

@@ -6,9 +6,11 @@ from starcast.operators import audits, splits
 from starcast.operators.features import with_catalogue
 from starcast.plans.inputs import rated_rows
 from starcast.sources.tables import read_table
+from starcast.storage.scratch import frees_scratch
 from starcast.storage.versions import publish
 
 
+@frees_scratch
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark an exact, seeded tenth of each quartile bin of the rating as held out."""
     return splits.stratified_split(rated_rows(spark, data_dir))
@@ -19,6 +21,7 @@ def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stable_split(read_table(spark, data_dir, "ratings"))
 
 
+@frees_scratch
 def covered_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a validation set whose users and movies all occur in the stored development set."""
     holdout, movies = splits.covered_holdout(rated_rows(spark, data_dir)), read_table(spark, data_dir, "movies")
@@ -26,17 +29,20 @@ def covered_holdout(spark: SparkSession, data_dir: str, output_dir: str | None =
     return splits.labelled(publish({name: with_catalogue(rows, movies) for name, rows in sets.items()}, output_dir))
 
 
+@frees_scratch
 def holdout_returned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the drawn ratings that go back to development because their user or movie would be unseen."""
     return splits.covered_holdout(rated_rows(spark, data_dir)).returned
 
 
+@frees_scratch
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store train, test and validation sets of about 81%, 9% and 10%, each as a table of its own."""
     sets = splits.three_way_split(rated_rows(spark, data_dir))
     return splits.labelled(publish(sets._asdict(), output_dir))
 
 
+@frees_scratch
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three splits, and count their rows that are unseen in, or leak from, the train set."""
     return audits.split_balance(splits.three_way_split(rated_rows(spark, data_dir)))

@@ -8,6 +8,7 @@ from starcast.models.fitting import fit_additive
 from starcast.operators.splits import covered_holdout
 from starcast.plans.inputs import factor_rows, model_splits
 from starcast.sources.tables import RATING_COLUMNS
+from starcast.storage.scratch import frees_scratch, materialize
 
 _EFFECT_NAMES = {
     "movie_id_effect": "movie_effect",
@@ -17,29 +18,34 @@ _EFFECT_NAMES = {
 }
 
 
+@frees_scratch
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the test error at 41 lambdas from 0 to 10, and mark the best."""
     train, test, _ = model_splits(spark, data_dir)
-    return tuning.lambda_sweep(train, test)
+    return materialize(tuning.lambda_sweep(train, test))
 
 
+@frees_scratch
 def per_factor_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune a separate lambda for each of the four effects, one at a time, until the choice settles."""
     train, test, _ = model_splits(spark, data_dir)
     return tuning.lambda_per_factor(train, test)
 
 
+@frees_scratch
 def cross_validate_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean and spread of each lambda's error over five folds of the development set."""
     return tuning.cross_validate(covered_holdout(factor_rows(spark, data_dir)).development)
 
 
+@frees_scratch
 def final_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose lambda on the test set, refit, and report the error on the untouched validation set."""
     splits = model_splits(spark, data_dir)
-    return tuning.validation_report(tuning.tuned_model(splits), splits.validation)
+    return materialize(tuning.validation_report(tuning.tuned_model(splits), splits.validation))
 
 
+@frees_scratch
 def explain_validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each prediction of ``final_validation`` into the global mean and its four effects."""
     splits = model_splits(spark, data_dir)
@@ -48,6 +54,7 @@ def explain_validation_predictions(spark: SparkSession, data_dir: str) -> DataFr
     return without_noise(explained.select(*RATING_COLUMNS, *parts), *parts)
 
 
+@frees_scratch
 def refit_on_development(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``final_validation``, but refit the effects on the train and test rows together."""
     splits = model_splits(spark, data_dir)

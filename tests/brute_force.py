@@ -34,15 +34,22 @@ def draw(rows: Sequence[tuple], seed: int, share: Fraction = Fraction(1, 10)) ->
     ]
 
 
-def three_way_split(rows: Sequence[tuple]) -> tuple[Counter, Counter, Counter]:
-    first = draw(rows, 1)
+def three_way_split(rows: Sequence[tuple], seed: int = 1, share: Fraction = Fraction(1, 10)) -> tuple[Counter, ...]:
+    first = draw(rows, seed, share)
     users, movies = ({row[column] for row in first if not row[-1]} for column in (0, 1))
     validation = Counter(row[:-2] for row in first if row[-1] and row[0] in users and row[1] in movies)
-    second = draw(list((Counter(row[:-2] for row in first) - validation).elements()), 2)
+    second = draw(list((Counter(row[:-2] for row in first) - validation).elements()), seed + 1, share)
     train, test = (Counter(row[:-2] for row in second if row[-1] == side) for side in (False, True))
     return train, test, validation
 
 
+def sample_per_movie(rows: Sequence[tuple], seed: int = 3) -> list[tuple]:
+    per_movie = defaultdict(list)
+    for row in sorted(rows, key=hash_order(seed)):
+        per_movie[row[1]].append(row)
+    return [row for own in per_movie.values() for row in own[: round(len(own) / 10)]]
+
+
 def additive_rmse(train: Sequence[dict], test: Sequence[dict], terms: Sequence[tuple[str, float]]) -> float:
     mu = sum(row["rating"] for row in train) / len(train)
     residuals, effects = [row["rating"] - mu for row in train], {}

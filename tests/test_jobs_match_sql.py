@@ -1,8 +1,14 @@
-"""Every job with an exact result returns what its SQL statement does, on usual and on odd tables."""
+"""Every job with an exact result returns what its SQL statement does, on usual and on odd tables.
+
+The odd tables are also run with broadcasting off, which is the path that a cluster takes, and
+checked against ``plain_reports``, which shares nothing with the library or its SQL.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context
 from threading import Lock
 
+import pyarrow as pa
 import pytest
 
 from starcast.operators.splits import three_way_split
@@ -31,6 +37,7 @@ from starcast.plans import (
     tuning,
     tuning_sql,
 )
+from tests import plain_reports
 from tests.compare import assert_same_table, run_sql
 
 STATEMENTS = {
@@ -78,6 +85,7 @@ STATEMENTS = {
     serving.publish_rating_model: serving_sql.PUBLISHED_MODEL,
     serving.score_request_batch: serving_sql.SCORED_REQUESTS,
     serving.fold_in_new_users: serving_sql.NEW_USER_EFFECTS,
+    serving.retrain_and_promote: serving_sql.PROMOTION_TRIAL,
     serving.refit_effect_drift: serving_sql.REFIT_EFFECT_DRIFT,
     serving.recommend_top_movies: serving_sql.RECOMMENDED_MOVIES,
     serving.top_movies_per_genres: serving_sql.TOP_MOVIES_PER_GENRES,
@@ -94,31 +102,50 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def shuffling_spark(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def results(request):
     """Start the selected jobs together, since each mostly waits for tiny stages, and let them share splits."""
     splits, lock = {}, Lock()
 
     def split_once(rows):
         with lock:
-            source = frozenset(rows.inputFiles())
+            source = rows.sparkSession, frozenset(rows.inputFiles())
             if source not in splits:
-                splits[source] = three_way_split(rows)
+                # In a context of its own, the split outlives the job that asked for it first.
+                splits[source] = Context().run(three_way_split, rows)
             return splits[source]
 
-    def run(job, data_dir):
-        return job(spark, data_dir).toArrow()
+    def run(job, session, data_dir):
+        return job(session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = dict.fromkeys((case["job"], case["session"], case["tables"]) for case in selected)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
         patch.setattr(inputs, "three_way_split", split_once)
-        yield {
-            (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
-            for case in selected
-        }
+        yield {case: pool.submit(run, case[0], *map(request.getfixturevalue, case[1:])) for case in cases}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize(
+    ("session", "tables"), [("spark", "small_dir"), ("spark", "odd_dir"), ("shuffling_spark", "odd_dir")]
+)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(request, results, job, tables):
-    assert_same_table(results[job, tables].result(), run_sql(STATEMENTS[job], request.getfixturevalue(tables)))
+def test_job_matches_its_sql(request, results, job, session, tables):
+    expected = run_sql(STATEMENTS[job], request.getfixturevalue(tables))
+    assert_same_table(results[job, session, tables].result(), expected)
+
+
+@pytest.mark.parametrize(("session", "tables"), [("spark", "odd_dir")])
+@pytest.mark.parametrize(
+    "job", [job for job in STATEMENTS if hasattr(plain_reports, job.__name__)], ids=lambda job: job.__name__
+)
+def test_job_matches_plain_python(results, job, session, tables):
+    result = results[job, session, tables].result()
+    expected = [dict(zip(result.column_names, row, strict=True)) for row in getattr(plain_reports, job.__name__)()]
+    assert_same_table(result, pa.Table.from_pylist(expected, result.schema))

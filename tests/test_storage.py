@@ -9,14 +9,15 @@ import pytest
 from starcast.models.fitting import fit_additive
 from starcast.models.store import ModelStore
 from starcast.operators import upserts
-from starcast.plans import maintenance, maintenance_sql
+from starcast.plans import maintenance, maintenance_sql, serving, serving_sql
+from starcast.session import in_parallel
 from starcast.sources.tables import read_table
-from starcast.storage import merge_table, scratch
+from starcast.storage import files, merge_table, scratch, versions
 from starcast.storage.merge_table import MergeTable, add_up
 from starcast.storage.versions import VersionedFolder
 from tests.compare import assert_same_table, run_sql
 from tests.faults import stop_before_commit
-from tests.frames import bag, frame
+from tests.frames import bag, frame, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +36,18 @@ def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
     assert not file.exists()
 
 
+def test_a_job_frees_the_scratch_that_its_result_does_not_read(spark):
+    tables = [scratch.materialize(spark.range(1))]
+
+    @scratch.frees_scratch
+    def job():
+        tables.extend(in_parallel(spark, scratch.materialize, [spark.range(2), spark.range(3)]))
+        return tables[-1].where("id > 0")
+
+    assert job().count() == 2
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -53,6 +66,33 @@ def test_readers_see_only_committed_versions(spark, tmp_path):
     assert folder.read("numbers").count() == 4
 
 
+def test_a_commit_lists_only_the_latest_page_of_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "COMMITS_PER_PAGE", 3)
+    folder, listed, list_names = VersionedFolder(spark, str(tmp_path)), [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *args: listed.append(args) or list_names(*args))
+    for batch_id in range(20):
+        listed.clear()
+        assert not folder.has_batch(batch_id)
+        with folder.new_version(versions.batch_label(batch_id)):
+            assert len(listed) == 2
+    assert [version.number for version in folder.versions()] == list(range(20)) and folder.has_batch(4)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_reading_shuffles_the_changes_but_not_the_snapshot(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.enabled", "false")
+    table = MergeTable(spark, str(tmp_path / "a folder"), "id bigint, n bigint", ["id"], add_up("n"))
+    table.initialize(spark.range(50_000).selectExpr("id", "1L AS n"))
+    table.upsert(spark.range(49_990, 50_010).selectExpr("int(id) AS id", "1L AS n"))
+    merged = table.read()
+    assert Counter(n for _, n in merged.collect()) == {1: 50_000, 2: 10}
+    assert 0 < shuffled_rows(merged) <= 100
+
+    table.compact()
+    assert bag(table.read()) == bag(merged)
+    assert table.obsolete_paths() == [VersionedFolder(spark, table.folder).versions()[0].path]
+
+
 def test_merge_table_applies_each_batch_once_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merge_table, "MAX_PENDING_CHANGES", 2)
     schema = "key string, n bigint"
@@ -95,6 +135,18 @@ def test_a_stopped_publication_leaves_the_earlier_model_in_use(spark, model, tmp
     assert all(str(tmp_path) in file for file in loaded.listing().inputFiles())
 
 
+def test_scoring_after_a_fold_in_uses_all_four_effects(spark, odd_dir, tmp_path):
+    assert serving.fold_in_new_users(spark, odd_dir, str(tmp_path)).count() > 0
+    scored = serving.score_request_batch(spark, odd_dir, model_dir=str(tmp_path))
+    assert_same_table(scored.toArrow(), run_sql(serving_sql.SCORED_REQUESTS, odd_dir))
+
+
+def test_scoring_refuses_a_model_with_other_factors(spark, model, odd_dir, tmp_path):
+    ModelStore(spark, str(tmp_path)).publish(model)
+    with pytest.raises(ValueError, match="has the factors"):
+        serving.score_request_batch(spark, odd_dir, model_dir=str(tmp_path))
+
+
 def test_new_users_are_added_once_and_change_no_other_effect(spark, model, tmp_path):
     store = ModelStore(spark, str(tmp_path))
     store.publish(model)
