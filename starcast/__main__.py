@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,24 +44,26 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Return the public functions of ``JOB_MODULES`` by name."""
-    return {
-        name: member
-        for module in JOB_MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Return by name the public functions of ``modules`` that take a session."""
+    own = (
+        function
+        for module in modules
+        for function in vars(module).values()
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+    )
+    public = (function for function in own if not function.__name__.startswith("_"))
+    return {job.__name__: job for job in public if "spark" in inspect.signature(job).parameters}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """Give each job a command whose arguments are the job's own parameters."""
     parser = argparse.ArgumentParser(prog="starcast", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows of the result to print")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -80,11 +83,11 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(f"--{name}", default=default, type=str if default is None else type(default))
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that ``argv`` names and print the start of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     master, save, show, name = (arguments.pop(option) for option in ("master", "save", "show", "job"))
-    result = jobs()[name](build_session(master), **arguments)
+    result = jobs(modules)[name](build_session(master), **arguments)
     (write_table(result, save) if save else result).show(show, truncate=40)
 
 
