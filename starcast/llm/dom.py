@@ -41,6 +41,7 @@ IMPLIED_ENDS = {
     "a": ({"a"}, set()),
 }
 
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)                                              # a comment
            | (/?) ([A-Za-z][^\s/>]*+)                                       # a tag
@@ -70,7 +71,7 @@ class Role(IntEnum):
 class Page(NamedTuple):
     """Elements in document order, with the body as element 0, and text blocks in page order.
 
-    An element has a parent, a tag, a style (its class and id without digits), a role, and counts of
+    An element has a parent, a tag, a style (``classes#id``, or empty), a role, and counts of
     the links and of the link characters that it holds directly. A block has an owner element and a text.
     """
 
@@ -143,7 +144,7 @@ class _Builder:
             if ended > limits:
                 self._close_from(ended)
         if tag == "br":
-            self.add_text(" ")
+            self._break_line()
         if tag in VOID_TAGS or (not is_block and tag != "a" and attributes.endswith("/")):
             return
 
@@ -165,6 +166,12 @@ class _Builder:
         if depth := self._depth(tag):
             self._close_from(depth)
 
+    def _break_line(self) -> None:
+        """Treat one line break as white space, and two in a row as the end of a block."""
+        if next((text for text in reversed(self._pending) if text == _LINE_BREAK or text.strip()), "") == _LINE_BREAK:
+            self.end_block()
+        self.add_text(_LINE_BREAK)
+
     def _depth(self, tag: str) -> int:
         """Return where the innermost open element with this tag is on the stack, or 0."""
         depths = self._depths.get(tag)
@@ -200,4 +207,4 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
         role = Role.HEADER
     else:
         role = Role.PLAIN
-    return " ".join(sorted({name.rstrip("0123456789") for name in names})), role
+    return f"{' '.join(sorted(values.get('class', '').split()))}#{values.get('id', '')}".removesuffix("#"), role

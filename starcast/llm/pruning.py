@@ -5,6 +5,7 @@ with one page. So an element has no importance either if its markup declares it
 a list of links, and only the branch that holds the article is kept.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from starcast.llm.dom import FLOW_TAGS, Page, Role
@@ -12,6 +13,8 @@ from starcast.llm.dom import FLOW_TAGS, Page, Role
 # The share of a branch's importance that comes from what it holds; the rest comes from its own layout.
 ATTENUATION = 0.9
 MAX_LINK_SHARE = 0.7
+# A container matters beside the weightiest one if it has at least this share of its weight.
+MIN_WEIGHT_SHARE = 0.25
 # These stay with their container, however familiar or full of links one of them is.
 PROSE_TAGS = FLOW_TAGS - {"ul", "ol", "dl", "table"}
 
@@ -27,10 +30,8 @@ def main_text(page: Page, scores: Sequence[tuple[float, float]], threshold: floa
 
     # The floor lets a declared article be found even on a site whose pages all carry the same one.
     weights = [chars * max(content, 1e-3) for chars, (_, content) in zip(own_chars, scores, strict=True)]
-    if article := _declared_article(page, _branch_totals(page, weights)):
-        roots, bar = {article}, threshold * importance[article]
-    else:
-        roots, bar = _likely_article(page, weights), threshold
+    roots = _article_roots(page, weights)
+    bar = threshold * min(importance[root] if page.roles[root] in (Role.ARTICLE, Role.MAIN) else 1 for root in roots)
 
     # A branch is noise only if nothing in it is important.
     peak = list(importance)
@@ -41,7 +42,8 @@ def main_text(page: Page, scores: Sequence[tuple[float, float]], threshold: floa
         is_inside = element > 0 and kept[parent]
         is_prose = is_inside and parent > 0 and not style and (tag in PROSE_TAGS or tag == "td")
         is_important = not is_furniture[element] and (peak[element] >= bar or is_prose)
-        kept.append(is_important and (is_inside or element in roots))
+        # An article within the article is a comment or a teaser.
+        kept.append(is_important and (element in roots or (is_inside and page.roles[element] != Role.ARTICLE)))
     return "\n\n".join(text for owner, text in zip(page.owners, page.texts, strict=True) if kept[owner])
 
 
@@ -84,34 +86,63 @@ def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
     return ruled_out
 
 
-def _declared_article(page: Page, weights: list[float]) -> int | None:
-    """Return the weightiest ``article`` element, or else ``main`` element, that has text."""
-    for role in (Role.ARTICLE, Role.MAIN):
-        if declared := [element for element, found in enumerate(page.roles) if found == role and weights[element]]:
-            return max(declared, key=weights.__getitem__)
-    return None
-
-
-def _likely_article(page: Page, weights: list[float]) -> set[int]:
-    """Return the container whose own paragraphs weigh most, the sections like it, and the heading before it."""
-    has_children = set(page.parents)
-    container_of, paths, numbers = [0], [0], {}
-    totals = [0.0] * len(weights)
-    for element, (parent, tag, style) in enumerate(zip(page.parents, page.tags, page.styles, strict=True)):
-        if element:
-            is_container = tag not in FLOW_TAGS and element in has_children
-            container_of.append(element if is_container else container_of[parent])
-            paths.append(numbers.setdefault((paths[parent], tag, style), element))
-        totals[container_of[element]] += weights[element]
-
-    best = max(range(len(totals)), key=totals.__getitem__)
-    headings = [element for element in range(len(totals)) if page.tags[element] == "h1" and weights[element]]
-    if best and any(container_of[heading] == best for heading in headings):
-        return {best}
-    roots = {element for element, path in enumerate(paths) if path == paths[best]}
-    if heading := max((heading for heading in headings if heading < best), default=None):
-        roots.add(container_of[heading] or heading)
-    return roots
+def _article_roots(page: Page, weights: list[float]) -> set[int]:
+    """Return the branches that hold the article, given the weight of each element's own text.
+
+    The first choice is an ``article`` element, then the paragraphs under the page's headline, then a
+    ``main`` element, and last the container whose own paragraphs weigh most.
+    """
+    container_of = _containers(page)
+    held, paragraphs = Counter(), Counter(container_of[owner] for owner in page.owners if weights[owner])
+    for element, weight in enumerate(weights):
+        held[container_of[element]] += weight
+    best = max(held, key=held.get)
+    headlines = [element for element, tag in enumerate(page.tags) if tag == "h1" and weights[element]]
+    titled = max((container_of[headline] for headline in headlines), key=held.get, default=0)
+    has_story = titled == best or (paragraphs[titled] > 2 and held[titled] >= MIN_WEIGHT_SHARE * held[best])
+
+    article, article_weight = _weightiest(page, weights, Role.ARTICLE)
+    main, _ = _weightiest(page, weights, Role.MAIN)
+    if article and not (titled and has_story and held[titled] > 2 * article_weight):
+        return {article, *(each for each in headlines if page.parents[each] == page.parents[article])}
+    if titled and has_story:
+        return {titled, *(each for each in _alike(page, titled) if page.styles[each] or page.tags[each] == "section")}
+    if main:
+        return {main}
+    is_named = page.styles[best] or page.tags[best] == "section"
+    roots = {each for each in _alike(page, best) if is_named or held[each] >= MIN_WEIGHT_SHARE * held[best]}
+    headline = max((each for each in headlines if each < best), default=best)
+    return roots | {container_of[headline] or headline}
+
+
+def _containers(page: Page) -> list[int]:
+    """Return for each element the layout element, itself or above it, of which its text is a paragraph."""
+    parts = Counter(page.owners)
+    has_children, container_of = set(page.parents), [0]
+    for element, (parent, tag) in enumerate(zip(page.parents[1:], page.tags[1:], strict=True), 1):
+        is_container = tag not in FLOW_TAGS and (element in has_children or parts[element] > 1)
+        container_of.append(element if is_container else container_of[parent])
+    return container_of
+
+
+def _weightiest(page: Page, weights: list[float], role: Role) -> tuple[int, float]:
+    """Return the element of this role that is innermost to the most weight, and that weight; or zeros."""
+    innermost, totals = [0] * len(weights), Counter({0: 0.0})
+    for element in range(1, len(weights)):
+        innermost[element] = element if page.roles[element] == role else innermost[page.parents[element]]
+        if innermost[element]:
+            totals[innermost[element]] += weights[element]
+    return totals.most_common(1)[0]
+
+
+def _alike(page: Page, model: int) -> list[int]:
+    """Return the elements with the same path of tags and classes as ``model``, such as the sections of one text."""
+    paths, numbers = [0], {}
+    for parent, tag, style in zip(page.parents[1:], page.tags[1:], page.styles[1:], strict=True):
+        classes = style.partition("#")[0]
+        step = paths[parent], tag, classes if classes or tag == "section" else style
+        paths.append(numbers.setdefault(step, len(paths)))
+    return [element for element, path in enumerate(paths) if path == paths[model]]
 
 
 def _branch_totals(page: Page, values: Sequence[float]) -> list[float]:

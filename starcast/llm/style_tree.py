@@ -104,7 +104,7 @@ def _placed_pages(hosts: pa.Array, sources: pa.Array) -> Iterator[tuple[int, lis
     for host, source in zip(hosts.to_pylist(), map(str, sources), strict=True):
         page = parse_page(source)
         nodes, siblings = [_hash(host or source)], Counter()
-        for parent, tag, style in zip(page.parents[1:], page.tags[1:], page.styles[1:], strict=True):
+        for parent, tag, style in zip(page.parents[1:], page.tags[1:], map(_without_digits, page.styles[1:])):
             # Alike paragraphs and list items share a node; alike containers are told apart by position.
             siblings[parent, tag, style] += tag not in FLOW_TAGS or tag == "tr"
             nodes.append(_hash(f"{nodes[parent]} {tag} {siblings[parent, tag, style]} {style}"))
@@ -122,9 +122,8 @@ def _observe(hosts: pa.Array, sources: pa.Array) -> pa.Array:
         for parent, node in zip(page.parents[1:], nodes[1:], strict=True):
             children[nodes[parent]].append(node)
         layouts = [(node, _hash(repr(layout)) >> 32, 0) for node, layout in children.items()]
-        # Digits are left out, so that dates and counters do not make a template look new.
         blocks = {
-            (nodes[owner], _hash(text.encode().translate(None, b"0123456789")) >> 32): len(text)
+            (nodes[owner], _hash(_without_digits(text)) >> 32): len(text)
             for owner, text in zip(page.owners, page.texts, strict=True)
         }
         fingerprint = _hash(repr((layouts, list(blocks))))
@@ -132,5 +131,10 @@ def _observe(hosts: pa.Array, sources: pa.Array) -> pa.Array:
     return pa.array(rows, _OBSERVED)
 
 
+def _without_digits(text: str) -> bytes:
+    """Keep dates, counters and numbered ids from making a template look new on every page."""
+    return text.encode().translate(None, b"0123456789")
+
+
 def _hash(value: str | bytes) -> int:
     return xxhash.xxh3_64_intdigest(value) - 2**63

@@ -53,6 +53,16 @@ LONE_PAGES = {
         "<p hidden>e<p title='>'>f<button>g</button>",
         ["a", "b", "c", "d", "f"],
     ),
+    "nameless comments that outweigh the story": (
+        f"<div class=c1><h1>T</h1><p>{LONG}<p>x</div><div class=c2><p>{LONG}<p>{LONG}</div>",
+        ["T", LONG, "x"],
+    ),
+    "comments marked as articles": (
+        f"<main><div><h1>T</h1><p>{LONG}</div><div><article><p>First!</article></div></main>",
+        ["T", LONG],
+    ),
+    "nested articles": (f"<h1>T</h1><article><p>{LONG}</p><article><p>First!</article></article>", ["T", LONG]),
+    "paragraphs by line breaks": ("<div>Home</div><div>a<br>b <br>\n<br/>the rest</div>", ["a b", "the rest"]),
     "no article": ("<nav>menu</nav><article></article><footer>small print</footer>", []),
 }
 
@@ -88,7 +98,7 @@ def test_entropy_finds_the_template_where_markup_says_nothing(spark):
         source = f"<div><p>{legal}<p>Visitor {number}</div><div>{story}</div>"
         rows.append((number, f"http://Site.example/{number}", source))
         expected.append("\n\n".join(blocks))
-    assert all(legal in alone(source) for _, _, source in rows)
+    assert legal in alone(rows[0][2]) and all(alone(row[2]) != text for row, text in zip(rows, expected))
 
     deep = "<div>" * 20_000 + "deep " * 200_000
     odd = {
