@@ -3,4 +3,7 @@
 Each takes DataFrames and selects the columns that it needs, so other columns never clash with its
 own. ``starcast.llm.jobs`` applies them to a folder of tables. The rest of the library does not
 depend on this package.
+
+Hot keys are combined before every shuffle. A join on a key that may be hot is either salted, or
+takes stored tables and feeds no grouping by that key, so that adaptive execution can split it.
 """

@@ -16,6 +16,7 @@ from starcast.llm.pivot_search import PivotIndex
 from starcast.llm.sanitisation import sanitise
 from starcast.llm.tiles import is_finite
 from starcast.llm.tokens import token_pieces
+from starcast.storage.scratch import frees_scratch
 
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
@@ -29,6 +30,7 @@ QUERY_STRIDE = 50
 INTEGER_SCALE = 256
 
 
+@frees_scratch
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources; per document, its ``size`` in words, its source's size and target, and the words ``taken``."""
     mix = production_mix(read_corpus_table(spark, data_dir, "documents"))
@@ -36,11 +38,13 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.selectExpr("doc_id", "size", "source_size", "target", taken, "source", "repeats")
 
 
+@frees_scratch
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences; per piece, its place and a checksum of its token ids."""
     return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+@frees_scratch
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sanitise all documents; per document, counts and a digest of its identifiers, all spans, and the new text."""
 
@@ -59,6 +63,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_scratch
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-train on ``labels``; per document, the score of each view, their combination, and whether to keep it."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -66,23 +71,27 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "score", "keep", "content_score", "metadata_score")
 
 
+@frees_scratch
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates, and mark the one that stands for the class."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop("key")
 
 
+@frees_scratch
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five vectors with the largest cosine for every fiftieth id."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_by_cosine(_queries(vectors), vectors, NEIGHBOURS)
 
 
+@frees_scratch
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each page's article text and its length in code points."""
     extracted = style_tree.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@frees_scratch
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products for every fiftieth id, with each component x as floor(256 x)."""
     integers = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(x.cast("double") * INTEGER_SCALE)))

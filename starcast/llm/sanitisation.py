@@ -13,6 +13,7 @@ stay below it, and is removed otherwise.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from starcast.llm.corpus import text_or_empty
 from starcast.llm.identifiers import MAY_HOLD_IDENTIFIER, Identifier, find_identifiers
 from starcast.llm.words import hash_words, offsets_of, slices, split_words
+from starcast.operators.joins import lookup
 from starcast.storage.scratch import discard, materialize
 
 # What is stripped from the ends of a word to give its term: ASCII punctuation and common quotation marks.
@@ -88,7 +90,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Store, per ``fingerprint`` of a text, the hashes of its revealing ``terms`` and stems."""
-    found = suspects.mapInArrow(lambda batches: _mentions(batches, policy), "fingerprint binary, entity long, terms array<long>")
+    found = suspects.mapInArrow(partial(_mentions, policy), "fingerprint binary, entity long, terms array<long>")
     mentions = materialize(
         found.groupBy("entity", "fingerprint").agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
     )
@@ -99,10 +101,12 @@ def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosureP
         return totals.where(is_supported).drop("texts")
 
     entities = materialize(counted(mentions, "with_entity", "entity"))
-    beside = mentions.join(entities, "entity").withColumn("term", F.explode("terms")).drop("terms")
+    # A plain join would leave a hot entity in one task, where its terms would then be counted too.
+    supported = lookup(mentions, entities).where("with_entity IS NOT NULL")
+    beside = supported.withColumn("term", F.explode("terms")).drop("terms")
     pairs = materialize(counted(beside, "with_both", "entity", "term", "with_entity"))
 
-    partial_counts = corpus.mapInArrow(lambda batches: _term_counts(batches, policy), "term long, documents long")
+    partial_counts = corpus.mapInArrow(partial(_term_counts, policy), "term long, documents long")
     frequencies = partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     terms = materialize(frequencies.join(pairs.select("term").distinct(), "term", "left_semi"))
 
@@ -123,7 +127,7 @@ def _term_hashes(words: pa.Array, policy: DisclosurePolicy) -> np.ndarray:
     return np.column_stack([hash_words(terms), ~hash_words(stems.dictionary)[stems.indices]]).view(np.int64)
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) -> Iterator[pa.RecordBatch]:
+def _term_counts(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count in how many texts of each slice every term and stem occurs."""
     for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
         words = split_words(texts)
@@ -135,7 +139,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) ->
             yield pa.record_batch({"term": terms, "documents": documents})
 
 
-def _mentions(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) -> Iterator[pa.RecordBatch]:
+def _mentions(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List, for each entity of each text, the distinct terms and stems within the window of its mentions."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         nearby: dict[tuple[int, str], list[np.ndarray]] = {}
@@ -147,11 +151,12 @@ def _mentions(batches: Iterator[pa.RecordBatch], policy: DisclosurePolicy) -> It
                     place = np.searchsorted(starts, start)
                     window = hashes[max(place - policy.window, 0) : place + policy.window]
                     nearby.setdefault((row, f"{kind}:{value}"), []).append(window)
+        terms = [np.unique(np.concatenate(windows)) for windows in nearby.values()]
         yield pa.record_batch(
             {
                 "fingerprint": part["fingerprint"].take(pa.array([row for row, _ in nearby], pa.int64())),
                 "entity": hash_words(pa.array([entity for _, entity in nearby], pa.string())).view(np.int64),
-                "terms": pa.array([np.unique(np.concatenate(found)) for found in nearby.values()], pa.list_(pa.int64())),
+                "terms": pa.array(terms, pa.list_(pa.int64())),
             }
         )
 
