@@ -14,31 +14,36 @@ from starcast.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from starcast.llm.cotraining import co_train
 from starcast.llm.near_duplicates import drop_near_duplicates
 from starcast.llm.sanitisation import sanitise
-from starcast.storage.scratch import discard, materialize
+from starcast.storage.scratch import discard, frees_scratch, materialize
 
 
+@frees_scratch
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier co-trained on the ``labels`` table rejects."""
     model = co_train(docs, read_corpus_table(spark, sf_dir, "labels"))
     return model.score(docs).where("keep").select(*DOCUMENT_COLUMNS)
 
 
+@frees_scratch
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id from each class of near duplicates."""
     return drop_near_duplicates(docs)
 
 
+@frees_scratch
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask identifiers and the terms that reveal them, and update ``n_chars`` where the text changed."""
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return sanitise(docs.select(*DOCUMENT_COLUMNS)).withColumn("n_chars", n_chars).drop("spans")
 
 
+@frees_scratch
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: never, once or twice."""
     return jobs.production_mix(docs).apply(docs)
 
 
+@frees_scratch
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every row, repeats included, in a training sequence."""
     return jobs.packing_manifest(docs)
