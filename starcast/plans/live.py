@@ -6,6 +6,7 @@ table, so it can run on a schedule. For a stream that stays up, call ``start`` o
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.models.store import ModelStore
 from starcast.plans.inputs import published_model
 from starcast.sources.tables import read_table, stream_table
 from starcast.storage.scratch import frees_scratch, output_folder
@@ -52,8 +53,14 @@ def stream_daily_rmse(
 def stream_online_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Update all four effects from the feed, logging each event's prediction before learning from it."""
+    """Update all four effects from the feed, logging each event's prediction before learning from it.
+
+    The first run starts from the model in ``model_dir`` and keeps a copy, so later versions do not disturb it.
+    """
     folder = output_folder(spark, output_dir)
-    model = published_model(spark, data_dir, model_dir or f"{folder}/model")
+    start = ModelStore(spark, f"{folder}/model")
+    if model_dir and start.is_empty():
+        start.publish(published_model(spark, data_dir, model_dir))
+    model = published_model(spark, data_dir, f"{folder}/model")
     job = OnlineModel(spark, folder, model, model.catalogue)
     return job.catch_up(stream_table(spark, data_dir, "rating_feed"))

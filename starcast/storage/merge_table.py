@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.operators.partitions import union_all
 from starcast.storage.buckets import read_bucketed, write_bucketed
 from starcast.storage.versions import SNAPSHOT, VersionedFolder, batch_label
 
@@ -68,13 +69,15 @@ class MergeTable:
         stored = read_bucketed(self.spark, snapshot, self.schema, self.keys)
         if not changes:
             return stored
-        # A null-safe join could not use the buckets, so the few keys with a null always count as changed.
-        has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
-        changed_keys = changed.select(*self.keys).hint("shuffle_hash")
-        touched, untouched = (
-            stored.where(~has_null).join(changed_keys, list(self.keys), how) for how in ("left_semi", "left_anti")
-        )
-        return self._merged(changed.unionByName(touched).unionByName(stored.where(has_null))).unionByName(untouched)
+        touched, untouched = self._part_by_keys(stored, changed)
+        return self._merged(changed.unionByName(touched)).unionByName(untouched)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """Return only the rows whose keys occur in ``wanted`` or hold a null, again without shuffling the snapshot."""
+        snapshot, changes = self._live_paths()
+        stored = read_bucketed(self.spark, snapshot, self.schema, self.keys) if snapshot else self._scan([])
+        keys = wanted.select(*self.keys).distinct()
+        return self._merged(union_all(self._part_by_keys(rows, keys)[0] for rows in (stored, self._scan(changes))))
 
     def obsolete_paths(self) -> list[str]:
         """List the folders that the table no longer needs. Remove them once no reader is left that opened them."""
@@ -96,6 +99,16 @@ class MergeTable:
             changes.append(version.path)
         return None, changes
 
+    def _part_by_keys(self, rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the rows that may have a key of ``wanted``, and the others.
+
+        A null-safe join could not use the buckets, so the few keys with a null always count as wanted.
+        """
+        has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
+        keys = wanted.select(*self.keys).hint("shuffle_hash")
+        matching, others = (rows.where(~has_null).join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        return matching.unionByName(rows.where(has_null)), others
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows.groupBy(*self.keys)).to(StructType.fromDDL(self.schema))
 

@@ -88,10 +88,9 @@ class OnlineModel(FeedJob):
         both = union_all([new, replayed.drop("prediction", "fallback")])
         events = materialize(both.selectExpr("*", f"double({literal(self._start.mu)}) AS mu", *cells))
 
-        undone = self._totals.read().unionByName(self._per_factor(replayed, "-1L", "-{}_residual"))
-        wanted = self._per_factor(events, "0L", "0D").selectExpr("struct(factor, value) AS key", "true AS is_wanted")
-        relevant = lookup(undone.selectExpr("*", "struct(factor, value) AS key"), materialize(wanted.distinct()))
-        stored = materialize(self._totals.merge(relevant.where("is_wanted").groupBy("factor", "value")))
+        current = self._totals.read_matching(self._per_factor(events, "0L", "0D"))
+        undone = current.unionByName(self._per_factor(replayed, "-1L", "-{}_residual"))
+        stored = materialize(self._totals.merge(undone.groupBy("factor", "value")))
         learned = {}
         for term in self._start.terms:
             learned[term.factor] = materialize(self._learn(term, events, learned, stored))
