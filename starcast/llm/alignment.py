@@ -2,58 +2,34 @@
 
 from collections.abc import Hashable, Sequence
 
-FIRST_BAND = 64
 
+def banded_matches(rows: Sequence[Hashable], columns: Sequence[Hashable], needed: int) -> int:
+    """Return how many elements the best alignment matches, exactly if that is at least ``needed``.
 
-def within_distance(one: Sequence[Hashable], other: Sequence[Hashable], limit: int) -> bool:
-    """Tell whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other.
-
-    The band starts narrow and widens, so close copies of a long text cost little.
-    """
-    band = FIRST_BAND
-    while band < limit:
-        if banded_distance(one, other, band) is not None:
-            return True
-        band *= 8
-    return banded_distance(one, other, limit) is not None
-
-
-def banded_distance(one: Sequence[Hashable], other: Sequence[Hashable], limit: int) -> int | None:
-    """Return the edit distance, or None if it exceeds ``limit``.
-
-    Only the diagonals that an alignment within the limit can visit are computed. A column of that
-    band is held as two bit vectors, of the cells that are one more and one less than the cell above
-    (Myers 1999; sliding along the diagonal as in Hyyrö 2003).
+    Only the diagonals that such an alignment can visit are computed, so a smaller result is a lower
+    bound. A column of that band is held as one bit vector, with a zero for each row at which the
+    number of matches rises (Crochemore et al. 2001), and slides down by a row per column.
     """
-    columns, rows = sorted((one, other), key=len)
-    distance = len(rows) - len(columns)
-    if distance > limit:
-        return None
-    margin = (limit - distance) // 2
-    reach = margin + distance
-    band, final_diagonal = (2 << margin + reach) - 1, 1 << reach
-    falls = (1 << margin) - 1
-    rises = band ^ falls
+    above, below = len(columns) - needed, len(rows) - needed
+    if min(above, below) < 0:
+        return 0
+    width = above + below + 1
+    band, bottom = (1 << width) - 1, 1 << (width - 1)
+    level, matched = band, 0
 
     # For each symbol, the rows near the band that hold it: a bit mask, and the row of its lowest bit.
     holders: dict[Hashable, tuple[int, int]] = {}
-    for row in range(len(columns) + reach):
-        top = row - reach - margin
+    for row in range(len(columns) + below):
+        top = row - width + 1
         if row < len(rows):
             mask, first = holders.get(rows[row], (0, row))
             if first < top:
-                mask, first = mask >> top - first, top
-            holders[rows[row]] = (mask | 1 << row - first, first) if mask else (1, row)
-        if row < reach:
-            continue
-        mask, first = holders.get(columns[row - reach], (0, top))
-        matches = mask << first - top if first >= top else mask >> top - first
-        level = ((matches & rises) + rises ^ rises | matches | falls) & band
-        if not level & final_diagonal:
-            distance += 1
-            if distance > limit:
-                return None
-        grows, shrinks = falls | band ^ (level | rises), level & rises
-        level >>= 1
-        rises, falls = shrinks | band ^ (level | grows), level & grows
-    return distance
+                mask, first = mask >> (top - first), top
+            holders[rows[row]] = (mask | 1 << (row - first), first) if mask else (1, row)
+        if row >= below:
+            mask, first = holders.get(columns[row - below], (0, top))
+            hits = level & (mask << (first - top) if first >= top else mask >> (top - first))
+            level = ((level + hits) | (level - hits)) & band
+            matched += 1 - (level & 1)
+            level = level >> 1 | bottom
+    return matched + width - level.bit_count()

@@ -8,9 +8,11 @@ of links. No bucket is capped, and none is expanded into its pairs:
    buckets of two, and ties a large group of copies together at linear cost.
 3. In buckets that still hold several components, a text goes on only if enough of its shingles
    occur in other components. This exact bound removes texts that merely share a passage.
+   Steps 2 and 3 are repeated for as long as that thins out the crowded buckets.
 4. What is left is compared in tiles of bounded size, which emit only links that join components.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from starcast.llm.components import connected_components, relabel
 from starcast.llm.corpus import document_key, repeat_documents, text_or_empty
@@ -28,6 +31,11 @@ from starcast.storage.scratch import discard, materialize
 # The texts of a bucket are cut into blocks of about this size; a short text counts as the minimum.
 BLOCK_BYTES = 2**20
 MIN_TEXT_BYTES = 2048
+# A bucket is crowded if it has more members than this outside its largest component.
+CROWD = 256
+
+_MEMBER = ("bucket", "node", "component", "length", "centrality")
+_SKETCH = pa.struct([("fingerprint", pa.binary()), ("length", pa.int32()), ("buckets", pa.list_(pa.int64()))])
 
 
 def near_duplicate_classes(
@@ -42,7 +50,8 @@ def near_duplicate_classes(
     """
     keyed = docs.select(document_key("text").alias("key"), text_or_empty().alias("text"))
     rows = materialize(_sketched(keyed, sketch))
-    distinct = rows.groupBy("fingerprint").agg(_first_key(), F.first("buckets").alias("buckets"))
+    sketched = (F.first(name).alias(name) for name in ("length", "buckets"))
+    distinct = rows.groupBy("fingerprint").agg(_first_key(), *sketched)
     # Hashing a single bigint is one-to-one, so the nodes stay distinct.
     nodes = materialize(distinct.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
@@ -71,14 +80,13 @@ def _first_key() -> Column:
 def _sketched(keyed: DataFrame, sketch: OrderMinHash) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            fingerprints, buckets = [], []
-            for shingles in sketch.shingles(batch["text"]):
-                fingerprints.append(xxhash.xxh3_128_digest(shingles))
-                buckets.append(sketch.buckets(shingles))
-            columns = [batch["key"], pa.array(fingerprints, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))]
-            yield pa.record_batch(columns, ["key", "fingerprint", "buckets"])
+            sketches = [
+                (xxhash.xxh3_128_digest(shingles), len(shingles), sketch.buckets(shingles))
+                for shingles in sketch.shingles(batch["text"])
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(sketches, _SKETCH)).append_column("key", batch["key"])
 
-    return keyed.mapInArrow(describe, f"key {dict(keyed.dtypes)['key']}, fingerprint binary, buckets array<long>")
+    return keyed.mapInArrow(describe, from_arrow_type(_SKETCH).add(keyed.schema["key"]))
 
 
 def _find_components(nodes: DataFrame, keyed: DataFrame, sketch: OrderMinHash, block_bytes: int) -> list[DataFrame]:
@@ -86,62 +94,82 @@ def _find_components(nodes: DataFrame, keyed: DataFrame, sketch: OrderMinHash, b
     members = _bucket_members(nodes)
     candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
     texts = materialize(keyed.dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
-    followers = members.where("node != leader")
-    merges = [connected_components(_aligned(followers, texts, sketch))]
 
-    placed = relabel(followers.selectExpr("bucket", "node", "node AS component"), "component", merges[0])
-    contested = _contested(placed)
-    promising = _promising_texts(contested, texts, sketch)
-    unsettled = _contested(contested.join(promising, "node", "left_semi"))
-    if not unsettled.isEmpty():
-        merges.append(connected_components(_tile_links(unsettled, promising, sketch, block_bytes)))
-    discard(members, texts, contested, promising, unsettled)
+    merges, crowded, is_thinning = [], math.inf, True
+    while is_thinning:
+        components, members, texts = _follow_leaders(members, texts, sketch)
+        merges.append(components)
+        n_members, still_crowded = members.selectExpr("count(*)", f"count_if(outsiders > {CROWD})").collect()[0]
+        is_thinning, crowded = 0 < still_crowded <= crowded / 2, still_crowded
+    if n_members:
+        merges.append(connected_components(_tile_links(members, texts, sketch, block_bytes)))
+    discard(members, texts)
     return merges
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """Store ``bucket``, ``node`` and ``leader`` for buckets of several nodes.
-
-    The leader is the member whose buckets are the fullest, which lies near the centre of its group.
-    """
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    """Store the ``_MEMBER`` columns for buckets of several nodes; a node is central if its buckets are full."""
+    entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "length")
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    shared = materialize(entries.join(sizes, "bucket").select("bucket", "node", centrality))
-    leaders = materialize(shared.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS leader")))
-    members = materialize(shared.join(leaders, "bucket").drop("centrality"))
-    discard(sizes, shared, leaders)
+    added = {"component": F.col("node"), "centrality": F.sum("count").over(Window.partitionBy("node"))}
+    members = materialize(entries.join(sizes, "bucket").withColumns(added).select(*_MEMBER))
+    discard(sizes)
     return members
 
 
+def _follow_leaders(members: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> tuple[DataFrame, ...]:
+    """Take steps 2 and 3; return the merged components, and the members and texts that replace the given ones."""
+    most_central = F.expr("max(struct(centrality, struct(node, component) AS leader)).leader AS leader")
+    leaders = materialize(members.groupBy("bucket").agg(most_central))
+    followers = materialize(members.join(leaders, "bucket").where("node != leader.node"))
+    components = connected_components(_aligned(followers, texts, sketch))
+
+    contested = _contested(relabel(followers, "component", components))
+    promising = _promising_texts(contested, texts, sketch)
+    measured = contested.drop("centrality").join(promising.drop("text"), "node")
+    unsettled = _contested(measured.where(F.col("crossing") >= sketch.least_matches(F.expr("length + shortest"))))
+    discard(members, texts, leaders, followers, contested)
+    return components, unsettled, promising
+
+
 def _aligned(followers: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Return the distinct pairs of a ``node`` and its ``leader`` whose texts are similar."""
+    """Return a link between two components wherever a member's text is similar to its ``leader``'s."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = map(sketch.are_similar, sketch.shingles(batch["one_text"]), sketch.shingles(batch["other_text"]))
             yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
 
-    pairs = followers.selectExpr("least(node, leader) AS one", "greatest(node, leader) AS other").distinct()
+    ends = ("least(struct(node, component), leader) AS one", "greatest(struct(node, component), leader) AS other")
+    pairs = followers.where("component != leader.component").selectExpr(*ends).distinct()
     for end in pairs.columns:
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
+        own_text = texts.selectExpr("node", f"text AS {end}_text")
+        pairs = pairs.withColumn("node", F.col(end).node).join(own_text, "node").withColumn(end, F.col(end).component)
     return pairs.mapInArrow(verify, "one long, other long")
 
 
 def _contested(members: DataFrame) -> DataFrame:
-    """Store the members of buckets that hold several components, with each bucket's ``largest`` component."""
-    sizes = members.groupBy("bucket", "component").count()
+    """Store the members of buckets that hold several components.
+
+    Each row also gets its bucket's ``largest`` component, number of ``outsiders`` and ``shortest`` length.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("length").alias("length"))
     per_bucket = sizes.groupBy("bucket").agg(
-        F.count("*").alias("components"), F.expr("max(struct(count, component)).component AS largest")
+        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr("sum(size) - max(size) AS outsiders"),
+        F.expr("min(length) AS shortest"),
     )
-    buckets = materialize(per_bucket.where("components > 1").drop("components"))
-    contested = materialize(members.select("bucket", "node", "component").join(buckets, "bucket"))
+    buckets = materialize(per_bucket.where("outsiders > 0"))
+    contested = materialize(members.select(*_MEMBER).join(buckets, "bucket"))
     discard(buckets)
     return contested
 
 
 def _promising_texts(members: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Store the texts of those members that share enough shingles with the other components taken together."""
+    """Store the members' texts that have enough shingles ``crossing`` over to other components.
+
+    A text's new ``centrality`` is the mean number of texts with which it shares a shingle in that way.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -149,13 +177,18 @@ def _promising_texts(members: DataFrame, texts: DataFrame, sketch: OrderMinHash)
             owners = np.repeat(np.arange(len(part)), list(map(len, shingles)))
             yield part.drop_columns("text").take(owners).append_column("shingle", pa.array(np.concatenate(shingles)))
 
+    texts = texts.select("node", "text")
     placed = texts.join(members.select("node", "component").distinct(), "node")
     occurrences = placed.mapInArrow(explode, "node long, component long, shingle long")
-    spread = occurrences.groupBy("shingle").agg(F.expr("min(component) != max(component) AS crosses"))
-    crossing = materialize(spread.where("crosses"))
+    sharers = F.expr("if(min(component) != max(component), count(*), NULL) AS sharers")
+    crossing = materialize(occurrences.groupBy("shingle").agg(sharers).dropna())
     per_node = occurrences.join(crossing, "shingle", "left").groupBy("node")
-    verdicts = per_node.agg((F.count("crosses") >= sketch.least_overlap(F.count("*"))).alias("shares_enough"))
-    promising = materialize(texts.join(verdicts.where("shares_enough"), "node", "left_semi"))
+    measured = per_node.agg(
+        F.expr("count(sharers) AS crossing"), F.expr("sum(sharers) / count(*) AS centrality"), F.expr("count(*) AS own")
+    )
+    # At best, a partner consists of just the crossing shingles.
+    hopeful = measured.where(F.col("crossing") >= sketch.least_matches(F.expr("own + crossing"))).drop("own")
+    promising = materialize(texts.join(hopeful, "node"))
     discard(crossing)
     return promising
 
@@ -199,7 +232,7 @@ def _link_tile(tile: pa.Table, sketch: OrderMinHash) -> pa.Table:
         is_own = np.zeros(len(distinct), np.int32)
         is_own[codes[offsets[row] : offsets[row + 1]]] = 1
         overlaps = np.add.reduceat(is_own[codes], offsets[:-1])
-        enough = overlaps >= sketch.least_overlap(np.maximum(lengths, lengths[row]))
+        enough = overlaps >= sketch.least_matches(lengths + lengths[row])
         for other in np.flatnonzero(waiting & enough & (components != components[row])):
             if components[other] != components[row] and sketch.are_similar(texts[row], texts[other]):
                 links.append((components[row], components[other]))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from starcast.llm.alignment import within_distance
+from starcast.llm.alignment import banded_matches
 from starcast.llm.words import hash_words, slices, split_words
 
 # The odd 64-bit constant nearest to 2^64 divided by the golden ratio.
@@ -21,16 +21,17 @@ class OrderMinHash:
     """How texts are sketched and compared.
 
     A text is its sequence of shingles of ``shingle_words`` lower-cased words; a shorter text is one
-    shingle. Two texts are similar if 1 - edit distance / longer length of those sequences is at least
-    ``threshold``. Each of ``tables`` hash orders picks the ``picks`` smallest shingles and keeps them
-    in text order. With the defaults, a pair right at the threshold agrees in some table with
-    probability 0.9998, and a pair at 0.9 with 1 - 5e-9.
+    shingle. Two texts are similar if an alignment of those sequences, by insertions and deletions,
+    has matches in at least ``threshold`` of its columns. That is their Jaccard similarity as long as
+    nothing changed places. Each of ``tables`` hash orders picks the ``picks`` smallest shingles and
+    keeps them in text order. With the defaults, a pair right at the threshold agrees in no table
+    with probability (1 - 0.8^3)^16, or one in 100,000.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     picks: int = 3
-    tables: int = 24
+    tables: int = 16
     seed: int = 0
 
     def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -57,16 +58,16 @@ class OrderMinHash:
             buckets = _scramble(buckets ^ shingles[positions])
         return buckets.view(np.int64)
 
-    def least_overlap(self, length: int | np.ndarray | Column) -> float | np.ndarray | Column:
-        """Return how many labelled shingles a text of ``length`` shingles must share with a similar one."""
-        return length * (self.threshold - 1e-12)
+    def least_matches(self, both_lengths: int | np.ndarray | Column) -> float | np.ndarray | Column:
+        """Return how many shingles must match between two texts that have ``both_lengths`` together."""
+        return both_lengths * (self.threshold / (1 + self.threshold) - 1e-12)
 
     def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Verify a pair by banded alignment, unless it shares too few shingles to pass."""
-        longer = max(len(one), len(other))
-        needed = math.ceil(self.least_overlap(longer))
-        overlap = len(np.intersect1d(labelled(one), labelled(other), assume_unique=True))
-        return overlap >= needed and within_distance(one.tolist(), other.tolist(), longer - needed)
+        """Verify a pair by banded alignment, first in the narrow band that suffices if nothing changed places."""
+        needed = math.ceil(self.least_matches(len(one) + len(other)))
+        shared = len(np.intersect1d(labelled(one), labelled(other), assume_unique=True))
+        matches = (banded_matches(one.tolist(), other.tolist(), aim) for aim in (shared, needed))
+        return shared >= needed and any(found >= needed for found in matches)
 
 
 def labelled(shingles: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcast.llm import near_duplicates
-from starcast.llm.alignment import banded_distance, within_distance
+from starcast.llm.alignment import banded_matches
 from starcast.llm.components import connected_components
 from starcast.llm.near_duplicates import near_duplicate_classes
 from starcast.llm.order_minhash import OrderMinHash
@@ -18,12 +18,12 @@ from tests.llm.samples import documents, prose
 SKETCH = OrderMinHash()
 
 
-def edit_distance(one, other):
-    previous = list(range(len(other) + 1))
-    for row, x in enumerate(one, 1):
-        current = [row]
+def most_matches(one, other):
+    previous = [0] * (len(other) + 1)
+    for x in one:
+        current = [0]
         for column, y in enumerate(other):
-            current.append(min(previous[column] + (x != y), previous[column + 1] + 1, current[-1] + 1))
+            current.append(max(previous[column] + (x == y), previous[column + 1], current[-1]))
         previous = current
     return previous[-1]
 
@@ -33,7 +33,8 @@ def brute_force_classes(texts):
     classes = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
         x, y = shingles[one], shingles[other]
-        if classes[one] != classes[other] and set(x) & set(y) and 5 * edit_distance(x, y) <= max(len(x), len(y)):
+        matches = most_matches(x, y) if set(x) & set(y) else 0
+        if 5 * matches >= 4 * (len(x) + len(y) - matches):
             low, high = sorted((classes[one], classes[other]))
             classes = [low if label == high else label for label in classes]
     return dict(enumerate(classes))
@@ -53,14 +54,14 @@ def shingles_of(*texts):
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.text("abc", max_size=25), st.text("abc", max_size=25), st.integers(0, 25))
-def test_banded_distance_matches_the_full_table(one, other, limit):
-    distance = edit_distance(one, other)
-    assert banded_distance(one, other, limit) == (distance if distance <= limit else None)
+def test_the_band_matches_the_full_table(one, other, needed):
+    best, found = most_matches(one, other), banded_matches(one, other, needed)
+    assert found == best if best >= needed else found <= best
 
 
-def test_the_band_widens_up_to_the_limit():
-    one = list(range(5000))
-    assert within_distance(one, one[300:] + one[:300], 600) and not within_distance(one, one[300:] + one[:300], 599)
+def test_the_band_widens_for_a_moved_passage():
+    one = np.arange(9000, dtype=np.uint64)
+    assert SKETCH.are_similar(one, np.roll(one, 1000)) and not SKETCH.are_similar(one, np.roll(one, 1001))
 
 
 def test_sketches_notice_order_and_repetition():
@@ -97,11 +98,11 @@ def test_clouds_and_chains_in_small_tiles_match_brute_force(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_tile_links", counting)
     base, chain = prose(rng, 60), prose(rng, 200)
-    texts = [edited(rng, base, rng.randrange(7)) for _ in range(50)] + [chain[at : at + 54] for at in range(0, 140, 9)]
+    texts = [edited(rng, base, rng.randrange(4)) for _ in range(50)] + [chain[at : at + 54] for at in range(0, 140, 5)]
     # Pairs that resemble each other, and whose every bucket is led by a text that they do not resemble.
     for _ in range(20):
-        variant = base[:45] + prose(rng, 8)
-        texts += [variant + prose(rng, 9), variant + prose(rng, 9)]
+        variant = base[:52] + prose(rng, 4)
+        texts += [variant + prose(rng, 6), variant + prose(rng, 6)]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = near_duplicate_classes(docs, OrderMinHash(picks=1, tables=8), block_bytes=8192).collect()
     assert {row.doc_id: row.class_id for row in found} == brute_force_classes(texts)
