@@ -108,7 +108,8 @@ def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosureP
 
     partial_counts = corpus.mapInArrow(partial(_term_counts, policy), "term long, documents long")
     frequencies = partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    terms = materialize(frequencies.join(pairs.select("term").distinct(), "term", "left_semi"))
+    # Spark would move a semi-join below the sum, and so match every slice's counts instead of the totals.
+    terms = materialize(frequencies.join(pairs.select("term").distinct(), "term"))
 
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
