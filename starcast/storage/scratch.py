@@ -42,11 +42,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it, in ``spark`` if given."""
     spark = spark or rows.sparkSession
     path = _new_table_path(spark)
-    _writer(rows).parquet(path)
+    _writer(rows).parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = [path]
     return stored
