@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import struct
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,9 +16,7 @@ from starcast.llm.words import offsets_of, slices, split_words
 
 TOKEN = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-# A task forgets the words that it has tokenized when there are more than this many, about 100 MB.
-MAX_CACHED_WORDS = 700_000
-WORDS_PER_CALL = 2000
+END_OF_LATIN = 0x250
 
 
 def token_pieces(
@@ -28,7 +27,8 @@ def token_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
     ``ids``, as little-endian unsigned 32-bit integers. ``tokenizer_path`` names a JSON file of the
     ``tokenizers`` library on this machine. With ``word_wise`` each distinct word is tokenized only
-    once per task, which is several times faster, and exact for tokenizers that drop white space.
+    once per batch, which is several times faster. That is exact for tokenizers that drop white space
+    and part letters from punctuation, and wrong for others.
 
     A null or empty text is one piece that holds only ``end_id``. Repeated rows and null ids each
     give their own pieces, and an empty table gives none.
@@ -37,42 +37,69 @@ def token_pieces(
     ending = np.array([end_id], TOKEN).tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition))
-        encode = encoder.by_word if word_wise else encoder.by_text
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            yield _cut(part["doc_id"], [ids + ending for ids in encode(part["text"])], capacity)
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        encode = _WordEncoder(tokenizer).encode if word_wise else partial(_encode_texts, tokenizer)
+        for batch in filter(len, batches):
+            parts = [batch[rows] for rows in slices(batch["text"])]
+            for part, encoded in zip(parts, encode([part["text"] for part in parts]), strict=True):
+                yield _cut(part["doc_id"], [ids + ending for ids in encoded], capacity)
 
     return docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text")).mapInArrow(tokenize, PIECE_SCHEMA)
 
 
-class _Encoder:
-    """Gives the token ids of each text of a batch as bytes."""
+def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+
+
+def _encode_texts(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[list[bytes]]:
+    for texts in parts:
+        yield [_encode_text(tokenizer, text) for text in texts.to_pylist()]
+
+
+class _WordEncoder:
+    """Assembles the ids of texts from those of their distinct words.
+
+    Normalising and splitting a word costs more than merging its symbols. So for a word of Latin
+    letters, which the tokenizer treats one by one, the outcome of those steps comes from a table.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
-
-    def by_text(self, texts: pa.Array) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-
-    def by_word(self, texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
-        for new_words in batched([word for word in vocabulary if word not in self._known], WORDS_PER_CALL):
-            self._learn(new_words)
-        ids = pa.array([self._known[word] for word in vocabulary], pa.binary()).take(words.codes)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        bounds = offsets_of(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))) * TOKEN.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist())), strict=True))
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._spelling: dict[int, str] = {}
+        for letter in filter(str.isalpha, map(chr, range(END_OF_LATIN))):
+            single, doubled = self._prepared(letter), self._prepared(letter * 2)
+            if len(single) == 1 and doubled == [single[0] * 2]:
+                self._spelling[ord(letter)] = single[0]
+        self._letters = f"[{''.join(map(chr, self._spelling))}]+"
+
+    def encode(self, parts: list[pa.Array]) -> Iterator[list[bytes]]:
+        split = [split_words(texts) for texts in parts]
+        merged = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+        ids_of_word = self._encode_words(merged.dictionary)
+        for words, start in zip(split, offsets_of([len(words.vocabulary) for words in split])):
+            ids = ids_of_word.take(merged.indices[start : start + len(words.vocabulary)]).take(words.codes)
+            yield pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Return each word's ids as bytes; a closing comma or full stop is tokenized apart."""
+        pieces = split_words(pc.replace_substring_regex(words, f"^({self._letters})([.,])$", r"\1 \2"))
+        is_plain = pc.match_substring_regex(pieces.vocabulary, f"^{self._letters}$")
+        encoded = (
+            self._encode_plain(piece) if plain else _encode_text(self._tokenizer, piece)
+            for piece, plain in zip(np.asarray(pieces.vocabulary), np.asarray(is_plain), strict=True)
+        )
+        ids = pa.array(encoded, pa.binary()).take(pieces.codes)
+        return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
+
+    def _encode_plain(self, word: str) -> bytes:
+        tokens = self._merge(word.translate(self._spelling))
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+
+    def _prepared(self, text: str) -> list[str]:
+        normalised = self._tokenizer.normalizer.normalize_str(text) if self._tokenizer.normalizer else text
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
 
 def _cut(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:

@@ -67,7 +67,7 @@ def test_a_piece_that_cannot_fit_is_refused():
 @pytest.mark.parametrize(("name", "word_wise"), [(jobs.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_round_trip_through_sequences(spark, name, word_wise):
     rng = random.Random(3)
-    awkward = ["ΟΔΟΣ", "İ", "é", "́", "it's", "'", "s", "<|endoftext|>", "😀", "12"]
+    awkward = ["ΟΔΟΣ", "İ", "é", "́", "it's", "'", "s", "<|endoftext|>", "😀", "12", *"ÄßǅſŉÑ×.,"]
     awkward += " \t\n\x0b\x1c\x85  \0"
     rows = [(number, "".join(rng.choices(awkward, k=rng.randrange(40)))) for number in range(150)]
     rows += [(200, None), (201, ""), (None, "no id"), (202, "a " * 63), (203, "a " * 64), *[(204, "the same")] * 300]
