@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcast.llm.corpus import DOCUMENT_COLUMNS, text_or_empty
 from starcast.llm.logistic import Linear, fit_calibrated, log_odds_of
 from starcast.llm.quality_views import VIEWS, document_views, view_matrices
-from starcast.operators.ranking import top_per_group
+from starcast.llm.sampling import first_of_few_groups, sample_by_id
 from starcast.storage.scratch import discard, materialize
 
 # The ridge penalty of each of the views.
@@ -114,9 +114,11 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
 def _label_sample(described: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
     """Store ``doc_id`` and ``label`` of at most ``max_labels`` documents, which is small enough to broadcast."""
     votes = labels.groupBy("doc_id").agg(F.avg((F.col("quality").cast("double") > 0).cast("int")).alias("share"))
-    usable = votes.where("share IN (0, 1)").join(described.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = usable.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id")).limit(settings.max_labels)
-    return materialize(drawn.selectExpr("doc_id", "share = 1 AS label"))
+    agreed = votes.where("share IN (0, 1)").selectExpr("doc_id", "share = 1 AS label")
+    usable = materialize(agreed.join(described.select("doc_id").distinct(), "doc_id"))
+    sample = materialize(sample_by_id(usable, "doc_id", settings.max_labels, settings.seed))
+    discard(usable)
+    return sample
 
 
 def _examples(rows: DataFrame, limit: int) -> pa.Table:
@@ -129,7 +131,7 @@ def _exchange(
     """Extend each view's examples by a fresh draw of the other view's confident labels."""
     confident = model.confident_labels(pool, settings.confidence)
     order = [F.xxhash64(F.lit(number), "lot"), "views"]
-    drawn = top_per_group(confident, "teacher", order, settings.per_exchange).toArrow().sort_by("place")
+    drawn = first_of_few_groups(confident, "teacher", order, settings.per_exchange).toArrow().sort_by("place")
     extended = []
     for student, known in enumerate(lessons):
         offered = drawn.filter(drawn["teacher"].to_numpy() != student).select(known.column_names)

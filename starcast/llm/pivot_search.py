@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.sampling import sample_by_id
 from starcast.llm.tiles import BLOCK_ROWS, as_matrix, best_rows, search_tiles, usable_vectors
 from starcast.storage.scratch import discard, materialize
 
@@ -42,7 +43,7 @@ class PivotIndex(NamedTuple):
         early a search stops, never what it finds.
         """
         usable = materialize(usable_vectors(vectors, "long"))
-        sample = usable.orderBy(F.xxhash64("vec_id")).limit(sample_rows).collect()
+        sample = sample_by_id(usable, "vec_id", sample_rows).collect()
         pivots = _farthest_first([row.embedding for row in sample] or [[]], n_pivots)
         index = cls(pivots, materialize(_with_distances(usable, pivots)))
         discard(usable)
