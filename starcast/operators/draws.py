@@ -223,24 +223,24 @@ def _narrow(rows: DataFrame, position: str, windows: Mapping[int, _Window]) -> d
 
 
 def _find_boundaries(rows: DataFrame, seed: int, windows: Mapping[int, _Window]) -> dict[int, _Boundary]:
-    """Put the distinct rows of each narrow window in their full order, and find the last one drawn."""
+    """Put the rows of each narrow window in their full order, and find the last one drawn."""
     position = _position_column(seed)
     identity = f"md5(to_json(struct({', '.join(f'`{name}`' for name in rows.columns)})))"
-    distinct = _inside(rows, position, windows).groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    described = distinct.withColumns({"_digest": seeded_digest(seed), "_identity": F.expr(identity)})
+    added = {"_digest": seeded_digest(seed), "_identity": F.expr(identity)}
+    described = _inside(rows, position, windows).withColumns(added)
     order = ["_digest", "rating", *rows.columns]
     ordered = sorted(described.collect(), key=lambda row: [(row[name] is not None, row[name]) for name in order])
 
     boundaries = {}
     for number, candidates in _grouped(ordered, lambda row: row.stratum).items():
-        totals = list(accumulate(row["_copies"] for row in candidates))
-        index = bisect_left(totals, windows[number].wanted)
-        last, copies_left = candidates[index], totals[index] - windows[number].wanted
+        drawn, left = candidates[: windows[number].wanted], candidates[windows[number].wanted :]
+        last = drawn[-1]
         is_drawn = f"{position} <= {last[position]}"
-        if tied := [literal(row["_identity"]) for row in candidates[index + 1 :] if row[position] == last[position]]:
-            is_drawn += f" AND ({position} < {last[position]} OR {identity} NOT IN ({', '.join(tied)}))"
+        if tied := {row["_identity"] for row in left if row[position] == last[position]} - {last["_identity"]}:
+            is_drawn += f" AND ({position} < {last[position]} OR {identity} NOT IN ({', '.join(map(literal, tied))}))"
         is_last = f"{position} = {last[position]} AND {identity} = {literal(last['_identity'])}"
-        boundaries[number] = _Boundary(is_drawn, is_last, last["_copies"] - copies_left, copies_left)
+        copies = (sum(row["_identity"] == last["_identity"] for row in side) for side in (drawn, left))
+        boundaries[number] = _Boundary(is_drawn, is_last, *copies)
     return boundaries
 
 
