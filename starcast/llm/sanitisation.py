@@ -46,7 +46,7 @@ class DisclosurePolicy:
     """
 
     threshold: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     window: int = 50
     stem_length: int = 3
 

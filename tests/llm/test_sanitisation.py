@@ -60,6 +60,7 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     odd = {
         (200, None): None,
         (201, ""): "",
+        (201, "a@b.c"): "[EMAIL]",
         (None, "Onlyonce +1 (555) 010-0199"): "Onlyonce [PHONE]",
         (202, "+3056 9309 0259 04 overlaps"): "[PHONE] overlaps",
         (203, f"{long} 10.0.0.1"): f"{long} [IP]",
