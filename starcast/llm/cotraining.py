@@ -81,8 +81,10 @@ class QualityModel(NamedTuple):
     def confident_labels(self, pool: DataFrame, confidence: float) -> DataFrame:
         """Add a ``teacher`` view and its ``label`` to the rows on which it is confident and not outvoted."""
         scored = pool.withColumn("odds", self._log_odds(F.col("views")))
-        opinions = scored.select("*", F.posexplode("odds").alias("teacher", "opinion"))
-        is_sure = (F.abs("opinion") >= log_odds_of(confidence)) & (F.col("opinion") * self._combined("odds") > 0)
+        # The test below must not mention the odds themselves, or Spark would score every row twice.
+        sides = (F.lit(0), F.col("odds")[0], self._combined("odds"), F.lit(1), F.col("odds")[1], self._combined("odds"))
+        opinions = scored.select(*pool.columns, F.stack(F.lit(2), *sides).alias("teacher", "opinion", "combined"))
+        is_sure = (F.abs("opinion") >= log_odds_of(confidence)) & (F.col("opinion") * F.col("combined") > 0)
         return opinions.where(is_sure).select(*pool.columns, "teacher", (F.col("opinion") > 0).alias("label"))
 
 

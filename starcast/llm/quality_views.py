@@ -40,9 +40,11 @@ def document_views() -> Column:
     The metadata view knows the source, the language, the size and the line layout, but no wording.
     """
 
-    @F.arrow_udf("binary")
-    def content(texts: pa.Array) -> pa.Array:
-        return pa.array((row.astype(np.float16).tobytes() for row in _content_features(texts)), pa.binary())
+    # With the whole struct from one function, a function of that struct shares its Python worker.
+    @F.arrow_udf("content binary, metadata array<int>")
+    def views(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        content = pa.array((row.astype(np.float16).tobytes() for row in _content_features(texts)), pa.binary())
+        return pa.StructArray.from_arrays([content, metadata], VIEWS)
 
     def magnitude(number: Column) -> Column:
         return F.floor(F.log2(number + 1))
@@ -57,7 +59,7 @@ def document_views() -> Column:
         "line length": magnitude(F.octet_length(text) / lines),
     }
     buckets = (F.pmod(F.hash(F.lit(name), fact), F.lit(METADATA_BUCKETS)) for name, fact in facts.items())
-    return F.struct(content(text).alias("content"), F.array(*buckets).alias("metadata"))
+    return views(text, F.array(*buckets))
 
 
 def view_matrices(views: pa.StructArray) -> list[np.ndarray]:

@@ -46,7 +46,9 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``SLICE_BYTES``."""
+    """Cut a batch into runs of whole texts of about ``SLICE_BYTES``, then give back the memory that they freed."""
     part = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // SLICE_BYTES
     starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*starts, len(texts)]))
+    for start, end in pairwise([*starts, len(texts)]):
+        yield slice(start, end)
+    pa.default_memory_pool().release_unused()

@@ -6,7 +6,9 @@ import pytest
 from starcast.llm.corpus import read_corpus_table
 from starcast.llm.cotraining import CoTraining, co_train
 from starcast.llm.logistic import fit_calibrated, probability
-from tests.frames import frame
+from starcast.llm.quality_views import document_views
+from starcast.storage.scratch import materialize
+from tests.frames import frame, physical_plan
 from tests.llm.samples import DOCUMENT_SCHEMA, documents, prose, with_clashing_columns
 
 LABEL_SCHEMA = "doc_id bigint, quality int"
@@ -21,6 +23,10 @@ def test_held_out_accuracy(spark, medium_dir):
     assert np.mean((held_out.score - held_out.quality) ** 2) < 0.02
     assert min(model.pseudo_labels) > 0
 
+    pool = materialize(docs.select(document_views().alias("views")))
+    for scored in (model.score(docs).where("keep").select("doc_id"), model.confident_labels(pool, 0.9)):
+        assert physical_plan(scored).count("ArrowEvalPython") == 1
+
 
 def test_the_metadata_view_teaches_a_kind_of_junk_that_no_label_shows(spark):
     rng = random.Random(13)
