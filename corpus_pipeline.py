@@ -13,6 +13,7 @@ from starcast.llm import jobs
 from starcast.llm.corpus import DOCUMENT_COLUMNS, read_corpus_table
 from starcast.llm.cotraining import co_train
 from starcast.llm.near_duplicates import drop_near_duplicates
+from starcast.llm.packing import pack_pieces
 from starcast.llm.sanitisation import sanitise
 from starcast.storage.scratch import discard, frees_scratch, materialize
 
@@ -45,8 +46,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 @frees_scratch
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a training sequence."""
-    return jobs.packing_manifest(docs)
+    """Place every piece of every row, repeats included, in a training sequence, with its token ``ids``."""
+    packed = pack_pieces(jobs.production_pieces(docs), jobs.SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [

@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences; per piece, its place and a checksum of its token ids."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = production_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 @frees_scratch
@@ -104,14 +105,14 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_BUDGET_SHARE, MAX_EPOCHS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``, keeping ``ids_crc32`` in place of the ids.
+def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Cut ``docs`` into pieces of at most ``SEQUENCE_TOKENS``, with their ``ids`` and the checksum ``ids_crc32``.
 
     The tokenizer is looked for in ``tokenizer_dir``, or else in ``$TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_wise=True)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _queries(vectors: DataFrame) -> DataFrame:

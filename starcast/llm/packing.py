@@ -33,7 +33,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     """
     # Hashing a row's position rather than its content also spreads any number of identical rows.
     lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), lot))
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), lot)
+    stored = materialize(rows, compression="zstd")
     n_shards = max(math.ceil(stored.count() / shard_pieces), 1)
 
     def pack_shard(shard: pa.Table) -> pa.Table:

@@ -52,5 +52,5 @@ def test_each_stage_copes_with_odd_rows(spark, data_dir, name, n_rows):
 
 def test_an_empty_corpus_runs_through(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir)
-    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert result.count() == 0
