@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.llm.urls import canonical_url
 from starcast.operators.ranking import with_running_total
 from starcast.operators.skew import salt_for
-from starcast.storage.scratch import discard, materialize
+from starcast.storage.scratch import materialize
 
 # The fields that a 304 may refresh (RFC 9110, 15.4.5). None describes the stored bytes or a connection.
 REFRESHED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -35,25 +35,23 @@ def resolve_revisits(records: DataFrame, refreshed_headers: Sequence[str] = REFR
     - ``unverified``: the two have no validator in common.
     - ``no_response``: no full response is strictly earlier, or the revisit has no URL or time.
 
-    Of responses at the same instant, the greatest record id wins. Repeated records count once, null
-    ids are allowed, and null headers are empty. A table without revisits gives no rows.
+    Of responses at the same instant, the greatest record id wins. Every revisit gives one row, also
+    if it is repeated or has a null id. Null headers are empty, and no revisits give no rows.
     """
-    identity = F.struct("record_id", "record_type", "url", F.unix_micros("captured_at"), "status", "headers")
     relevant = records.where(f"({_IS_FULL}) OR ({_IS_REVISIT})").select(
-        F.unhex(F.md5(F.to_json(identity))).alias("key"),
+        F.monotonically_increasing_id().alias("row"),
         F.expr(f"({_IS_FULL}) IS TRUE").alias("is_full"),
+        canonical_url(F.col("url")).alias("resource"),
         *("record_id", "url", "captured_at", "status", "payload"),
         F.coalesce("headers", F.array()).alias("headers"),
     )
-    # Of a response, only what places it in time is needed until the last join.
-    revisit = F.when(~F.col("is_full"), F.struct("record_id", "url", "captured_at", "headers")).alias("revisit")
-    resource = canonical_url(F.col("url")).alias("resource")
-    captures = materialize(relevant.select("key", "is_full", resource, "captured_at", "record_id", revisit))
-    revisits = captures.where("NOT is_full").select("key", "revisit").dropDuplicates(["key"])
-    matched = materialize(revisits.join(_latest_earlier_responses(captures), "key", "left"))
-    discard(captures)
-
-    joined = _attach_responses(matched, relevant.where("is_full")).withColumn("outcome", _outcome())
+    # The archives are read once. Until the last join, every scan of this table skips the bodies.
+    captures = materialize(relevant, compression="zstd")
+    revisit = F.struct("record_id", "url", "captured_at", "headers").alias("revisit")
+    revisits = captures.where("NOT is_full").select("row", revisit)
+    matched = materialize(revisits.join(_latest_earlier_responses(captures), "row", "left"))
+
+    joined = _attach_responses(matched, captures.where("is_full")).withColumn("outcome", _outcome())
     content = {"status": F.col("status"), "headers": _merged_headers(refreshed_headers), "payload": F.col("payload")}
     return joined.select(
         *("revisit.record_id", "revisit.url", "revisit.captured_at", "outcome"),
@@ -64,24 +62,24 @@ def resolve_revisits(records: DataFrame, refreshed_headers: Sequence[str] = REFR
 
 
 def _latest_earlier_responses(captures: DataFrame) -> DataFrame:
-    """The as-of join: return the ``key`` of each revisit that has an earlier response, and its ``response_key``.
+    """The as-of join: return the ``row`` of each revisit that has an earlier response, and its ``response_row``.
 
     All captures are range-sorted by URL and time, which splits even one URL over many tasks. The
     number of responses up to a revisit is then the serial number of the response that it refers to.
     """
-    order = ["resource", "captured_at", "is_full", "record_id", "key"]
-    timeline = captures.select(*order).dropna(subset=["resource", "captured_at"]).distinct()
-    numbered = with_running_total(timeline, order, F.col("is_full").cast("long"), "serial")
-    responses = numbered.where("is_full").selectExpr("serial", "resource", "key AS response_key")
-    return numbered.where("NOT is_full").join(responses, ["serial", "resource"]).select("key", "response_key")
+    order = ["resource", "captured_at", "is_full", "record_id", "row"]
+    timeline = captures.withColumn("record_id", F.when(F.col("is_full"), F.col("record_id"))).select(*order)
+    placed = timeline.dropna(subset=["resource", "captured_at"])
+    numbered = with_running_total(placed, order, F.col("is_full").cast("long"), "serial")
+    responses = numbered.where("is_full").selectExpr("serial", "resource", "row AS response_row")
+    return numbered.where("NOT is_full").join(responses, ["serial", "resource"]).select("row", "response_row")
 
 
 def _attach_responses(matched: DataFrame, responses: DataFrame) -> DataFrame:
     """Shuffle the bodies once, copying a much revisited one to each of the tasks that share its revisits."""
-    salt = salt_for(matched, "response_key", "key")
-    keys = ["response_key", "salt"]
-    copies = responses.withColumnRenamed("key", "response_key").withColumn("salt", F.explode(salt.all_of_key))
-    return matched.withColumn("salt", salt.of_row).join(copies.dropDuplicates(keys), keys, "left")
+    salt = salt_for(matched, "response_row", "row")
+    copies = responses.withColumnRenamed("row", "response_row").withColumn("salt", F.explode(salt.all_of_key))
+    return matched.withColumn("salt", salt.of_row).join(copies.hint("merge"), ["response_row", "salt"], "left")
 
 
 def _header(headers: str, name: str) -> Column:
@@ -94,7 +92,7 @@ def _outcome() -> Column:
     new_date, old_date = (_header(side, "last-modified") for side in sides)
     agree = F.coalesce(new_tag == old_tag, new_date == old_date)
     checked = F.when(agree, "resolved").when(~agree, "changed").otherwise("unverified")
-    return F.when(F.isnull("response_key"), "no_response").otherwise(checked)
+    return F.when(F.isnull("response_row"), "no_response").otherwise(checked)
 
 
 def _merged_headers(refreshed_headers: Sequence[str]) -> Column:

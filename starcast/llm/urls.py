@@ -28,7 +28,12 @@ def canonical_url(url: Column) -> Column:
     empty segments, tracking parameters and the fragment. The host is put in lower case, percent
     escapes are normalised, and the remaining parameters are sorted.
     """
-    scheme, authority, path, query = (F.regexp_extract(F.trim(url), _PARTS, group) for group in (1, 2, 3, 4))
+    parts = F.array(*(F.regexp_extract(F.trim(url), _PARTS, group) for group in (1, 2, 3, 4)))
+    # Passing the parts through a lambda makes Spark extract them once, however often they are used.
+    return F.transform(F.array(parts), lambda part: _canonical(part[0], part[1], part[2], part[3]))[0]
+
+
+def _canonical(scheme: Column, authority: Column, path: Column, query: Column) -> Column:
     prefix = F.when(F.lower(scheme).isin("", "http", "https"), "").otherwise(F.concat(F.lower(scheme), F.lit("://")))
     host = F.regexp_replace(F.lower(authority), r"^www\.|\.?(:(80|443)?)?$", "")
     return F.concat(prefix, F.nullif(host, F.lit("")), _resolved_path(path), _sorted_query(query))
@@ -49,13 +54,15 @@ def _resolved_path(path: Column) -> Column:
         )
 
     segments = F.reverse(F.split(_normalise_escapes(path), "/"))
-    return F.regexp_replace(F.aggregate(segments, state(F.lit(0), F.lit("")), prepend).kept, "^$", "/")
+    rebuilt = F.regexp_replace(F.aggregate(segments, state(F.lit(0), F.lit("")), prepend).kept, "^$", "/")
+    return F.when(path.rlike("%|/[./]"), rebuilt).otherwise(F.concat(F.lit("/"), F.btrim(path, F.lit("/"))))
 
 
 def _sorted_query(query: Column) -> Column:
     parameters = F.split(_normalise_escapes(query), "&")
     meaningful = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER))
-    return F.regexp_replace(F.array_join(F.sort_array(meaningful), "&"), r"(?s)^(?=.)", "?")
+    joined = F.regexp_replace(F.array_join(F.sort_array(meaningful), "&"), r"(?s)^(?=.)", "?")
+    return F.when(query == "", "").otherwise(joined)
 
 
 def _normalise_escapes(text: Column) -> Column:
@@ -67,4 +74,5 @@ def _normalise_escapes(text: Column) -> Column:
             .otherwise(piece)
         )
 
-    return F.array_join(F.transform(F.split(text, "(?=%)"), normalise), "")
+    normalised = F.array_join(F.transform(F.split(text, "(?=%)"), normalise), "")
+    return F.when(text.contains("%"), normalised).otherwise(text)

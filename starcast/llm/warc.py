@@ -5,12 +5,15 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import takewhile
 from typing import BinaryIO
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+
+from starcast.llm.words import offsets_of
 
 BATCH_BYTES = 8 * 2**20
 BATCH_RECORDS = 10_000
@@ -23,18 +26,16 @@ WARC_FIELDS = {
     "captured_at": "warc-date",
     "profile": "warc-profile",
 }
-RECORD_SCHEMA = pa.schema(
-    [
-        *((column, pa.string()) for column in WARC_FIELDS),
-        ("truncated", pa.bool_()),
-        ("status", pa.int32()),
-        ("headers", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))),
-        ("payload", pa.binary()),
-    ]
+# A record as it is cut from the stream, with its two header blocks still as text.
+_FRAMED = pa.struct(
+    {"fields": pa.string(), "is_cut": pa.bool_(), "status": pa.int32(), "head": pa.string(), "payload": pa.binary()}
+)
+_LENGTH = re.compile(rb"\ncontent-length: *([0-9]{1,10})\s", re.IGNORECASE)
+_HTTP_HEAD = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*((?:\n[^\r\n][^\n]*)*+)\n?\r?\n?")
+_RECORD_SCHEMA = (
+    f"{' string, '.join(WARC_FIELDS)} string, truncated boolean, status int, "
+    "headers array<struct<name: string, value: string>>, payload binary"
 )
-_STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})[^\n]*")
-_BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
-_FOLD = re.compile(r"\r?\n[ \t]+")
 
 
 def read_records(archives: DataFrame) -> DataFrame:
@@ -52,46 +53,58 @@ def read_records(archives: DataFrame) -> DataFrame:
         pending, size = [], 0
         for record in (record for content in contents for record in _records(content)):
             pending.append(record)
-            size += len(record["payload"])
+            size += len(record[-1])
             if size >= BATCH_BYTES or len(pending) >= BATCH_RECORDS:
-                yield pa.RecordBatch.from_pylist(pending, RECORD_SCHEMA)
+                yield _parse_headers(pa.array(pending, _FRAMED))
                 pending, size = [], 0
-        yield pa.RecordBatch.from_pylist(pending, RECORD_SCHEMA)
+        yield _parse_headers(pa.array(pending, _FRAMED))
 
-    records = archives.select("content").mapInArrow(split, from_arrow_schema(RECORD_SCHEMA))
+    records = archives.select("content").mapInArrow(split, _RECORD_SCHEMA)
     return records.withColumns(
         {"url": F.btrim("url", F.lit("<>")), "captured_at": F.col("captured_at").try_cast("timestamp")}
     )
 
 
-def _records(content: bytes) -> Iterator[dict]:
+def _records(content: bytes) -> Iterator[tuple]:
     stream = gzip.open(io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
     try:
         for line in stream:
             if line.startswith(b"WARC/"):
-                yield _read_record(stream)
+                yield _frame_record(stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield {"record_type": "unreadable", "truncated": True, "headers": [], "payload": b""}
+        yield "WARC-Type: unreadable", True, None, "", b""
 
 
-def _read_record(stream: BinaryIO) -> dict:
-    lines = []
-    while (line := stream.readline()).strip():
-        lines.append(line)
-    fields = dict(_header_fields(b"".join(lines).decode(errors="replace")))
-    declared = fields.get("content-length", "")
-    length = int(declared) if declared.isdecimal() and len(declared) <= 10 else None
+def _frame_record(stream: BinaryIO) -> tuple:
+    """Read the rest of a record, as the fields of ``_FRAMED``."""
+    fields = b"".join([b"\n", *takewhile(bytes.strip, stream)])
+    length = int(declared[1]) if (declared := _LENGTH.search(fields)) else None
     block = stream.read(length or 0)
+    http = _HTTP_HEAD.match(block)
+    message = (int(http[1]), http[2].decode("latin-1"), block[http.end() :]) if http else (None, "", block)
+    return fields.decode(errors="replace"), len(block) != length, *message
 
-    record = {column: fields.get(name) for column, name in WARC_FIELDS.items()}
-    record |= {"truncated": len(block) != length or "warc-truncated" in fields, "headers": [], "payload": block}
-    if status := _STATUS_LINE.match(block):
-        gap = _BLANK_LINE.search(block, status.end())
-        headers = _header_fields(block[status.end() : gap.start()].decode("latin-1"))
-        record |= {"status": int(status[1]), "headers": headers, "payload": block[gap.end() :]}
-    return record
+
+def _parse_headers(framed: pa.StructArray) -> pa.RecordBatch:
+    fields = _header_fields(framed.field("fields"))
+    by_name = pa.MapArray.from_arrays(fields.offsets, *fields.values.flatten())
+    is_marked = pc.map_lookup(by_name, "warc-truncated", "first").is_valid()
+    return pa.record_batch(
+        {
+            **{column: pc.map_lookup(by_name, name, "first") for column, name in WARC_FIELDS.items()},
+            "truncated": pc.or_(framed.field("is_cut"), is_marked),
+            "status": framed.field("status"),
+            "headers": _header_fields(framed.field("head")),
+            "payload": framed.field("payload"),
+        }
+    )
 
 
-def _header_fields(text: str) -> list[tuple[str, str]]:
-    lines = (line.partition(":") for line in _FOLD.sub(" ", text).split("\n"))
-    return [(name.strip().lower(), value.strip()) for name, colon, value in lines if colon]
+def _header_fields(blocks: pa.Array) -> pa.ListArray:
+    """Split header blocks into lower-case names and values, joining folded lines."""
+    lines = pc.split_pattern(pc.replace_substring_regex(blocks, r"\r?\n[ \t]+", " "), "\n")
+    parts = pc.split_pattern(lines.flatten(), ":", max_splits=1)
+    is_field = parts.value_lengths().to_numpy() == 2
+    names, values = (pc.ascii_trim_whitespace(pc.list_element(parts.filter(is_field), side)) for side in (0, 1))
+    entries = pa.StructArray.from_arrays([pc.ascii_lower(names), values], ["name", "value"])
+    return pa.ListArray.from_arrays(offsets_of(is_field)[lines.offsets.to_numpy()], entries)
