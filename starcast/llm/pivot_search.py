@@ -25,7 +25,9 @@ PIVOT_SAMPLE_ROWS = 1000
 # Candidates are evaluated in steps that start at this size and double.
 FIRST_STEP = 32
 # Bounds are widened by this share of the squared lengths involved, far more than rounding can take.
-ROUNDING_SLACK = 1e-10
+ROUNDING_SLACK = 1e-5
+# Doubles hold every integer up to twice this.
+EXACT_IN_DOUBLES = 2**52
 MAX_SCORE = 2**63 - 1
 
 
@@ -66,8 +68,9 @@ class PivotBlock:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
-        self._by_pivot = np.ascontiguousarray(distances.T)
-        self._squares = np.square(vectors, dtype=np.float64).sum(axis=1)
+        self._by_pivot = np.ascontiguousarray(distances.T, np.float32)
+        self._doubles = vectors.astype(np.float64)
+        self._squares = np.square(self._doubles).sum(axis=1)
         self.evaluated = 0
 
     def best(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> list[tuple[int, int]]:
@@ -76,12 +79,12 @@ class PivotBlock:
         bounds = self._score_bounds(square, distances)
         waiting = np.argsort(-bounds)
         waiting = waiting[self._ids[waiting] != query_id]
-        may_overflow = np.sqrt(square * self._squares.max()) > MAX_SCORE / 2
+        is_huge = np.sqrt(square * self._squares.max()) > EXACT_IN_DOUBLES
 
         scores, ids, step = np.empty(0, np.int64), np.empty(0, np.int64), max(FIRST_STEP, k)
         while len(waiting) and (len(scores) < k or bounds[waiting[0]] >= scores[-1]):
             rows, waiting, step = waiting[:step], waiting[step:], 2 * step
-            products = self._products(rows, query, may_overflow)
+            products = self._products(rows, query, is_huge)
             contenders = products >= (scores[-1] if len(scores) == k else -MAX_SCORE)
             scores, ids = np.append(scores, products[contenders]), np.append(ids, self._ids[rows[contenders]])
             kept = best_rows(scores, ids, k)
@@ -89,18 +92,17 @@ class PivotBlock:
         return list(zip(scores.tolist(), ids.tolist(), strict=True))
 
     def _score_bounds(self, square: float, distances: np.ndarray) -> np.ndarray:
-        nearest = np.zeros(len(self._ids))
-        for to_candidates, to_query in zip(self._by_pivot, distances, strict=True):
-            np.maximum(nearest, np.abs(to_candidates - to_query), out=nearest)
+        gaps = self._by_pivot - distances.astype(np.float32)[:, None]
+        nearest = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
         squares = square + self._squares
         return (squares - nearest**2) / 2 + ROUNDING_SLACK * (squares + distances.max() ** 2)
 
-    def _products(self, rows: np.ndarray, query: np.ndarray, may_overflow: bool) -> np.ndarray:
+    def _products(self, rows: np.ndarray, query: np.ndarray, is_huge: bool) -> np.ndarray:
         self.evaluated += len(rows)
-        if may_overflow:
+        if is_huge:
             unbounded = self._vectors[rows].astype(object) @ query.astype(object)
             return np.clip(unbounded, -MAX_SCORE, MAX_SCORE).astype(np.int64)
-        return self._vectors[rows] @ query
+        return np.einsum("ij,j", self._doubles.take(rows, axis=0), query.astype(np.float64)).astype(np.int64)
 
 
 def _search_tile(query_block: pa.Table, candidate_block: pa.Table, k: int) -> Iterator[list[tuple[int, int]]]:
