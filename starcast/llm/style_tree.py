@@ -12,14 +12,16 @@ Both use logarithms to the base m, the number of pages with the node, and both e
 1 - mean(log(pages with the same layout or block)) / log(m). ``pruning`` then cuts each page's branches.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starcast.llm.corpus import text_or_empty
 from starcast.llm.dom import FLOW_TAGS, Page, parse_page
@@ -29,6 +31,7 @@ from starcast.storage.scratch import discard, materialize
 
 MIN_PAGES = 3
 THRESHOLD = 0.5
+PAGES_PER_STEP = 200
 
 # A feature is a layout of children, with 0 characters, or a text block. Its hash matters only within its node.
 _SIGHTING = pa.struct([("node", pa.int64()), ("feature", pa.int32()), ("chars", pa.int32())])
@@ -50,26 +53,18 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, min_pages:
     are each a site of their own. Copies of a page count once in its site's tree, but every row gets
     its result, also with a null id. An empty table gives no rows.
     """
-    inputs = url_host(text_or_empty("url")), text_or_empty("html")
-    observe = F.arrow_udf(_observe, from_arrow_type(_OBSERVED))
-    observed = pages.select(observe(*inputs).alias("seen")).select("seen.*")
+    host, source = url_host(text_or_empty("url")).alias("host"), text_or_empty("html").alias("html")
+    inputs = pages.select("page_id", "url", host, source)
+    observed = inputs.select("host", "html").mapInArrow(_observe, from_arrow_type(_OBSERVED))
     distinct = materialize(observed.dropDuplicates(["fingerprint"]))
     importance = _importance_by_template(distinct, min_pages)
     discard(distinct)
 
-    @F.arrow_udf("string")
-    def prune(parsed: pa.Array, known: pa.Array) -> pa.Array:
-        def text(row: dict, scores: list[dict] | None) -> str:
-            by_node = {score["node"]: (score["presentation"], score["content"]) for score in scores or ()}
-            return main_text(Page(**row["page"]), [by_node.get(node, (1.0, 1.0)) for node in row["nodes"]], threshold)
-
-        texts = (text(row.as_py(), scores.as_py()) for row, scores in zip(parsed, known, strict=True))
-        return pa.array(texts, pa.string())
-
-    parse = F.arrow_udf(_parse, from_arrow_type(_PARSED))
-    parsed = pages.select("page_id", "url", parse(*inputs).alias("parsed"))
+    # Parsing again costs less than storing every page's text until the trees are known.
+    names = inputs.select("page_id", "url").schema.fields
+    parsed = inputs.mapInArrow(_parse, StructType([*names, StructField("parsed", from_arrow_type(_PARSED))]))
     judged = parsed.join(importance, F.col("parsed.template") == F.col("template"), "left")
-    return judged.select("page_id", "url", prune("parsed", "scores").alias("text"))
+    return judged.mapInArrow(partial(_prune, threshold), StructType([*names, StructField("text", StringType())]))
 
 
 def node_importance(observed: DataFrame, min_pages: int) -> DataFrame:
@@ -99,36 +94,73 @@ def _importance_by_template(observed: DataFrame, min_pages: int) -> DataFrame:
     return by_template
 
 
-def _placed_pages(hosts: pa.Array, sources: pa.Array) -> Iterator[tuple[int, list[int], Page]]:
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches short, because a parsed page takes many times the memory of its HTML."""
+    return (batch.slice(start, PAGES_PER_STEP) for batch in batches for start in range(0, len(batch), PAGES_PER_STEP))
+
+
+def _placed_pages(pages: pa.RecordBatch) -> Iterator[tuple[int, list[int], Page]]:
     """Parse pages, and yield for each its template, the node of each element, and the page."""
-    for host, source in zip(hosts.to_pylist(), map(str, sources), strict=True):
+    for host, source in zip(pages["host"].to_pylist(), pages["html"].to_pylist(), strict=True):
         page = parse_page(source)
-        nodes, siblings = [_hash(host or source)], Counter()
-        for parent, tag, style in zip(page.parents[1:], page.tags[1:], map(_without_digits, page.styles[1:])):
-            # Alike paragraphs and list items share a node; alike containers are told apart by position.
-            siblings[parent, tag, style] += tag not in FLOW_TAGS or tag == "tr"
-            nodes.append(_hash(f"{nodes[parent]} {tag} {siblings[parent, tag, style]} {style}"))
+        nodes = _nodes(page, root=_hash(host or source))
         yield _hash(repr(sorted(set(nodes)))), nodes, page
 
 
-def _parse(hosts: pa.Array, sources: pa.Array) -> pa.Array:
-    return pa.array(list(_placed_pages(hosts, sources)), _PARSED)
-
-
-def _observe(hosts: pa.Array, sources: pa.Array) -> pa.Array:
-    rows = []
-    for template, nodes, page in _placed_pages(hosts, sources):
-        children = {node: [] for node in nodes}
-        for parent, node in zip(page.parents[1:], nodes[1:], strict=True):
-            children[nodes[parent]].append(node)
-        layouts = [(node, _hash(repr(layout)) >> 32, 0) for node, layout in children.items()]
-        blocks = {
-            (nodes[owner], _hash(_without_digits(text)) >> 32): len(text)
-            for owner, text in zip(page.owners, page.texts, strict=True)
-        }
-        fingerprint = _hash(repr((layouts, list(blocks))))
-        rows.append((fingerprint, template, layouts + [(*block, chars) for block, chars in blocks.items()]))
-    return pa.array(rows, _OBSERVED)
+def _nodes(page: Page, root: int) -> list[int]:
+    """Place each element in the site's tree.
+
+    Alike paragraphs and list items share a node. A container is known by its position in its parent's
+    row of containers, so pages that arrange a part differently are counted apart below that point.
+    """
+    labels = [f"{tag} {_without_digits(style)}" for tag, style in zip(page.tags, page.styles, strict=True)]
+    arrangements = defaultdict(list)
+    for element, (parent, tag) in enumerate(zip(page.parents[1:], page.tags[1:], strict=True), 1):
+        if tag not in FLOW_TAGS or tag == "tr":
+            arrangements[parent].append(element)
+    for containers in arrangements.values():
+        arrangement = _hash(" ".join(labels[element] for element in containers))
+        for position, element in enumerate(containers):
+            labels[element] = f"{arrangement} {position}"
+
+    nodes = [root]
+    for parent, label in zip(page.parents[1:], labels[1:], strict=True):
+        nodes.append(_hash(f"{nodes[parent]} {label}"))
+    return nodes
+
+
+def _observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _steps(batches):
+        seen = ((template, _sightings(nodes, page)) for template, nodes, page in _placed_pages(pages))
+        rows = [(_hash(repr(sightings)), template, sightings) for template, sightings in seen]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _OBSERVED))
+
+
+def _sightings(nodes: list[int], page: Page) -> list[tuple[int, int, int]]:
+    children = {node: [] for node in nodes}
+    for parent, node in zip(page.parents[1:], nodes[1:], strict=True):
+        children[nodes[parent]].append(node)
+    blocks = {
+        (nodes[owner], _hash(_without_digits(text)) >> 32): len(text)
+        for owner, text in zip(page.owners, page.texts, strict=True)
+    }
+    layouts = [(node, _hash(repr(layout)) >> 32, 0) for node, layout in children.items()]
+    return layouts + [(*block, chars) for block, chars in blocks.items()]
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pages in _steps(batches):
+        yield pages.select(["page_id", "url"]).append_column("parsed", pa.array(_placed_pages(pages), _PARSED))
+
+
+def _prune(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def text(parsed: dict, scores: list[dict] | None) -> str:
+        known = {score["node"]: (score["presentation"], score["content"]) for score in scores or ()}
+        return main_text(Page(**parsed["page"]), [known.get(node, (1.0, 1.0)) for node in parsed["nodes"]], threshold)
+
+    for pages in _steps(batches):
+        texts = map(text, pages["parsed"].to_pylist(), pages["scores"].to_pylist())
+        yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
 def _without_digits(text: str) -> bytes:
