@@ -126,10 +126,10 @@ class _Builder:
         if not inside.is_hidden:
             self._pending.append(html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             if inside.is_link:
-                self.page.link_chars[inside.owner] += len(" ".join(self._pending[-1].split()))
+                self.page.link_chars[inside.owner] += len(_single_spaced(self._pending[-1]))
 
     def end_block(self) -> None:
-        if self._pending and (text := " ".join("".join(self._pending).split())):
+        if self._pending and (text := _single_spaced("".join(self._pending))):
             self.page.owners.append(self._stack[-1].owner)
             self.page.texts.append(text)
         self._pending.clear()
@@ -149,7 +149,8 @@ class _Builder:
             return
 
         _, owner, is_hidden, is_link = self._stack[-1]
-        style, role = _describe(tag, attributes)
+        is_telling = attributes and _TELLING_ATTRIBUTE.search(attributes)
+        style, role = _describe(tag, attributes) if is_telling else ("", _ROLE_OF_TAG.get(tag, Role.PLAIN))
         if is_block:
             for column, value in zip(self.page, (owner, tag, style, role, 0, 0)):
                 column.append(value)
@@ -184,10 +185,14 @@ class _Builder:
             self._depths[self._stack.pop().tag].pop()
 
 
+def _single_spaced(text: str) -> str:
+    # The space is the only printable white space, and most blocks need no splitting into words.
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     """Return an element's style and role."""
-    found = _ATTRIBUTE.findall(attributes) if attributes and _TELLING_ATTRIBUTE.search(attributes) else ()
-    values = {name.lower(): "".join(value) for name, *value in found}
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
     phrases = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     words = {word for phrase in phrases if QUALIFIERS.isdisjoint(phrase[:-1]) for word in phrase}
@@ -208,3 +213,6 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     else:
         role = Role.PLAIN
     return f"{' '.join(sorted(values.get('class', '').split()))}#{values.get('id', '')}".removesuffix("#"), role
+
+
+_ROLE_OF_TAG = {tag: _describe(tag, "")[1] for tag in LAYOUT_TAGS | FURNITURE_TAGS}

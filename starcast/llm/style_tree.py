@@ -156,10 +156,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _prune(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def text(parsed: dict, scores: list[dict] | None) -> str:
         known = {score["node"]: (score["presentation"], score["content"]) for score in scores or ()}
-        return main_text(Page(**parsed["page"]), [known.get(node, (1.0, 1.0)) for node in parsed["nodes"]], threshold)
+        page = Page(**{name: values.tolist() for name, values in parsed["page"].items()})
+        return main_text(page, [known.get(node, (1.0, 1.0)) for node in parsed["nodes"].tolist()], threshold)
 
     for pages in _steps(batches):
-        texts = map(text, pages["parsed"].to_pylist(), pages["scores"].to_pylist())
+        texts = map(text, pages["parsed"].to_numpy(zero_copy_only=False), pages["scores"].to_pylist())
         yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
