@@ -5,24 +5,16 @@ miss it and are never shuffled. Only the possible hits go on to an exact hash jo
 which removes the false positives.
 """
 
-import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
 from starcast.llm.urls import canonical_url, url_host, url_path
 from starcast.storage.scratch import materialize, materialize_parts
 
-# A block is one cache line of eight 64-bit words, and a key sets one bit in each word of its block.
-BLOCK_WORDS = 8
-BITS_PER_URL = 12
-# 32 MB of bits. A list too long for them only sends more false positives to the exact join.
-MAX_BLOCKS = 2**19
-
 
 class Rule(NamedTuple):
     """A verdict on a host and its subdomains, for the paths that start with ``path``."""
@@ -32,28 +24,6 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-class BlockedBloomFilter(NamedTuple):
-    """A table with at most ``n_blocks`` rows, each a ``block`` number and its ``words``."""
-
-    blocks: DataFrame
-    n_blocks: int
-
-    @classmethod
-    def build(cls, keys: DataFrame, column: str, n_blocks: int) -> "BlockedBloomFilter":
-        """Set the bits of every key; each task merges its own blocks before the shuffle."""
-        block, bits = _address(column, n_blocks)
-        words = F.array(*map(F.bit_or, bits))
-        return cls(keys.groupBy(block.alias("block")).agg(words.alias("words")), n_blocks)
-
-    def probe(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``possible_hit``, which is true for every key that was put in, and for a few others."""
-        block, bits = _address(column, self.n_blocks)
-        all_set = reduce(operator.and_, (F.col("words")[word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits)))
-        joined = rows.withColumn("block", block).join(F.broadcast(self.blocks), "block", "left")
-        possible_hit = F.isnotnull("words") & F.isnotnull(column) & all_set
-        return joined.select(*rows.columns, possible_hit.alias("possible_hit"))
-
-
 def filter_urls(
     pages: DataFrame, block_list: DataFrame, rules: Sequence[Rule] = (), max_blocks: int = MAX_BLOCKS
 ) -> DataFrame:
@@ -70,8 +40,7 @@ def filter_urls(
     url = F.col("url")
     canonical = canonical_url(url).alias("canonical_url")
     listed = materialize(block_list.select(canonical).distinct()).dropna()
-    needed = math.ceil(listed.count() * BITS_PER_URL / (64 * BLOCK_WORDS))
-    bloom = BlockedBloomFilter.build(listed, "canonical_url", min(max(needed, 1), max_blocks))
+    bloom = BlockedBloomFilter.sized_for(listed, "canonical_url", max_blocks)
 
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), canonical)
     probed = bloom.probe(parsed, "canonical_url").withColumn("possible_hit", F.col("possible_hit").cast("int"))
@@ -90,14 +59,6 @@ def filter_urls(
     )
 
 
-def _address(column: str, n_blocks: int) -> tuple[Column, list[Column]]:
-    """Return a key's block, and its bit in each word, taken from six bits each of a second hash."""
-    hashed = F.xxhash64(column)
-    places = (F.shiftright(F.xxhash64(hashed), 6 * word).bitwiseAND(63).cast("int") for word in range(BLOCK_WORDS))
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return F.pmod(hashed, F.lit(n_blocks)), bits
-
-
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     """Return the name and verdict of the rule that decides a row with ``host`` and ``path``, or null."""
     outcomes = []

@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.llm.url_filter import BlockedBloomFilter, Rule, filter_urls
+from starcast.llm.bloom import BlockedBloomFilter
+from starcast.llm.url_filter import Rule, filter_urls
 from starcast.llm.urls import canonical_url
 from tests.frames import bag, frame, physical_plan
 from tests.llm.samples import with_clashing_columns
