@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from starcast.functions.calendar import utc_year
-from starcast.operators import draws, splits
+from starcast.operators import draws, sampling, splits
 from starcast.operators.sampling import sample_with_features
 from starcast.sources.tables import RATING_COLUMNS, SCHEMAS, read_table
 from tests import brute_force
@@ -108,3 +108,19 @@ def test_sample_takes_each_movies_first_tenth_rounded_half_to_even(spark):
     sample = bag(sample_with_features(frame(spark, rows)).select(*RATING_COLUMNS))
     assert sample == Counter(row for own in per_movie.values() for row in own[: round(len(own) / 10)])
     assert Counter(row[1] for row in sample.elements()) == {6: 1, 15: 2, 25: 2, 3000: 300, 1: 50}
+
+
+@pytest.mark.parametrize(("late_copies", "movies_per_pass"), [(0, [23]), (400, [24, 1])])
+def test_only_a_movie_whose_sample_ends_late_is_read_again(spark, monkeypatch, late_copies, movies_per_pass):
+    passes, sample_within = [], sampling._sample_within
+
+    def counting(rows, movie_counts, *settings):
+        passes.append(movie_counts.count())
+        return sample_within(rows, movie_counts, *settings)
+
+    monkeypatch.setattr(sampling, "_sample_within", counting)
+    first, *_, last = sorted(((user, 99, 3.0, 0) for user in range(50)), key=brute_force.hash_order(3))
+    rows = half_stars(5000) + [first] * (late_copies // 100) + [last] * late_copies
+    sample = sample_with_features(frame(spark, rows)).select(*RATING_COLUMNS)
+    assert bag(sample) == Counter(brute_force.sample_per_movie(rows))
+    assert passes == movies_per_pass
