@@ -26,6 +26,7 @@ from starcast.llm.components import connected_components, relabel
 from starcast.llm.corpus import document_key, repeat_documents, text_or_empty
 from starcast.llm.order_minhash import OrderMinHash, labelled
 from starcast.llm.words import offsets_of, slices
+from starcast.operators.skew import salt_for
 from starcast.storage.scratch import discard, materialize
 
 # The texts of a bucket are cut into blocks of about this size; a short text counts as the minimum.
@@ -133,19 +134,28 @@ def _follow_leaders(members: DataFrame, texts: DataFrame, sketch: OrderMinHash)
 
 
 def _aligned(followers: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Return a link between two components wherever a member's text is similar to its ``leader``'s."""
+    """Return a link between two components wherever a member's text is similar to its ``leader``'s.
+
+    A member has at most one leader per hash table, but a leader any number of followers. Those of a
+    hot leader are salted, so that they are aligned in many tasks.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = map(sketch.are_similar, sketch.shingles(batch["one_text"]), sketch.shingles(batch["other_text"]))
-            yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
-
-    ends = ("least(struct(node, component), leader) AS one", "greatest(struct(node, component), leader) AS other")
-    pairs = followers.where("component != leader.component").selectExpr(*ends).distinct()
-    for end in pairs.columns:
-        own_text = texts.selectExpr("node", f"text AS {end}_text")
-        pairs = pairs.withColumn("node", F.col(end).node).join(own_text, "node").withColumn(end, F.col(end).component)
-    return pairs.mapInArrow(verify, "one long, other long")
+        for part in (batch[rows] for batch in batches for rows in slices(batch["leading_text"])):
+            leading = part["leading_text"].dictionary_encode()
+            shingles = list(sketch.shingles(leading.dictionary))
+            of_leaders = (shingles[index] for index in leading.indices.to_pylist())
+            similar = map(sketch.are_similar, sketch.shingles(part["text"]), of_leaders)
+            yield part.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
+
+    ends = ("node", "leader.node AS leader", "component AS one", "leader.component AS other")
+    pairs = materialize(followers.where("component != leader.component").selectExpr(*ends).distinct())
+    salt = salt_for(pairs, "leader", "node")
+    following = pairs.withColumn("salt", salt.of_row).join(texts.select("node", "text"), "node")
+    leaders = materialize(pairs.selectExpr("leader AS node").distinct())
+    leading = texts.join(leaders, "node").selectExpr("node AS leader", "text AS leading_text")
+    met = following.join(leading.withColumn("salt", F.explode(salt.all_of_key)).hint("merge"), ["leader", "salt"])
+    return met.mapInArrow(verify, "one long, other long")
 
 
 def _contested(members: DataFrame) -> DataFrame:

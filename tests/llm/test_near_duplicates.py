@@ -7,12 +7,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starcast.llm import near_duplicates
 from starcast.llm.alignment import banded_matches
 from starcast.llm.components import connected_components
 from starcast.llm.near_duplicates import near_duplicate_classes
 from starcast.llm.order_minhash import OrderMinHash
+from tests.frames import frame
 from tests.llm.samples import documents, prose
 
 SKETCH = OrderMinHash()
@@ -109,6 +111,18 @@ def test_clouds_and_chains_in_small_tiles_match_brute_force(spark, monkeypatch):
     assert tiled[0] > 0
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_followers_of_a_hot_leader_are_aligned_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    base = " ".join(prose(random.Random(18), 60))
+    texts = frame(spark, [(node, f"{base} {node}") for node in range(2001)], "node bigint, text string")
+    leader = "named_struct('node', 2000L, 'component', 2000L) AS leader"
+    followers = spark.range(2000).selectExpr("id AS node", "id AS component", leader)
+    links = near_duplicates._aligned(followers, texts, SKETCH).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(link[:2] for link in links) == [(node, 2000) for node in range(2000)]
+    assert max(Counter(link.task for link in links).values()) < len(links) / 3
+
+
 def test_odd_rows_and_hot_groups_need_no_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_tile_links", None)
     rng = random.Random(11)
