@@ -13,6 +13,8 @@ BLOCK_WORDS = 8
 BITS_PER_KEY = 12
 # 32 MB of bits. More keys than they are meant for only cause more false positives.
 MAX_BLOCKS = 2**19
+# At four bits per key, a third of the other rows already pass.
+MAX_SIEVED_KEYS = MAX_BLOCKS * BLOCK_WORDS * 64 // 4
 
 
 class BlockedBloomFilter(NamedTuple):
@@ -21,12 +23,6 @@ class BlockedBloomFilter(NamedTuple):
     blocks: DataFrame
     n_blocks: int
 
-    @classmethod
-    def sized_for(cls, stored: DataFrame, column: str, max_blocks: int = MAX_BLOCKS) -> "BlockedBloomFilter":
-        """Build the filter of a stored table of distinct keys, with as many blocks as they need or may have."""
-        needed = math.ceil(stored.count() * BITS_PER_KEY / (64 * BLOCK_WORDS))
-        return cls.build(stored, column, min(max(needed, 1), max_blocks))
-
     @classmethod
     def build(cls, keys: DataFrame, column: str, n_blocks: int) -> "BlockedBloomFilter":
         """Set the bits of every key; each task merges its own blocks before the shuffle."""
@@ -43,6 +39,22 @@ class BlockedBloomFilter(NamedTuple):
         return joined.select(*rows.columns, possible_hit.alias("possible_hit"))
 
 
+def blocks_for(n_keys: int, max_blocks: int = MAX_BLOCKS) -> int:
+    """Return how many blocks that many keys need, or may have."""
+    return min(max(math.ceil(n_keys * BITS_PER_KEY / (64 * BLOCK_WORDS)), 1), max_blocks)
+
+
+def sieve(rows: DataFrame, stored: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those whose ``column`` may occur in a stored table, and those whose does not.
+
+    If the table has more keys than a filter can tell apart, all rows are of the first kind.
+    """
+    if (n_keys := stored.count()) > MAX_SIEVED_KEYS:
+        return rows, rows.where("false")
+    probed = BlockedBloomFilter.build(stored, column, blocks_for(n_keys)).probe(rows, column)
+    return tuple(probed.where(test).drop("possible_hit") for test in ("possible_hit", "NOT possible_hit"))
+
+
 def _address(column: str, n_blocks: int) -> tuple[Column, list[Column]]:
     """Return a key's block, and its bit in each word, taken from six bits each of a second hash."""
     hashed = F.xxhash64(column)

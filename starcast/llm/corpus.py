@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.bloom import sieve
+from starcast.storage.scratch import discard, materialize
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -26,11 +29,19 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id"), hashed.alias("content"))
 
 
-def repeat_documents(docs: DataFrame, key: Column, repeats: DataFrame) -> DataFrame:
-    """Emit each document as often as ``repeats`` (a unique ``key`` and a count ``repeats``) says.
+def repeat_documents(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
+    """Emit each document as often as ``decisions`` says; rows with the same key are one document.
 
-    Rows with the same key are one document, and a document that is not listed is left out.
+    ``decisions`` lists every ``key`` once, with its ``copies`` in ``docs`` and the ``repeats`` wanted.
+    Single rows that get the most common number of repeats need no join, so they bypass its shuffle.
     """
-    distinct = docs.select(key.alias("key"), *DOCUMENT_COLUMNS).dropDuplicates(["key"])
+    stored = materialize(decisions)
+    usual = stored.where("copies = 1").agg(F.mode("repeats", deterministic=True)).first()[0] or 0
+    exceptions = materialize(stored.where(f"copies > 1 OR repeats != {usual:d}").select("key", "repeats"))
+    discard(stored)
+
+    doubtful, plain = sieve(docs.select(key.alias("key"), *DOCUMENT_COLUMNS), exceptions, "key")
+    looked_up = doubtful.dropDuplicates(["key"]).join(exceptions, "key", "left")
+    decided = looked_up.unionByName(plain, allowMissingColumns=True).fillna({"repeats": usual})
     each_time = F.explode(F.array_repeat(F.lit(True), F.col("repeats").cast("int")))
-    return distinct.join(repeats, "key").select(*DOCUMENT_COLUMNS, each_time).select(*DOCUMENT_COLUMNS)
+    return decided.select(*DOCUMENT_COLUMNS, each_time).select(*DOCUMENT_COLUMNS)

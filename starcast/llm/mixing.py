@@ -36,8 +36,8 @@ class Mix(NamedTuple):
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Return the document columns of the mixed ``docs``, each document as often as the mix takes it."""
-        repeats = self.schedule.groupBy("key").agg(F.count("*").alias("repeats"))
-        return repeat_documents(docs, _key(), repeats)
+        decisions = self.documents.groupBy("key").agg(F.count("*").alias("copies"), F.sum("repeats").alias("repeats"))
+        return repeat_documents(docs, _key(), decisions)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

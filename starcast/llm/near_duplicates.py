@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from starcast.llm.bloom import sieve
 from starcast.llm.components import connected_components, relabel
 from starcast.llm.corpus import document_key, repeat_documents, text_or_empty
 from starcast.llm.order_minhash import OrderMinHash, labelled
@@ -70,8 +71,9 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Return the document columns of exactly one row from each class of ``near_duplicate_classes``."""
-    keepers = near_duplicate_classes(docs, sketch).where("is_kept").select("key").distinct()
-    return repeat_documents(docs, document_key("text"), keepers.withColumn("repeats", F.lit(1)))
+    per_key = near_duplicate_classes(docs, sketch).groupBy("key")
+    decisions = per_key.agg(F.expr("count(*) AS copies"), F.expr("int(bool_or(is_kept)) AS repeats"))
+    return repeat_documents(docs, document_key("text"), decisions)
 
 
 def _first_key() -> Column:
@@ -93,8 +95,10 @@ def _sketched(keyed: DataFrame, sketch: OrderMinHash) -> DataFrame:
 def _find_components(nodes: DataFrame, keyed: DataFrame, sketch: OrderMinHash, block_bytes: int) -> list[DataFrame]:
     """Return stored tables that, applied one after the other, rename each node to its component."""
     members = _bucket_members(nodes)
-    candidates = nodes.select("node", "key").join(members.select("node").distinct(), "node")
-    texts = materialize(keyed.dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
+    candidates = materialize(nodes.select("node", "key").join(members.select("node").distinct(), "node"))
+    possible, _ = sieve(keyed, candidates, "key")
+    texts = materialize(possible.dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
+    discard(candidates)
 
     merges, crowded, is_thinning = [], math.inf, True
     while is_thinning:

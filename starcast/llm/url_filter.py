@@ -11,7 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.bloom import MAX_BLOCKS, BlockedBloomFilter
+from starcast.llm.bloom import MAX_BLOCKS, BlockedBloomFilter, blocks_for
 from starcast.llm.urls import canonical_url, url_host, url_path
 from starcast.storage.scratch import materialize, materialize_parts
 
@@ -40,7 +40,7 @@ def filter_urls(
     url = F.col("url")
     canonical = canonical_url(url).alias("canonical_url")
     listed = materialize(block_list.select(canonical).distinct()).dropna()
-    bloom = BlockedBloomFilter.sized_for(listed, "canonical_url", max_blocks)
+    bloom = BlockedBloomFilter.build(listed, "canonical_url", blocks_for(listed.count(), max_blocks))
 
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), canonical)
     probed = bloom.probe(parsed, "canonical_url").withColumn("possible_hit", F.col("possible_hit").cast("int"))
