@@ -40,14 +40,13 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 class DisclosurePolicy:
     """When a term counts as revealing.
 
-    A term co-occurs with an entity if it is within ``window`` words of it. It must do so in at least
+    A term co-occurs with an entity if one text holds both, however far apart. It must do so in at least
     ``min_texts`` different texts, since any rare word seems to reveal whatever it once stood beside.
     A generalised term keeps ``stem_length`` characters.
     """
 
     threshold: float = 0.9
     min_texts: int = 2
-    window: int = 50
     stem_length: int = 3
 
 
@@ -90,37 +89,54 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
 
 def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Store, per ``fingerprint`` of a text, the hashes of its revealing ``terms`` and stems."""
-    found = suspects.mapInArrow(partial(_mentions, policy), "fingerprint binary, entity long, terms array<long>")
-    mentions = materialize(
-        found.groupBy("entity", "fingerprint").agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
-    )
-    is_supported = F.col("texts") >= policy.min_texts
-
-    def counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        totals = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-        return totals.where(is_supported).drop("texts")
-
-    entities = materialize(counted(mentions, "with_entity", "entity"))
-    # A plain join would leave a hot entity in one task, where its terms would then be counted too.
-    supported = lookup(mentions, entities).where("with_entity IS NOT NULL")
-    beside = supported.withColumn("term", F.explode("terms")).drop("terms")
-    pairs = materialize(counted(beside, "with_both", "entity", "term", "with_entity"))
+    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
+    # As with_both is at most with_entity, a term in more documents than this cannot reach the threshold.
+    ceiling = F.ceil(F.col("with_entity") * F.exp((1 - policy.threshold) * information))
+    mentions = _supported_mentions(suspects, policy)
+    highest = mentions.agg(F.max(ceiling)).first()[0] or 0
 
     partial_counts = corpus.mapInArrow(partial(_term_counts, policy), "term long, documents long")
     frequencies = partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
-    # Spark would move a semi-join below the sum, and so match every slice's counts instead of the totals.
-    terms = materialize(frequencies.join(pairs.select("term").distinct(), "term"))
+    terms = materialize(frequencies.where(F.col("with_term").between(policy.min_texts, highest)))
+
+    texts = suspects.join(mentions, "fingerprint", "left_semi").distinct()
+    uses = texts.mapInArrow(partial(_text_terms, policy), "fingerprint binary, term long")
+    rare_uses = materialize(uses.join(terms, "term"))
+    together = rare_uses.join(mentions, "fingerprint").where(F.col("with_term") <= ceiling)
+    pairs = together.groupBy("entity", "term", "with_entity", "with_term").agg(
+        F.sum("copies").alias("with_both"), F.count("*").alias("texts")
+    )
 
-    information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    disclosing = pairs.join(terms, "term").where(F.try_divide(mutual_information, information) >= policy.threshold)
-    risky = materialize(disclosing.select("entity", "term"))
-    per_text = beside.join(risky, ["entity", "term"], "left_semi").groupBy("fingerprint")
+    discloses = F.try_divide(mutual_information, information) >= policy.threshold
+    risky = materialize(pairs.where((F.col("texts") >= policy.min_texts) & discloses).select("entity", "term"))
+    per_text = together.join(risky, ["entity", "term"], "left_semi").groupBy("fingerprint")
     revealing = materialize(per_text.agg(F.collect_set("term").alias("terms")))
-    discard(mentions, entities, pairs, terms, risky)
+    discard(mentions, terms, rare_uses, risky)
     return revealing
 
 
+def _supported_mentions(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Store each ``entity`` that is in enough texts, once per text, with its ``copies`` and their total.
+
+    Entities in exactly the same texts are revealed by the same terms, so one stands for them all.
+    A repeated list of addresses then costs no more than a single address.
+    """
+    found = suspects.mapInArrow(_mentions, "fingerprint binary, entity long")
+    mentions = materialize(found.groupBy("entity", "fingerprint").agg(F.count("*").alias("copies")))
+    totals = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("fingerprint")).alias("text_set"),
+    )
+    alike = totals.where(F.col("texts") >= policy.min_texts).groupBy("text_set", "with_entity")
+    entities = materialize(alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity"))
+    # A plain join would leave a hot entity in one task.
+    supported = materialize(lookup(mentions, entities).where("with_entity IS NOT NULL"))
+    discard(mentions, entities)
+    return supported
+
+
 def _term_hashes(words: pa.Array, policy: DisclosurePolicy) -> np.ndarray:
     """Return two columns: the hash of each word's term, and of the stem that it would be generalised to."""
     terms = pc.utf8_lower(pc.utf8_trim(words, PUNCTUATION))
@@ -128,36 +144,40 @@ def _term_hashes(words: pa.Array, policy: DisclosurePolicy) -> np.ndarray:
     return np.column_stack([hash_words(terms), ~hash_words(stems.dictionary)[stems.indices]]).view(np.int64)
 
 
+def _distinct_uses(texts: pa.Array, policy: DisclosurePolicy) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For terms and then stems, give their hashes and which of them occurs in which text, each pair once."""
+    words = split_words(texts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    for hashes in _term_hashes(words.vocabulary, policy).T:
+        terms, numbers = np.unique(hashes, return_inverse=True)
+        uses = np.sort(numbers[words.codes] << 32 | owners)
+        uses = uses[np.diff(uses, prepend=-1) > 0]
+        yield terms, uses >> 32, uses & 0xFFFFFFFF
+
+
 def _term_counts(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count in how many texts of each slice every term and stem occurs."""
     for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
-        words = split_words(texts)
-        owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
-        for hashes in _term_hashes(words.vocabulary, policy).T:
-            terms, numbers = np.unique(hashes, return_inverse=True)
-            uses = np.sort(numbers[words.codes] << 32 | owners)
-            documents = np.bincount(uses[np.diff(uses, prepend=-1) > 0] >> 32, minlength=len(terms))
-            yield pa.record_batch({"term": terms, "documents": documents})
+        for terms, numbers, _ in _distinct_uses(texts, policy):
+            yield pa.record_batch({"term": terms, "documents": np.bincount(numbers, minlength=len(terms))})
+
+
+def _text_terms(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List all distinct terms and stems of each text."""
+    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for terms, numbers, owners in _distinct_uses(part["text"], policy):
+            yield pa.record_batch({"fingerprint": part["fingerprint"].take(owners), "term": terms[numbers]})
 
 
-def _mentions(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List, for each entity of each text, the distinct terms and stems within the window of its mentions."""
+def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the distinct entities of each text."""
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        nearby: dict[tuple[int, str], list[np.ndarray]] = {}
-        for row, text in enumerate(part["text"].to_pylist()):
-            if identifiers := find_identifiers(text):
-                words, starts = _plain_words(text, identifiers)
-                hashes = _term_hashes(words, policy)
-                for kind, start, _, value in identifiers:
-                    place = np.searchsorted(starts, start)
-                    window = hashes[max(place - policy.window, 0) : place + policy.window]
-                    nearby.setdefault((row, f"{kind}:{value}"), []).append(window)
-        terms = [np.unique(np.concatenate(windows)) for windows in nearby.values()]
+        texts = enumerate(part["text"].to_pylist())
+        found = dict.fromkeys((row, f"{it.kind}:{it.value}") for row, text in texts for it in find_identifiers(text))
         yield pa.record_batch(
             {
-                "fingerprint": part["fingerprint"].take(pa.array([row for row, _ in nearby], pa.int64())),
-                "entity": hash_words(pa.array([entity for _, entity in nearby], pa.string())).view(np.int64),
-                "terms": pa.array(terms, pa.list_(pa.int64())),
+                "fingerprint": part["fingerprint"].take(pa.array([row for row, _ in found], pa.int64())),
+                "entity": hash_words(pa.array([entity for _, entity in found], pa.string())).view(np.int64),
             }
         )
 

@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +85,43 @@ def test_disclosure_follows_counts_over_the_whole_corpus(spark, margin):
     assert {row.doc_id for row in result if "[REDACTED]" in row.text} == ({0, 1, 2} if margin < 0 else set())
 
 
+@pytest.mark.parametrize("n_near", [0, 4])
+def test_a_term_thousands_of_words_away_is_counted_and_masked(spark, n_near):
+    bodies = ["the " * (1 if n < n_near else 5_000) for n in range(10)]
+    texts = [f"Zyxwell {body}ann@example.org {n}" for n, body in enumerate(bodies)] + ["the"] * 990
+    result = sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    masked = [f"[REDACTED] {body}[EMAIL] {n}" for n, body in enumerate(bodies)]
+    assert [row.text == text for row, text in zip(result, masked + texts[10:], strict=True)] == [True] * 1_000
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.9, 1.0])
+def test_term_spans_are_those_of_plain_counting(spark, no_broadcast, threshold):
+    rng = random.Random(3)
+    texts = [prose(rng, 200) for _ in range(300)]
+    for words in texts:
+        for n in rng.sample(range(40), rng.randint(0, 2)):
+            addresses = [f"a{n}@example.org", f"10.0.0.{n}"] * (rng.random() < 0.8)
+            words[:] = [f"name{n}"] * (rng.random() < 0.8) + words + addresses
+    texts += texts[:30]
+    holders = defaultdict(set)
+    for row, words in enumerate(texts):
+        for word in words:
+            holders[word].add(row)
+
+    def reveals(term, entity):
+        both, information = holders[term] & holders[entity], math.log(len(texts) / len(holders[entity]))
+        disclosure = (information + math.log(len(both) / len(holders[term]))) / information
+        return disclosure >= threshold and len({tuple(texts[row]) for row in both}) >= 2
+
+    entities = set(filter(find_identifiers, holders))
+    pairs = ((row, term, entity) for entity in entities for row in holders[entity] for term in set(texts[row]))
+    expected = {(row, term) for row, term, entity in pairs if term not in entities and reveals(term, entity)}
+    joined = [" ".join(words) for words in texts]
+    result = sanitise(documents(spark, enumerate(joined)), DisclosurePolicy(threshold=threshold)).collect()
+    spans = ((row.doc_id, span) for row in result for span in row.spans if span.kind == "term")
+    assert expected and {(row, joined[row][span.start : span.end]) for row, span in spans} == expected
+
+
 def test_job_reports_the_identifiers_and_leaves_other_documents_alone(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
     texts = dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
