@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.functions.statistics import rmse
-from starcast.models import trees
+from starcast.models import neighbours, trees
 from starcast.models.fitting import fit_additive
 from starcast.models.latent import fit_latent
 from starcast.models.linear import linear_model
@@ -105,6 +105,34 @@ def test_a_request_meets_few_candidates_even_if_its_user_rated_everything(spark)
     assert requests == 20_000 and most < 3 * CELL_RATINGS
 
 
+def test_neighbours_are_those_of_brute_force_for_users_of_every_size(spark, monkeypatch):
+    sizes = "array(3, 64, 65, 130, 600, 1500, 1500, 1500)"
+    stars = "pmod(xxhash64(id), 10) / 2D + 0.5 AS rating"
+    features = ("'' AS genres", "0 AS movie_age")
+    grid = spark.range(12_000).selectExpr("id % 8 AS user_id", "id DIV 8 AS movie_id", stars, *features)
+    train, asked = grid.where(f"movie_id < {sizes}[int(user_id)]"), grid.where("movie_id % 10 = 0")
+    model = fit_neighbours(train)
+    vectors = dict(model.movies.select("movie_id", "vector").collect())
+    rated = dict(iter(model.baseline.pair_residuals(train).toPandas().groupby("user_id")))
+    expected = {}
+    for row in model.baseline.predict(asked).collect():
+        own = rated[row.user_id]
+        weights = (np.array([vectors[movie] for movie in own.movie_id]) @ vectors[row.movie_id]).round(9).clip(0)
+        best = np.lexsort((own.movie_id, -weights))[: model.k]
+        offset = weights[best] @ own.value.to_numpy()[best] / (weights[best].sum() + model.damping)
+        expected[row.user_id, row.movie_id] = row.partial_prediction + offset
+
+    def predictions():
+        return {(row.user_id, row.movie_id): row.prediction for row in model.predict(asked).collect()}
+
+    assert predictions() == pytest.approx(expected, abs=1e-8)
+    monkeypatch.setattr(neighbours, "LOT_REQUESTS", 60)
+    # Parts of three ratings are smaller than k, and some are empty.
+    for part_ratings in (200, 3):
+        monkeypatch.setattr(neighbours, "PART_RATINGS", part_ratings)
+        assert predictions() == pytest.approx(expected, abs=1e-8)
+
+
 @pytest.mark.parametrize("job", PREDICTING_JOBS, ids=lambda job: job.__name__)
 def test_every_odd_test_row_gets_one_finite_prediction(odd_dir, odd_results, job):
     expected = run_sql(diagnostics_sql.TEST_PREDICTIONS, odd_dir)
