@@ -32,3 +32,21 @@ WITH vectors AS ({_FINITE_VECTORS} AND len(list_filter(embedding, lambda x: x !=
 TOP_INNER_PRODUCTS = f"""
 WITH vectors AS (SELECT vec_id, list_transform(vector, lambda x: floor(256 * x)) AS vector FROM ({_FINITE_VECTORS}))
 {_FIVE_BEST.format(score="list_dot_product(query.vector, other.vector)::BIGINT")}"""
+
+HARD_NEGATIVES = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding::DOUBLE[], lambda x: floor(256 * x)) AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id, anchor.label = other.label AS is_alike,
+           list_dot_product(anchor.vector, other.vector)::BIGINT AS score
+    FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id != other.vec_id WHERE anchor.vec_id % 100 = 0),
+positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive.vec_id AS positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive.vec_id ORDER BY negative.score DESC, negative.vec_id)
+           ::INTEGER AS rank,
+       negative.vec_id AS negative_id, positive.score AS positive_score, negative.score AS negative_score
+FROM positives AS positive JOIN scored AS negative USING (anchor_id)
+WHERE NOT negative.is_alike AND 100 * negative.score BETWEEN 80 * positive.score AND 100 * positive.score
+QUALIFY rank <= 5"""

@@ -82,4 +82,5 @@ def search_tiles(
 
 def best_rows(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Return the positions of the ``k`` highest scores, best first, with ties to the smaller id."""
-    return np.lexsort((ids, -scores))[:k]
+    rows = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+    return rows[np.lexsort((ids[rows], -scores[rows]))[:k]]
