@@ -10,7 +10,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``pages`` or ``embeddings`` from ``<name>.parquet``."""
+    """Scan ``documents``, ``labels``, ``pages``, ``embeddings`` or ``conversations`` from ``<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

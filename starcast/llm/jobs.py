@@ -5,11 +5,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import mixing, style_tree
+from starcast.llm import bpe, conversations, mixing, style_tree
 from starcast.llm.corpus import read_corpus_table
 from starcast.llm.cosine_search import nearest_by_cosine
 from starcast.llm.cotraining import co_train
+from starcast.llm.hard_negatives import mine_hard_negatives
 from starcast.llm.identifiers import KINDS
+from starcast.llm.merge_list import MergeList
 from starcast.llm.near_duplicates import near_duplicate_classes
 from starcast.llm.packing import pack_pieces
 from starcast.llm.pivot_search import PivotIndex
@@ -22,11 +24,13 @@ SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 NEIGHBOURS = 5
-# The vectors whose id is a multiple of this are the queries.
+# The vectors whose id is a multiple of these are the queries of a search, and the anchors of mining.
 QUERY_STRIDE = 50
+ANCHOR_STRIDE = 100
 INTEGER_SCALE = 256
 
 
@@ -95,11 +99,52 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five highest inner products for every fiftieth id, with each component x as floor(256 x)."""
-    integers = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(x.cast("double") * INTEGER_SCALE)))
-    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", integers.alias("embedding"))
+    vectors = _as_integers(read_corpus_table(spark, data_dir, "embeddings"))
     return PivotIndex.build(vectors).search(_queries(vectors), NEIGHBOURS)
 
 
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the byte-level tokenizer in ``tokenizer_dir``, or else in ``$TOKENIZER_DIR``."""
+    return bpe.encode_texts(read_corpus_table(spark, data_dir, "documents"), _byte_merges(tokenizer_dir))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode every document; per document, its number of tokens and digests of the ids and the text."""
+    decoded = bpe.decode_ids(encode_documents(spark, data_dir, tokenizer_dir), _byte_merges(tokenizer_dir))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+@frees_scratch
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine training triplets: for every hundredth id five positives, and for each of those five hard negatives."""
+    return production_triplets(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+@frees_scratch
+def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the rows of all conversations after the cheapest edits that make users and assistants take turns."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversations.repaired_turns(conversations.repair_conversations(turns))
+
+
+@frees_scratch
+def audit_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each conversation's faults, and the edits and cost of its repair."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversations.repair_report(conversations.repair_conversations(turns))
+
+
+def production_triplets(vectors: DataFrame) -> DataFrame:
+    """Mine hard negatives for every hundredth id of labelled ``vectors``, with each component x as floor(256 x)."""
+    integers = _as_integers(vectors)
+    return mine_hard_negatives(integers.where(F.col("vec_id") % ANCHOR_STRIDE == 0), integers)
+
+
 def production_mix(docs: DataFrame) -> mixing.Mix:
     """Mix one and a half times the words of ``docs``, with weights 3, 1, 2 in turn and at most two epochs."""
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_BUDGET_SHARE, MAX_EPOCHS)
@@ -110,10 +155,23 @@ def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
     The tokenizer is looked for in ``tokenizer_dir``, or else in ``$TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_wise=True)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _queries(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % QUERY_STRIDE == 0)
+
+
+def _as_integers(vectors: DataFrame) -> DataFrame:
+    integers = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(x.cast("double") * INTEGER_SCALE)))
+    return vectors.withColumn("embedding", integers)
+
+
+def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def _byte_merges(tokenizer_dir: str | None) -> MergeList:
+    return MergeList.load(_tokenizer_path(tokenizer_dir, BYTE_TOKENIZER_FILE))
