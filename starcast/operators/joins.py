@@ -7,28 +7,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.partitions import estimated_bytes, shuffle_partitions
-from starcast.operators.sizes import fits_broadcast
+from starcast.operators.partitions import estimated_bytes
+from starcast.operators.sizes import fits_broadcast, shuffle_strategy
 from starcast.operators.skew import salt_for
 from starcast.sources.tables import ID_COLUMNS
 
 # A table this many times larger than a batch of rows is filtered by the batch's keys first.
 MUCH_LARGER = 50
-# A shuffle join hashes a table whose partitions stay below this, and sorts a larger one.
-MAX_HASHED_PARTITION_BYTES = 32 * 2**20
 MIN_PACKED_COLUMNS = 4
 
 
 class _Side(NamedTuple):
-    """A table to look up by its first column, its size on disk, and whether it may be broadcast."""
+    """A table to look up by its first column, its size on disk, whether to broadcast it, and how else to join it."""
 
     table: DataFrame
     size: int
     is_small: bool
+    strategy: str
 
     @classmethod
     def of(cls, table: DataFrame) -> "_Side":
-        return cls(table, estimated_bytes(table), fits_broadcast(table))
+        return cls(table, estimated_bytes(table), fits_broadcast(table), shuffle_strategy(table))
 
 
 def lookup(rows: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -78,13 +77,11 @@ def _lookup(rows: DataFrame, sides: Sequence[_Side]) -> DataFrame:
     for key, same_key in large.items():
         for side in same_key:
             copies = _needed_part(side, rows).withColumn(f"_salt_{key}", F.explode(salts[key].all_of_key))
-            is_hashable = side.size <= MAX_HASHED_PARTITION_BYTES * shuffle_partitions(rows.sparkSession)
-            strategy = "shuffle_hash" if is_hashable else "merge"
-            joined = _join(joined, copies.hint(strategy), [key, f"_salt_{key}"], "left")
+            joined = _join(joined, copies.hint(side.strategy), [key, f"_salt_{key}"], "left")
         joined = joined.drop(f"_salt_{key}")
-    for table, _, is_small in sides:
-        if is_small:
-            joined = _join(joined, F.broadcast(table), table.columns[:1], "left")
+    for side in sides:
+        if side.is_small:
+            joined = _join(joined, F.broadcast(side.table), side.table.columns[:1], "left")
     return joined
 
 

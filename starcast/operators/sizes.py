@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampNTZType, TimestampType
 
-from starcast.operators.partitions import broadcast_limit, estimated_bytes
+from starcast.operators.partitions import broadcast_limit, estimated_bytes, shuffle_partitions
 from starcast.storage import files
 
 FIELD_BYTES = 8
 # With more files than this, one job measures them faster than their footers can be read in turn.
 MAX_FOOTERS = 32
+# A shuffle join hashes a table whose partitions stay below this, and sorts a larger one.
+MAX_HASHED_PARTITION_BYTES = 32 * 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -21,6 +23,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (_measured_bytes(table) if size is None else size) <= limit
 
 
+def shuffle_strategy(table: DataFrame) -> str:
+    """Return the hint for joining ``table`` by shuffle: a hash join only if its partitions fit in memory."""
+    is_hashable = estimated_bytes(table) <= MAX_HASHED_PARTITION_BYTES * shuffle_partitions(table.sparkSession)
+    return "shuffle_hash" if is_hashable else "merge"
+
+
 def _bytes_from_footers(table: DataFrame) -> int | None:
     """Bound the size of a Parquet scan whose values are numbers or unchanged strings; else return None."""
     plan = scan = table._jdf.queryExecution().optimizedPlan()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.partitions import union_all
+from starcast.operators.sizes import shuffle_strategy
 from starcast.storage.buckets import read_bucketed, write_bucketed
-from starcast.storage.versions import SNAPSHOT, VersionedFolder, batch_label
+from starcast.storage.versions import SNAPSHOT, Version, VersionedFolder, batch_label
 
 MAX_PENDING_CHANGES = 32
 
@@ -46,6 +47,10 @@ class MergeTable:
         """Tell whether this batch has been applied."""
         return self._store.has_batch(batch_id)
 
+    def latest_commit(self) -> Version | None:
+        """Return the last write, of changes or of a snapshot, if there has been one."""
+        return self._store.latest()
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """Return the changes that an applied batch brought."""
         label = batch_label(batch_id)
@@ -105,7 +110,7 @@ class MergeTable:
         A null-safe join could not use the buckets, so the few keys with a null always count as wanted.
         """
         has_null = F.expr(" OR ".join(f"{key} IS NULL" for key in self.keys))
-        keys = wanted.select(*self.keys).hint("shuffle_hash")
+        keys = wanted.select(*self.keys).hint(shuffle_strategy(wanted))
         matching, others = (rows.where(~has_null).join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
         return matching.unionByName(rows.where(has_null)), others
 

@@ -38,6 +38,11 @@ class Version(NamedTuple):
     label: str
     path: str
 
+    @property
+    def batch_id(self) -> int:
+        """The number of the batch, for a version with a ``batch_label``."""
+        return int(self.label.removeprefix(_BATCH))
+
 
 class VersionedFolder:
     """An ordered series of committed writes, with one writer and any number of readers."""
@@ -67,8 +72,8 @@ class VersionedFolder:
 
     def has_batch(self, batch_id: int) -> bool:
         """Tell whether this batch has been committed; batches must be committed in rising order."""
-        labels = (version.label for version in self.newest_first() if version.label.startswith(_BATCH))
-        return any(batch_id <= int(label.removeprefix(_BATCH)) for label in islice(labels, 1))
+        batches = (version for version in self.newest_first() if version.label.startswith(_BATCH))
+        return any(batch_id <= version.batch_id for version in islice(batches, 1))
 
     def current(self) -> str:
         """Return the path of the latest committed version."""
