@@ -13,6 +13,7 @@ from starcast.plans import (
     effects,
     exploration,
     features,
+    history,
     learners,
     live,
     maintenance,
@@ -32,6 +33,7 @@ JOB_MODULES = (
     quality,
     splitting,
     features,
+    history,
     exploration,
     effects,
     selection,

@@ -31,3 +31,14 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: C
     before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranges.withColumn(name, before + F.sum(weight).over(within)).drop("_range")
+
+
+def with_count_below(rows: DataFrame, name: str, cuts: str, value: str, longest: int, test: str = "<") -> DataFrame:
+    """Add how many entries of the sorted array ``cuts``, of at most ``longest``, pass ``test`` against ``value``.
+
+    The binary search is unrolled into one projection per bit, so it stays in generated code.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(longest.bit_length()))):
+        rows = rows.withColumn(name, F.expr(f"{name} + if(get({cuts}, {name} + {step - 1}) {test} {value}, {step}, 0)"))
+    return rows

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB, with each Parquet table of ``data_dir`` as a view."""
     with duckdb.connect(config={"threads": 4, "temp_directory": ""}) as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in Path(data_dir).glob("*.parquet"):
             source = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{source}'")
