@@ -12,6 +12,8 @@ from starcast.sources.tables import read_table, stream_table
 from starcast.storage.scratch import frees_scratch, output_folder
 from starcast.streaming import feed
 from starcast.streaming.online import OnlineModel
+from starcast.streaming.popularity import SlidingPopularity
+from starcast.streaming.sessions import IDLE_SECONDS, RatingSessions
 
 
 def stream_enrich_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,6 +40,20 @@ def stream_feature_profile(spark: SparkSession, data_dir: str, output_dir: str |
     return job.catch_up(stream_table(spark, data_dir, "rating_feed"))
 
 
+def stream_sliding_popularity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each movie's rating count and mean over 24 hours, every six hours, setting events a day late aside."""
+    job = SlidingPopularity(spark, output_folder(spark, output_dir))
+    return job.catch_up(stream_table(spark, data_dir, "rating_feed"))
+
+
+def stream_rating_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, idle_seconds: int = IDLE_SECONDS
+) -> DataFrame:
+    """Keep each user's rating sessions, closing idle ones and correcting stored ones when late events come."""
+    job = RatingSessions(spark, output_folder(spark, output_dir), idle_seconds)
+    return job.catch_up(stream_table(spark, data_dir, "rating_feed"))
+
+
 @frees_scratch
 def stream_daily_rmse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None

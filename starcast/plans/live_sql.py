@@ -35,6 +35,23 @@ FEED_PROFILE = f"WITH {EVENTS} " + " UNION ALL ".join(
     for feature in ("movie_age", "rating_month", "rating_hour")
 )
 
+_RATED_EVENTS = "(SELECT DISTINCT * FROM rating_feed WHERE rating IS NOT NULL)"
+_IS_LATE = "epoch_us(received_at) > (ts + 86400) * 1000000"
+
+LATE_EVENTS = f"FROM {_RATED_EVENTS} WHERE {_IS_LATE}"
+
+SLIDING_POPULARITY = f"""
+SELECT (floor(ts / 21600)::BIGINT - back) * 21600 AS window_start, movie_id,
+       count(*) FILTER (NOT {_IS_LATE}) AS n_rows, avg(rating) FILTER (NOT {_IS_LATE}) AS avg_rating,
+       count(*) FILTER ({_IS_LATE}) AS late_rows
+FROM (SELECT *, unnest([0, 1, 2, 3]) AS back FROM {_RATED_EVENTS}) GROUP BY window_start, movie_id"""
+
+RATING_SESSIONS = f"""
+WITH marked AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800 AS is_new FROM {_RATED_EVENTS}),
+numbered AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
+SELECT user_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_rows, avg(rating) AS avg_rating
+FROM numbered GROUP BY user_id, session"""
+
 _FROZEN = additive_model(history_and("FROM rated_feed"))
 
 DAILY_ERRORS = f"""

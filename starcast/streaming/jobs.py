@@ -1,26 +1,13 @@
 """What all streaming jobs share: a checkpoint, exactly-once batches and a readable result."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starcast.storage.scratch import frees_scratch, materialize
-
-# Seen ids grow without bound, so they are kept on disk rather than on the executors' heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_starting = Lock()
+from starcast.session import in_parallel
+from starcast.storage.scratch import frees_scratch
+from starcast.streaming.receipts import ReceiptLedger
 
 
 class StreamJob(ABC):
@@ -47,8 +34,7 @@ class StreamJob(ABC):
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         if trigger:
             writer = writer.trigger(**trigger)
-        with _defaults(stream.sparkSession, STATE_DEFAULTS):
-            return writer.foreachBatch(self._process).start()
+        return writer.foreachBatch(self._process).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the result."""
@@ -60,44 +46,10 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A job over the rating feed that sees each ``event_id`` exactly once.
-
-    Events and their redeliveries can be late without bound. Any watermark would drop some events
-    or count some twice, so there is none and every id is remembered.
-    """
-
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        return super().start(first_deliveries(stream), **trigger)
+    """A job over the rating feed that sees each ``event_id`` exactly once, however late it or its copies come."""
 
     @frees_scratch
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs the deduplication exactly once, whether apply reads it often or never.
-        self.apply(materialize(batch, self.spark), batch_id)
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Pass each event of a stream on once, in the batch that first brings it; the state holds only ids.
-
-    ``dropDuplicates`` alone would shuffle every copy of an event to one task, so the copies within
-    each Arrow batch are dropped first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
-
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset ``settings`` for the moment in which a starting query copies the session's."""
-    with _starting:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        ledger = ReceiptLedger(self.spark, f"{self.folder}/receipts")
+        events = ledger.first_deliveries(batch, batch_id)
+        in_parallel(self.spark, lambda step: step(events, batch_id), (self.apply, ledger.record))
