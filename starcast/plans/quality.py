@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators import audits, graph, sketches
+from starcast.operators import audits, graph, sketches, titles
 from starcast.operators.features import with_catalogue
 from starcast.plans.inputs import ratings_and_movies
 from starcast.sources.tables import read_table
@@ -15,6 +15,12 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.quality_audit(*ratings_and_movies(spark, data_dir))
 
 
+@frees_scratch
+def repeated_title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the movies whose titles nearly repeat, since a movie under several ids splits its ratings."""
+    return titles.repeated_titles(read_table(spark, data_dir, "movies"))
+
+
 @frees_scratch
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ratings among the users and movies that have at least five partners among each other."""

@@ -1,4 +1,4 @@
-"""What the exact, non-iterative job in ``quality`` returns, in DuckDB SQL."""
+"""What the exact, non-iterative jobs in ``quality`` return, in DuckDB SQL."""
 
 from starcast.plans.inputs_sql import MOVIE_AGE, RELEASE_YEAR
 
@@ -16,3 +16,21 @@ SELECT count(*) AS n_rows,
        (SELECT count(*) FROM movies WHERE movie_id NOT IN (SELECT movie_id FROM ratings WHERE rating IS NOT NULL))
            AS unrated_movies
 FROM ratings LEFT JOIN (SELECT *, true AS listed FROM movies) USING (movie_id)"""
+
+REPEATED_TITLES = """
+WITH named AS (
+    SELECT movie_id,
+           trim(regexp_replace(translate(title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                               ' +', ' ', 'g'), ' ') AS name
+    FROM movies),
+pieces AS (
+    SELECT *, count(*) OVER (PARTITION BY movie_id) AS size
+    FROM (SELECT DISTINCT movie_id, substring(name, unnest(range(1, length(name) - 1)), 3) AS piece FROM named)),
+matches AS (
+    SELECT one.movie_id, other.movie_id AS other_id, count(*) / (one.size + other.size - count(*)) AS share
+    FROM pieces AS one JOIN pieces AS other ON one.piece = other.piece AND one.movie_id != other.movie_id
+    GROUP BY one.movie_id, other.movie_id, one.size, other.size
+    HAVING 5 * count(*) >= 3 * (one.size + other.size - count(*)))
+SELECT movie_id, count(other_id) AS n_matches, first(other_id ORDER BY share DESC, other_id) AS match_id,
+       max(share) AS similarity
+FROM movies LEFT JOIN matches USING (movie_id) GROUP BY movie_id"""
