@@ -1,11 +1,15 @@
 """Jobs that bring stored tables up to date. Running one again on the same ``output_dir`` is safe."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.operators import upserts
 from starcast.sources.tables import read_table
+from starcast.storage.clustered import ClusteredTable
 from starcast.storage.scratch import output_folder
 
+EVERYTHING = (-(2**63), 2**63 - 1)
+
 
 def merge_rating_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's daily batches into the stored table of each user's current rating per movie."""
@@ -21,3 +25,21 @@ def merge_movie_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     movies = read_table(spark, data_dir, "movies")
     upserts.upsert_movie_updates(table, movies, read_table(spark, data_dir, "movie_updates"))
     return upserts.catalogue_changes(table.read(), movies)
+
+
+def range_readable_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all ratings so that reads by movie and by time skip most files; return them with their ``file_no``."""
+    table = ClusteredTable(spark, output_folder(spark, output_dir))
+    table.write(read_table(spark, data_dir, "ratings"), "movie_id", "ts")
+    return table.scan()
+
+
+def read_rating_range(
+    spark: SparkSession, table_dir: str, movies: tuple[int, int] = EVERYTHING, times: tuple[int, int] = EVERYTHING
+) -> DataFrame:
+    """Read a range of movie ids and Unix times, ends included, from what ``range_readable_ratings`` stored.
+
+    Each row also has the ``read_cost``: the opened files' share of all stored rows.
+    """
+    found = ClusteredTable(spark, table_dir).read(movie_id=movies, ts=times)
+    return found.rows.withColumn("read_cost", F.lit(found.cost))
