@@ -1,7 +1,8 @@
 """Deciding whether a retrained model should replace the one in use."""
 
+import hashlib
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from starcast.models.evaluation import comparable, error_summary
 from starcast.models.fitting import fit_additive
 from starcast.operators.draws import exact_share
 from starcast.operators.features import with_movie_features
+from starcast.operators.partitions import estimated_bytes
 from starcast.operators.ranking import with_running_total
 from starcast.session import in_parallel
 from starcast.sources.tables import with_stars
@@ -29,6 +31,12 @@ def hold_out_newest(feed: DataFrame, share: float = TRIAL_SHARE) -> list[DataFra
     return materialize_parts(numbered.select(*feed.columns, is_newest.alias("part")), "part", ([0], [1]))
 
 
+def trial_label(scans: Iterable[DataFrame]) -> str:
+    """Name a trial by the files that it reads and their size, so that a rerun knows what it published before."""
+    inputs = [(sorted(scan.inputFiles()), estimated_bytes(scan)) for scan in scans]
+    return f"trial-{hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]}"
+
+
 def fit_with_catalogue(ratings: DataFrame, movies: DataFrame) -> AdditiveModel:
     """Fit the four-effect model, and make ``movies`` the catalogue that it scores with."""
     return replace(fit_additive(materialize(with_movie_features(with_stars(ratings), movies))), catalogue=movies)

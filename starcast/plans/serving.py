@@ -1,5 +1,7 @@
 """Jobs that put a model of all ratings to use: publishing, scoring and recommending."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models import promotion, recommend
@@ -53,26 +55,38 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Retrain on the updated ratings and catalogue, and put that model in use only if it wins a trial.
 
-    The trial is the newest tenth of the feed's rated events, which neither model is fitted on. The
-    ``current`` model of the history, the ``candidate`` and their ``trial`` scores are stored in
-    ``output_dir``. The winner is then published in ``model_dir``, by default ``output_dir/model``.
+    The trial is the newest tenth of the feed's rated events, which this job fits no model on. The
+    ``current`` model is the one in ``model_dir``, by default ``output_dir/model``; if that holds none, it
+    is fitted on the history. It, the ``candidate`` and their ``trial`` scores are stored in ``output_dir``.
+    A candidate that loses leaves the model in use untouched. A rerun on the same files repeats the
+    same trial, even if the first run promoted its candidate.
     """
     folder = output_folder(spark, output_dir)
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    earlier, trial = promotion.hold_out_newest(read_table(spark, data_dir, "rating_feed"))
-    catalogue = materialize(upserts.current_catalogue(movies, read_table(spark, data_dir, "movie_updates")))
-    sources = {"current": (ratings, movies), "candidate": (upserts.current_ratings(ratings, earlier), catalogue)}
+    tables = [read_table(spark, data_dir, name) for name in ("ratings", "movies", "rating_feed", "movie_updates")]
+    ratings, movies, feed, updates = tables
+    in_use, label = ModelStore(spark, model_dir or f"{folder}/model"), promotion.trial_label(tables)
+    earlier, trial = promotion.hold_out_newest(feed)
+
+    def current() -> AdditiveModel:
+        model = in_use.load_before(label) or promotion.fit_with_catalogue(ratings, movies)
+        return replace(model, catalogue=model.catalogue or movies)
+
+    def candidate() -> AdditiveModel:
+        catalogue = materialize(upserts.current_catalogue(movies, updates))
+        return promotion.fit_with_catalogue(upserts.current_ratings(ratings, earlier), catalogue)
 
-    def fit_and_store(name: str) -> AdditiveModel:
+    def stored(name: str) -> AdditiveModel:
         store = ModelStore(spark, f"{folder}/{name}")
-        store.publish(promotion.fit_with_catalogue(*sources[name]))
+        store.publish(rivals[name]())
         return store.load()
 
-    models = dict(zip(sources, in_parallel(spark, fit_and_store, sources)))
+    rivals = {"current": current, "candidate": candidate}
+    models = dict(zip(rivals, in_parallel(spark, stored, rivals)))
     winner, scores = promotion.run_trial(models, trial)
-    stored = publish({"scores": scores}, f"{folder}/trial")["scores"]
-    ModelStore(spark, model_dir or f"{folder}/model").publish(models[winner])
-    return stored
+    report = publish({"scores": scores}, f"{folder}/trial")["scores"]
+    if winner == "candidate" or in_use.is_empty():
+        in_use.publish(models[winner], label)
+    return report
 
 
 @frees_scratch

@@ -4,6 +4,7 @@ from starcast.models.store import ModelStore
 from starcast.plans import serving
 from tests import odd_tables
 from tests.faults import stop_before_commit
+from tests.frames import bag
 
 TABLES = {
     "ratings": [(user, 1, 2.0, 0) for user in range(20)],
@@ -13,6 +14,13 @@ TABLES = {
 }
 
 
+def assert_a_lost_trial_changes_nothing(spark, folder, feed, in_use):
+    before = bag(ModelStore(spark, in_use).load().listing_with_mean())
+    scores = serving.retrain_and_promote(spark, odd_tables.write(folder, TABLES | {"rating_feed": feed}), None, in_use)
+    assert scores.where("in_use").first().model == "current"
+    assert bag(ModelStore(spark, in_use).load().listing_with_mean()) == before
+
+
 def test_the_winner_is_used_with_its_own_catalogue_once_it_is_whole(spark, tmp_path):
     feed = [(user, user, 2, 5.0, 0, odd_tables.NEW_YEAR + timedelta(hours=user)) for user in range(20)]
     data_dir = odd_tables.write(tmp_path / "data", TABLES | {"rating_feed": feed})
@@ -27,6 +35,19 @@ def test_the_winner_is_used_with_its_own_catalogue_once_it_is_whole(spark, tmp_p
     assert sorted(scores.collect()) == [("candidate", 38, 2, 0, True), ("current", 20, 2, 2, False)]
     assert serving.score_request_batch(spark, data_dir, model_dir=in_use).first().prediction > 4.5
     assert ModelStore(spark, f"{output}/current").load().mu == 2.0
+    assert bag(serving.retrain_and_promote(spark, data_dir, output, in_use).drop("rmse")) == bag(scores)
+
+    # A later candidate learns low ratings, but the trial's are high again.
+    misleading = [(*event[:3], 5.0 if event[0] >= 18 else 0.5, *event[4:]) for event in feed]
+    assert_a_lost_trial_changes_nothing(spark, tmp_path / "later", misleading, in_use)
+
+
+def test_users_that_were_folded_in_outlive_a_lost_trial(spark, tmp_path):
+    newcomers = [(user, 100 + user, 1, 5.0, 0, odd_tables.NEW_YEAR) for user in range(5)]
+    in_use = str(tmp_path / "model")
+    serving.fold_in_new_users(spark, odd_tables.write(tmp_path / "data", TABLES | {"rating_feed": newcomers}), in_use)
+    assert_a_lost_trial_changes_nothing(spark, tmp_path / "later", [], in_use)
+    assert ModelStore(spark, in_use).load().effects["user_id"].count() == 25
 
 
 def test_without_a_trial_the_current_model_stays(spark, tmp_path):
