@@ -21,6 +21,8 @@ from starcast.plans import (
     exploration_sql,
     features,
     features_sql,
+    history,
+    history_sql,
     inputs,
     live,
     live_sql,
@@ -98,6 +100,11 @@ STATEMENTS = {
     live.stream_feature_profile: live_sql.FEED_PROFILE,
     live.stream_daily_rmse: live_sql.DAILY_ERRORS,
     live.stream_online_model: live_sql.ONLINE_PREDICTIONS,
+    live.stream_sliding_popularity: live_sql.SLIDING_POPULARITY,
+    live.stream_rating_sessions: live_sql.RATING_SESSIONS,
+    history.point_in_time_catalogue: history_sql.EVENTS_WITH_VERSIONS,
+    history.movie_trailing_mean: history_sql.TRAILING_MEANS,
+    quality.repeated_title_audit: quality_sql.REPEATED_TITLES,
 }
 
 
