@@ -97,7 +97,7 @@ class IntegerVectors:
         self.evaluated = 0
 
     def products(self, rows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        """Multiply ``rows`` by ``vector`` and count them as ``evaluated``; beyond 64 bits, a score stays at the limit."""
+        """Multiply ``rows`` by ``vector`` and count them as ``evaluated``; scores are held within 64 bits."""
         self.evaluated += len(rows)
         highest = self._longest * np.linalg.norm(vector.astype(np.float64))
         if highest > EXACT_IN_DOUBLES:

@@ -22,7 +22,7 @@ def faults_of(rows):
 
 
 def cheapest_repair(rows, faults):
-    """Return the least (cost, audit, lines), keeping the best way to each string of initials that can still be valid."""
+    """Return the least (cost, audit, lines), keeping the best way to each viable string of initials."""
 
     def offer(ways, initials, way):
         if re.fullmatch("s?(ua)*u?", initials):

@@ -134,7 +134,7 @@ def test_decoding_id_by_id_equals_the_library_even_on_broken_bytes(ids):
 def test_odd_rows_survive_the_round_trip_without_a_shuffle(spark):
     # Made-up texts.
     long_text = "Ünd so weiter, 字 🎬 it's 42.\n\n" * 20_000 + "x" * 50_000
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "a<|endoftext|> b"), (4, "a<|endoftext|> b"), (None, "x"), (5, long_text)]
+    rows = [(1, None), (2, ""), (3, " \n"), *[(4, "a<|endoftext|> b")] * 2, (None, "x"), (5, long_text)]
     decoded = decode_ids(encode_texts(documents(spark, rows), MERGES, chunk_characters=9973), MERGES, chunk_ids=101)
     expected = [(doc_id, library_ids(text or ""), text or "") for doc_id, text in rows]
     assert list(map(tuple, decoded.collect())) == expected

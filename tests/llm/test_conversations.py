@@ -54,7 +54,7 @@ def by_id(report):
 def test_the_auction_ends_with_feasible_prices_and_the_first_cheapest_path(seed):
     rng = random.Random(seed)
     graph = {
-        node: [Arc(label, rng.randrange(3), rng.randint(node + 1, min(node + 3, 12))) for label in "abc"[: node % 5 + 2]]
+        node: [Arc(name, rng.randrange(3), rng.randint(node + 1, min(node + 3, 12))) for name in "abc"[: node % 5 + 2]]
         for node in range(12)
     }
     graph[7] = []
