@@ -6,8 +6,8 @@ of links. No bucket is capped, and none is expanded into its pairs:
 1. Equal texts become one node.
 2. Each member of a bucket is aligned with the bucket's most central member only. That settles
    buckets of two, and ties a large group of copies together at linear cost.
-3. In buckets that still hold several components, a text goes on only if enough of its shingles
-   occur in other components. This exact bound removes texts that merely share a passage.
+3. In buckets that still hold several components, a text goes on only if enough of its words are near
+   shingles that occur in other components. This exact bound removes texts that merely share a passage.
    Steps 2 and 3 are repeated for as long as that thins out the crowded buckets.
 4. What is left is compared in tiles of bounded size, which emit only links that join components.
 """
@@ -47,8 +47,9 @@ def near_duplicate_classes(
 
     A class is named by its smallest id, and that document is the one kept; null ids come last.
     Case and the kind of white space do not matter. Null, empty and blank texts are copies of one
-    another, and texts shorter than a shingle match only if they are equal. Repeated rows get equal
-    results, and an empty table gives no rows.
+    another, and texts shorter than a shingle match only if they are equal. The longest texts are
+    sketched and aligned whole. Repeated rows get equal results, other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     keyed = docs.select(document_key("text").alias("key"), text_or_empty().alias("text"))
     rows = materialize(_sketched(keyed, sketch))
@@ -84,8 +85,8 @@ def _sketched(keyed: DataFrame, sketch: OrderMinHash) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches = [
-                (xxhash.xxh3_128_digest(shingles), len(shingles), sketch.buckets(shingles))
-                for shingles in sketch.shingles(batch["text"])
+                (xxhash.xxh3_128_digest(words), len(words), sketch.buckets(sketch.shingles(words)))
+                for words in sketch.words(batch["text"])
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(sketches, _SKETCH)).append_column("key", batch["key"])
 
@@ -117,7 +118,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.selectExpr("explode(buckets) AS bucket", "node", "length")
     sizes = materialize(entries.groupBy("bucket").count().where("count > 1"))
     added = {"component": F.col("node"), "centrality": F.sum("count").over(Window.partitionBy("node"))}
-    members = materialize(entries.join(sizes, "bucket").withColumns(added).select(*_MEMBER))
+    possible, _ = sieve(entries, sizes, "bucket")
+    members = materialize(possible.join(sizes, "bucket").withColumns(added).select(*_MEMBER))
     discard(sizes)
     return members
 
@@ -147,9 +149,9 @@ def _aligned(followers: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> Da
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["leading_text"])):
             leading = part["leading_text"].dictionary_encode()
-            shingles = list(sketch.shingles(leading.dictionary))
-            of_leaders = (shingles[index] for index in leading.indices.to_pylist())
-            similar = map(sketch.are_similar, sketch.shingles(part["text"]), of_leaders)
+            words = list(sketch.words(leading.dictionary))
+            of_leaders = (words[index] for index in leading.indices.to_pylist())
+            similar = map(sketch.are_similar, sketch.words(part["text"]), of_leaders)
             yield part.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
 
     ends = ("node", "leader.node AS leader", "component AS one", "leader.component AS other")
@@ -180,30 +182,33 @@ def _contested(members: DataFrame) -> DataFrame:
 
 
 def _promising_texts(members: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Store the members' texts that have enough shingles ``crossing`` over to other components.
+    """Store the members' texts with enough words ``crossing``, that is within reach of another component's shingle.
 
     A text's new ``centrality`` is the mean number of texts with which it shares a shingle in that way.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            shingles = [labelled(shingles).view(np.int64) for shingles in sketch.shingles(part["text"])]
-            owners = np.repeat(np.arange(len(part)), list(map(len, shingles)))
-            yield part.drop_columns("text").take(owners).append_column("shingle", pa.array(np.concatenate(shingles)))
+            shingles = [sketch.shingles(words).view(np.int64) for words in sketch.words(part["text"])]
+            yield part.drop_columns("text").append_column("shingles", pa.array(shingles))
 
-    texts = texts.select("node", "text")
-    placed = texts.join(members.select("node", "component").distinct(), "node")
-    occurrences = placed.mapInArrow(explode, "node long, component long, shingle long")
+    @F.arrow_udf("long")
+    def seeded(places: pa.Array, lengths: pa.Array) -> pa.Array:
+        return pa.array(map(sketch.seeded, places.to_numpy(zero_copy_only=False), lengths.to_numpy()), pa.int64())
+
+    texts, nodes = texts.select("node", "text"), materialize(members.select("node", "component", "length").distinct())
+    shingled = texts.join(nodes, "node").mapInArrow(explode, f"{nodes.schema.toDDL()}, shingles array<long>")
+    occurrences = shingled.select(*nodes.columns, F.posexplode("shingles").alias("place", "shingle"))
     sharers = F.expr("if(min(component) != max(component), count(*), NULL) AS sharers")
-    crossing = materialize(occurrences.groupBy("shingle").agg(sharers).dropna())
-    per_node = occurrences.join(crossing, "shingle", "left").groupBy("node")
-    measured = per_node.agg(
-        F.expr("count(sharers) AS crossing"), F.expr("sum(sharers) / count(*) AS centrality"), F.expr("count(*) AS own")
-    )
-    # At best, a partner consists of just the crossing shingles.
-    hopeful = measured.where(F.col("crossing") >= sketch.least_matches(F.expr("own + crossing"))).drop("own")
-    promising = materialize(texts.join(hopeful, "node"))
-    discard(crossing)
+    shared = materialize(occurrences.groupBy("shingle").agg(sharers).dropna())
+    per_node = occurrences.join(shared, "shingle").groupBy("node", "length")
+    found = per_node.agg(F.expr("sort_array(collect_list(place)) AS places"), F.expr("sum(sharers) AS sharers"))
+    measured = materialize(found.withColumn("crossing", seeded("places", "length")).drop("places"))
+    # At best, a partner consists of just the crossing words.
+    hopeful = measured.where(F.col("crossing") >= sketch.least_matches(F.expr("length + crossing")))
+    described = hopeful.selectExpr("node", "crossing", "try_divide(sharers, length) AS centrality")
+    promising = materialize(texts.join(described, "node"))
+    discard(nodes, shared, measured)
     return promising
 
 
@@ -233,7 +238,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, sketch: OrderMinHash, bloc
 
 def _link_tile(tile: pa.Table, sketch: OrderMinHash) -> pa.Table:
     """Align each text of the low block with those of the high block that share enough and are not yet joined to it."""
-    texts = list(sketch.shingles(tile["text"].combine_chunks()))
+    texts = list(sketch.words(tile["text"].combine_chunks()))
     lengths = np.array(list(map(len, texts)))
     offsets = offsets_of(lengths)
     distinct, codes = np.unique(np.concatenate(list(map(labelled, texts))), return_inverse=True)

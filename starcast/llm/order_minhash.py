@@ -20,30 +20,37 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class OrderMinHash:
     """How texts are sketched and compared.
 
-    A text is its sequence of shingles of ``shingle_words`` lower-cased words; a shorter text is one
-    shingle. Two texts are similar if an alignment of those sequences, by insertions and deletions,
-    has matches in at least ``threshold`` of its columns. That is their Jaccard similarity as long as
-    nothing changed places. Each of ``tables`` hash orders picks the ``picks`` smallest shingles and
-    keeps them in text order. With the defaults, a pair right at the threshold agrees in no table
-    with probability (1 - 0.8^3)^16, or one in 100,000.
+    A text is its sequence of lower-cased words. Each of ``tables`` hash orders picks its ``picks``
+    smallest shingles of ``shingle_words`` words and keeps them in text order; a shorter text is one
+    shingle. With the defaults, a copy with one word in twenty changed shares a bucket with its original
+    in 99,999 of 100,000 cases, and one right at the threshold, with one in nine changed, in 9 of 10.
+
+    Two texts are similar if an alignment of their words, by insertions and deletions, has matches in
+    at least ``threshold`` of its columns. As in any seed-and-extend search, chance matches far from a
+    seed must not make up the number: in both texts, that many words lie in or within ``reach`` words of
+    a shingle that the other has too.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     picks: int = 3
-    tables: int = 16
+    tables: int = 40
+    reach: int = 5
     seed: int = 0
 
-    def shingles(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Yield the hashes of each text's shingles, in order."""
+    def words(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Yield the hashes of each text's words, in order."""
         for rows in slices(texts):
             words = split_words(texts[rows])
-            for hashes in words.per_text(hash_words(pc.utf8_lower(words.vocabulary))):
-                width = min(self.shingle_words, len(hashes))
-                shingles = np.zeros(len(hashes) - width + 1, np.uint64)
-                for place in range(width):
-                    shingles = shingles * _MIX + hashes[place : place + len(shingles)]
-                yield shingles
+            yield from words.per_text(hash_words(pc.utf8_lower(words.vocabulary)))
+
+    def shingles(self, words: np.ndarray) -> np.ndarray:
+        """Return the hashes of a text's shingles, in order."""
+        width = min(self.shingle_words, len(words))
+        shingles = np.zeros(len(words) - width + 1, np.uint64)
+        for place in range(width):
+            shingles = shingles * _MIX + words[place : place + len(shingles)]
+        return shingles
 
     def buckets(self, shingles: np.ndarray) -> np.ndarray:
         """Return one bucket number per table: a hash of the picked shingles in their text order."""
@@ -59,24 +66,34 @@ class OrderMinHash:
         return buckets.view(np.int64)
 
     def least_matches(self, both_lengths: int | np.ndarray | Column) -> float | np.ndarray | Column:
-        """Return how many shingles must match between two texts that have ``both_lengths`` together."""
+        """Return how many words must match between two texts that have ``both_lengths`` together."""
         return both_lengths * (self.threshold / (1 + self.threshold) - 1e-12)
 
+    def seeded(self, places: np.ndarray, n_words: int) -> int:
+        """Count a text's words that are within reach of the shingles at the given rising ``places``."""
+        ends = np.minimum(places + self.shingle_words + self.reach, n_words)
+        return int((ends - np.maximum(places - self.reach, np.append(0, ends[:-1]))).sum())
+
     def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Verify a pair by banded alignment, first in the narrow band that suffices if nothing changed places."""
+        """Verify two texts' words by banded alignment, unless they have too few seeds or words in common."""
         needed = math.ceil(self.least_matches(len(one) + len(other)))
+        texts = [(self.shingles(words), len(words)) for words in (one, other)]
+        for (own, n_words), (others, _) in (texts, texts[::-1]):
+            ordered = np.sort(others)
+            is_seed = ordered.take(np.searchsorted(ordered, own), mode="clip") == own
+            if self.seeded(np.flatnonzero(is_seed), n_words) < needed:
+                return False
         shared = len(np.intersect1d(labelled(one), labelled(other), assume_unique=True))
-        matches = (banded_matches(one.tolist(), other.tolist(), aim) for aim in (shared, needed))
-        return shared >= needed and any(found >= needed for found in matches)
+        return shared >= needed and banded_matches(one.tolist(), other.tolist(), needed) >= needed
 
 
-def labelled(shingles: np.ndarray) -> np.ndarray:
-    """Make the shingles of a text distinct, by labelling each with how often it has occurred before."""
-    order = np.argsort(shingles, kind="stable")
-    ordered = shingles[order]
-    earlier = np.empty(len(shingles), np.uint64)
-    earlier[order] = np.arange(len(shingles)) - np.searchsorted(ordered, ordered)
-    return shingles + earlier * _MIX
+def labelled(hashes: np.ndarray) -> np.ndarray:
+    """Make the words or shingles of a text distinct, by labelling each with how often it has occurred before."""
+    order = np.argsort(hashes, kind="stable")
+    ordered = hashes[order]
+    earlier = np.empty(len(hashes), np.uint64)
+    earlier[order] = np.arange(len(hashes)) - np.searchsorted(ordered, ordered)
+    return hashes + earlier * _MIX
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

@@ -4,12 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starcast.llm import near_duplicates
+from starcast.llm import jobs, near_duplicates
 from starcast.llm.alignment import banded_matches
 from starcast.llm.components import connected_components
 from starcast.llm.near_duplicates import near_duplicate_classes
@@ -30,18 +31,32 @@ def most_matches(one, other):
     return previous[-1]
 
 
+def seeded_words(words, other):
+    shingles = {tuple(other[at : at + 5]) for at in range(len(other) - 4)}
+    seeds = (at for at in range(len(words) - 4) if tuple(words[at : at + 5]) in shingles)
+    return len({place for at in seeds for place in range(max(at - 5, 0), min(at + 10, len(words)))})
+
+
 def brute_force_classes(texts):
-    shingles = [[tuple(words[at : at + 5]) for at in range(len(words) - 4)] for words in texts]
     classes = list(range(len(texts)))
     for one, other in combinations(range(len(texts)), 2):
-        x, y = shingles[one], shingles[other]
-        matches = most_matches(x, y) if set(x) & set(y) else 0
+        x, y = texts[one], texts[other]
+        seeded = min(seeded_words(x, y), seeded_words(y, x))
+        matches = seeded and min(most_matches(x, y), seeded)
         if 5 * matches >= 4 * (len(x) + len(y) - matches):
             low, high = sorted((classes[one], classes[other]))
             classes = [low if label == high else label for label in classes]
     return dict(enumerate(classes))
 
 
+def share_in_order(one, other):
+    """Return the share of the longer text's words that both have in the same order, with neither seeds nor a band."""
+    row, columns = np.zeros(len(other) + 1, np.int64), np.array(list(map(hash, other)))
+    for word in one:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (columns == hash(word))))
+    return row[-1] / max(len(one), len(other))
+
+
 def edited(rng, words, n_edits):
     words = list(words)
     for _ in range(n_edits):
@@ -50,8 +65,12 @@ def edited(rng, words, n_edits):
     return words
 
 
-def shingles_of(*texts):
-    return list(SKETCH.shingles(pa.array([" ".join(words) for words in texts])))
+def hashed(*texts):
+    return list(SKETCH.words(pa.array([" ".join(words) for words in texts])))
+
+
+def agreement(one, other):
+    return np.mean(SKETCH.buckets(SKETCH.shingles(one)) == SKETCH.buckets(SKETCH.shingles(other)))
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -69,8 +88,8 @@ def test_the_band_widens_for_a_moved_passage():
 def test_sketches_notice_order_and_repetition():
     words = prose(random.Random(8), 1000)
     blocks_reversed = [word for start in range(900, -1, -100) for word in words[start : start + 100]]
-    original, *others = shingles_of(words, words[:-20], blocks_reversed, words * 3)
-    agreements = [np.mean(SKETCH.buckets(original) == SKETCH.buckets(other)) for other in others]
+    original, *others = hashed(words, words[:-20], blocks_reversed, words * 3)
+    agreements = [agreement(original, other) for other in others]
     assert agreements[0] > 0.75 and max(agreements[1:]) < 0.25
     assert [SKETCH.are_similar(original, other) for other in others] == [True, False, False]
 
@@ -78,10 +97,36 @@ def test_sketches_notice_order_and_repetition():
 def test_pairs_right_at_the_threshold_become_candidates():
     rng = random.Random(9)
     for _ in range(200):
-        words = prose(rng, 104)
-        whole, shorter, too_short = shingles_of(words, words[:-20], words[:-21])
+        words = prose(rng, 100)
+        whole, shorter, too_short = hashed(words, words[:-20], words[:-21])
         assert SKETCH.are_similar(whole, shorter) and not SKETCH.are_similar(whole, too_short)
-        assert (SKETCH.buckets(whole) == SKETCH.buckets(shorter)).any()
+        assert agreement(whole, shorter) > 0
+
+
+@pytest.mark.parametrize(("n_changed", "recall"), [(10, 1), (20, 0.9)])
+def test_copies_with_scattered_changes_are_found(n_changed, recall):
+    rng, found = random.Random(19), []
+    for _ in range(300):
+        words, changed = prose(rng, 200), rng.sample(range(200), n_changed)
+        original, copy = hashed(words, [f"new{at}" if at in changed else word for at, word in enumerate(words)])
+        found.append(agreement(original, copy) > 0 and SKETCH.are_similar(original, copy))
+    assert np.mean(found) >= recall
+
+
+def test_the_job_joins_texts_that_share_their_words_in_order_and_no_others(spark, medium_dir):
+    rows = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    ids = {tuple(row["text"].lower().split()): row["doc_id"] for row in rows}
+    bags, shares = {words: Counter(words) for words in ids}, {}
+    for one, other in combinations(sorted(ids, key=len), 2):
+        if len(one) >= 0.8 * len(other) and (bags[one] & bags[other]).total() >= 0.8 * len(other):
+            shares[ids[one], ids[other]] = share_in_order(one, other)
+
+    classes = dict(jobs.near_duplicates(spark, medium_dir).select("doc_id", "class_id").collect())
+    joined = [classes[one] == classes[other] for (one, other), share in shares.items() if share >= 0.9]
+    assert len(classes) == len(rows) and len(joined) > 20 and np.mean(joined) >= 0.95
+    sizes = Counter(classes[doc_id] for doc_id in ids.values())
+    clean = set(ids.values()).difference(*(pair for pair, share in shares.items() if share >= 0.8))
+    assert all(sizes[classes[doc_id]] == 1 for doc_id in clean)
 
 
 def test_components_of_a_chain_and_a_star(spark):
@@ -100,7 +145,8 @@ def test_clouds_and_chains_in_small_tiles_match_brute_force(spark, monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "_tile_links", counting)
     base, chain = prose(rng, 60), prose(rng, 200)
-    texts = [edited(rng, base, rng.randrange(4)) for _ in range(50)] + [chain[at : at + 54] for at in range(0, 140, 5)]
+    texts = [edited(rng, base, rng.randrange(14)) for _ in range(50)]
+    texts += [chain[at : at + 54] for at in range(0, 140, 5)]
     # Pairs that resemble each other, and whose every bucket is led by a text that they do not resemble.
     for _ in range(20):
         variant = base[:52] + prose(rng, 4)
