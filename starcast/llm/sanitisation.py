@@ -7,7 +7,8 @@ reveals a protected entity c is estimated from document counts over the whole co
 
 It is 0 for a term that says nothing about c, and 1 for a term that occurs only beside c. A term
 that reaches the threshold is generalised to its first letters if those, counted in the same way,
-stay below it, and is removed otherwise.
+stay below it, and is removed otherwise. That goes for every text with the term, since it does most harm
+where no identifier stands beside it.
 """
 
 import re
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from starcast.llm.bloom import sieve
 from starcast.llm.corpus import text_or_empty
 from starcast.llm.identifiers import MAY_HOLD_IDENTIFIER, Identifier, find_identifiers
+from starcast.llm.order_minhash import OrderMinHash
 from starcast.llm.words import hash_words, offsets_of, slices, split_words
 from starcast.operators.joins import lookup
 from starcast.storage.scratch import discard, materialize
@@ -33,6 +36,8 @@ from starcast.storage.scratch import discard, materialize
 PUNCTUATION = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~¡¿«»“”„‘’…"""
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("replacement", pa.string())])
 SANITISED = pa.struct([("text", pa.string()), ("spans", pa.list_(SPAN))])
+# With one pick, two texts agree in a table as often as they share a shingle.
+_WORDING = OrderMinHash(picks=1, tables=16)
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -43,11 +48,17 @@ class DisclosurePolicy:
     A term co-occurs with an entity if one text holds both, however far apart. It must do so in at least
     ``min_texts`` different texts, since any rare word seems to reveal whatever it once stood beside.
     A generalised term keeps ``stem_length`` characters.
+
+    Near copies of a long text are different texts, yet no more evidence than one: all of its rare words
+    go with its identifiers. So if an entity's texts of ``min_copy_words`` or more share on average
+    ``copy_resemblance`` of their shingles, its terms are masked only in the texts that hold it.
     """
 
     threshold: float = 0.9
     min_texts: int = 2
     stem_length: int = 3
+    min_copy_words: int = 30
+    copy_resemblance: float = 0.2
 
 
 class Span(NamedTuple):
@@ -60,20 +71,24 @@ class Span(NamedTuple):
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
-    """Mask the identifiers in each ``text``, and every use in it of a term that reveals one of them.
+    """Mask the identifiers in each ``text``, and every use of a term that reveals an identifier of the corpus.
 
     Returns the columns of ``docs`` with the new ``text``, and ``spans`` (which replaces a column of
     that name): ``kind``, ``start``, ``end`` and ``replacement`` in the old text, ordered by start.
     The kinds are those of ``identifiers.KINDS`` and ``term``. Overlapping identifiers share one mask.
 
-    Texts without an identifier, also null and empty ones, stay as they are and have no spans. Ids
-    play no part. Every row counts in the statistics, and equal texts get equal results. An empty
-    table gives no rows.
+    Texts with neither, also null and empty ones, stay as they are and have no spans. Texts of any
+    length are counted and masked whole. Ids play no part. Every row counts in the statistics, and
+    equal texts get equal results. An empty table gives no rows.
     """
     rows = docs.drop("spans").select(F.struct("*").alias("row"), text_or_empty().alias("text"))
     is_suspect = F.col("text").rlike(MAY_HOLD_IDENTIFIER)
-    suspects = rows.where(is_suspect).withColumn("fingerprint", F.unhex(F.md5("text")))
-    revealing = _revealing_terms(rows.select("text"), suspects.select("fingerprint", "text"), policy)
+    rows = rows.withColumn("fingerprint", F.unhex(F.md5("text")))
+    revealing, reaches_others = _revealing_terms(rows.drop("row"), rows.where(is_suspect).drop("row"), policy)
+    suspects, others = rows.where(is_suspect), rows.where(~is_suspect)
+    if reaches_others:
+        doubtful, others = sieve(others, revealing, "fingerprint")
+        suspects = suspects.union(doubtful)
 
     @F.arrow_udf(from_arrow_type(SANITISED))
     def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
@@ -83,25 +98,27 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     judged = suspects.drop("text").join(revealing, "fingerprint", "left")
     results = judged.withColumn("result", rewrite(text_or_empty("row.text"), "terms"))
     changed = results.select(F.col("row").withField("text", F.col("result.text")).alias("row"), "result.spans")
-    unchanged = rows.where(~is_suspect).select("row", F.array().alias("spans"))
+    unchanged = others.select("row", F.array().alias("spans"))
     return changed.unionByName(unchanged).select("row.*", "spans")
 
 
-def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Store, per ``fingerprint`` of a text, the hashes of its revealing ``terms`` and stems."""
+def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosurePolicy) -> tuple[DataFrame, bool]:
+    """Store, per ``fingerprint`` of a text, the hashes of its revealing ``terms`` and stems.
+
+    Also tells whether any of those may be in other texts than the ``suspects``.
+    """
     information = F.log(F.lit(corpus.count()) / F.col("with_entity"))
     # As with_both is at most with_entity, a term in more documents than this cannot reach the threshold.
     ceiling = F.ceil(F.col("with_entity") * F.exp((1 - policy.threshold) * information))
     mentions = _supported_mentions(suspects, policy)
     highest = mentions.agg(F.max(ceiling)).first()[0] or 0
 
-    partial_counts = corpus.mapInArrow(partial(_term_counts, policy), "term long, documents long")
+    partial_counts = corpus.select("text").mapInArrow(partial(_term_counts, policy), "term long, documents long")
     frequencies = partial_counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     terms = materialize(frequencies.where(F.col("with_term").between(policy.min_texts, highest)))
 
-    texts = suspects.join(mentions, "fingerprint", "left_semi").distinct()
-    uses = texts.mapInArrow(partial(_text_terms, policy), "fingerprint binary, term long")
-    rare_uses = materialize(uses.join(terms, "term"))
+    texts = materialize(suspects.join(mentions, "fingerprint", "left_semi").distinct())
+    rare_uses = materialize(_uses(texts, policy).join(terms, "term"))
     together = rare_uses.join(mentions, "fingerprint").where(F.col("with_term") <= ceiling)
     pairs = together.groupBy("entity", "term", "with_entity", "with_term").agg(
         F.sum("copies").alias("with_both"), F.count("*").alias("texts")
@@ -109,11 +126,33 @@ def _revealing_terms(corpus: DataFrame, suspects: DataFrame, policy: DisclosureP
 
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
     discloses = F.try_divide(mutual_information, information) >= policy.threshold
-    risky = materialize(pairs.where((F.col("texts") >= policy.min_texts) & discloses).select("entity", "term"))
-    per_text = together.join(risky, ["entity", "term"], "left_semi").groupBy("fingerprint")
-    revealing = materialize(per_text.agg(F.collect_set("term").alias("terms")))
-    discard(mentions, terms, rare_uses, risky)
-    return revealing
+    is_risky = (F.col("texts") >= policy.min_texts) & discloses
+    risky = materialize(pairs.where(is_risky).selectExpr("entity", "term", "with_term > with_both AS stands_alone"))
+    found = together.join(risky, ["entity", "term"], "left_semi").select("fingerprint", "term")
+
+    telling = risky.where("stands_alone").join(_copied_entities(mentions, texts, policy), "entity", "left_anti")
+    lone_terms = materialize(telling.select("term").distinct())
+    if reaches_others := not lone_terms.isEmpty():
+        possible, _ = sieve(_uses(corpus, policy), lone_terms, "term")
+        found = found.unionByName(possible.join(lone_terms, "term"))
+    revealing = materialize(found.groupBy("fingerprint").agg(F.collect_set("term").alias("terms")))
+    discard(mentions, terms, texts, rare_uses, risky, lone_terms)
+    return revealing, reaches_others
+
+
+def _copied_entities(mentions: DataFrame, texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Return each ``entity`` whose texts are near copies, judged by how often their MinHashes agree."""
+
+    @F.arrow_udf("array<long>")
+    def wording(batch: pa.Array) -> pa.Array:
+        long_enough = (words if len(words) >= policy.min_copy_words else None for words in _WORDING.words(batch))
+        sketches = [None if words is None else _WORDING.buckets(_WORDING.shingles(words)) for words in long_enough]
+        return pa.array(sketches, pa.list_(pa.int64()))
+
+    buckets = texts.select("fingerprint", F.explode(wording("text")).alias("bucket")).join(mentions, "fingerprint")
+    agreeing = buckets.groupBy("entity", "texts", "bucket").count().groupBy("entity", "texts")
+    counted = agreeing.agg(F.expr(f"sum(double(count) * (count - 1)) / {_WORDING.tables} AS pairs"))
+    return counted.where(F.col("pairs") >= policy.copy_resemblance * F.col("texts") * (F.col("texts") - 1))
 
 
 def _supported_mentions(suspects: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -129,8 +168,8 @@ def _supported_mentions(suspects: DataFrame, policy: DisclosurePolicy) -> DataFr
         F.count("*").alias("texts"),
         F.bit_xor(F.xxhash64("fingerprint")).alias("text_set"),
     )
-    alike = totals.where(F.col("texts") >= policy.min_texts).groupBy("text_set", "with_entity")
-    entities = materialize(alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity"))
+    alike = totals.where(F.col("texts") >= policy.min_texts).groupBy("text_set", "with_entity", "texts")
+    entities = materialize(alike.agg(F.min("entity").alias("entity")).select("entity", "with_entity", "texts"))
     # A plain join would leave a hot entity in one task.
     supported = materialize(lookup(mentions, entities).where("with_entity IS NOT NULL"))
     discard(mentions, entities)
@@ -162,11 +201,18 @@ def _term_counts(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) ->
             yield pa.record_batch({"term": terms, "documents": np.bincount(numbers, minlength=len(terms))})
 
 
-def _text_terms(policy: DisclosurePolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List all distinct terms and stems of each text."""
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        for terms, numbers, owners in _distinct_uses(part["text"], policy):
-            yield pa.record_batch({"fingerprint": part["fingerprint"].take(owners), "term": terms[numbers]})
+def _uses(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """List each distinct ``term`` and stem of each text with its ``fingerprint``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            for terms, numbers, owners in _distinct_uses(part["text"], policy):
+                offsets = offsets_of(np.bincount(owners, minlength=len(part)))
+                per_text = pa.ListArray.from_arrays(offsets, terms[np.sort(owners << 32 | numbers) & 0xFFFFFFFF])
+                yield pa.record_batch({"fingerprint": part["fingerprint"], "terms": per_text})
+
+    lists = texts.mapInArrow(listed, "fingerprint binary, terms array<long>")
+    return lists.select("fingerprint", F.explode("terms").alias("term"))
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,7 +82,18 @@ def test_disclosure_follows_counts_over_the_whole_corpus(spark, margin):
     texts = [f"{'owl' if n < 3 else 'the'} a@example.org {n}" for n in range(5)] + ["owl owl"] * 3 + ["the"] * 92
     disclosure = math.log((3 / 6) / (5 / 100)) / -math.log(5 / 100)
     result = sanitise(documents(spark, enumerate(texts)), DisclosurePolicy(threshold=disclosure + margin)).collect()
-    assert {row.doc_id for row in result if "[REDACTED]" in row.text} == ({0, 1, 2} if margin < 0 else set())
+    assert {row.doc_id for row in result if "[REDACTED]" in row.text} == ({0, 1, 2, 5, 6, 7} if margin < 0 else set())
+
+
+def test_a_lone_surname_is_masked_but_not_a_word_that_only_copies_tie_to_an_address(spark):
+    rng = random.Random(20)
+    letters = [" ".join([*prose(rng, 60), "Quillfeather, ann@example.org", *prose(rng, 60)]) for _ in range(9)]
+    story = " ".join([*prose(rng, 100), "marmalade", *prose(rng, 100), "bob@example.org"])
+    texts = ["Quillfeather was treated at the clinic", "I like marmalade", *(f"{story} {n}" for n in range(9))]
+    texts += letters + [" ".join(prose(rng, 100)) for _ in range(300)]
+    result = [row.text for row in sanitise(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert result[:2] == ["[REDACTED] was treated at the clinic", "I like marmalade"]
+    assert not any("marmalade" in text or "Quillfeather" in text for text in result[2:])
 
 
 @pytest.mark.parametrize("n_near", [0, 4])
@@ -115,7 +126,9 @@ def test_term_spans_are_those_of_plain_counting(spark, no_broadcast, threshold):
 
     entities = set(filter(find_identifiers, holders))
     pairs = ((row, term, entity) for entity in entities for row in holders[entity] for term in set(texts[row]))
-    expected = {(row, term) for row, term, entity in pairs if term not in entities and reveals(term, entity)}
+    risky = {term for _, term, entity in pairs if term not in entities and reveals(term, entity)}
+    expected = {(row, term) for term in risky for row in holders[term]}
+    assert threshold == 1 or any(entities.isdisjoint(texts[row]) for row, _ in expected)
     joined = [" ".join(words) for words in texts]
     result = sanitise(documents(spark, enumerate(joined)), DisclosurePolicy(threshold=threshold)).collect()
     spans = ((row.doc_id, span) for row in result for span in row.spans if span.kind == "term")
