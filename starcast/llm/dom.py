@@ -4,11 +4,13 @@ import html
 import re
 from collections import defaultdict
 from enum import IntEnum
+from functools import lru_cache
 from typing import NamedTuple
 
 # Tags that structure running text, and tags that lay out a page. All others are inline.
-FLOW_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption details summary "
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+FLOW_TAGS = HEADING_TAGS | frozenset(
+    "p hgroup ul ol li dl dt dd blockquote pre address figure figcaption details summary "
     "table caption thead tbody tfoot tr th".split()
 )
 LAYOUT_TAGS = frozenset("div section article main td center header footer nav aside menu dialog form fieldset".split())
@@ -21,12 +23,22 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split()
 )
-# Words in a class or id that announce something other than the article.
-FURNITURE_WORDS = frozenset(
+# Words in a class or id that announce adverts and reader comments, which differ on every page.
+INTRUDER_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo "
+    "comment comments reply replies respond disqus".split()
+)
+# Words that announce anything other than the article.
+FURNITURE_WORDS = INTRUDER_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager masthead topbar footer foot copyright "
     "sidebar side aside widget related recommended share sharing social cookie cookies consent gdpr notice banner "
-    "popup modal newsletter subscribe signup login ad ads advert adverts advertisement advertising sponsor sponsored "
-    "promo comment comments reply replies respond disqus".split()
+    "popup modal newsletter subscribe signup login".split()
+)
+# Words for the parts and places of a page. Beside any other word, those above may name a topic: "side-effects".
+LAYOUT_WORDS = frozenset(
+    "area bar block body box button buttons col column container content form icons inline inner item items left "
+    "link links list main outer page panel post posts article articles stories reader right section site slot "
+    "thread title top bottom unit user wrap wrapper".split()
 )
 # A class that starts with one of these describes a state or a topic, as in "has-sidebar" and "tag-social".
 QUALIFIERS = frozenset("has with without no is tag category".split())
@@ -58,14 +70,20 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in
 
 
 class Role(IntEnum):
-    """What an element's own markup says about it."""
+    """What an element's own markup says about it.
+
+    A ``SUSPECT`` has a name that may announce furniture or a topic, and ``NAMED_FURNITURE`` one that
+    leaves little doubt. An ``INTRUDER`` is a form, or is plainly named as an advert or a comment.
+    """
 
     PLAIN = 0
     ARTICLE = 1
     MAIN = 2
     HEADER = 3
-    NAMED_FURNITURE = 4
-    FURNITURE = 5
+    SUSPECT = 4
+    NAMED_FURNITURE = 5
+    INTRUDER = 6
+    FURNITURE = 7
 
 
 class Page(NamedTuple):
@@ -155,7 +173,7 @@ class _Builder:
             for column, value in zip(self.page, (owner, tag, style, role, 0, 0)):
                 column.append(value)
             owner = len(self.page.tags) - 1
-        elif role == Role.FURNITURE or (role == Role.NAMED_FURNITURE and not any(map(self._depth, ("pre", "code")))):
+        elif role >= Role.NAMED_FURNITURE and role >= self._least_hidden_role(owner):
             is_hidden = True
         elif tag == "a" and "href" in attributes.lower():
             is_link = True
@@ -167,6 +185,12 @@ class _Builder:
         if depth := self._depth(tag):
             self._close_from(depth)
 
+    def _least_hidden_role(self, owner: int) -> Role:
+        """The tree never sees an inline element, so in running text only the plainest names may hide one."""
+        if self._depth("pre") or self._depth("code"):
+            return Role.FURNITURE
+        return Role.INTRUDER if self.page.tags[owner] in FLOW_TAGS | {"td"} else Role.NAMED_FURNITURE
+
     def _break_line(self) -> None:
         """Treat one line break as white space, and two in a row as the end of a block."""
         if next((text for text in reversed(self._pending) if text == _LINE_BREAK or text.strip()), "") == _LINE_BREAK:
@@ -193,9 +217,9 @@ def _single_spaced(text: str) -> str:
 def _describe(tag: str, attributes: str) -> tuple[str, Role]:
     """Return an element's style and role."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    phrases = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    words = {word for phrase in phrases if QUALIFIERS.isdisjoint(phrase[:-1]) for word in phrase}
+    classes, identifier = list(map(_name_words, values.get("class", "").split())), _name_words(values.get("id", ""))
+    words = identifier.union(*classes)
+    named = max([_role_of_name(identifier, anchor_of=tag), *map(_role_of_name, classes)])
     aria_role = values.get("role", "").lower()
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden |= bool(_HIDING_STYLE.search(values.get("style", "")))
@@ -204,15 +228,35 @@ def _describe(tag: str, attributes: str) -> tuple[str, Role]:
         role = Role.FURNITURE
     elif tag == "main" or aria_role == "main":
         role = Role.MAIN
-    elif tag == "form" or words & FURNITURE_WORDS:
-        role = Role.NAMED_FURNITURE
+    elif tag == "form":
+        role = Role.INTRUDER
+    elif named > Role.SUSPECT:
+        role = named
     elif tag == "article" or aria_role == "article":
         role = Role.ARTICLE
     elif (tag == "header" or "header" in words) and words.isdisjoint({"article", "entry", "post", "story"}):
         role = Role.HEADER
     else:
-        role = Role.PLAIN
+        role = named
     return f"{' '.join(sorted(values.get('class', '').split()))}#{values.get('id', '')}".removesuffix("#"), role
 
 
+@lru_cache(maxsize=4096)
+def _name_words(name: str) -> frozenset[str]:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    return frozenset(words if QUALIFIERS.isdisjoint(words[:-1]) else ())
+
+
+def _role_of_name(words: frozenset[str], anchor_of: str = "") -> Role:
+    """Judge one class, or the id of an element with the tag ``anchor_of``. Headings and sections are named by topic."""
+    if words.isdisjoint(FURNITURE_WORDS):
+        return Role.PLAIN
+    is_plain, intrudes = words - FURNITURE_WORDS <= LAYOUT_WORDS, not words.isdisjoint(INTRUDER_WORDS)
+    if is_plain and intrudes:
+        return Role.INTRUDER
+    if anchor_of in HEADING_TAGS or not (is_plain or (intrudes and anchor_of != "section")):
+        return Role.SUSPECT
+    return Role.NAMED_FURNITURE
+
+
 _ROLE_OF_TAG = {tag: _describe(tag, "")[1] for tag in LAYOUT_TAGS | FURNITURE_TAGS}

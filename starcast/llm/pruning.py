@@ -2,7 +2,8 @@
 
 Entropy cannot condemn what differs on every page, such as reader comments, nor anything on a site
 with one page. So an element has no importance either if its markup declares it furniture or it is
-a list of links, and only the branch that holds the article is kept.
+a list of links, and only the branch that holds the article is kept. Within the article, a name that
+could also be a topic's decides nothing; there the tree does.
 """
 
 from collections import Counter
@@ -17,6 +18,8 @@ MAX_LINK_SHARE = 0.7
 MIN_WEIGHT_SHARE = 0.25
 # These stay with their container, however familiar or full of links one of them is.
 PROSE_TAGS = FLOW_TAGS - {"ul", "ol", "dl", "table"}
+# A table stays or goes whole, though its headings are the same on every page.
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr th td".split())
 
 
 def main_text(page: Page, scores: Sequence[tuple[float, float]], threshold: float) -> str:
@@ -40,7 +43,7 @@ def main_text(page: Page, scores: Sequence[tuple[float, float]], threshold: floa
     kept: list[bool] = []
     for element, (parent, tag, style) in enumerate(zip(page.parents, page.tags, page.styles, strict=True)):
         is_inside = element > 0 and kept[parent]
-        is_prose = is_inside and parent > 0 and not style and (tag in PROSE_TAGS or tag == "td")
+        is_prose = is_inside and parent > 0 and (tag in TABLE_PARTS or (tag in PROSE_TAGS and not style))
         is_important = not is_furniture[element] and (peak[element] >= bar or is_prose)
         # An article within the article is a comment or a teaser.
         kept.append(is_important and (element in roots or (is_inside and page.roles[element] != Role.ARTICLE)))
@@ -62,7 +65,7 @@ def _composite_importance(page: Page, scores: Sequence[tuple[float, float]], own
 
 def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
     """Tell for each element whether its markup rules it out, judging it by what is left of its branch."""
-    in_article = _inherited(page, [role in (Role.ARTICLE, Role.MAIN) for role in page.roles])
+    in_article, in_main = (_inherited(page, [role == own for role in page.roles]) for own in (Role.ARTICLE, Role.MAIN))
     first_article = page.tags.index("article") if "article" in page.tags else None
     landmarks = _branch_totals(page, [tag in ("main", "h1") or n == first_article for n, tag in enumerate(page.tags)])
     all_chars = _branch_totals(page, own_chars)
@@ -74,10 +77,12 @@ def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
         # A form or a "sidebar-layout" may also wrap the whole page.
         is_wrapper = landmarks[element] > 0 and 2 * all_chars[element] > all_chars[0]
         is_link_list = links[element] > 1 and link_chars[element] > MAX_LINK_SHARE * chars[element]
+        may_be_prose = in_article[element] or page.tags[element] in FLOW_TAGS or page.tags[element] == "section"
+        is_named = role >= Role.NAMED_FURNITURE or (role == Role.SUSPECT and not may_be_prose)
         ruled_out[element] = (
             role == Role.FURNITURE
-            or (role == Role.NAMED_FURNITURE and not is_wrapper)
-            or (role == Role.HEADER and not in_article[element])
+            or (is_named and not is_wrapper)
+            or (role == Role.HEADER and not in_article[element] and not in_main[element])
             or (is_link_list and not landmarks[element] and page.tags[element] not in PROSE_TAGS)
         )
         if not ruled_out[element]:

@@ -18,7 +18,7 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,11 +27,14 @@ from starcast.llm.corpus import text_or_empty
 from starcast.llm.dom import FLOW_TAGS, Page, parse_page
 from starcast.llm.pruning import main_text
 from starcast.llm.urls import url_host
+from starcast.operators.sizes import fits_broadcast
+from starcast.operators.skew import salt_for
 from starcast.storage.scratch import discard, materialize
 
-MIN_PAGES = 3
 THRESHOLD = 0.5
 PAGES_PER_STEP = 200
+# In these elements numbers are data, whatever words stand beside them.
+DATA_TAGS = frozenset("td th li dd".split())
 
 # A feature is a layout of children, with 0 characters, or a text block. Its hash matters only within its node.
 _SIGHTING = pa.struct([("node", pa.int64()), ("feature", pa.int32()), ("chars", pa.int32())])
@@ -42,34 +45,46 @@ _PAGE = pa.struct(
 _PARSED = pa.struct([("template", pa.int64()), ("nodes", pa.list_(pa.int64())), ("page", _PAGE)])
 
 
-def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Return ``page_id``, ``url`` and the main ``text`` of each row with ``page_id``, ``url`` and ``html``.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined in page order by an empty line. Branches whose importance is below ``threshold`` go. A
-    node on fewer than ``min_pages`` pages has full importance, so only its markup can condemn it.
+    node on a single page has full importance, so only its markup can condemn it. Of two equally
+    weighty articles, the first is taken.
 
     Null or empty HTML, or a page that is all template, gives an empty text. Pages without a host
     are each a site of their own. Copies of a page count once in its site's tree, but every row gets
-    its result, also with a null id. An empty table gives no rows.
+    its result, also with a null id. Pages of any length and depth are read whole. Other columns are
+    ignored whatever their names, and an empty table gives no rows.
     """
-    host, source = url_host(text_or_empty("url")).alias("host"), text_or_empty("html").alias("html")
-    inputs = pages.select("page_id", "url", host, source)
-    observed = inputs.select("host", "html").mapInArrow(_observe, from_arrow_type(_OBSERVED))
-    distinct = materialize(observed.dropDuplicates(["fingerprint"]))
-    importance = _importance_by_template(distinct, min_pages)
-    discard(distinct)
+    inputs = pages.select("page_id", "url", *_host_and_source())
+    observed = materialize(observe_pages(pages))
+    importance = _importance_by_template(observed)
 
     # Parsing again costs less than storing every page's text until the trees are known.
     names = inputs.select("page_id", "url").schema.fields
     parsed = inputs.mapInArrow(_parse, StructType([*names, StructField("parsed", from_arrow_type(_PARSED))]))
-    judged = parsed.join(importance, F.col("parsed.template") == F.col("template"), "left")
+    keyed = parsed.withColumn("template", F.col("parsed.template"))
+    if fits_broadcast(importance):
+        judged = keyed.join(F.broadcast(importance), "template", "left")
+    else:
+        salt = salt_for(observed, "template", "page_id", "url")
+        copies = importance.withColumn("salt", F.explode(salt.all_of_key)).hint("merge")
+        judged = keyed.withColumn("salt", salt.of_row).join(copies, ["template", "salt"], "left")
+    discard(observed)
     return judged.mapInArrow(partial(_prune, threshold), StructType([*names, StructField("text", StringType())]))
 
 
-def node_importance(observed: DataFrame, min_pages: int) -> DataFrame:
-    """Return the ``presentation`` and ``content`` importance of each ``node`` on at least ``min_pages`` pages."""
-    sightings = observed.select(F.inline("sightings")).withColumn("is_text", F.col("chars") > 0)
+def observe_pages(pages: DataFrame) -> DataFrame:
+    """Describe each row with ``url`` and ``html`` by a ``fingerprint``, its ``template`` and its ``sightings``."""
+    return pages.select(*_host_and_source()).mapInArrow(_observe, from_arrow_type(_OBSERVED))
+
+
+def node_importance(observed: DataFrame) -> DataFrame:
+    """Return the ``presentation`` and ``content`` importance of each ``node`` that is on several different pages."""
+    distinct = observed.dropDuplicates(["fingerprint"])
+    sightings = distinct.select(F.inline("sightings")).withColumn("is_text", F.col("chars") > 0)
     per_feature = sightings.groupBy("node", "feature", "is_text")
     features = per_feature.agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
     nodes = features.groupBy("node").agg(
@@ -77,16 +92,20 @@ def node_importance(observed: DataFrame, min_pages: int) -> DataFrame:
         F.expr("sum(pages * ln(pages)) FILTER (WHERE NOT is_text) AS layout_repetition"),
         F.expr("try_divide(sum(chars * ln(pages)), sum(chars)) AS text_repetition"),
     )
-    return nodes.where(F.col("pages") >= max(min_pages, 2)).selectExpr(
+    return nodes.where("pages > 1").selectExpr(
         "node",
         "round(1 - layout_repetition / pages / ln(pages), 6) AS presentation",
         "round(1 - coalesce(text_repetition, 0) / ln(pages), 6) AS content",
     )
 
 
-def _importance_by_template(observed: DataFrame, min_pages: int) -> DataFrame:
+def _host_and_source() -> tuple[Column, Column]:
+    return url_host(text_or_empty("url")).alias("host"), text_or_empty("html").alias("html")
+
+
+def _importance_by_template(observed: DataFrame) -> DataFrame:
     """Store the ``scores`` of the nodes of each ``template``; a template is the set of nodes of some page."""
-    importance = materialize(node_importance(observed, min_pages))
+    importance = materialize(node_importance(observed))
     templates = observed.select("template", F.explode(F.array_distinct("sightings.node")).alias("node")).distinct()
     scores = F.collect_list(F.struct(*importance.columns)).alias("scores")
     by_template = materialize(templates.join(importance, "node").groupBy("template").agg(scores))
@@ -141,7 +160,7 @@ def _sightings(nodes: list[int], page: Page) -> list[tuple[int, int, int]]:
     for parent, node in zip(page.parents[1:], nodes[1:], strict=True):
         children[nodes[parent]].append(node)
     blocks = {
-        (nodes[owner], _hash(_without_digits(text)) >> 32): len(text)
+        (nodes[owner], _hash(_comparable(text, page.tags[owner])) >> 32): len(text)
         for owner, text in zip(page.owners, page.texts, strict=True)
     }
     layouts = [(node, _hash(repr(layout)) >> 32, 0) for node, layout in children.items()]
@@ -164,6 +183,12 @@ def _prune(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pages.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
 
+def _comparable(text: str, tag: str) -> bytes:
+    """Return what a block is compared by: its text, without digits unless they are its point."""
+    whole, wording = text.encode(), _without_digits(text)
+    return whole if tag in DATA_TAGS or 3 * len(wording) <= 2 * len(whole) else wording
+
+
 def _without_digits(text: str) -> bytes:
     """Keep dates, counters and numbered ids from making a template look new on every page."""
     return text.encode().translate(None, b"0123456789")

@@ -1,17 +1,19 @@
 import html
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starcast.llm import jobs
 from starcast.llm.dom import parse_page
 from starcast.llm.pruning import main_text
-from starcast.llm.style_tree import THRESHOLD, extract_main_text
+from starcast.llm.style_tree import THRESHOLD, extract_main_text, node_importance, observe_pages
 from tests.frames import bag, frame
 from tests.llm.samples import prose, with_clashing_columns
 
@@ -63,6 +65,12 @@ LONE_PAGES = {
     ),
     "nested articles": (f"<h1>T</h1><article><p>{LONG}</p><article><p>First!</article></article>", ["T", LONG]),
     "paragraphs by line breaks": ("<div>Home</div><div>a<br>b <br>\n<br/>the rest</div>", ["a b", "the rest"]),
+    "two equal articles": ("<article><p>one</article><article><p>two</article>", ["one"]),
+    "names of topics and of furniture": (
+        "<article><h2 id=social>S</h2><section id=ad-hoc><p>a <b class=share>5%</b><i class=ad>buy</i></section>"
+        "<div class=share-buttons>x</div><div class=acme-ads>y</div><h3 id=comments>z</h3></article>",
+        ["S", "a 5%"],
+    ),
     "no article": ("<nav>menu</nav><article></article><footer>small print</footer>", []),
 }
 
@@ -111,6 +119,58 @@ def test_entropy_finds_the_template_where_markup_says_nothing(spark):
     assert bag(extract(spark, rows)) == Counter((*row[:2], text) for row, text in zip(rows, expected))
 
 
+@pytest.mark.parametrize("n_pages", [2, 12])
+def test_within_the_article_the_tree_decides_and_not_the_names(spark, n_pages):
+    rng, rows, expected = random.Random(21), [], []
+    legal = " ".join(prose(rng, 300))
+    for number in range(2 * n_pages):
+        title, lead, effects, heading, start = (" ".join(prose(rng, 15)) for _ in range(5))
+        tag, sales = ("article", "div")[number % 2], f"{rng.random():.4f}"
+        source = f"""<div><p>{legal}</div><{tag}><h1>{title}</h1><p>{lead}</p>
+            <section id="side-effects"><p>{effects}</section><h2 id="market-share">{heading}</h2>
+            <p class="side-note">The same on every page.<p>{start} <span class="share-price">{number}</span> today</p>
+            <table class=figures><tr><th class=name>Sales<td class=number>{sales}</table>
+            <div class="ad">{" ".join(prose(rng, 9))}</div><div id="comments"><p>{" ".join(prose(rng, 40))}</div>"""
+        rows.append((number, f"http://{tag}.example/{number}", source))
+        expected.append("\n\n".join([title, lead, effects, heading, f"{start} {number} today", "Sales", sales]))
+    assert [row.text for row in extract(spark, rows).orderBy("page_id").collect()] == expected
+
+
+def test_importances_are_plain_entropies(spark):
+    rng, n_pages = random.Random(22), 30
+    choices = {"h1": range(1000), "h2": range(3), "p": range(12), "pre": range(1)}
+    pages = [
+        {tag: {"w" * (1 + rng.choice(sizes)) for _ in range(rng.randint(1, 3))} for tag, sizes in choices.items()}
+        for _ in range(n_pages)
+    ]
+
+    def entropy(counts):
+        return -sum(count / sum(counts) * math.log(count / sum(counts), n_pages) for count in counts)
+
+    layouts = Counter(tuple(map(len, page.values())) for page in pages)
+    expected = [(entropy(layouts.values()), 1)]
+    for tag in choices:
+        spread = defaultdict(list)
+        for block in (block for page in pages for block in page[tag]):
+            spread[block].append(len(block))
+        mean = sum(sum(uses) * entropy(uses) for uses in spread.values()) / sum(map(sum, spread.values()))
+        expected.append((0, 1 - mean))
+
+    sources = ("".join(f"<{tag}>{block}</{tag}>" for tag in page for block in page[tag]) for page in pages)
+    table = frame(spark, [("http://site.example/", source) for source in sources] * 2, "url string, html string")
+    found = node_importance(observe_pages(table)).drop("node").collect()
+    assert sum(sorted(found), ()) == pytest.approx(sum(sorted(expected), ()), abs=1e-6)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_pages_of_one_hot_template_are_pruned_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    rng = random.Random(23)
+    rows = [(n, f"http://hot.example/{n}", f"<article><p>{' '.join(prose(rng, 5))}</article>") for n in range(3000)]
+    tasks = Counter(task for (task,) in extract(spark, rows).select(F.spark_partition_id()).collect())
+    assert tasks.total() == 3000 and max(tasks.values()) < 1000
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract(spark, []).count() == 0
 
