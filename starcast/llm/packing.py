@@ -1,19 +1,24 @@
 """Packing pieces of documents into as few training sequences as possible.
 
-Pieces are dealt by hash into shards of bounded size, so every shard has the corpus's mix of lengths
-and wastes at most about one sequence. A shard is packed by best fit, longest piece first. A local
-search then moves and swaps pieces between underfull sequences as long as that raises the sum of
-squared fills, which makes full sequences fuller and drains the others until they vanish.
+Pieces are packed in shards of bounded size, by best fit, longest piece first. A local search then
+moves and swaps pieces between underfull sequences as long as that raises the sum of squared fills,
+which makes full sequences fuller and drains the others until they vanish.
+
+The first round runs in the task that makes the pieces, and its full sequences are final. Only the pieces
+of the others are shuffled: they are dealt by hash into new shards, which thus have the mix of lengths
+of the whole corpus, and packed again.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +26,8 @@ from pyspark.sql.types import StructType
 from starcast.storage.scratch import materialize
 
 SHARD_PIECES = 4096
+# A task numbers its sequences within a range of this size. The first round takes even ids, and the second odd ones.
+_IDS_PER_TASK = 2**36
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -31,22 +38,35 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     Pieces of equal length are interchangeable, so which of them share a sequence follows the order
     of the input. No pieces give no rows.
     """
-    # Hashing a row's position rather than its content also spreads any number of identical rows.
-    lot = F.xxhash64(F.monotonically_increasing_id()).alias("lot")
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), lot)
-    stored = materialize(rows, compression="zstd")
-    n_shards = max(math.ceil(stored.count() / shard_pieces), 1)
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long").toNullable()
 
-    def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("lot")
-        lengths = shard["row"].combine_chunks().field("length").to_pylist()
+    def pack(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = pc.struct_field(shard["row"], "length").to_pylist()
         sequences, offsets = _places(lengths, local_search(best_fit(lengths, capacity), capacity))
-        sequence_ids = sequences * n_shards + shard["shard"].to_numpy()
-        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return sequences, offsets, np.bincount(sequences, lengths)[sequences] < capacity
 
-    schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    shards = stored.withColumn("shard", F.pmod("lot", F.lit(n_shards))).groupBy("shard")
-    return shards.applyInArrow(pack_shard, schema).select("row.*", "sequence_id", "offset")
+    def pack_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() * _IDS_PER_TASK
+        for shard in _shards(batches, shard_pieces):
+            sequences, offsets, is_underfull = pack(shard)
+            ids = pa.array(2 * (first + sequences), mask=is_underfull)
+            yield from pa.table({"row": shard["row"], "sequence_id": ids, "offset": offsets}).to_batches()
+            first += len(shard)
+
+    def pack_again(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        sequences, offsets, _ = pack(shard)
+        ids = 2 * (sequences * n_shards + shard["shard"].to_numpy()) + 1
+        return pa.table({"row": shard["row"], "sequence_id": ids, "offset": offsets})
+
+    placed = materialize(rows.mapInArrow(pack_in_place, schema), compression="zstd")
+    # Hashing a row's position rather than its content also spreads any number of identical rows.
+    left_over = placed.where("sequence_id IS NULL").selectExpr("row", "xxhash64(monotonically_increasing_id()) AS lot")
+    n_shards = max(math.ceil(left_over.count() / shard_pieces), 1)
+    shards = left_over.withColumn("shard", F.pmod("lot", F.lit(n_shards))).groupBy("shard")
+    repacked = shards.applyInArrow(pack_again, schema)
+    return placed.where("sequence_id IS NOT NULL").union(repacked).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -151,6 +171,19 @@ class _Market:
         self._list(number)
 
 
+def _shards(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Regroup batches into tables of ``n_rows``, and a shorter last one."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= n_rows:
+            table = pa.Table.from_batches(waiting)
+            yield table[:n_rows]
+            waiting = list(filter(len, table[n_rows:].to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def _places(lengths: Sequence[int], bins: list[list[int]]) -> np.ndarray:
     """Return the bin and the offset of each row, given which lengths share a bin."""
     slots = defaultdict(list)

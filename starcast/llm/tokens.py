@@ -43,8 +43,10 @@ def token_pieces(
         encode = _WordEncoder(tokenizer).encode if word_wise else partial(_encode_texts, tokenizer)
         for batch in filter(len, batches):
             parts = [batch[rows] for rows in slices(batch["text"])]
-            for part, encoded in zip(parts, encode([part["text"] for part in parts]), strict=True):
-                yield _cut(part["doc_id"], [ids + ending for ids in encoded], capacity)
+            # A mix repeats documents side by side, so each distinct text of a part is tokenized once.
+            texts = [part["text"].dictionary_encode() for part in parts]
+            for part, own, encoded in zip(parts, texts, encode([each.dictionary for each in texts]), strict=True):
+                yield _cut(part["doc_id"], [encoded[index] + ending for index in own.indices.to_pylist()], capacity)
 
     return docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text")).mapInArrow(tokenize, PIECE_SCHEMA)
 

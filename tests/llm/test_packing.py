@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from starcast.llm import jobs
 from starcast.llm.packing import assemble_sequences, best_fit, local_search, pack_pieces
 from starcast.llm.tokens import token_pieces
+from tests.frames import shuffled_rows
 from tests.llm.samples import documents, prose
 
 
@@ -81,6 +82,15 @@ def test_odd_documents_round_trip_through_sequences(spark, name, word_wise):
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in placed)
 
 
+def test_only_the_pieces_of_underfull_sequences_are_shuffled_and_they_meet_other_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    # One task has only long pieces and another only their short complements; the rest can fill their own sequences.
+    lengths = "CASE id DIV 500 WHEN 0 THEN 60 WHEN 1 THEN 40 ELSE 25 END AS length"
+    packed = pack_pieces(spark.range(5000, numPartitions=10).selectExpr("id", lengths), 100)
+    assert count_gapless_sequences(packed.collect(), 100) == 1500
+    assert shuffled_rows(packed) == 1000
+
+
 def test_job_packs_within_one_sequence_of_the_lower_bound(spark, medium_dir):
     table = pq.read_table(f"{medium_dir}/documents.parquet")
     rows = zip(table["doc_id"].to_pylist(), table["text"].to_pylist())
