@@ -41,7 +41,10 @@ def repeat_documents(docs: DataFrame, key: Column, decisions: DataFrame) -> Data
     discard(stored)
 
     doubtful, plain = sieve(docs.select(key.alias("key"), *DOCUMENT_COLUMNS), exceptions, "key")
-    looked_up = doubtful.dropDuplicates(["key"]).join(exceptions, "key", "left")
+    # One aggregate both drops the copies and finds the exceptions, so a text is shuffled at most once.
+    both = doubtful.select("key", F.struct(*DOCUMENT_COLUMNS).alias("row")).unionByName(exceptions, True)
+    merged = both.groupBy("key").agg(F.any_value("row", True).alias("row"), F.max("repeats").alias("repeats"))
+    looked_up = merged.where("row IS NOT NULL").select("row.*", "repeats")
     decided = looked_up.unionByName(plain, allowMissingColumns=True).fillna({"repeats": usual})
     each_time = F.explode(F.array_repeat(F.lit(True), F.col("repeats").cast("int")))
     return decided.select(*DOCUMENT_COLUMNS, each_time).select(*DOCUMENT_COLUMNS)
