@@ -9,7 +9,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterable
 from contextvars import ContextVar
-from functools import cache, wraps
+from functools import cache, reduce, wraps
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -74,7 +74,9 @@ def materialize_parts(rows: DataFrame, column: str, groups: Iterable[Iterable[in
 
 
 def scan_together(schema: StructType, *scans: DataFrame) -> DataFrame:
-    """Append scans that this module returned into a single scan of the columns in ``schema``."""
+    """Append the columns in ``schema`` of several frames, as a single scan if this module returned them all."""
+    if not all(scan in _folders for scan in scans):
+        return reduce(DataFrame.union, (scan.select(*schema.names) for scan in scans))
     folders = (folder for scan in scans for folder in _folders[scan])
     return scans[0].sparkSession.read.schema(schema).parquet(*folders)
 
@@ -147,10 +149,14 @@ def _delete(spark: SparkSession, folder: str) -> None:
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Try dictionary encoding only where values repeat; on ids, times and sums it costs much and gains nothing."""
+    """Try dictionary encoding only where values repeat; on ids, times and sums it costs much and gains nothing.
+
+    Sizes are checked from the first row on, since a row may be a packed block of several megabytes.
+    """
     repeating = (name for name, data_type in rows.dtypes if data_type in ("string", "int") or name == "rating")
     exceptions = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
-    return rows.write.option("parquet.enable.dictionary", "false").options(**exceptions)
+    settings = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+    return rows.write.options(**settings, **exceptions)
 
 
 def _new_table_path(spark: SparkSession) -> str:
