@@ -3,9 +3,13 @@
 Products of int8 tiles estimate every cosine, and the lengths of the rounding residuals bound the
 error. A pair survives only if its upper bound reaches the query's k-th best lower bound. Survivors
 are recomputed in double precision and merged into a heap per query, so recall is 1.
+
+Vectors are quantised once, and only their codes are copied to the tiles of the join. Afterwards a query
+visits the floats of just those blocks in which it has a survivor, which are about k however many there are.
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -14,14 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.tiles import BLOCK_ROWS, as_matrix, best_rows, search_tiles, usable_vectors
-from starcast.storage.scratch import materialize
+from starcast.llm.vector_blocks import Blocks, BlockSizes, as_lists
+from starcast.llm.vectors import as_matrix, best_rows, ranked, usable_vectors
+from starcast.operators.ranking import top_per_group
+from starcast.storage.scratch import discard, materialize
 
 MAX_CODE = 127
 # Queries and candidates per matrix product, so that the product stays in the processor's cache.
 PRODUCT_SHAPE = (128, 4096)
 ROUNDING_SLACK = 1e-9
 
+# For a query and a block, named by its first id: the k best lower bounds, and the best upper bound.
+_BOUNDS = pa.schema({"vec_id": pa.int64(), "visit": pa.int64(), "lower": pa.list_(pa.float64()), "upper": pa.float64()})
+_FOUND = pa.schema({"query_id": pa.int64(), "score": pa.float64(), "vec_id": pa.int64()})
+
 
 class Quantised(NamedTuple):
     """Unit vectors as ``codes * scales``, which miss them by a distance of ``errors``."""
@@ -38,6 +48,11 @@ class Quantised(NamedTuple):
         codes = np.rint(units / scales[:, None]).astype(np.int8)
         return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
+    @classmethod
+    def read(cls, block: pa.Table) -> "Quantised":
+        """Take the three columns of the same names from a block."""
+        return cls(as_matrix(block["codes"]), block["scales"].to_numpy(), block["errors"].to_numpy())
+
     def part(self, start: int, length: int) -> "Quantised":
         """Return up to ``length`` rows from ``start`` on."""
         return Quantised(*(field[start : start + length] for field in self))
@@ -51,38 +66,81 @@ class Quantised(NamedTuple):
         return estimates - errors, estimates + errors
 
 
-def nearest_by_cosine(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_by_cosine(queries: DataFrame, candidates: DataFrame, k: int, sizes: BlockSizes = BlockSizes()) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` candidates nearest to each query.
 
     Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, ties go to the
     smaller id, and a query with fewer candidates gets them all. Rows take no part if their id is
     null, or their vector is null, empty, zero or has a null or non-finite component. A repeated id
-    counts once, vectors of different lengths are not compared, and an empty table gives no rows.
+    counts once, vectors of different lengths are not compared, other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     has_direction = F.exists("embedding", lambda component: component != 0)
-    sides = (materialize(usable_vectors(rows.where(has_direction), "double")) for rows in (queries, candidates))
-    return search_tiles(*sides, partial(_search_tile, k=k), pa.float64(), k, block_rows)
-
-
-def _search_tile(query_block: pa.Table, candidate_block: pa.Table, k: int) -> list[list[tuple[float, int]]]:
-    query_ids, ids = query_block["vec_id"].to_numpy(), candidate_block["vec_id"].to_numpy()
-    queries, candidates = _rescaled(query_block), _rescaled(candidate_block)
-    coded_queries, coded_candidates = Quantised.of(queries), Quantised.of(candidates)
-    # The root of a heap is its worst entry: the lowest score and, among equals, the largest id.
-    heaps = [[(-np.inf, 0)] * k for _ in queries]
-
+    usable = (usable_vectors(rows.where(has_direction), "double") for rows in (queries, candidates))
+    queries, candidates = map(materialize, usable)
+    floats = Blocks.deal(candidates, F.size("embedding"), sizes.candidates, _with_codes)
+    coded = Blocks.deal(queries, F.size("embedding"), sizes.queries, _only_codes)
+    bounds = materialize(coded.meet(floats.without("embedding"), partial(_bound_tile, k=k), _BOUNDS))
+
+    lower = bounds.select("vec_id", F.explode("lower").alias("floor"))
+    floors = top_per_group(lower, "vec_id", [F.desc("floor")], k).where(F.col("place") == k)
+    promising = bounds.drop("lower").join(floors, "vec_id").where("upper >= floor")
+    visits = materialize(promising.join(queries, "vec_id").select("visit", "floor", *queries.columns))
+    visitors = Blocks.deal(visits, F.col("visit"), sizes.queries, _with_codes)
+    discard(queries, candidates, coded.table, bounds, visits)
+    return ranked(visitors.meet(floats.apart(), partial(_refine_tile, k=k), _FOUND), k)
+
+
+def _with_codes(block: pa.Table) -> pa.Table:
+    """Add the columns of ``Quantised``, and keep the ``embedding`` in single precision if that loses nothing."""
+    vectors = _rescaled(block)
+    codes, scales, errors = Quantised.of(vectors)
+    singles = vectors.astype(np.float32)
+    added = {"embedding": as_lists(singles if (singles == vectors).all() else vectors), "codes": as_lists(codes)}
+    return pa.table(dict(zip(block.column_names, block.columns)) | added | {"scales": scales, "errors": errors})
+
+
+def _only_codes(block: pa.Table) -> pa.Table:
+    return _with_codes(block).drop_columns("embedding")
+
+
+def _products(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Yield the first query, first candidate and both bounds of each part of a tile; a query's own row has none."""
+    query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+    coded_queries, coded_candidates = Quantised.read(queries), Quantised.read(candidates)
     height, width = PRODUCT_SHAPE
     for top in range(0, len(queries), height):
         for left in range(0, len(candidates), width):
             lower, upper = coded_queries.part(top, height).cosine_bounds(coded_candidates.part(left, width))
-            is_other = query_ids[top : top + height, None] != ids[left : left + width]
-            floors = _kth_largest(np.where(is_other, lower, -np.inf), k)
-            for row, heap in enumerate(heaps[top : top + height]):
-                survivors = left + np.flatnonzero(is_other[row] & (upper[row] >= max(floors[row], heap[0][0])))
-                scores = _cosines(queries[top + row], candidates[survivors])
-                for best in best_rows(scores, ids[survivors], k):
-                    heapq.heappushpop(heap, (float(scores[best]), -int(ids[survivors[best]])))
-    return [[(score, -negated_id) for score, negated_id in heap if score > -np.inf] for heap in heaps]
+            is_own = query_ids[top : top + height, None] == ids[left : left + width]
+            lower[is_own] = upper[is_own] = -np.inf
+            yield top, left, lower, upper
+
+
+def _bound_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    best_lower, best_upper = np.full((len(queries), k), -np.inf), np.full(len(queries), -np.inf)
+    for top, _, lower, upper in _products(queries, candidates):
+        rows = slice(top, top + len(lower))
+        best_lower[rows] = np.partition(np.hstack([best_lower[rows], lower]), -k, axis=1)[:, -k:]
+        best_upper[rows] = np.maximum(best_upper[rows], upper.max(axis=1))
+    visit = pa.repeat(candidates["vec_id"][0], len(queries))
+    return pa.table([queries["vec_id"], visit, as_lists(best_lower), best_upper], _BOUNDS)
+
+
+def _refine_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    ids, floors = candidates["vec_id"].to_numpy(), np.maximum(queries["floor"].to_numpy(), -1)
+    wanted, offered = (as_matrix(block["embedding"]).astype(np.float64) for block in (queries, candidates))
+    # The root of a heap is its worst entry: the lowest score and, among equals, the largest id.
+    heaps = [[(-np.inf, 0)] * k for _ in wanted]
+    for top, left, _, upper in _products(queries, candidates):
+        for row, bounds in enumerate(upper, top):
+            survivors = left + np.flatnonzero(bounds >= max(floors[row], heaps[row][0][0]))
+            scores = _cosines(wanted[row], offered[survivors])
+            for best in best_rows(scores, ids[survivors], k):
+                heapq.heappushpop(heaps[row], (float(scores[best]), -int(ids[survivors[best]])))
+    per_query = zip(queries["vec_id"].to_pylist(), heaps, strict=True)
+    found = [(query_id, score, -negated) for query_id, heap in per_query for score, negated in heap if score > -np.inf]
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
 
 
 def _rescaled(block: pa.Table) -> np.ndarray:
@@ -91,10 +149,6 @@ def _rescaled(block: pa.Table) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _kth_largest(values: np.ndarray, k: int) -> np.ndarray:
-    return np.partition(values, -k, axis=1)[:, -k] if values.shape[1] >= k else np.full(len(values), -np.inf)
-
-
 def _cosines(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Sum row by row, not by BLAS, so that equal vectors get equal scores in whichever tile they lie."""
     return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))

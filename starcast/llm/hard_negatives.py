@@ -16,15 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm import anchor_tree
-from starcast.llm.tiles import as_matrix, best_rows
-from starcast.llm.vector_blocks import (
-    CANDIDATE_BLOCK_VALUES,
-    QUERY_BLOCK_VALUES,
-    Blocks,
-    IntegerVectors,
-    as_lists,
-    narrowed,
-)
+from starcast.llm.vector_blocks import Blocks, BlockSizes, IntegerVectors, compact
+from starcast.llm.vectors import as_matrix, best_rows
 from starcast.operators.ranking import top_per_group
 from starcast.storage.scratch import discard, materialize
 
@@ -49,10 +42,7 @@ class Mining(NamedTuple):
 
 
 def mine_hard_negatives(
-    anchors: DataFrame,
-    candidates: DataFrame,
-    mining: Mining = Mining(),
-    block_values: tuple[int, int] = (QUERY_BLOCK_VALUES, CANDIDATE_BLOCK_VALUES),
+    anchors: DataFrame, candidates: DataFrame, mining: Mining = Mining(), sizes: BlockSizes = BlockSizes()
 ) -> DataFrame:
     """Return ``anchor_id``, ``positive_id``, ``rank``, ``negative_id``, ``positive_score`` and ``negative_score``.
 
@@ -60,19 +50,18 @@ def mine_hard_negatives(
     product with the anchor. An anchor's positives are its best other rows of the same label. Each gets
     the best rows of other labels in its window, ranked from 1, and all of them if there are fewer.
     Ties go to the smaller id. A positive without any negative, such as one that scores below zero,
-    gives no row. ``block_values`` bounds the blocks of anchors and of candidates.
+    gives no row.
 
     Rows take no part if their id, label, vector or a component is null. Of rows with one id, that with
     the greatest vector and label counts. Vectors of any length meet those of the same length, and a
     score beyond 64 bits is held at that limit. Other columns are ignored; an empty table gives no rows.
     """
     anchors, candidates = (materialize(_usable(rows)) for rows in (anchors, candidates))
-    anchor_values, candidate_values = block_values
 
     def search(rows: DataFrame, alike: list, find: partial, schema: pa.Schema) -> DataFrame:
         family = F.xxhash64(F.size("embedding"), *alike)
-        trees = Blocks.deal(rows, family, anchor_values, _as_forest)
-        return trees.meet(Blocks.deal(candidates, family, candidate_values, _compact), find, schema)
+        trees = Blocks.deal(rows, family, sizes.queries, _as_forest)
+        return trees.meet(Blocks.deal(candidates, family, sizes.candidates, compact), find, schema)
 
     found = search(anchors, ["label"], partial(_tile_positives, mining), _POSITIVE)
     best = top_per_group(found, "anchor_id", [F.desc("positive_score"), "positive_id"], mining.positives)
@@ -94,15 +83,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return whole.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.max(content).alias("row")).select("vec_id", "row.*")
 
 
-def _compact(block: pa.Table) -> pa.Table:
-    return block.drop_columns("embedding").append_column("embedding", as_lists(narrowed(as_matrix(block["embedding"]))))
-
-
 def _as_forest(block: pa.Table) -> pa.Table:
     """Put a block's anchors in tree order; those of one label tend to lie close, so they share trees."""
     block = block.sort_by("label")
     order, parents = anchor_tree.spanning_forest(as_matrix(block["embedding"]))
-    return _compact(block.take(order)).append_column("parent", pa.array(parents))
+    return compact(block.take(order)).append_column("parent", pa.array(parents))
 
 
 def _walk(anchors: pa.Table, candidates: pa.Table) -> Iterator[anchor_tree.Intervals]:

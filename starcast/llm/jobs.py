@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import bpe, conversations, mixing, style_tree
+from starcast.llm import bpe, conversations, mixing, revisits, style_tree, url_filter, warc
 from starcast.llm.corpus import read_corpus_table
 from starcast.llm.cosine_search import nearest_by_cosine
 from starcast.llm.cotraining import co_train
@@ -16,10 +16,16 @@ from starcast.llm.near_duplicates import near_duplicate_classes
 from starcast.llm.packing import pack_pieces
 from starcast.llm.pivot_search import PivotIndex
 from starcast.llm.sanitisation import sanitise
-from starcast.llm.tiles import is_finite
 from starcast.llm.tokens import token_pieces
+from starcast.llm.vectors import is_finite
 from starcast.storage.scratch import frees_scratch
 
+SITE_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -34,6 +40,19 @@ ANCHOR_STRIDE = 100
 INTEGER_SCALE = 256
 
 
+@frees_scratch
+def resolve_revisits(spark: SparkSession, archive_path: str) -> DataFrame:
+    """Read the web archives under a path, and give each "not modified" capture the content that it stands for."""
+    return revisits.resolve_revisits(warc.read_archives(spark, archive_path))
+
+
+@frees_scratch
+def filter_urls(spark: SparkSession, data_dir: str, list_path: str) -> DataFrame:
+    """Judge every page's URL by the site rules and by a block list, which is text with one URL per line."""
+    block_list = spark.read.schema("url string").text(list_path)
+    return url_filter.filter_urls(read_corpus_table(spark, data_dir, "pages"), block_list, SITE_RULES)
+
+
 @frees_scratch
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources; per document, its ``size`` in words, its source's size and target, and the words ``taken``."""

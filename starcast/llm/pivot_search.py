@@ -4,9 +4,11 @@ The table holds every vector's distance to each of many pivots. By the triangle
 largest difference between a query's and a candidate's pivot distances is a lower bound on their
 distance d, and so gives an upper bound on their product, (|q|^2 + |x|^2 - d^2) / 2. Candidates are
 evaluated in order of that bound until none that is left can reach the k-th best score.
+
+The same bound eliminates whole cells, the vectors with one nearest pivot. A query first searches the
+nearest cell, and is then sent only to those others whose bound reaches the k-th score found.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from statistics import mode
 from typing import NamedTuple
@@ -17,28 +19,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.sampling import sample_by_id
-from starcast.llm.tiles import BLOCK_ROWS, as_matrix, best_rows, search_tiles, usable_vectors
+from starcast.llm.vector_blocks import MAX_SCORE, Blocks, BlockSizes, IntegerVectors, as_lists, compact
+from starcast.llm.vectors import as_matrix, best_rows, ranked, usable_vectors
+from starcast.operators.joins import lookup
 from starcast.storage.scratch import discard, materialize
 
 N_PIVOTS = 32
 PIVOT_SAMPLE_ROWS = 1000
-# Candidates are evaluated in steps that start at this size and double.
+# Candidates are evaluated in steps that start at this size and grow fourfold.
 FIRST_STEP = 32
 # Bounds are widened by this share of the squared lengths involved, far more than rounding can take.
 ROUNDING_SLACK = 1e-5
-# Doubles hold every integer up to twice this.
-EXACT_IN_DOUBLES = 2**52
-MAX_SCORE = 2**63 - 1
+
+_NEAREST_PIVOT = "int(array_position(distances, array_min(distances))) - 1"
+_FOUND = pa.schema(dict.fromkeys(("query_id", "score", "vec_id"), pa.int64()))
 
 
 class PivotIndex(NamedTuple):
-    """The pivots, and a stored table of ``vec_id``, ``embedding`` and ``distances`` to them."""
+    """The pivots, the pivot table in ``blocks`` whose family is their cell, and a stored summary of the ``cells``."""
 
     pivots: np.ndarray
-    table: DataFrame
+    blocks: Blocks
+    cells: DataFrame
+    sizes: BlockSizes
 
     @classmethod
-    def build(cls, vectors: DataFrame, n_pivots: int = N_PIVOTS, sample_rows: int = PIVOT_SAMPLE_ROWS) -> "PivotIndex":
+    def build(
+        cls,
+        vectors: DataFrame,
+        n_pivots: int = N_PIVOTS,
+        sample_rows: int = PIVOT_SAMPLE_ROWS,
+        sizes: BlockSizes = BlockSizes(),
+    ) -> "PivotIndex":
         """Index every row of ``vectors``, which have ``vec_id`` and an integer ``embedding``.
 
         The pivots are spread out over a sample of at most ``sample_rows``. They decide only how
@@ -47,70 +59,107 @@ class PivotIndex(NamedTuple):
         usable = materialize(usable_vectors(vectors, "long"))
         sample = sample_by_id(usable, "vec_id", sample_rows).collect()
         pivots = _farthest_first([row.embedding for row in sample] or [[]], n_pivots)
-        index = cls(pivots, materialize(_with_distances(usable, pivots)))
-        discard(usable)
+        cell = F.expr(f"xxhash64(size(embedding), {_NEAREST_PIVOT})")
+        table = materialize(_measured(usable, pivots).withColumn("family", cell))
+        blocks = Blocks.deal(table.drop("square"), F.col("family"), sizes.candidates, compact)
+        index = cls(pivots, blocks, materialize(_cell_summaries(table, len(pivots))), sizes)
+        discard(usable, table)
         return index
 
-    def search(self, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` highest products of each query.
 
         A query never finds its own id, ties go to the smaller id, and a query with fewer candidates
         gets them all. Rows take no part if their id, their vector or a component is null; zero
-        vectors do. A repeated id counts once, vectors of different lengths are not compared, a score
-        beyond 64 bits is held at that limit, and an empty table gives no rows.
+        vectors do. A repeated id counts once, vectors of different lengths are not compared, and a
+        score beyond 64 bits is held at that limit. Other columns are ignored whatever their names, and
+        an empty table gives no rows.
         """
-        measured = materialize(_with_distances(usable_vectors(queries, "long"), self.pivots))
-        return search_tiles(measured, self.table, partial(_search_tile, k=k), pa.int64(), k, block_rows)
+        placed = materialize(self._with_prospects(_measured(usable_vectors(queries, "long"), self.pivots)))
+        described = ("vec_id", "embedding", "distances")
+        at_home = placed.where("prospects IS NOT NULL").selectExpr(*described, "prospects[0].family AS family")
+        first = materialize(ranked(self._visit(at_home.withColumn("floor", F.lit(-MAX_SCORE)), k), k))
+
+        floors = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+        informed = placed.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(-MAX_SCORE)))
+        reachable = "filter(prospects, (cell, place) -> place > 0 AND cell.bound >= floor).family"
+        visits = materialize(informed.selectExpr(*described, f"explode({reachable}) AS family", "floor"))
+        found = self._visit(visits, k)
+        discard(placed, visits)
+        return ranked(found.unionByName(first.drop("rank")), k)
+
+    def _with_prospects(self, queries: DataFrame) -> DataFrame:
+        """Add each query's ``prospects``: the cells of its length with a ``bound`` on their scores, nearest first."""
+        gap = "array_max(transform(distances, (own, p) -> greatest(cell.lows[p] - own, own - cell.highs[p], 0D)))"
+        slack = f"{ROUNDING_SLACK}D * (square + cell.square + pow(array_max(distances), 2))"
+        bound = f"greatest((square + cell.square - pow({gap}, 2)) / 2 + {slack}, {-MAX_SCORE}D)"
+        fields = f"'distance', distances[cell.pivot], 'bound', {bound}, 'family', cell.family"
+        prospects = F.expr(f"sort_array(transform(cells, cell -> named_struct({fields})))")
+        with_cells = lookup(queries.withColumn("dimensions", F.size("embedding")), self.cells)
+        return with_cells.select(*queries.columns, prospects.alias("prospects"))
+
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
+        """Search the cell that is each row's ``family`` for scores that reach its ``floor``."""
+        visitors = Blocks.deal(visits, F.col("family"), self.sizes.queries, compact)
+        return visitors.meet(self.blocks, partial(_search_tile, k=k), _FOUND)
 
 
 class PivotBlock:
-    """A block of the pivot table in memory; ``evaluated`` counts the inner products taken so far."""
+    """A block of the pivot table in memory."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray) -> None:
-        self._ids, self._vectors = ids, vectors
+        self._ids, self._vectors = ids, IntegerVectors(vectors)
         self._by_pivot = np.ascontiguousarray(distances.T, np.float32)
-        self._doubles = vectors.astype(np.float64)
-        self._squares = np.square(self._doubles).sum(axis=1)
-        self.evaluated = 0
-
-    def best(self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """Return the ``k`` best (score, id) pairs of a query with the given distances to the pivots."""
-        square = np.square(query, dtype=np.float64).sum()
-        bounds = self._score_bounds(square, distances)
-        waiting = np.argsort(-bounds)
-        waiting = waiting[self._ids[waiting] != query_id]
-        is_huge = np.sqrt(square * self._squares.max()) > EXACT_IN_DOUBLES
+        self._squares = np.square(self._vectors.norms)
+
+    @property
+    def evaluated(self) -> int:
+        """The number of inner products taken so far."""
+        return self._vectors.evaluated
+
+    def best(
+        self, query_id: int, query: np.ndarray, distances: np.ndarray, k: int, floor: int = -MAX_SCORE
+    ) -> list[tuple[int, int]]:
+        """Return the ``k`` best (score, id) pairs that reach ``floor``, for a query with these pivot distances."""
+        bounds = self._score_bounds(np.square(query, dtype=np.float64).sum(), distances)
+        waiting = np.flatnonzero((bounds >= floor) & (self._ids != query_id))
+        waiting = waiting[np.argsort(-bounds[waiting])]
 
         scores, ids, step = np.empty(0, np.int64), np.empty(0, np.int64), max(FIRST_STEP, k)
-        while len(waiting) and (len(scores) < k or bounds[waiting[0]] >= scores[-1]):
-            rows, waiting, step = waiting[:step], waiting[step:], 2 * step
-            products = self._products(rows, query, is_huge)
-            contenders = products >= (scores[-1] if len(scores) == k else -MAX_SCORE)
-            scores, ids = np.append(scores, products[contenders]), np.append(ids, self._ids[rows[contenders]])
-            kept = best_rows(scores, ids, k)
-            scores, ids = scores[kept], ids[kept]
+        while len(waiting) and bounds[waiting[0]] >= floor:
+            rows, waiting, step = waiting[:step], waiting[step:], 4 * step
+            products = self._vectors.products(rows, query)
+            if (contenders := products >= floor).any():
+                scores, ids = np.append(scores, products[contenders]), np.append(ids, self._ids[rows[contenders]])
+                kept = best_rows(scores, ids, k)
+                scores, ids = scores[kept], ids[kept]
+                floor = scores[-1] if len(scores) == k else floor
         return list(zip(scores.tolist(), ids.tolist(), strict=True))
 
     def _score_bounds(self, square: float, distances: np.ndarray) -> np.ndarray:
         gaps = self._by_pivot - distances.astype(np.float32)[:, None]
         nearest = np.abs(gaps, out=gaps).max(axis=0).astype(np.float64)
         squares = square + self._squares
-        return (squares - nearest**2) / 2 + ROUNDING_SLACK * (squares + distances.max() ** 2)
+        bounds = (squares - nearest**2) / 2 + ROUNDING_SLACK * (squares + float(distances.max()) ** 2)
+        return np.maximum(bounds, -MAX_SCORE)
 
-    def _products(self, rows: np.ndarray, query: np.ndarray, is_huge: bool) -> np.ndarray:
-        self.evaluated += len(rows)
-        if is_huge:
-            unbounded = self._vectors[rows].astype(object) @ query.astype(object)
-            return np.clip(unbounded, -MAX_SCORE, MAX_SCORE).astype(np.int64)
-        return np.einsum("ij,j", self._doubles.take(rows, axis=0), query.astype(np.float64)).astype(np.int64)
 
-
-def _search_tile(query_block: pa.Table, candidate_block: pa.Table, k: int) -> Iterator[list[tuple[int, int]]]:
+def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     def columns(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return block["vec_id"].to_numpy(), as_matrix(block["embedding"]), as_matrix(block["distances"])
 
-    candidates = PivotBlock(*columns(candidate_block))
-    return (candidates.best(*query, k) for query in zip(*columns(query_block), strict=True))
+    block, wanted = PivotBlock(*columns(candidates)), zip(*columns(queries), queries["floor"].to_numpy(), strict=True)
+    found = [(query[0], *pair) for *query, floor in wanted for pair in block.best(*query, k, floor)]
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(_FOUND)))
+
+
+def _cell_summaries(table: DataFrame, n_pivots: int) -> DataFrame:
+    """List the at most ``n_pivots`` cells of each number of ``dimensions``, with the range of each pivot distance."""
+    lows, highs = (", ".join(f"{end}(distances[{pivot}])" for pivot in range(n_pivots)) for end in ("min", "max"))
+    extents = (f"array({lows}) AS lows", f"array({highs}) AS highs", "max(square) AS square")
+    pivot = F.expr(_NEAREST_PIVOT).alias("pivot")
+    cells = table.groupBy(F.size("embedding").alias("dimensions"), "family", pivot).agg(*map(F.expr, extents))
+    return cells.groupBy("dimensions").agg(F.collect_list(F.struct(*cells.columns[1:])).alias("cells"))
 
 
 def _farthest_first(sample: list[list[int]], n_pivots: int) -> np.ndarray:
@@ -124,17 +173,18 @@ def _farthest_first(sample: list[list[int]], n_pivots: int) -> np.ndarray:
     return points[picked]
 
 
-def _with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add the distances to the pivots, which are cut or padded with zeros for a vector of another length."""
+def _measured(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add a vector's ``square`` and its ``distances`` to the pivots, which are cut or zero-padded to its length."""
 
-    @F.arrow_udf("array<double>")
-    def distances(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("square double, distances array<float>")
+    def measure(embeddings: pa.Array) -> pa.Array:
         lengths = embeddings.value_lengths().to_numpy()
-        table = np.empty((len(embeddings), len(pivots)))
+        squares, table = np.empty(len(embeddings)), np.empty((len(embeddings), len(pivots)), np.float32)
         for length in np.unique(lengths):
             points = as_matrix(embeddings.filter(lengths == length)).astype(np.float64)
             resized = np.pad(pivots, ((0, 0), (0, length)))[:, :length]
+            squares[lengths == length] = np.square(points).sum(axis=1)
             table[lengths == length] = np.column_stack([np.linalg.norm(points - pivot, axis=1) for pivot in resized])
-        return pa.FixedSizeListArray.from_arrays(table.ravel(), len(pivots)).cast(pa.list_(pa.float64()))
+        return pa.StructArray.from_arrays([pa.array(squares), as_lists(table)], ["square", "distances"])
 
-    return vectors.withColumn("distances", distances("embedding"))
+    return vectors.withColumn("measures", measure("embedding")).select(*vectors.columns, "measures.*")

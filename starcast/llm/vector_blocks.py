@@ -6,30 +6,37 @@ copied to the tiles. Nothing is broadcast or collected. Vectors meet only within
 example that of their length.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starcast.llm.vectors import as_matrix
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import shuffle_partitions
 from starcast.storage.scratch import discard, materialize
 
-# The shuffle copies the candidates once per block of queries, so those blocks are the larger ones.
-QUERY_BLOCK_VALUES = 2**22
-CANDIDATE_BLOCK_VALUES = 2**20
 # Single and double precision hold every integer up to twice these.
 EXACT_IN_FLOATS, EXACT_IN_DOUBLES = 2**23, 2**52
 MAX_SCORE = 2**63 - 1
 
+_BLOCK = pa.schema({"family": pa.int64(), "block": pa.int64(), "first_id": pa.int64(), "content": pa.binary()})
+
+
+class BlockSizes(NamedTuple):
+    """Vector components per block. Candidates are copied once per block of queries, so those are the larger ones."""
+
+    queries: int = 2**22
+    candidates: int = 2**20
+
 
 class Blocks(NamedTuple):
-    """A stored ``table`` of ``family``, ``block`` and its packed rows as ``content``."""
+    """A stored ``table`` of ``family``, ``block``, the block's ``first_id``, and its packed rows as ``content``."""
 
     table: DataFrame
 
@@ -41,7 +48,7 @@ class Blocks(NamedTuple):
 
         A hot family thus gets many blocks, and copies of one vector spread evenly over them.
         """
-        members = rows.withColumn("family", family)
+        members = rows.withColumn("family", family.cast("long"))
         needed = F.ceil(F.sum(F.size("embedding") + 1) / block_values).alias("n_blocks")
         counts = materialize(members.groupBy("family").agg(needed))
         dealt = lookup(members, counts).withColumn("block", F.pmod(F.xxhash64("vec_id"), "n_blocks"))
@@ -54,37 +61,44 @@ class Blocks(NamedTuple):
         """Store what ``prepare`` makes of the other columns of each ``family`` and ``block``, sorted by ``vec_id``."""
 
         def pack_block(block: pa.Table) -> pa.Table:
-            content = to_bytes(prepare(block.drop_columns(["family", "block"]).sort_by("vec_id")))
-            return block.select(["family", "block"])[:1].append_column("content", pa.array([content], pa.binary()))
+            block = block.sort_by("vec_id")
+            content = pa.array([_to_bytes(prepare(block.drop_columns(["family", "block"])))], pa.binary())
+            return pa.table([*block.select(["family", "block", "vec_id"])[:1].columns, content], _BLOCK)
 
         spread = rows.repartition(shuffle_partitions(rows.sparkSession), "family", "block")
-        packed = spread.groupBy("family", "block").applyInArrow(pack_block, "family long, block long, content binary")
+        packed = spread.groupBy("family", "block").applyInArrow(pack_block, from_arrow_schema(_BLOCK))
         return cls(materialize(packed))
 
-    def all_tiles(self, candidates: "Blocks") -> DataFrame:
-        """List ``family``, ``query_block`` and ``candidate_block`` for each of these blocks with each of its family."""
-        own = self.table.selectExpr("family", "block AS query_block")
-        counts = candidates.table.groupBy("family").agg(F.max("block").alias("last"))
-        spread = own.join(counts, "family").repartition(shuffle_partitions(own.sparkSession), "family", "query_block")
-        return spread.selectExpr("family", "query_block", "explode(sequence(0L, last)) AS candidate_block")
+    def without(self, column: str) -> "Blocks":
+        """Store the same blocks without one of their columns."""
+
+        def slim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                contents = [_to_bytes(_from_bytes(content).drop_columns(column)) for content in batch["content"]]
+                yield batch.drop_columns("content").append_column("content", pa.array(contents, pa.binary()))
+
+        return Blocks(materialize(self.table.mapInArrow(slim, self.table.schema)))
+
+    def apart(self) -> "Blocks":
+        """Make each block a family of its own, named by its first id, so that queries can be sent to it alone."""
+        return Blocks(self.table.selectExpr("first_id AS family", "0L AS block", "first_id", "content"))
 
     def meet(
-        self,
-        candidates: "Blocks",
-        search: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: pa.Schema,
-        tiles: DataFrame | None = None,
+        self, candidates: "Blocks", search: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
     ) -> DataFrame:
-        """Return the rows that ``search`` finds for the two blocks of each of ``tiles``, by default ``all_tiles``."""
-        tiles = self.all_tiles(candidates) if tiles is None else tiles
-        sides = []
-        for blocks, own in ((self, "query_block"), (candidates, "candidate_block")):
-            copies = tiles.join(blocks.table.withColumnRenamed("block", own).hint("merge"), ["family", own])
+        """Return the rows that ``search`` finds for each of these blocks with each block of its family."""
+        n_partitions, tile = shuffle_partitions(self.table.sparkSession), ("family", "query_block", "candidate_block")
+
+        def copies(own: Blocks, others: Blocks, own_name: str, other_name: str) -> GroupedData:
+            extents = materialize(others.table.groupBy("family").agg(F.max("block").alias("last")))
+            addressed = lookup(own.table, extents).selectExpr(
+                "family", f"block AS {own_name}", f"explode(sequence(0L, last)) AS {other_name}", "content"
+            )
             # A tile is little data but much work, so the partitions must not be merged by their size.
-            spread = copies.repartition(shuffle_partitions(tiles.sparkSession), *tiles.columns)
-            sides.append(spread.select(*tiles.columns, "content").toDF(*tiles.columns, "content"))
-        both = sides[0].groupBy(*tiles.columns).cogroup(sides[1].groupBy(*tiles.columns))
-        return both.applyInArrow(partial(_search_tile, search, schema), from_arrow_schema(schema))
+            return addressed.repartition(n_partitions, *tile).groupBy(*tile)
+
+        tiles = copies(self, candidates, tile[1], tile[2]).cogroup(copies(candidates, self, tile[2], tile[1]))
+        return tiles.applyInArrow(partial(_search_tile, search, schema), from_arrow_schema(schema))
 
 
 class IntegerVectors:
@@ -119,20 +133,23 @@ def narrowed(integers: np.ndarray) -> np.ndarray:
     return integers.astype(np.min_scalar_type(min(int(integers.min(initial=0)), -1 - int(integers.max(initial=0)))))
 
 
-def to_bytes(table: pa.Table) -> bytes:
-    """Serialise a table in Arrow's stream format."""
+def compact(block: pa.Table) -> pa.Table:
+    """Store a block's integer ``embedding`` in the smallest type that holds it."""
+    return block.drop_columns("embedding").append_column("embedding", as_lists(narrowed(as_matrix(block["embedding"]))))
+
+
+def _to_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema) as writer:
         writer.write_table(table.combine_chunks())
     return sink.getvalue().to_pybytes()
 
 
-def from_bytes(content: bytes) -> pa.Table:
-    """Read what ``to_bytes`` wrote."""
-    return pa.ipc.open_stream(content).read_all()
+def _from_bytes(content: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(content.as_py()).read_all()
 
 
 def _search_tile(search: Callable, schema: pa.Schema, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     if not len(queries) or not len(candidates):
         return schema.empty_table()
-    return search(*(from_bytes(side["content"][0].as_py()) for side in (queries, candidates)))
+    return search(*(_from_bytes(side["content"][0]) for side in (queries, candidates)))

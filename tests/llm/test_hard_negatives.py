@@ -7,7 +7,7 @@ import pytest
 
 from starcast.llm import anchor_tree, jobs, jobs_sql
 from starcast.llm.hard_negatives import Mining, mine_hard_negatives
-from starcast.llm.vector_blocks import MAX_SCORE, IntegerVectors, narrowed
+from starcast.llm.vector_blocks import MAX_SCORE, BlockSizes, IntegerVectors, narrowed
 from tests.compare import assert_same_table, run_sql
 from tests.frames import bag
 from tests.llm.samples import with_clashing_columns
@@ -37,8 +37,8 @@ def brute_force(rows, is_anchor, mining):
     return Counter(found)
 
 
-@pytest.mark.parametrize(("mining", "block_values"), [(Mining(), (2**20, 2**20)), (Mining(3, 7, 35, 110), (60, 400))])
-def test_mining_equals_brute_force_on_ties_copies_and_odd_rows(spark, mining, block_values):
+@pytest.mark.parametrize(("mining", "sizes"), [(Mining(), BlockSizes()), (Mining(3, 7, 35, 110), BlockSizes(60, 400))])
+def test_mining_equals_brute_force_on_ties_copies_and_odd_rows(spark, mining, sizes):
     rng = np.random.default_rng(2)
     rows = [(i, int(rng.choice([0, 0, 0, 1, 2, -3])), rng.integers(-3, 4, 4).tolist()) for i in range(-20, 300)]
     rows += [(i, i % 3, [2, 2, 1, 0]) for i in range(300, 460)] + [(i, i % 2, [0, 0, 0, 0]) for i in range(460, 470)]
@@ -46,7 +46,7 @@ def test_mining_equals_brute_force_on_ties_copies_and_odd_rows(spark, mining, bl
     rows += [(i, i % 2, []) for i in range(560, 566)] + [(570, 9, [1, 1, 1, 1]), (575, None, [1, 1, 1, 1])]
     rows += [(580, 0, None), (585, 0, [1, None, 1, 1]), (None, 0, [3, 3, 3, 3]), *rows[:30]]
     vectors = labelled(spark, rows)
-    found = mine_hard_negatives(vectors.where("vec_id % 5 = 0"), vectors, mining, block_values)
+    found = mine_hard_negatives(vectors.where("vec_id % 5 = 0"), vectors, mining, sizes)
     assert bag(found) == brute_force(rows, lambda vec_id: vec_id % 5 == 0, mining)
 
 

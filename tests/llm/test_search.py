@@ -5,7 +5,8 @@ import pytest
 
 from starcast.llm import cosine_search, jobs, jobs_sql
 from starcast.llm.cosine_search import Quantised, nearest_by_cosine
-from starcast.llm.pivot_search import MAX_SCORE, PivotBlock, PivotIndex
+from starcast.llm.pivot_search import PivotBlock, PivotIndex
+from starcast.llm.vector_blocks import MAX_SCORE, Blocks, BlockSizes
 from tests.compare import assert_same_table, run_sql
 from tests.llm.samples import with_clashing_columns
 
@@ -22,6 +23,24 @@ def brute_force(rows, measure, k):
             yield query_id, rank, vec_id, -score
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """Record, for each join of blocks, the packed bytes of the candidates, and how many rows were dealt before it."""
+    seen, deal, meet = {"dealt": [], "bytes": []}, Blocks.deal, Blocks.meet
+
+    def dealing(rows, *args):
+        seen["dealt"].append(rows.count())
+        return deal(rows, *args)
+
+    def meeting(queries, candidates, *args):
+        seen["bytes"].append(candidates.table.selectExpr("sum(length(content))").first()[0])
+        return meet(queries, candidates, *args)
+
+    monkeypatch.setattr(Blocks, "deal", dealing)
+    monkeypatch.setattr(Blocks, "meet", meeting)
+    return seen
+
+
 def test_cosine_search_is_exact_on_odd_rows_in_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(cosine_search, "PRODUCT_SHAPE", (7, 16))
     rng = np.random.default_rng(4)
@@ -36,12 +55,30 @@ def test_cosine_search_is_exact_on_odd_rows_in_many_tiles(spark, monkeypatch):
     def cosine(one, other):
         return math.fsum(x / math.hypot(*one) * (y / math.hypot(*other)) for x, y in zip(one, other))
 
-    found = sorted(nearest_by_cosine(table.where("vec_id % 5 = 0"), table, 3, block_rows=40).collect())
+    found = sorted(nearest_by_cosine(table.where("vec_id % 5 = 0"), table, 3, BlockSizes(360, 360)).collect())
     expected = list(brute_force(usable, cosine, 3))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row.score for row in found] == pytest.approx([row[3] for row in expected], abs=1e-14)
 
 
+def test_the_join_ships_a_byte_per_component_and_few_blocks_are_visited_for_floats(spark, meetings):
+    points = np.random.default_rng(8).normal(size=(3000, 256))
+    table = vectors(spark, enumerate(points.tolist()), "float")
+    assert nearest_by_cosine(table.where("vec_id % 50 = 0"), table, 2, BlockSizes(candidates=20_000)).count() == 120
+    assert meetings["bytes"][0] < 1.2 * points.size
+    assert meetings["dealt"][-1] < 60 * 10
+
+
+def test_queries_skip_most_cells_of_clustered_vectors(spark, meetings):
+    rng = np.random.default_rng(9)
+    points = rng.choice([-100, 100], size=(20, 32)).repeat(30, axis=0) + rng.integers(-5, 6, size=(600, 32))
+    rows = list(enumerate(points.tolist()))
+    table = vectors(spark, rows, "long")
+    found = PivotIndex.build(table).search(table.where("vec_id % 5 = 0"), 5)
+    assert sorted(found.collect()) == list(brute_force(rows, lambda one, other: int(np.dot(one, other)), 5))
+    assert meetings["dealt"][-1] < 0.15 * 120 * 32
+
+
 def test_quantised_bounds_hold_and_are_tight():
     points = np.random.default_rng(5).standard_t(3, size=(200, 64))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -59,7 +96,7 @@ def test_pivot_search_is_exact_on_odd_rows_in_many_tiles(spark):
     def product(one, other):
         return min(sum(x * y for x, y in zip(one, other)), MAX_SCORE)
 
-    found = PivotIndex.build(table, n_pivots=6).search(table.where("vec_id % 5 = 0"), 3, block_rows=50)
+    found = PivotIndex.build(table, n_pivots=6, sizes=BlockSizes(100, 100)).search(table.where("vec_id % 5 = 0"), 3)
     assert sorted(found.collect()) == list(brute_force(usable, product, 3))
 
 
