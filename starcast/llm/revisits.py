@@ -19,7 +19,7 @@ REFRESHED_HEADERS = ("cache-control", "content-location", "date", "etag", "expir
 
 _IS_FULL = "record_type = 'response' AND status IN (200, 203) AND truncated IS NOT TRUE"
 _IS_REVISIT = """record_type = 'revisit' AND endswith(profile, '/server-not-modified')
-    OR record_type IN ('revisit', 'response') AND status = 304"""
+    OR record_type IN ('revisit', 'response') AND status = 304 OR record_type = 'unreadable'"""
 
 
 def resolve_revisits(records: DataFrame, refreshed_headers: Sequence[str] = REFRESHED_HEADERS) -> DataFrame:
@@ -34,24 +34,27 @@ def resolve_revisits(records: DataFrame, refreshed_headers: Sequence[str] = REFR
     - ``changed``: that validator differs, so the archive lacks the version that the server meant.
     - ``unverified``: the two have no validator in common.
     - ``no_response``: no full response is strictly earlier, or the revisit has no URL or time.
+    - ``unreadable``: the row stands for a damaged part of the archive, which may have held revisits.
 
     Of responses at the same instant, the greatest record id wins. Every revisit gives one row, also
-    if it is repeated or has a null id. Null headers are empty, and no revisits give no rows.
+    if it is repeated or has a null id. Null headers are empty, a payload of any length is passed on
+    whole, other columns are ignored whatever their names, and no revisits give no rows.
     """
     relevant = records.where(f"({_IS_FULL}) OR ({_IS_REVISIT})").select(
         F.monotonically_increasing_id().alias("row"),
         F.expr(f"({_IS_FULL}) IS TRUE").alias("is_full"),
         canonical_url(F.col("url")).alias("resource"),
-        *("record_id", "url", "captured_at", "status", "payload"),
+        *("record_id", "record_type", "url", "captured_at", "status", "payload"),
         F.coalesce("headers", F.array()).alias("headers"),
     )
     # The archives are read once. Until the last join, every scan of this table skips the bodies.
     captures = materialize(relevant, compression="zstd")
-    revisit = F.struct("record_id", "url", "captured_at", "headers").alias("revisit")
+    revisit = F.struct("record_id", "record_type", "url", "captured_at", "headers").alias("revisit")
     revisits = captures.where("NOT is_full").select("row", revisit)
     matched = materialize(revisits.join(_latest_earlier_responses(captures), "row", "left"))
 
-    joined = _attach_responses(matched, captures.where("is_full")).withColumn("outcome", _outcome())
+    joined = _attach_responses(matched, captures.where("is_full").drop("record_type"))
+    joined = joined.withColumn("outcome", _outcome())
     content = {"status": F.col("status"), "headers": _merged_headers(refreshed_headers), "payload": F.col("payload")}
     return joined.select(
         *("revisit.record_id", "revisit.url", "revisit.captured_at", "outcome"),
@@ -92,7 +95,8 @@ def _outcome() -> Column:
     new_date, old_date = (_header(side, "last-modified") for side in sides)
     agree = F.coalesce(new_tag == old_tag, new_date == old_date)
     checked = F.when(agree, "resolved").when(~agree, "changed").otherwise("unverified")
-    return F.when(F.isnull("response_row"), "no_response").otherwise(checked)
+    damaged = F.when(F.col("revisit.record_type") == "unreadable", "unreadable")
+    return damaged.when(F.isnull("response_row"), "no_response").otherwise(checked)
 
 
 def _merged_headers(refreshed_headers: Sequence[str]) -> Column:

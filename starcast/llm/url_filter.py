@@ -5,6 +5,7 @@ miss it and are never shuffled. Only the possible hits go on to an exact hash jo
 which removes the false positives.
 """
 
+import math
 from collections.abc import Sequence
 from typing import Literal, NamedTuple
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from starcast.llm.bloom import MAX_BLOCKS, BlockedBloomFilter, blocks_for
 from starcast.llm.urls import canonical_url, url_host, url_path
+from starcast.operators.partitions import estimated_bytes, shuffle_partitions
+from starcast.operators.sizes import MAX_HASHED_PARTITION_BYTES
+from starcast.operators.skew import salt_for
 from starcast.storage.scratch import materialize, materialize_parts
 
 
@@ -35,7 +39,8 @@ def filter_urls(
 
     Every input row gives one row, also if it is repeated or has a null id. A URL that is null or
     lacks ``://`` has an empty host and path. Null and repeated list entries change nothing, an
-    empty list blocks nothing, and no pages give no rows.
+    empty list blocks nothing, and no pages give no rows. A URL of any length is judged whole, and
+    other columns are ignored whatever their names.
     """
     url = F.col("url")
     canonical = canonical_url(url).alias("canonical_url")
@@ -45,7 +50,14 @@ def filter_urls(
     parsed = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), canonical)
     probed = bloom.probe(parsed, "canonical_url").withColumn("possible_hit", F.col("possible_hit").cast("int"))
     misses, possible_hits = materialize_parts(probed, "possible_hit", ([0], [1]))
-    checked = possible_hits.join(listed.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "canonical_url", "left")
+    salt = salt_for(possible_hits, "canonical_url", "page_id")
+    hits = possible_hits.withColumn("salt", salt.of_row)
+    entries = listed.withColumns({"listed": F.lit(True), "salt": F.explode(salt.all_of_key)})
+    # A task builds a hash table of its share of the list, so a long list needs more tasks than usual.
+    n_shares = math.ceil(estimated_bytes(listed) / MAX_HASHED_PARTITION_BYTES)
+    if n_shares > shuffle_partitions(pages.sparkSession):
+        entries, hits = (rows.repartition(n_shares, "canonical_url", "salt") for rows in (entries, hits))
+    checked = hits.join(entries.hint("shuffle_hash"), ["canonical_url", "salt"], "left")
     judged = checked.unionByName(misses, allowMissingColumns=True).fillna({"listed": False})
 
     return judged.withColumn("best", _longest_rule(rules)).selectExpr(

@@ -1,23 +1,26 @@
 """Reading web archives (WARC 1.0 and 1.1, plain or gzipped) into a table of records."""
 
-import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import takewhile
 from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.words import offsets_of
+from starcast.operators.partitions import shuffle_partitions
 
 BATCH_BYTES = 8 * 2**20
 BATCH_RECORDS = 10_000
-GZIP_MAGIC = b"\x1f\x8b"
+RANGE_BYTES = 64 * 2**20
+READ_BYTES = 2**14
+GZIP_MAGIC = b"\x1f\x8b\x08"
 # The columns that are copied from WARC header fields.
 WARC_FIELDS = {
     "record_id": "warc-record-id",
@@ -39,19 +42,69 @@ _RECORD_SCHEMA = (
 
 
 def read_records(archives: DataFrame) -> DataFrame:
-    """Split the binary ``content`` of each row, as Spark's ``binaryFile`` source gives it, into records.
+    """Split the binary ``content`` of each row into records; for files of any size, see ``read_archives``.
 
     Returns ``record_id``, ``record_type``, ``url``, ``captured_at``, ``profile``, ``truncated``,
     and the HTTP ``status``, ``headers`` (in order, with lower-case names) and ``payload``. A block
     that is no HTTP response is all payload. Missing fields and unreadable dates are null. A record
-    that is cut short is marked ``truncated``, and a broken gzip stream ends in one record of type
-    ``unreadable``. Null or empty content has no records.
+    that is cut short is marked ``truncated``. A stretch of broken gzip members becomes one record of
+    type ``unreadable``, whose id says where it starts, and reading resumes at the next sound member.
+    Null or empty content has no records.
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        contents = (content.as_py() or b"" for batch in batches for content in batch["content"])
+    def split(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for content in (value.as_py() or b"" for value in batch["content"]):
+            source = io.BytesIO(content)
+            yield from _members(source, "", 0, len(content)) if content.startswith(GZIP_MAGIC) else _records(source)
+
+    return _as_records(archives.select("content"), split)
+
+
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Do ``read_records`` on the files under ``path``, holding no more than a batch of records at a time.
+
+    A file named ``*.gz`` is shared among tasks, each of which reads the members that start in its
+    ``range_bytes``. The executors open the files through Arrow, which must know their file system.
+    """
+
+    def split(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for uri, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist(), strict=True):
+            system, name = FileSystem.from_uri(uri)
+            with io.BufferedReader(system.open_input_file(name), BATCH_BYTES) as source:
+                is_packed = uri.endswith(".gz")
+                yield from _members(source, uri, start, start + range_bytes) if is_packed else _records(source)
+
+    listing = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS path", "length")
+    starts = f"explode(sequence(0L, if(endswith(path, '.gz'), length, 0), {range_bytes:d})) AS start"
+    ranges = listing.selectExpr("path", starts).repartition(shuffle_partitions(spark), "path", "start")
+    return _as_records(ranges, split)
+
+
+class _Member(io.RawIOBase):
+    """The content of the gzip member at which a file stands. Reading it all leaves the file just behind it."""
+
+    def __init__(self, source: BinaryIO) -> None:
+        self._source, self._inflater = source, zlib.decompressobj(zlib.MAX_WBITS | 16)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and not self._inflater.eof:
+            packed = self._inflater.unconsumed_tail or self._source.read(READ_BYTES)
+            data = self._inflater.decompress(packed, len(buffer))
+            self._source.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+            if not (packed or data or self._inflater.eof):
+                raise EOFError
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def _as_records(inputs: DataFrame, split: Callable[[pa.RecordBatch], Iterator[tuple]]) -> DataFrame:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for record in (record for content in contents for record in _records(content)):
+        for record in (record for batch in batches for record in split(batch)):
             pending.append(record)
             size += len(record[-1])
             if size >= BATCH_BYTES or len(pending) >= BATCH_RECORDS:
@@ -59,20 +112,47 @@ def read_records(archives: DataFrame) -> DataFrame:
                 pending, size = [], 0
         yield _parse_headers(pa.array(pending, _FRAMED))
 
-    records = archives.select("content").mapInArrow(split, _RECORD_SCHEMA)
-    return records.withColumns(
+    return inputs.mapInArrow(parse, _RECORD_SCHEMA).withColumns(
         {"url": F.btrim("url", F.lit("<>")), "captured_at": F.col("captured_at").try_cast("timestamp")}
     )
 
 
-def _records(content: bytes) -> Iterator[tuple]:
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
-    try:
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                yield _frame_record(stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield "WARC-Type: unreadable", True, None, "", b""
+def _members(source: BinaryIO, name: str, start: int, end: int) -> Iterator[tuple]:
+    """Yield the records of the gzip members that start in a range of a file.
+
+    Only a reader that has come from the member before knows that damage is no mere false start. So
+    it also tries the first member beyond its range, just to report on it.
+    """
+    size, position, is_due = source.seek(0, io.SEEK_END), start, start == 0
+    while position < size and (position < end or is_due):
+        source.seek(position)
+        # A member's last record is held back until its checksum has been seen.
+        is_own, held = position < end, ()
+        try:
+            for record in _records(io.BufferedReader(_Member(source))):
+                yield from held
+                held = (record,) if is_own else ()
+            yield from held
+            position, is_due = source.tell(), is_own
+        except (EOFError, zlib.error):
+            if is_due:
+                yield f"WARC-Type: unreadable\nWARC-Record-ID: {name}@{position}", True, None, "", b""
+            position, is_due = _next_magic(source, position + 1, min(end, size)), False
+
+
+def _next_magic(source: BinaryIO, start: int, end: int) -> int:
+    """Return the first place from ``start`` at which a member could begin, or else ``end``."""
+    for position in range(start, end, READ_BYTES):
+        source.seek(position)
+        if (found := source.read(READ_BYTES + len(GZIP_MAGIC)).find(GZIP_MAGIC)) >= 0:
+            return position + found
+    return end
+
+
+def _records(stream: BinaryIO) -> Iterator[tuple]:
+    while line := stream.readline(READ_BYTES):
+        if line.startswith(b"WARC/"):
+            yield _frame_record(stream)
 
 
 def _frame_record(stream: BinaryIO) -> tuple:

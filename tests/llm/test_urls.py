@@ -1,8 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm import jobs, url_filter
 from starcast.llm.bloom import BlockedBloomFilter
 from starcast.llm.url_filter import Rule, filter_urls
 from starcast.llm.urls import canonical_url
@@ -64,6 +66,29 @@ def test_the_exact_join_removes_the_false_positives_of_a_saturated_filter(spark)
     assert "ShuffledHashJoin" in physical_plan(judged)
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_url_and_a_list_in_many_shares_match_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_HASHED_PARTITION_BYTES", 50)
+    rng = random.Random(25)
+
+    def address():
+        host = ".".join([*rng.choices(["a", "example", "myexample"], k=rng.randrange(3)), rng.choice(["net", "org"])])
+        return host, "/" + "/".join(rng.choices(["en", "fr", "english", "1"], k=rng.randint(1, 3)))
+
+    places, listed = [address() for _ in range(2000)] + [("a.org", "/1")] * 1000, {address() for _ in range(500)}
+    listed.add(("a.org", "/1"))
+    expected = Counter()
+    for page_id, (host, path) in enumerate(places):
+        parents = {".".join(host.split(".")[start:]) for start in range(host.count(".") + 1)}
+        on_host = (rule for rule in RULES if rule.host in parents)
+        fitting = [(rule.host + rule.path, rule.verdict) for rule in on_host if path.startswith(rule.path)]
+        by_list = None, "block" if (host, path) in listed else "allow"
+        expected[page_id, host, path, *max(fitting, key=lambda rule: len(rule[0]), default=by_list)] += 1
+    crawl = pages(spark, [(page_id, f"https://{host.upper()}{path}#x") for page_id, (host, path) in enumerate(places)])
+    judged = filter_urls(crawl, urls(spark, map("".join, listed)), RULES)
+    assert bag(judged.select(judged.columns[:5])) == expected
+
+
 def test_the_filter_misses_no_key_and_passes_few_others(spark):
     keys = spark.range(60_000).selectExpr("id", "string(id) AS name")
     probed = BlockedBloomFilter.build(keys.where("id < 10000"), "name", 235).probe(keys, "name")
@@ -74,3 +99,18 @@ def test_the_filter_misses_no_key_and_passes_few_others(spark):
 def test_empty_tables(spark):
     assert filter_urls(pages(spark, []), urls(spark, ["example.com"]), RULES).count() == 0
     assert filter_urls(pages(spark, [(1, "http://example.com")]), urls(spark, [])).first().verdict == "allow"
+
+
+def test_the_job_judges_pages_by_the_site_rules_and_a_list_file(spark, tmp_path):
+    verdicts = {
+        "https://a.net/x": ("net/", "block"),
+        "https://www.example.net/en/x": ("example.net/en/", "allow"),
+        "https://example.com/de/x": ("example.com/de/", "block"),
+        "https://bad.org/fr/x": ("org/fr/", "allow"),
+        "https://bad.org/en/x": (None, "block"),
+        "https://good.org/en/x": (None, "allow"),
+    }
+    pages(spark, enumerate(verdicts)).write.parquet(f"{tmp_path}/pages.parquet")
+    (tmp_path / "list.txt").write_text("bad.org/fr/x\n\nhttp://BAD.org/en/x\n")
+    judged = jobs.filter_urls(spark, str(tmp_path), f"{tmp_path}/list.txt").orderBy("page_id")
+    assert judged.select("rule", "verdict").collect() == list(verdicts.values())
