@@ -23,13 +23,13 @@ from pyspark.sql.types import StructType
 
 from starcast.functions.hashing import POSITIONS, position_of, seeded_digest
 from starcast.functions.sql import choose, literal
-from starcast.operators.partitions import repeat_rows
+from starcast.operators.partitions import repeat_rows, spread, union_all
 from starcast.operators.ranking import with_running_total
-from starcast.sources.tables import with_stars
-from starcast.storage.scratch import discard, materialize, materialize_parts, scan_together
+from starcast.sources.tables import ID_COLUMNS, with_stars
+from starcast.storage.scratch import discard, materialize, materialize_parts
 
 QUARTILES = (Fraction(1, 4), Fraction(1, 2), Fraction(3, 4))
-# Rows count as near up to this multiple of the share. A draw that ends later starts over with all rows.
+# Rows count as near up to this multiple of the share. A stratum whose draw ends later is redone whole.
 REACH_MARGIN = 1.2
 BINS_PER_SIDE = 64
 # Limits on what is collected. Beyond them, the search takes further distributed passes.
@@ -38,14 +38,16 @@ MAX_BOUNDARY_ROWS = 5_000
 
 
 class Pool(NamedTuple):
-    """Two stored tables of ratings with the columns in ``schema``.
+    """Two tables of ratings with the columns in ``schema``, of which at least the first is stored.
 
     ``near`` rows have a hash position below ``reach`` for one of ``seeds``, and carry their
-    positions, capped at ``reach``, in extra columns. ``far`` rows are all the others.
+    positions, capped at ``reach``, in extra columns. ``far`` rows are all the others. For counting
+    those, ``census`` has ratings and ids whose ``weight`` adds up to the same, and needs no hashing.
     """
 
     near: DataFrame
     far: DataFrame
+    census: DataFrame
     schema: StructType
     seeds: tuple[int, ...]
     reach: int
@@ -98,19 +100,22 @@ def exact_share(share: float) -> Fraction:
     return Fraction(share).limit_denominator(10**9)
 
 
-def prepare_pool(ratings: DataFrame, share: float, *seeds: int) -> Pool:
-    """Hash the non-null ratings once and store them, ready for draws of ``share`` with any of ``seeds``."""
+def prepare_pool(ratings: DataFrame, share: float, *seeds: int, store_far: bool = True) -> Pool:
+    """Hash the non-null ratings and store them, ready for draws of ``share`` with any of ``seeds``.
+
+    Without ``store_far``, the far rows are filtered from ``ratings`` again whenever they are read. That
+    saves writing most of the table, if it is a plain scan and the result is read only once.
+    """
     reach = min(math.ceil(exact_share(share) * REACH_MARGIN * POSITIONS), POSITIONS)
-    digests = {_position_column(seed): seeded_digest(seed) for seed in seeds}
-    # Comparing the hex text spares most rows its conversion to a number.
-    in_reach = {name: f"{name} < '{reach:08x}'" if reach < POSITIONS else "true" for name in digests}
-    is_near = " OR ".join(in_reach.values())
-    positions = {
-        name: F.expr(f"CASE WHEN {test} THEN {position_of(name)} WHEN {is_near} THEN {reach}L END")
-        for name, test in in_reach.items()
-    }
-    parted = with_stars(ratings).withColumns(digests).withColumns({**positions, "_near": F.expr(f"int({is_near})")})
-    return Pool(*materialize_parts(parted, "_near", ([1], [0])), ratings.schema, seeds, reach)
+    rated = with_stars(ratings)
+    if store_far:
+        near, far = materialize_parts(_with_positions(rated, seeds, reach), "_near", ([1], [0]))
+        return Pool(near, far, _census(far, 1), ratings.schema, seeds, reach)
+    hashed = _with_positions(spread(rated), seeds, reach)
+    near, far = _only(hashed, "_near = 1").drop("_near"), _only(hashed, "_near = 0").select(*rated.columns)
+    near = materialize(near)
+    # The pool gets a view of the near rows, so that discarding those leaves the census readable.
+    return Pool(near.select("*"), far, _census(rated, 1).union(_census(near, -1)), ratings.schema, seeds, reach)
 
 
 def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
@@ -119,18 +124,12 @@ def stratified_draw(pool: Pool, seed: int, share: float) -> Draw:
     Rows with equal hashes go by rating and then by their other columns. Identical rows may end up
     on different sides, so that the counts are exact.
     """
-    fraction, position = exact_share(share), _position_column(seed)
-    counted = pool.near.selectExpr("rating", position).union(pool.far.selectExpr("rating", f"{pool.reach}L"))
-    stratum, histograms = _measure_strata(counted, position, share)
-    windows = {
-        number: _locate(bins, math.ceil(fraction * sum(each.n_rows for each in bins)))
-        for number, bins in histograms.items()
-    }
-    if any(window.high == pool.reach for window in windows.values()):
+    position = _position_column(seed)
+    stratum, windows = _locate_ends(pool, position, share)
+    if late := [number for number, window in windows.items() if window.high >= pool.reach]:
         # A tiny stratum, or one made of many copies, can end its draw anywhere among the hashes.
-        everything = prepare_pool(scan_together(pool.schema, pool.near, pool.far), 1, *pool.seeds)
-        discard(pool.near, pool.far)
-        return stratified_draw(everything, seed, share)
+        pool = _brought_near(pool, F.expr(stratum).isin(late))
+        stratum, windows = _locate_ends(pool, position, share)
     stratified = pool.near.withColumn("stratum", F.expr(stratum))
     while wide := {number: window for number, window in windows.items() if not window.is_narrow}:
         windows |= _narrow(stratified, position, wide)
@@ -143,6 +142,47 @@ def _position_column(seed: int) -> str:
     return f"_position_{seed:d}".replace("-", "minus_")
 
 
+def _with_positions(ratings: DataFrame, seeds: Iterable[int], reach: int) -> DataFrame:
+    """Add ``_near``, as 1 or 0, and the positions of the near rows."""
+    digests = {_position_column(seed): seeded_digest(seed) for seed in seeds}
+    # Comparing the hex text spares most rows its conversion to a number.
+    in_reach = {name: f"{name} < '{reach:08x}'" if reach < POSITIONS else "true" for name in digests}
+    is_near = " OR ".join(in_reach.values())
+    positions = {
+        name: F.expr(f"CASE WHEN {test} THEN {position_of(name)} WHEN {is_near} THEN {reach}L END")
+        for name, test in in_reach.items()
+    }
+    return ratings.withColumns(digests).withColumns({**positions, "_near": F.expr(f"int({is_near})")})
+
+
+def _only(rows: DataFrame, test: str) -> DataFrame:
+    """Filter where the rows are. A plain filter would be pushed to the scan, and compute its hashes a second time."""
+    return rows.selectExpr("*", f"explode(if({test}, array(0), NULL)) AS _kept").drop("_kept")
+
+
+def _census(ratings: DataFrame, weight: int) -> DataFrame:
+    return ratings.selectExpr(*ID_COLUMNS, "rating", f"{weight:d}L AS weight")
+
+
+def _locate_ends(pool: Pool, position: str, share: float) -> tuple[str, dict[int, _Window]]:
+    """Return SQL for a row's stratum, and the histogram bin in which each stratum's draw ends."""
+    far = pool.census.selectExpr("rating", f"{pool.reach}L AS {position}", "weight")
+    stratum, histograms = _measure_strata(far.union(pool.near.selectExpr("rating", position, "1L")), position, share)
+    return stratum, {
+        number: _locate(bins, math.ceil(exact_share(share) * sum(each.n_rows for each in bins)))
+        for number, bins in histograms.items()
+    }
+
+
+def _brought_near(pool: Pool, is_late: Column) -> Pool:
+    """Return the pool with all rows of some strata near and at their true positions; no other far row is written."""
+    late = union_all(rows.where(is_late).select(*pool.schema.names) for rows in (pool.near, pool.far))
+    placed = _with_positions(late, pool.seeds, POSITIONS).drop("_near")
+    near = materialize(union_all([pool.near.where(~is_late), placed]))
+    discard(pool.near)
+    return pool._replace(near=near, far=pool.far.where(~is_late), census=pool.census.where(~is_late))
+
+
 def _measure_strata(rows: DataFrame, position: str, share: float) -> tuple[str, dict[int, list[_Bin]]]:
     """Return SQL for a row's stratum, and each stratum's histogram of hash positions.
 
@@ -167,8 +207,8 @@ def _cuts_of_few_values(bins: list[_Bin]) -> list[float]:
 
 
 def _cuts_of_many_values(rows: DataFrame) -> list[float]:
-    total = rows.count()
-    ranked = with_running_total(rows.groupBy("rating").count(), ["rating"], F.col("count"), "last_rank")
+    (total,), counts = rows.agg(F.sum("weight")).first(), rows.groupBy("rating").agg(F.sum("weight").alias("count"))
+    ranked = with_running_total(counts.where("count > 0"), ["rating"], F.col("count"), "last_rank")
     ranks = {1} | {side(1 + (total - 1) * quartile) for quartile in QUARTILES for side in (math.floor, math.ceil)}
     holds_rank = " OR ".join(f"{rank} BETWEEN last_rank - count + 1 AND last_rank" for rank in ranks)
     found = sorted(ranked.where(holds_rank).select("last_rank", "rating").collect())
@@ -198,8 +238,8 @@ def _bin_number(position: str, low: int, high: int, share: float) -> str:
 
 def _histogram(rows: DataFrame, key: str, position: str, bin_number: str) -> list[_Bin]:
     """Return up to ``MAX_HISTOGRAM_ROWS`` bins, which is far more than four strata can fill."""
-    binned = rows.selectExpr(f"{key} AS key", f"{bin_number} AS bin", position).groupBy("key", "bin")
-    bins = binned.agg(F.count(position), F.min(position), F.max(position))
+    binned = rows.selectExpr(f"{key} AS key", f"{bin_number} AS bin", position, "weight").groupBy("key", "bin")
+    bins = binned.agg(F.sum("weight").alias("n_rows"), F.min(position), F.max(position)).where("n_rows > 0")
     return [_Bin(*row) for row in bins.limit(MAX_HISTOGRAM_ROWS).collect()]
 
 
@@ -217,7 +257,7 @@ def _narrow(rows: DataFrame, position: str, windows: Mapping[int, _Window]) -> d
     bin_number = choose(
         "stratum", {number: _bin_number(position, w.low, w.high, w.wanted / w.n_rows) for number, w in windows.items()}
     )
-    bins = _histogram(_inside(rows, position, windows), "stratum", position, bin_number)
+    bins = _histogram(_inside(rows, position, windows).withColumn("weight", F.lit(1)), "stratum", position, bin_number)
     histograms = _grouped(bins, lambda each: each.key)
     return {number: _locate(histograms[number], window.wanted) for number, window in windows.items()}
 

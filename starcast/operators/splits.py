@@ -2,6 +2,8 @@
 
 All splits drop null ratings, keep every other row exactly once, and carry extra columns along.
 The exact ones read their input once and return scans of stored tables, which are cheap to reuse.
+If the input is a plain scan and the result is ``read_once``, as when it is published, they store only
+the rows that a draw can reach, and take all others from the input again.
 The column names ``stratum`` and ``held_out`` are reserved.
 """
 
@@ -50,16 +52,20 @@ class Splits(NamedTuple):
         return self.train.unionByName(self.test)
 
 
-def stratified_split(ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED) -> DataFrame:
+def stratified_split(
+    ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED, read_once: bool = False
+) -> DataFrame:
     """Add ``stratum``, the rating's quartile bin, and ``held_out`` for an exact share of each bin."""
-    pool, marked, stratum = stratified_draw(prepare_pool(ratings, share, seed), seed, share)
+    pool, marked, stratum = stratified_draw(prepare_pool(ratings, share, seed, store_far=not read_once), seed, share)
     undrawn = pool.far.withColumns({"stratum": stratum, "held_out": F.lit(False)})
-    return marked.unionByName(undrawn).select(*ratings.columns, "stratum", "held_out")
+    return union_all([marked, undrawn]).select(*ratings.columns, "stratum", "held_out")
 
 
-def covered_holdout(ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED) -> Holdout:
+def covered_holdout(
+    ratings: DataFrame, share: float = HELD_OUT_SHARE, seed: int = VALIDATION_SEED, read_once: bool = False
+) -> Holdout:
     """Draw a stratified validation set, giving back rows whose user or movie has no undrawn row."""
-    rest, validation = _set_aside_validation(prepare_pool(ratings, share, seed), seed, share)
+    rest, validation = _set_aside_validation(prepare_pool(ratings, share, seed, store_far=not read_once), seed, share)
     return Holdout(
         development=scan_together(ratings.schema, rest.far, rest.near),
         validation=validation,
@@ -72,9 +78,10 @@ def three_way_split(
     share: float = HELD_OUT_SHARE,
     validation_seed: int = VALIDATION_SEED,
     test_seed: int = TEST_SEED,
+    read_once: bool = False,
 ) -> Splits:
     """Take a covered validation set, then draw a test set from the rest with no such check."""
-    pool = prepare_pool(ratings, share, validation_seed, test_seed)
+    pool = prepare_pool(ratings, share, validation_seed, test_seed, store_far=not read_once)
     rest, validation = _set_aside_validation(pool, validation_seed, share)
     draw = stratified_draw(rest, test_seed, share)
     marked = draw.marked.select(*ratings.columns, F.expr("int(held_out) AS _part"))
@@ -102,9 +109,9 @@ def labelled(sets: Mapping[str, DataFrame]) -> DataFrame:
 def _set_aside_validation(pool: Pool, seed: int, share: float) -> tuple[Pool, DataFrame]:
     """Return the pool of development rows, whose near rows gain ``_UNSEEN_FLAGS``, and the validation rows."""
     pool, marked, _ = stratified_draw(pool, seed, share)
-    sides = marked.select(*ID_COLUMNS, "held_out").union(pool.far.selectExpr(*ID_COLUMNS, "false"))
-    members = sides.selectExpr("stack(2, 0, user_id, NULL, 1, NULL, movie_id) AS (kind, user_id, movie_id)", "held_out")
-    only_drawn = members.groupBy("kind", *ID_COLUMNS).agg(F.bool_and("held_out").alias("unseen")).where("unseen")
+    undrawn = marked.selectExpr(*ID_COLUMNS, "bigint(NOT held_out) AS weight").union(pool.census.drop("rating"))
+    members = undrawn.selectExpr("stack(2, 0, user_id, NULL, 1, NULL, movie_id) AS (kind, user_id, movie_id)", "weight")
+    only_drawn = members.groupBy("kind", *ID_COLUMNS).agg(F.expr("sum(weight) = 0 AS unseen")).where("unseen")
     unseen = materialize_parts(only_drawn, "kind", ([0], [1]))
     flags = (ids.selectExpr(key, f"unseen AS {flag}") for ids, key, flag in zip(unseen, ID_COLUMNS, _UNSEEN_FLAGS))
     flagged = lookup(marked, *flags)

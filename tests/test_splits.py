@@ -32,9 +32,21 @@ DRAWS = {
 }
 
 
+@pytest.mark.parametrize("read_once", [False, True])
 @pytest.mark.parametrize("case", DRAWS)
-def test_draw_matches_a_full_sort(spark, case):
-    assert bag(splits.stratified_split(frame(spark, DRAWS[case]))) == Counter(brute_force.draw(DRAWS[case], 1))
+def test_draw_matches_a_full_sort(spark, case, read_once):
+    drawn = splits.stratified_split(frame(spark, DRAWS[case]), read_once=read_once)
+    assert bag(drawn) == Counter(brute_force.draw(DRAWS[case], 1))
+
+
+def test_a_tiny_stratum_is_redone_alone_and_most_rows_are_never_stored(spark):
+    late = max(((user, 99, 5.0, 0) for user in range(50)), key=brute_force.hash_order(1))
+    rows = [*rated([2.0, 3.0, 4.0] * 2000), late, late]
+    draw = draws.stratified_draw(draws.prepare_pool(frame(spark, rows), 0.1, 1, store_far=False), 1, 0.1)
+    assert draw.marked.where("rating = 5").count() == 2 and draw.pool.near.count() < 0.15 * len(rows)
+    for read_once in (False, True):
+        sets = splits.three_way_split(frame(spark, rows), read_once=read_once)
+        assert tuple(map(bag, sets)) == brute_force.three_way_split(rows)
 
 
 @pytest.mark.parametrize(("share", "expected"), [(0.1, [1, 1, 1]), (0.5, [2, 3, 1]), (1, [4, 5, 1])])
