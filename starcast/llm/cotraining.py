@@ -53,7 +53,8 @@ class QualityModel(NamedTuple):
 
         Scores are probabilities of good quality, and a document is kept from ``threshold`` up. One
         without words (null counts as empty) scores 0. A model that had nothing to learn from gives
-        all others 0.5. Null metadata is a value of its own, and each row is scored by itself.
+        all others 0.5. Null metadata is a value of its own, and each row is scored by itself, over its
+        whole text however long. Other columns are left behind, whatever their names.
         """
         scored = docs.select(*DOCUMENT_COLUMNS, self._log_odds(document_views()).alias("odds"))
         score = F.when(_has_words(), _probability(self._combined("odds"))).otherwise(0.0)

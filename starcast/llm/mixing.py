@@ -57,7 +57,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float, max_ep
     sources without a positive weight are never taken; a source listed twice gets its larger weight.
     Repeated rows and rows with a null id are documents like any other. Equal finish times go to the
     source that sorts first. The result depends on ``seed``, but not on row order or partitioning.
-    An empty table gives an empty mix.
+    A text of any length is counted and taken whole, other columns are ignored whatever their names,
+    and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = materialize(docs.select(_key().alias("key"), "source", size.alias("size")))

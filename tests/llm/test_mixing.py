@@ -1,7 +1,9 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.llm import jobs, jobs_sql
 from starcast.llm.mixing import cyclic_weights, mix_sources
@@ -51,6 +53,33 @@ def test_the_stream_is_in_order_of_virtual_finish_time(mix):
     assert finishes == sorted(finishes)
 
 
+def plain_queue(mix, budget, epochs):
+    """Serve the shuffled sources one document at a time, always the one that would finish first."""
+    queues, served, stream = defaultdict(list), Counter(), []
+    for row in mix.documents.where("size > 0 AND target > 0").orderBy("source", F.xxhash64(F.lit(0), "key")).collect():
+        queues[row.source].append(row)
+    queues = {source: deque(queue * epochs) for source, queue in queues.items()}
+    while heads := [queue[0] for queue in queues.values() if queue]:
+        head = min(heads, key=lambda row: (served[row.source] + row.size) / Fraction(row.target))
+        if served.total() + head.size > budget:
+            break
+        stream.append((served.total(), queues[head.source].popleft().doc_id))
+        served[head.source] += head.size
+    return stream
+
+
+def test_the_schedule_is_that_of_a_plain_queue(mix):
+    assert sorted(mix.schedule.select("position", "doc_id").collect()) == plain_queue(mix, 2520, 2)
+
+
+def test_ties_go_to_the_first_source_and_very_long_texts_are_taken_whole(spark):
+    docs = documents(spark, [(n, "word " * 300_000, source) for n, source in enumerate("bcabac")])
+    tied = mix_sources(docs, cyclic_weights(docs, [1]), 0.7, 1)
+    assert [tuple(row) for row in tied.schedule.orderBy("position").select("source", "size").collect()] == [
+        (source, 300_000) for source in "abca"
+    ]
+
+
 def test_applying_the_mix_repeats_the_documents(spark, rows, mix):
     expected = Counter()
     for row in mix.documents.collect():

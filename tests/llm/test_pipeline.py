@@ -6,8 +6,14 @@ import pytest
 import corpus_pipeline
 from starcast.llm.corpus import DOCUMENT_COLUMNS
 from starcast.storage.scratch import materialize
-from tests.frames import frame
+from tests.frames import bag, frame
 from tests.llm.samples import DOCUMENT_SCHEMA, documents, prose, with_clashing_columns
+from tests.llm.test_packing import count_gapless_sequences, expected_pieces, tokenizer_path
+
+REPEATED, SAME_ID = (1, "two words", "en", "web", 9), (1, "same id", None, "web", None)
+NO_ID, EMPTY, BLANK = (None, "no id", "en", "web", 5), (3, "", "", "", 0), (None,) * len(DOCUMENT_COLUMNS)
+LONG = (4, " ".join(prose(random.Random(27), 60_000)), "en", "web", 0)
+ODD_ROWS = [SAME_ID, NO_ID, EMPTY, LONG, *[REPEATED] * 3, *[BLANK] * 2]
 
 
 @pytest.fixture(scope="module")
@@ -39,15 +45,35 @@ def test_every_stage_takes_effect(spark, data_dir):
         assert row.text == texts[row.doc_id].replace("ann@example.org", "[EMAIL]") and row.n_chars == len(row.text)
 
 
+def odd_result(spark, data_dir, name):
+    docs = with_clashing_columns(frame(spark, ODD_ROWS, DOCUMENT_SCHEMA))
+    return dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+
+
 @pytest.mark.parametrize(
-    ("name", "n_rows"), [("quality", 5), ("near_duplicates", 4), ("personal_data", 8), ("mixing", 7), ("packing", 8)]
+    ("name", "expected"),
+    [
+        ("quality", [SAME_ID, NO_ID, LONG, *[REPEATED] * 3]),
+        ("near_duplicates", [SAME_ID, NO_ID, LONG, EMPTY, REPEATED]),
+        ("personal_data", ODD_ROWS),
+    ],
+    ids=["quality", "near_duplicates", "personal_data"],
 )
-def test_each_stage_copes_with_odd_rows(spark, data_dir, name, n_rows):
-    repeated, blank = (1, "two words", "en", "web", 9), (None,) * len(DOCUMENT_COLUMNS)
-    rows = [(1, "same id", None, "web", None), (None, "no id", "en", "web", 5), (3, "", "", "", 0)]
-    rows += [repeated] * 3 + [blank] * 2
-    docs = with_clashing_columns(frame(spark, rows, DOCUMENT_SCHEMA))
-    assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect()) == n_rows
+def test_each_filter_returns_the_odd_rows_that_it_keeps_unchanged(spark, data_dir, name, expected):
+    assert bag(odd_result(spark, data_dir, name)) == Counter(expected)
+
+
+def test_the_mix_takes_each_odd_row_with_words_once_or_twice(spark, data_dir):
+    taken, given = bag(odd_result(spark, data_dir, "mixing")), Counter(ODD_ROWS)
+    assert set(taken) == {SAME_ID, NO_ID, LONG, REPEATED} and taken[LONG] == 1
+    assert all(given[row] <= copies <= 2 * given[row] for row, copies in taken.items())
+
+
+def test_packing_places_every_token_of_the_odd_rows(spark, data_dir):
+    pieces = odd_result(spark, data_dir, "packing").collect()
+    expected = expected_pieces([row[:2] for row in ODD_ROWS], tokenizer_path(), 2048)
+    assert Counter((*piece[:4], piece.ids) for piece in pieces) == Counter(expected)
+    assert count_gapless_sequences(pieces, 2048) <= len(pieces) - 7
 
 
 def test_an_empty_corpus_runs_through(spark, data_dir):

@@ -2,11 +2,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.llm.corpus import read_corpus_table
-from starcast.llm.cotraining import CoTraining, co_train
+from starcast.llm.cotraining import PENALTIES, CoTraining, co_train
 from starcast.llm.logistic import fit_calibrated, probability
-from starcast.llm.quality_views import document_views
+from starcast.llm.quality_views import document_views, view_matrices
 from starcast.storage.scratch import materialize
 from tests.frames import frame, physical_plan
 from tests.llm.samples import DOCUMENT_SCHEMA, documents, prose, with_clashing_columns
@@ -48,6 +49,36 @@ def test_the_metadata_view_teaches_a_kind_of_junk_that_no_label_shows(spark):
     assert [row.keep for row in together] == [row.doc_id % 2 == 0 for row in together]
 
 
+def test_scores_are_those_of_co_training_in_one_process(spark):
+    rng, n_labelled = random.Random(26), 90
+    is_good = np.array([rng.random() < 0.6 for _ in range(300)])
+    # The bad texts are deliberately corrupted to varying degrees, and mostly come from one source.
+    texts = [" ".join(prose(rng, 40) + ["$$$"] * (0 if good else rng.randint(1, 30))) for good in is_good]
+    sources = [("farm", "press")[int(good != (rng.random() < 0.03))] for good in is_good]
+    docs = documents(spark, zip(range(300), texts, sources, strict=True))
+    order = F.col("doc_id") >= n_labelled, F.xxhash64(F.lit(0), "doc_id", "text")
+    table = docs.orderBy(*order).select("doc_id", document_views().alias("views")).toArrow()
+    ids, views = table["doc_id"].to_numpy(), view_matrices(table["views"].combine_chunks())
+
+    prior = np.log(is_good[:n_labelled].sum() / (~is_good[:n_labelled]).sum())
+    lessons = [dict(enumerate(is_good[ids[:n_labelled]])) for _ in views]
+    for _ in range(3):
+        odds = [
+            fit_calibrated(view[list(known)], np.array(list(known.values())), n_labelled, penalty).log_odds(view)
+            for view, known, penalty in zip(views, lessons, PENALTIES, strict=True)
+        ]
+        combined, taught = sum(odds) - prior, [len(known) - n_labelled for known in lessons]
+        for opinions, known in zip(odds, reversed(lessons), strict=True):
+            for row in np.flatnonzero((np.abs(opinions) >= np.log(9)) & (opinions * combined > 0)):
+                known.setdefault(row, opinions[row] > 0)
+
+    labels = frame(spark, enumerate(is_good[:n_labelled].astype(int)), LABEL_SCHEMA)
+    model = co_train(docs, labels, CoTraining(exchanges=2))
+    scores = dict(model.score(docs).select("doc_id", "score").collect())
+    assert model.pseudo_labels == taught and min(taught) > 0
+    assert [scores[doc_id] for doc_id in ids] == pytest.approx(probability(combined), abs=1e-4)
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(14)
     # Every other text is deliberately corrupted.
