@@ -138,12 +138,12 @@ def _long_segments(rows: DataFrame, weight: Column, segment_rows: int) -> DataFr
     numbered = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
     totals = with_running_total(numbered, ["conv_id", "turn", "role", "text", "serial"], weight, "total")
     content = F.struct("conv_id", "role", F.unhex(F.sha2("text", 256)).alias("digest"))
-    cut = totals.withColumns({"segment": F.expr(f"total DIV {segment_rows:d}"), "content": content})
+    cut = materialize(totals.withColumns({"segment": F.expr(f"total DIV {segment_rows:d}"), "content": content}))
     firsts = materialize(cut.groupBy("content").agg(F.min("segment").alias("first_segment")))
     uses = materialize(cut.select("content", "segment").distinct())
     known = lookup(uses, firsts).selectExpr("content", "segment", "segment > first_segment AS is_known")
     segments = materialize(_gathered(cut.join(known, ["content", "segment"])))
-    discard(numbered, firsts, uses)
+    discard(numbered, cut, firsts, uses)
     return segments
 
 
