@@ -29,6 +29,15 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id"), hashed.alias("content"))
 
 
+def merge_by_key(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Return one row per ``key`` with the columns of both, null where one lacks it; rows with one key are copies.
+
+    A single aggregate both drops the copies and joins, so a text is shuffled only once.
+    """
+    both = rows.unionByName(table, allowMissingColumns=True)
+    return both.groupBy("key").agg(*(F.any_value(name, True).alias(name) for name in both.drop("key").columns))
+
+
 def repeat_documents(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Emit each document as often as ``decisions`` says; rows with the same key are one document.
 
@@ -41,9 +50,7 @@ def repeat_documents(docs: DataFrame, key: Column, decisions: DataFrame) -> Data
     discard(stored)
 
     doubtful, plain = sieve(docs.select(key.alias("key"), *DOCUMENT_COLUMNS), exceptions, "key")
-    # One aggregate both drops the copies and finds the exceptions, so a text is shuffled at most once.
-    both = doubtful.select("key", F.struct(*DOCUMENT_COLUMNS).alias("row")).unionByName(exceptions, True)
-    merged = both.groupBy("key").agg(F.any_value("row", True).alias("row"), F.max("repeats").alias("repeats"))
+    merged = merge_by_key(doubtful.select("key", F.struct(*DOCUMENT_COLUMNS).alias("row")), exceptions)
     looked_up = merged.where("row IS NOT NULL").select("row.*", "repeats")
     decided = looked_up.unionByName(plain, allowMissingColumns=True).fillna({"repeats": usual})
     each_time = F.explode(F.array_repeat(F.lit(True), F.col("repeats").cast("int")))

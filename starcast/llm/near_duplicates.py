@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from starcast.llm.bloom import sieve
 from starcast.llm.components import connected_components, relabel
-from starcast.llm.corpus import document_key, repeat_documents, text_or_empty
+from starcast.llm.corpus import document_key, merge_by_key, repeat_documents, text_or_empty
 from starcast.llm.order_minhash import OrderMinHash, labelled
 from starcast.llm.words import offsets_of, slices
+from starcast.operators.ranking import top_per_group
 from starcast.operators.skew import salt_for
 from starcast.storage.scratch import discard, materialize
 
@@ -35,6 +36,8 @@ BLOCK_BYTES = 2**20
 MIN_TEXT_BYTES = 2048
 # A bucket is crowded if it has more members than this outside its largest component.
 CROWD = 256
+# A shingle with this many uses is frequent.
+FREQUENT = 64
 
 _MEMBER = ("bucket", "node", "component", "length", "centrality")
 _SKETCH = pa.struct([("fingerprint", pa.binary()), ("length", pa.int32()), ("buckets", pa.list_(pa.int64()))])
@@ -98,7 +101,7 @@ def _find_components(nodes: DataFrame, keyed: DataFrame, sketch: OrderMinHash, b
     members = _bucket_members(nodes)
     candidates = materialize(nodes.select("node", "key").join(members.select("node").distinct(), "node"))
     possible, _ = sieve(keyed, candidates, "key")
-    texts = materialize(possible.dropDuplicates(["key"]).join(candidates, "key").select("node", "text"))
+    texts = materialize(merge_by_key(possible, candidates).select("node", "text").dropna())
     discard(candidates)
 
     merges, crowded, is_thinning = [], math.inf, True
@@ -133,7 +136,7 @@ def _follow_leaders(members: DataFrame, texts: DataFrame, sketch: OrderMinHash)
 
     contested = _contested(relabel(followers, "component", components))
     promising = _promising_texts(contested, texts, sketch)
-    measured = contested.drop("centrality").join(promising.drop("text"), "node")
+    measured = contested.join(promising.drop("text"), "node")
     unsettled = _contested(measured.where(F.col("crossing") >= sketch.least_matches(F.expr("length + shortest"))))
     discard(members, texts, leaders, followers, contested)
     return components, unsettled, promising
@@ -182,9 +185,10 @@ def _contested(members: DataFrame) -> DataFrame:
 
 
 def _promising_texts(members: DataFrame, texts: DataFrame, sketch: OrderMinHash) -> DataFrame:
-    """Store the members' texts with enough words ``crossing``, that is within reach of another component's shingle.
+    """Store the members' texts with enough words ``crossing``, that is within reach of a shingle that is not private.
 
-    A text's new ``centrality`` is the mean number of texts with which it shares a shingle in that way.
+    A shingle is private if a single component has it. A frequent one is taken not to be, without a
+    look at the rest of its uses. That only loosens the bound, and lets no shingle crowd a task.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,22 +197,27 @@ def _promising_texts(members: DataFrame, texts: DataFrame, sketch: OrderMinHash)
             yield part.drop_columns("text").append_column("shingles", pa.array(shingles))
 
     @F.arrow_udf("long")
-    def seeded(places: pa.Array, lengths: pa.Array) -> pa.Array:
-        return pa.array(map(sketch.seeded, places.to_numpy(zero_copy_only=False), lengths.to_numpy()), pa.int64())
+    def crossing(private: pa.Array, lengths: pa.Array) -> pa.Array:
+        def count(places: np.ndarray, n_words: int) -> int:
+            return sketch.seeded(np.delete(np.arange(max(n_words - sketch.shingle_words, 0) + 1), places), n_words)
+
+        return pa.array(map(count, private.to_numpy(zero_copy_only=False), lengths.to_numpy()), pa.int64())
 
     texts, nodes = texts.select("node", "text"), materialize(members.select("node", "component", "length").distinct())
     shingled = texts.join(nodes, "node").mapInArrow(explode, f"{nodes.schema.toDDL()}, shingles array<long>")
-    occurrences = shingled.select(*nodes.columns, F.posexplode("shingles").alias("place", "shingle"))
-    sharers = F.expr("if(min(component) != max(component), count(*), NULL) AS sharers")
-    shared = materialize(occurrences.groupBy("shingle").agg(sharers).dropna())
-    per_node = occurrences.join(shared, "shingle").groupBy("node", "length")
-    found = per_node.agg(F.expr("sort_array(collect_list(place)) AS places"), F.expr("sum(sharers) AS sharers"))
-    measured = materialize(found.withColumn("crossing", seeded("places", "length")).drop("places"))
+    uses = shingled.select("node", "component", F.posexplode("shingles").alias("at", "shingle"))
+    same = Window.partitionBy("shingle")
+    is_confined = F.min("component").over(same) == F.max("component").over(same)
+    first_uses = top_per_group(uses, "shingle", ["node"], FREQUENT)
+    private = first_uses.withColumn("stays", is_confined & (F.max("place").over(same) < FREQUENT)).where("stays")
+
+    per_node = nodes.unionByName(private.select("node", "at"), allowMissingColumns=True).groupBy("node")
+    found = per_node.agg(F.max("length").alias("length"), F.collect_list("at").alias("private"))
+    measured = materialize(found.withColumn("crossing", crossing("private", "length")).drop("private"))
     # At best, a partner consists of just the crossing words.
-    hopeful = measured.where(F.col("crossing") >= sketch.least_matches(F.expr("length + crossing")))
-    described = hopeful.selectExpr("node", "crossing", "try_divide(sharers, length) AS centrality")
-    promising = materialize(texts.join(described, "node"))
-    discard(nodes, shared, measured)
+    hopeful = measured.where(F.col("crossing") >= sketch.least_matches(F.expr("length + crossing"))).drop("length")
+    promising = materialize(texts.join(hopeful, "node"))
+    discard(nodes, measured)
     return promising
 
 
