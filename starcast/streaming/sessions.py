@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.operators.joins import lookup
 from starcast.storage.merge_table import MergeTable, add_up
 from starcast.storage.scratch import materialize
-from starcast.streaming.event_time import NEVER, EventTimeJob, State
+from starcast.streaming.event_time import EventTimeJob, State
 
 IDLE_SECONDS = 1800
 
@@ -29,7 +29,7 @@ class RatingSessions(EventTimeJob):
 
     def advance(self, before: State, events: DataFrame, clock: int) -> DataFrame:
         fresh = spells(events, self._idle)
-        reopened = before.changes if before.clock == NEVER else self._within_reach(fresh, before.clock)
+        reopened = self._within_reach(fresh, before.clock)
         sessions = join_spells(fresh.unionByName(before.open).unionByName(reopened), self._idle)
         withdrawn = reopened.selectExpr(*_KEYS, "-n_rows AS n_rows", "-stars AS stars", "false AS is_open")
         return sessions.withColumn("is_open", F.col("end_ts") >= clock - self._idle).unionByName(withdrawn)
