@@ -75,9 +75,7 @@ def nearest_by_cosine(queries: DataFrame, candidates: DataFrame, k: int, sizes:
     counts once, vectors of different lengths are not compared, other columns are ignored whatever
     their names, and an empty table gives no rows.
     """
-    has_direction = F.exists("embedding", lambda component: component != 0)
-    usable = (usable_vectors(rows.where(has_direction), "double") for rows in (queries, candidates))
-    queries, candidates = map(materialize, usable)
+    queries, candidates = _stored_directions(queries), _stored_directions(candidates)
     floats = Blocks.deal(candidates, F.size("embedding"), sizes.candidates, _with_codes)
     coded = Blocks.deal(queries, F.size("embedding"), sizes.queries, _only_codes)
     bounds = materialize(coded.meet(floats.without("embedding"), partial(_bound_tile, k=k), _BOUNDS))
@@ -91,6 +89,11 @@ def nearest_by_cosine(queries: DataFrame, candidates: DataFrame, k: int, sizes:
     return ranked(visitors.meet(floats.apart(), partial(_refine_tile, k=k), _FOUND), k)
 
 
+def _stored_directions(rows: DataFrame) -> DataFrame:
+    element_type = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
+    return materialize(usable_vectors(rows.where(F.exists("embedding", lambda x: x != 0)), element_type))
+
+
 def _with_codes(block: pa.Table) -> pa.Table:
     """Add the columns of ``Quantised``, and keep the ``embedding`` in single precision if that loses nothing."""
     vectors = _rescaled(block)
@@ -145,7 +148,7 @@ def _refine_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _rescaled(block: pa.Table) -> np.ndarray:
     """Divide each vector by a power of two, which changes no cosine and keeps its squares finite."""
-    vectors = as_matrix(block["embedding"])
+    vectors = as_matrix(block["embedding"]).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 

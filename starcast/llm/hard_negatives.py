@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import anchor_tree
 from starcast.llm.vector_blocks import Blocks, BlockSizes, IntegerVectors, compact
-from starcast.llm.vectors import as_matrix, best_rows
+from starcast.llm.vectors import as_matrix, best_rows, one_per_id
 from starcast.operators.ranking import top_per_group
 from starcast.storage.scratch import discard, materialize
 
@@ -79,8 +79,8 @@ def mine_hard_negatives(
 
 def _usable(rows: DataFrame) -> DataFrame:
     whole = rows.where(F.isnotnull("vec_id") & F.isnotnull("label") & F.forall("embedding", F.isnotnull))
-    content = F.struct(F.col("embedding").cast("array<long>").alias("embedding"), F.expr("bigint(label) AS label"))
-    return whole.groupBy(F.expr("bigint(vec_id) AS vec_id")).agg(F.max(content).alias("row")).select("vec_id", "row.*")
+    types = {"vec_id": "long", "embedding": "array<long>", "label": "long"}
+    return one_per_id(whole.select(*(F.col(name).cast(kind) for name, kind in types.items())), rows)
 
 
 def _as_forest(block: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ranking import top_per_group
+from starcast.storage.merge_table import keep_greatest
 
 
 def is_finite(number: Column) -> Column:
@@ -23,7 +24,14 @@ def usable_vectors(rows: DataFrame, element_type: str) -> DataFrame:
     """
     usable = rows.where(F.isnotnull("vec_id") & F.forall("embedding", is_finite))
     typed = usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element_type}>"))
-    return typed.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return one_per_id(typed, rows)
+
+
+def one_per_id(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Keep the greatest row of each ``vec_id``; if no id repeats in their ``source``, only the ids are shuffled."""
+    if source.groupBy(F.col("vec_id").cast("long")).count().where("count > 1").isEmpty():
+        return rows
+    return keep_greatest(*rows.drop("vec_id").columns)(rows.groupBy("vec_id"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
