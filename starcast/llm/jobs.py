@@ -16,7 +16,7 @@ from starcast.llm.near_duplicates import near_duplicate_classes
 from starcast.llm.packing import pack_pieces
 from starcast.llm.pivot_search import PivotIndex
 from starcast.llm.sanitisation import sanitise
-from starcast.llm.tokens import token_pieces
+from starcast.llm.tokens import Pieces, token_pieces
 from starcast.llm.vectors import is_finite
 from starcast.storage.scratch import frees_scratch
 
@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences; per piece, its place and a checksum of its token ids."""
     pieces = production_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), SEQUENCE_TOKENS)
 
 
 @frees_scratch
@@ -169,14 +169,13 @@ def production_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHT_CYCLE), MIX_BUDGET_SHARE, MAX_EPOCHS)
 
 
-def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def production_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Pieces:
     """Cut ``docs`` into pieces of at most ``SEQUENCE_TOKENS``, with their ``ids`` and the checksum ``ids_crc32``.
 
     The tokenizer is looked for in ``tokenizer_dir``, or else in ``$TOKENIZER_DIR``.
     """
     path = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
-    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_wise=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return token_pieces(docs, path, SEQUENCE_TOKENS, END_OF_DOCUMENT, word_wise=True)
 
 
 def _queries(vectors: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starcast.llm.tokens import Pieces
 from starcast.storage.scratch import materialize
 
 SHARD_PIECES = 4096
@@ -30,7 +31,7 @@ SHARD_PIECES = 4096
 _IDS_PER_TASK = 2**36
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack_pieces(pieces: Pieces | DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``capacity``.
 
     Each sequence is filled from offset 0 without gaps. Other columns are carried along, except any
@@ -38,8 +39,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     Pieces of equal length are interchangeable, so which of them share a sequence follows the order
     of the input. No pieces give no rows.
     """
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    schema = StructType([rows.schema["row"]]).add("sequence_id", "long").add("offset", "long").toNullable()
+    if isinstance(pieces, DataFrame):
+        rows = pieces.drop("sequence_id", "offset")
+        pieces = Pieces(rows, iter, rows.schema)
+    source, make, row_type = pieces
+    schema = StructType().add("row", row_type).add("sequence_id", "long").add("offset", "long").toNullable()
 
     def pack(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lengths = pc.struct_field(shard["row"], "length").to_pylist()
@@ -48,11 +52,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
 
     def pack_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _IDS_PER_TASK
-        for shard in _shards(batches, shard_pieces):
+        wrapped = (pa.record_batch({"row": batch.to_struct_array()}) for batch in make(batches))
+        for shard in _shards(wrapped, shard_pieces):
             sequences, offsets, is_underfull = pack(shard)
             ids = pa.array(2 * (first + sequences), mask=is_underfull)
             yield from pa.table({"row": shard["row"], "sequence_id": ids, "offset": offsets}).to_batches()
             first += len(shard)
+            pa.default_memory_pool().release_unused()
 
     def pack_again(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
@@ -60,7 +66,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
         ids = 2 * (sequences * n_shards + shard["shard"].to_numpy()) + 1
         return pa.table({"row": shard["row"], "sequence_id": ids, "offset": offsets})
 
-    placed = materialize(rows.mapInArrow(pack_in_place, schema), compression="zstd")
+    placed = materialize(source.mapInArrow(pack_in_place, schema), compression="zstd")
     # Hashing a row's position rather than its content also spreads any number of identical rows.
     left_over = placed.where("sequence_id IS NULL").selectExpr("row", "xxhash64(monotonically_increasing_id()) AS lot")
     n_shards = max(math.ceil(left_over.count() / shard_pieces), 1)

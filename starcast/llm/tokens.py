@@ -1,34 +1,55 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import struct
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from starcast.llm.corpus import text_or_empty
 from starcast.llm.words import offsets_of, slices, split_words
 
 TOKEN = np.dtype("<u4")
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
 END_OF_LATIN = 0x250
 
 
-def token_pieces(
-    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, word_wise: bool = False
-) -> DataFrame:
+class Pieces(NamedTuple):
+    """The rows of ``schema`` that ``make`` derives from the batches of ``source``.
+
+    Packing calls ``make`` itself, since a second Python worker in each task would double their memory.
+    """
+
+    source: DataFrame
+    make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+    def select(self, *names: str) -> "Pieces":
+        """Keep only the named columns."""
+        make, schema = self.make, StructType([self.schema[name] for name in names])
+        return Pieces(self.source, lambda batches: (batch.select(names) for batch in make(batches)), schema)
+
+    def table(self) -> DataFrame:
+        """Return the pieces as a DataFrame."""
+        return self.source.mapInArrow(self.make, self.schema)
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, word_wise: bool = False) -> Pieces:
     """Tokenize each ``text``, append ``end_id``, and cut what is longer than ``capacity`` into full pieces and a rest.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
-    ``ids``, as little-endian unsigned 32-bit integers. ``tokenizer_path`` names a JSON file of the
-    ``tokenizers`` library on this machine. With ``word_wise`` each distinct word is tokenized only
-    once per batch, which is several times faster. That is exact for tokenizers that drop white space
-    and part letters from punctuation, and wrong for others.
+    A piece has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, its
+    ``ids`` as little-endian unsigned 32-bit integers, and their ``ids_crc32``. ``tokenizer_path`` names a
+    JSON file of the ``tokenizers`` library on this machine. With ``word_wise`` each distinct word is
+    tokenized only once per batch, which is several times faster. That is exact for tokenizers that
+    drop white space and part letters from punctuation, and wrong for others.
 
     A null or empty text is one piece that holds only ``end_id``. Repeated rows and null ids each
     give their own pieces, and an empty table gives none.
@@ -48,7 +69,8 @@ def token_pieces(
             for part, own, encoded in zip(parts, texts, encode([each.dictionary for each in texts]), strict=True):
                 yield _cut(part["doc_id"], [encoded[index] + ending for index in own.indices.to_pylist()], capacity)
 
-    return docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text")).mapInArrow(tokenize, PIECE_SCHEMA)
+    texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
+    return Pieces(texts, tokenize, StructType.fromDDL(PIECE_SCHEMA))
 
 
 def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
@@ -117,5 +139,6 @@ def _cut(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordB
             "start": np.array(numbers, np.int64) * capacity,
             "length": pa.array([len(piece) // TOKEN.itemsize for piece in pieces], pa.int64()),
             "ids": pa.array(pieces, pa.binary()),
+            "ids_crc32": pa.array(map(zlib.crc32, pieces), pa.int64()),
         }
     )

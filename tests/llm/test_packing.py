@@ -78,7 +78,7 @@ def test_odd_documents_round_trip_through_sequences(spark, name, word_wise):
     packed = pack_pieces(pieces, 64, shard_pieces=200)
     placed, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert Counter(tuple(piece)[:5] for piece in placed) == Counter(expected_pieces(rows, tokenizer_path(name), 64))
-    assert count_gapless_sequences(placed, 64) == len(sequences)
+    assert count_gapless_sequences(placed, 64) == len(sequences) and pieces.table().count() == len(placed)
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in placed)
 
 
