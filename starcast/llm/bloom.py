@@ -44,15 +44,16 @@ def blocks_for(n_keys: int, max_blocks: int = MAX_BLOCKS) -> int:
     return min(max(math.ceil(n_keys * BITS_PER_KEY / (64 * BLOCK_WORDS)), 1), max_blocks)
 
 
-def sieve(rows: DataFrame, stored: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Divide ``rows`` into those whose ``column`` may occur in a stored table, and those whose does not.
+def sieve(rows: DataFrame, stored: DataFrame, column: str, also: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Divide ``rows`` into those whose ``column`` may occur in a stored table or that pass ``also``, and the others.
 
     If the table has more keys than a filter can tell apart, all rows are of the first kind.
     """
     if (n_keys := stored.count()) > MAX_SIEVED_KEYS:
         return rows, rows.where("false")
     probed = BlockedBloomFilter.build(stored, column, blocks_for(n_keys)).probe(rows, column)
-    return tuple(probed.where(test).drop("possible_hit") for test in ("possible_hit", "NOT possible_hit"))
+    is_doubtful = F.col("possible_hit") if also is None else F.col("possible_hit") | also
+    return tuple(probed.where(test).drop("possible_hit") for test in (is_doubtful, ~is_doubtful))
 
 
 def _address(column: str, n_blocks: int) -> tuple[Column, list[Column]]:

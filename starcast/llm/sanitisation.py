@@ -84,11 +84,10 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     rows = docs.drop("spans").select(F.struct("*").alias("row"), text_or_empty().alias("text"))
     is_suspect = F.col("text").rlike(MAY_HOLD_IDENTIFIER)
     rows = rows.withColumn("fingerprint", F.unhex(F.md5("text")))
-    revealing, reaches_others = _revealing_terms(rows.drop("row"), rows.where(is_suspect).drop("row"), policy)
     suspects, others = rows.where(is_suspect), rows.where(~is_suspect)
+    revealing, reaches_others = _revealing_terms(rows.drop("row"), suspects.drop("row"), policy)
     if reaches_others:
-        doubtful, others = sieve(others, revealing, "fingerprint")
-        suspects = suspects.union(doubtful)
+        suspects, others = sieve(rows, revealing, "fingerprint", also=is_suspect)
 
     @F.arrow_udf(from_arrow_type(SANITISED))
     def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
