@@ -2,7 +2,7 @@
 
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -65,9 +65,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         for batch in filter(len, batches):
             parts = [batch[rows] for rows in slices(batch["text"])]
             # A mix repeats documents side by side, so each distinct text of a part is tokenized once.
-            texts = [part["text"].dictionary_encode() for part in parts]
-            for part, own, encoded in zip(parts, texts, encode([each.dictionary for each in texts]), strict=True):
-                yield _cut(part["doc_id"], [encoded[index] + ending for index in own.indices.to_pylist()], capacity)
+            for part, encoded in zip(parts, encode(part["text"].unique() for part in parts), strict=True):
+                places = part["text"].dictionary_encode().indices.to_pylist()
+                yield _cut(part["doc_id"], [encoded[place] + ending for place in places], capacity)
 
     texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
     return Pieces(texts, tokenize, StructType.fromDDL(PIECE_SCHEMA))
@@ -77,7 +77,7 @@ def _encode_text(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
 
-def _encode_texts(tokenizer: Tokenizer, parts: list[pa.Array]) -> Iterator[list[bytes]]:
+def _encode_texts(tokenizer: Tokenizer, parts: Iterable[pa.Array]) -> Iterator[list[bytes]]:
     for texts in parts:
         yield [_encode_text(tokenizer, text) for text in texts.to_pylist()]
 
@@ -98,18 +98,18 @@ class _WordEncoder:
                 self._spelling[ord(letter)] = single[0]
         self._letters = f"[{''.join(map(chr, self._spelling))}]+"
 
-    def encode(self, parts: list[pa.Array]) -> Iterator[list[bytes]]:
-        split = [split_words(texts) for texts in parts]
-        merged = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
-        ids_of_word = self._encode_words(merged.dictionary)
+    def encode(self, parts: Iterable[pa.Array]) -> Iterator[list[bytes]]:
+        split = [_tidied(split_words(texts)) for texts in parts]
+        merged = _tidied(pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode())
+        ids_of_word = _tidied(self._encode_words(merged.dictionary))
         for words, start in zip(split, offsets_of([len(words.vocabulary) for words in split])):
             ids = ids_of_word.take(merged.indices[start : start + len(words.vocabulary)]).take(words.codes)
-            yield pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+            yield _tidied(pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist())
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Return each word's ids as bytes; a closing comma or full stop is tokenized apart."""
         pieces = split_words(pc.replace_substring_regex(words, f"^({self._letters})([.,])$", r"\1 \2"))
-        is_plain = pc.match_substring_regex(pieces.vocabulary, f"^{self._letters}$")
+        is_plain = _tidied(pc.match_substring_regex(pieces.vocabulary, f"^{self._letters}$"))
         encoded = (
             self._encode_plain(piece) if plain else _encode_text(self._tokenizer, piece)
             for piece, plain in zip(np.asarray(pieces.vocabulary), np.asarray(is_plain), strict=True)
@@ -126,6 +126,12 @@ class _WordEncoder:
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
 
 
+def _tidied[T](result: T) -> T:
+    """Give back the memory that a step has freed, which Arrow would keep while the next step takes more."""
+    pa.default_memory_pool().release_unused()
+    return result
+
+
 def _cut(doc_ids: pa.Array, documents: list[bytes], capacity: int) -> pa.RecordBatch:
     step = capacity * TOKEN.itemsize
     cuts = [
