@@ -1,11 +1,14 @@
 """Jobs that divide the ratings into sets, and check the division."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import audits, splits
 from starcast.operators.features import with_catalogue
-from starcast.plans.inputs import rated_rows, ratings_and_movies
-from starcast.sources.tables import read_table
+from starcast.operators.partitions import spread
+from starcast.plans.inputs import rated_rows
+from starcast.sources.tables import read_table, with_stars
 from starcast.storage.scratch import frees_scratch
 from starcast.storage.versions import publish
 
@@ -13,7 +16,7 @@ from starcast.storage.versions import publish
 @frees_scratch
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark an exact, seeded tenth of each quartile bin of the rating as held out."""
-    return splits.stratified_split(read_table(spark, data_dir, "ratings"), read_once=True)
+    return _read_once(splits.stratified_split, spark, data_dir)
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +27,7 @@ def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def covered_holdout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a validation set whose users and movies all occur in the stored development set."""
-    ratings, movies = ratings_and_movies(spark, data_dir)
-    holdout = splits.covered_holdout(ratings, read_once=True)
+    holdout, movies = _read_once(splits.covered_holdout, spark, data_dir), read_table(spark, data_dir, "movies")
     sets = {"development": holdout.development, "validation": holdout.validation}
     return splits.labelled(publish({name: with_catalogue(rows, movies) for name, rows in sets.items()}, output_dir))
 
@@ -33,13 +35,13 @@ def covered_holdout(spark: SparkSession, data_dir: str, output_dir: str | None =
 @frees_scratch
 def holdout_returned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the drawn ratings that go back to development because their user or movie would be unseen."""
-    return splits.covered_holdout(read_table(spark, data_dir, "ratings"), read_once=True).returned
+    return _read_once(splits.covered_holdout, spark, data_dir).returned
 
 
 @frees_scratch
 def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store train, test and validation sets of about 81%, 9% and 10%, each as a table of its own."""
-    sets = splits.three_way_split(read_table(spark, data_dir, "ratings"), read_once=True)
+    sets = _read_once(splits.three_way_split, spark, data_dir)
     return splits.labelled(publish(sets._asdict(), output_dir))
 
 
@@ -47,3 +49,10 @@ def three_way_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 def split_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three splits, and count their rows that are unseen in, or leak from, the train set."""
     return audits.split_balance(splits.three_way_split(rated_rows(spark, data_dir)))
+
+
+def _read_once[T](split: Callable[..., T], spark: SparkSession, data_dir: str) -> T:
+    """Split the ratings for a single reading. A table small enough to be spread is quicker stored than rehashed."""
+    scan = with_stars(read_table(spark, data_dir, "ratings"))
+    ratings = spread(scan)
+    return split(ratings, read_once=ratings is scan)

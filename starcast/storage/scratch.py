@@ -151,12 +151,13 @@ def _delete(spark: SparkSession, folder: str) -> None:
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """Try dictionary encoding only where values repeat; on ids, times and sums it costs much and gains nothing.
 
-    Sizes are checked from the first row on, since a row may be a packed block of several megabytes.
+    A binary value may be a packed block of megabytes, so tables with any check their size from the first row on.
     """
     repeating = (name for name, data_type in rows.dtypes if data_type in ("string", "int") or name == "rating")
     exceptions = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
-    settings = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-    return rows.write.options(**settings, **exceptions)
+    if "binary" in dict(rows.dtypes).values():
+        exceptions["parquet.page.size.row.check.min"] = "1"
+    return rows.write.option("parquet.enable.dictionary", "false").options(**exceptions)
 
 
 def _new_table_path(spark: SparkSession) -> str:
