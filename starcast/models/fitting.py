@@ -22,6 +22,9 @@ from starcast.operators.partitions import gather_if_tiny
 from starcast.sources.tables import ID_COLUMNS, with_stars
 from starcast.storage.scratch import materialize, materialize_parts
 
+# Each activity count, and the id whose training rows it counts.
+COUNTED_IDS = {"user_count": "user_id", "movie_count": "movie_id"}
+
 
 class _Step(NamedTuple):
     """The sums, per value of ``factor``, of what the recipe ``after`` leaves unexplained."""
@@ -104,7 +107,11 @@ class Attached:
 
 
 class EffectFitter:
-    """Fits recipes on one training table. A given ``mu`` replaces the training mean."""
+    """Fits recipes on one training table. A given ``mu`` replaces the training mean.
+
+    The table need not have one of ``COUNTED_IDS`` if the recipes use every row and fit that id earlier.
+    The count is then the number of rows behind the id's effect; as a last term, it takes no join of its own.
+    """
 
     def __init__(self, train: DataFrame, mu: float | None = None):
         self._train = with_stars(train)
@@ -198,7 +205,7 @@ class EffectFitter:
         factors = _factors_of(pending)
         if len(ready) == len(pending) or any(factor in ID_COLUMNS for factor in factors):
             return ratings
-        rows, remaining = self._remainders(ratings, ready)
+        rows, remaining = self._remainders(ratings, ready, factors)
         aggregates, names = self._sums(remaining)
         self._pooled = _Source(gather_if_tiny(materialize(rows.groupBy(*factors).agg(*aggregates))), names)
         return self._pooled
@@ -206,7 +213,7 @@ class EffectFitter:
     def _fit_level(self, source: _Source, steps: Sequence[_Step]) -> None:
         """Compute ``steps``, none of which depends on another, in one pass over ``source``."""
         factors = _factors_of(steps)
-        rows, remaining = self._remainders(source, steps)
+        rows, remaining = self._remainders(source, steps, factors)
         aggregates, names = self._sums(remaining)
         for factor, table in zip(factors, _aggregate_by_each(rows, factors, aggregates)):
             self._measure_subsets(table, names)
@@ -215,11 +222,15 @@ class EffectFitter:
             renamed = table.selectExpr(factor, *map(" AS ".join, unique.items()))
             self._fitted |= {step: (renamed, _Totals(*map(unique.get, columns))) for step, columns in own.items()}
 
-    def _remainders(self, source: _Source, steps: Sequence[_Step]) -> tuple[DataFrame, dict[Recipe, _Totals]]:
-        """Return rows to group by the steps' factors, and each row's (rating - earlier effects)."""
+    def _remainders(
+        self, source: _Source, steps: Sequence[_Step], factors: Sequence[str]
+    ) -> tuple[DataFrame, dict[Recipe, _Totals]]:
+        """Return rows to group by ``factors``, and each row's (rating - earlier effects) for each of ``steps``."""
         starts = {step.after: source.starting_point(step.after) for step in steps}
         later = {recipe: recipe.prefixes()[len(start.terms) :] for recipe, start in starts.items()}
-        attached = self._attach_last_terms(source.rows, [each for prefixes in later.values() for each in prefixes])
+        looked_up = [each for prefixes in later.values() for each in prefixes]
+        attached = self._attach_last_terms(self._with_keys(source.rows, looked_up), looked_up)
+        rows = _with_counts(attached, looked_up, factors)
         remaining = {}
         for recipe, start in starts.items():
             carried, n_rows = source.totals[start]
@@ -231,8 +242,16 @@ class EffectFitter:
             # An id's rows are scattered, so partial sums would hardly combine. Where a grid makes those
             # sums wider than the rows that they come from, it is cheaper to move the rows; rebalancing
             # does that, and still splits a hot id.
-            return attached.rows.hint("rebalance", factor), remaining
-        return attached.rows, remaining
+            return rows.hint("rebalance", factor), remaining
+        return rows, remaining
+
+    def _with_keys(self, rows: DataFrame, looked_up: Sequence[Recipe]) -> DataFrame:
+        """Add any activity counts that ``rows`` lack and by which the last terms of ``looked_up`` are keyed."""
+        counts = [factor for factor in _factors_of(map(_Step.last_of, looked_up)) if factor not in rows.columns]
+        if not counts:
+            return rows
+        of_ids = [recipe for recipe in looked_up if recipe.terms[-1].factor in map(COUNTED_IDS.get, counts)]
+        return _with_counts(self._attach_last_terms(rows, of_ids), of_ids, counts).select(*rows.columns, *counts)
 
     def _sums(self, remaining: Mapping[Recipe, _Totals]) -> tuple[list[Column], dict[Recipe, _Totals]]:
         """Return aggregates that add up ``remaining``, and the column names that they are given."""
@@ -259,6 +278,17 @@ def _single_ratings(recipes: Iterable[Recipe]) -> dict[Recipe, _Totals]:
     return {Recipe((), subset): _Totals(f"if({subset}, rating, NULL)", f"if({subset}, 1L, 0L)") for subset in subsets}
 
 
+def _with_counts(attached: Attached, looked_up: Sequence[Recipe], factors: Sequence[str]) -> DataFrame:
+    """Add the ``factors`` that the attached rows lack, from the supports of the last terms of ``looked_up``."""
+    by_factor = {recipe.terms[-1].factor: recipe for recipe in looked_up if recipe.subset == EVERY_ROW}
+    rows = attached.rows
+    for name in (factor for factor in factors if factor not in attached.rows.columns):
+        if COUNTED_IDS.get(name) not in by_factor:
+            raise ValueError(f"the training rows lack the factor {name}, and no earlier term supplies it")
+        rows = rows.withColumn(name, F.expr(attached.support(by_factor[COUNTED_IDS[name]])))
+    return rows
+
+
 def _factors_of(steps: Iterable[_Step]) -> list[str]:
     return list(dict.fromkeys(step.factor for step in steps))
 

@@ -6,7 +6,7 @@ from starcast.models.backfitting import backfit
 from starcast.models.diagnostics import shrinkage_report
 from starcast.models.fitting import fit_additive
 from starcast.models.selection import count_effects
-from starcast.plans.inputs import model_rows, model_splits, train_features
+from starcast.plans.inputs import model_rows, model_splits
 from starcast.storage.scratch import frees_scratch
 
 
@@ -19,7 +19,7 @@ def fit_plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def fit_count_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what ratings per user and ratings per movie still explain after the four main effects."""
-    return count_effects(train_features(spark, data_dir))
+    return count_effects(model_splits(spark, data_dir).train)
 
 
 @frees_scratch

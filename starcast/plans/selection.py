@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models import selection
+from starcast.operators.features import with_activity_counts
 from starcast.plans.inputs import feature_splits, model_splits
 from starcast.session import in_parallel
 from starcast.storage.scratch import frees_scratch, materialize
@@ -11,21 +12,21 @@ from starcast.storage.scratch import frees_scratch, materialize
 @frees_scratch
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add one unshrunken effect at a time and report whether each lowers the test error."""
-    train, test = _stored_features(spark, data_dir)
+    train, test = _ladder_sets(spark, data_dir)
     return materialize(selection.compare_ladder(train, test))
 
 
 @frees_scratch
 def model_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the gain from each added factor exceeds noise, by a paired comparison of test rows."""
-    train, test = _stored_features(spark, data_dir)
+    train, test = _ladder_sets(spark, data_dir)
     return selection.ladder_significance(train, test)
 
 
 @frees_scratch
 def count_models_from_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retest the two activity counts fairly, by giving test rows the counts of the train set."""
-    train, test = _stored_features(spark, data_dir)
+    train, test = _ladder_sets(spark, data_dir)
     return selection.compare_count_sources(train, test)
 
 
@@ -50,6 +51,12 @@ def forward_factor_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.forward_selection(train, test)
 
 
+def _ladder_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Return the train set, whose activity counts fall out of the fit, and the test set stored with its own."""
+    train, test, _ = model_splits(spark, data_dir)
+    return train, materialize(with_activity_counts(test.drop("ts")))
+
+
 def _stored_features(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Store the train and test features, so that the counts are not joined again in every pass."""
     train, test, _ = feature_splits(spark, data_dir)

@@ -10,6 +10,7 @@ from starcast.models.fitting import fit_additive
 from starcast.plans.inputs import feature_splits
 from starcast.storage.scratch import materialize
 from tests import brute_force
+from tests.compare import assert_same_table
 from tests.frames import frame, physical_plan
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, genres string, movie_age int"
@@ -122,3 +123,23 @@ def test_lambda_per_factor_matches_a_plain_search(odd_sets, true_error):
 def test_cross_validation_skips_empty_and_full_folds(spark):
     copies = frame(spark, [(1, 1, 3.0, 1)] * 10)
     assert tuple(tuning.cross_validate(copies, 3, lambdas=[1], factors=["user_id"]).first()) == (1.0, 0, None, None)
+
+
+@pytest.mark.parametrize(
+    "factors", [("user_id", "user_count"), ("movie_id", "movie_count", "user_id", "genres", "user_count")]
+)
+def test_counts_taken_from_earlier_effects_equal_counted_ones(odd_sets, factors):
+    counted = odd_sets[0]
+    derived = fit_additive(counted.drop(*selection.COUNT_FACTORS), factors=factors)
+    assert effects_of(derived) == pytest.approx(effects_of(fit_additive(counted, factors=factors)), abs=1e-9)
+
+
+def test_the_ladder_needs_no_counts_on_the_train_set(odd_sets, no_broadcast):
+    train, test = odd_sets
+    found = selection.compare_ladder(train.drop(*selection.COUNT_FACTORS), test)
+    assert_same_table(found.toArrow(), selection.compare_ladder(train, test).toArrow())
+
+
+def test_a_count_that_comes_before_its_id_must_be_a_column(spark):
+    with pytest.raises(ValueError, match="lack the factor user_count"):
+        fit_additive(frame(spark, TRAIN, SCHEMA), factors=("movie_id", "user_count", "user_id"))
