@@ -79,15 +79,9 @@ def with_trailing_mean(rows: DataFrame, key: str, time: str, value: str, span: i
 def _sliced(rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
     """Add whether a row's key ``_is_hot``, its ``_slice``, and that slice's ``_parts``; say if any key is hot.
 
-    The cuts come from a sample, which affects only the balance. All keys together have no more cuts
-    than there are slices, whatever the size of the table, so they can be broadcast. An instant at
-    which a key is cut is a slice of its own, with one part for each time that it was cut there.
+    An instant at which a key is cut is a slice of its own, with one part for each time that it was cut there.
     """
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(key, "_at").sample(min(SAMPLED_ROWS_PER_SLICE * n_slices / max(rows.count(), 1), 1.0), seed=0)
-    numbered = sample.withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy("_at")))
-    chosen = numbered.where(f"_place % {SAMPLED_ROWS_PER_SLICE} = 0").groupBy(F.col(key).alias("_hot_key"))
-    cuts = materialize(chosen.agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
+    cuts = materialize(_cuts(rows, key))
     longest = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
 
     placed = rows.join(F.broadcast(cuts), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
@@ -97,6 +91,24 @@ def _sliced(rows: DataFrame, key: str) -> tuple[DataFrame, bool]:
     return placed.selectExpr(*rows.columns, *added), longest > 0
 
 
+def _cuts(rows: DataFrame, key: str) -> DataFrame:
+    """Return each ``_hot_key`` with the sorted instants at which to cut it.
+
+    A sample, which affects only the balance, is sorted in ranges, and a key is cut after each run of it
+    that the key fills alone. All keys together have about as many cuts as there are slices at most,
+    whatever the size of the table, so they can be broadcast.
+    """
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    share = min(SAMPLED_ROWS_PER_SLICE * n_slices / max(rows.count(), 1), 1.0)
+    sample = rows.select(F.col(key).alias("_hot_key"), "_at").sample(share, seed=0)
+    # Breaking ties lets a crowded instant span several ranges.
+    ordered = materialize(sample.withColumn("_tie", F.monotonically_increasing_id())).orderBy("_hot_key", "_at", "_tie")
+    in_runs = ordered.withColumn("_run", F.expr(f"monotonically_increasing_id() DIV {SAMPLED_ROWS_PER_SLICE}"))
+    runs = in_runs.groupBy("_hot_key", "_run").agg(F.max("_at").alias("_at"), F.count("*").alias("_length"))
+    filled = runs.where(f"_length = {SAMPLED_ROWS_PER_SLICE}")
+    return filled.groupBy("_hot_key").agg(F.sort_array(F.collect_list("_at")).alias("_cuts"))
+
+
 def _edge_rows(hot: DataFrame, key: str, folds: dict[str, Fold]) -> DataFrame:
     """Return, for each part of each slice, a row just before its first that holds the folds of the earlier slices."""
     totals = (fold.how(name).alias(name) for name, fold in folds.items())

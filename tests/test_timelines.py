@@ -68,6 +68,15 @@ def test_no_task_holds_much_of_a_movie_that_has_all_ratings(spark, configure, ts
     assert largest_task_share(found.where("trailing_count >= 0")) < 0.4
 
 
+def test_a_hot_key_among_rare_ones_is_spread_over_many_partitions(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "40")
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS at")
+    found = fold_earlier(rows, "key", F.col("at"), earlier=Fold(F.sum, F.lit(1)))
+    assert found.where("NOT earlier <=> if(key = -1, nullif(at DIV 3, 0), NULL)").isEmpty()
+    assert largest_task_share(found.where("earlier > 0")) < 0.15
+
+
 def test_the_interval_join_equals_a_nested_loop_without_pairing_rows_and_versions(spark):
     rng, versions = random.Random(2), []
     for key, n_versions in ((1, 300), (2, 3), (3, 1), (None, 2)):
