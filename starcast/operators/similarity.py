@@ -1,8 +1,8 @@
 """Each movie's nearest neighbours by exact cosine similarity, over the users who rated both.
 
 This is the product of the sparse rating matrix with itself, computed in tiles. Movies are hashed
-into as many blocks as the number of products calls for. A tile gets the ratings of two blocks by the
-users who rated in both, so its sums are complete, and it emits only each movie's best ``k``.
+into as many blocks as the number of products calls for, and each block is stored once. A tile reads
+two blocks, so its sums are complete and no rating is copied for it; it emits only each movie's best ``k``.
 
 A movie with too many ratings for a block is multiplied with all others by slices of the users
 instead. Only these few hot movies have partial sums to shuffle.
@@ -16,16 +16,18 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.statistics import DECIMALS, NOISE
 from starcast.operators import similarity_tiles
 from starcast.operators.joins import lookup
-from starcast.operators.partitions import shuffle_partitions
+from starcast.operators.parcels import in_parcels, pack, unpack
 from starcast.operators.ranking import top_per_group
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import discard, materialize
+from starcast.storage.buckets import bucket_labels
+from starcast.storage.scratch import discard, materialize, materialize_buckets
 
 MIN_COMMON_USERS = 5
 # What one task should hold and compute.
@@ -60,12 +62,21 @@ def nearest_movies(ratings: DataFrame, k: int = 10, min_common: int = MIN_COMMON
 def _best_in_tiles(entries: DataFrame, active: list[int], k: int, min_common: int) -> DataFrame:
     """Return up to ``k`` neighbours per movie and tile."""
 
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, low, high = (part.as_py() for part in key)
-        return similarity_tiles.best_neighbours(tile, low, high, active, k, min_common)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                low, low_ratings, high, high_ratings = (value.as_py() for value in row)
+                if len(tile := _by_common_users({low: low_ratings, high: high_ratings})):
+                    yield from similarity_tiles.best_neighbours(tile, low, high, active, k, min_common).to_batches()
+
+    return _tiles(entries, _block_count(entries, active)).mapInArrow(multiply, similarity_tiles.NEIGHBOUR_SCHEMA)
+
 
-    tiles = _tiles(entries, _block_count(entries, active)).groupBy("task", "low", "high")
-    return tiles.applyInArrow(multiply, similarity_tiles.NEIGHBOUR_SCHEMA)
+def _by_common_users(packed: dict[int, bytes]) -> pa.Table:
+    """Unpack the blocks of a tile, keeping the ratings of the users who rated in both."""
+    tables = [unpack([ratings]) for ratings in packed.values()]
+    kept = (own.filter(pc.is_in(own["user_id"], other["user_id"].unique())) for own, other in zip(tables, tables[::-1]))
+    return pa.concat_tables(own.append_column("block", pa.repeat(block, len(own))) for block, own in zip(packed, kept))
 
 
 def _block_count(entries: DataFrame, active: list[int]) -> int:
@@ -81,15 +92,19 @@ def _block_count(entries: DataFrame, active: list[int]) -> int:
 
 
 def _tiles(entries: DataFrame, n_blocks: int) -> DataFrame:
-    """Send each rating to the tiles that pair its block with a block in which its user has rated."""
-    placed = entries.drop("is_hot").withColumn("block", F.expr(f"int(pmod(xxhash64(movie_id), {n_blocks}))"))
-    visited = materialize(placed.groupBy("user_id").agg(F.collect_set("block").alias("blocks")))
-    copies = lookup(placed, visited).select(*placed.columns, F.explode("blocks").alias("other"))
-    tiles = copies.selectExpr(*placed.columns, "least(block, other) AS low", "greatest(block, other) AS high")
-    # Tiles are few and heavy, so they are dealt out in turn; hashing would leave some tasks with several.
-    tasks = min(math.comb(n_blocks + 1, 2), 4 * shuffle_partitions(entries.sparkSession))
-    task = F.expr(f"int((high * (high + 1L) DIV 2 + low) % {tasks})")
-    return tiles.withColumn("task", task).repartitionById(tasks, "task")
+    """Store each ``block`` with its packed ``ratings``, and pair it with itself and every later one."""
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        ratings = unpack(parcels["parcel"].to_pylist()).sort_by("user_id")
+        return pa.table({"block": parcels["block"][:1], "ratings": [pack(ratings)]})
+
+    labels = bucket_labels(entries.sparkSession, n_blocks)
+    block = F.lit(labels)[F.expr(f"int(pmod(xxhash64(movie_id), {len(labels)}))")]
+    parcels = in_parcels(entries.drop("is_hot").withColumn("block", block), "block").repartition(n_blocks, "block")
+    merged = parcels.groupBy("block").applyInArrow(merge, "block int, ratings binary")
+    # Grouping makes Spark read each bucket as a partition of its own, so the join has one task per tile.
+    blocks = materialize_buckets(merged, "block", n_blocks).groupBy("block").agg(F.first("ratings").alias("ratings"))
+    return blocks.hint("shuffle_replicate_nl").join(blocks.toDF("other", "other_ratings"), F.expr("block <= other"))
 
 
 def _hot_similarities(entries: DataFrame, active: list[int], min_common: int) -> DataFrame:

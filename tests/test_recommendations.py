@@ -14,7 +14,7 @@ from starcast.plans.inputs import model_rows
 from starcast.sources.tables import read_table
 from tests import odd_tables
 from tests.compare import assert_same_table, run_sql
-from tests.frames import frame
+from tests.frames import frame, shuffled_rows
 
 
 @pytest.mark.parametrize("hot_ratings", [24, 1000])
@@ -42,6 +42,13 @@ def test_twenty_users_who_rate_everything_give_few_rows_and_even_tasks(spark, tm
     assert len(loads) == 15 and max(loads) < 1.5 * np.mean(loads)
 
 
+def test_ratings_are_not_copied_for_each_tile(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    entries = spark.range(600).selectExpr("id % 10 AS user_id", "id DIV 10 AS movie_id", "1D value", "false is_hot")
+    tiles = similarity._tiles(entries, 4)
+    assert tiles.collect() and shuffled_rows(tiles) == 0
+
+
 def test_one_common_user_may_be_enough(spark):
     ratings = frame(spark, [(1, 10, 5.0, 0), (1, 20, 4.0, 0), (1, 30, 1.0, 0)])
     nearest = sorted(map(tuple, similarity.nearest_movies(ratings, min_common=1).collect()))
