@@ -1,14 +1,17 @@
 """Work that passes over the ratings many times must give the plain results without shuffling them each time."""
 
 import random
+from collections import Counter, defaultdict
 from statistics import mean, stdev
 
+import numpy as np
 import pytest
 
 from starcast.functions.hashing import seeded_bucket
 from starcast.models import tuning
 from starcast.models.additive import FACTORS
 from starcast.models.block_fitting import blocks_of
+from starcast.models.latent import SEED, fit_latent
 from starcast.operators import joins, skew
 from starcast.operators.rating_blocks import BlockRows
 from starcast.storage.scratch import materialize
@@ -41,6 +44,24 @@ def true_error(terms, train=TRAIN, test=TEST):
     return brute_force.additive_rmse(as_dicts(train), as_dicts(test), list(terms))
 
 
+def true_effects(lam=4.75, iterations=1, rows=TRAIN, mu=None):
+    """Return the effects by factor and value, after refitting each against the others ``iterations`` times."""
+    rows, effects = as_dicts(rows), {}
+    mu = mean(row["rating"] for row in rows) if mu is None else mu
+    for factor in FACTORS * iterations:
+        sums, others = Counter(), [other for other in effects if other != factor]
+        for row in rows:
+            sums[row[factor]] += row["rating"] - mu - sum(effects[other][row[other]] for other in others)
+        effects[factor] = {value: sums[value] / (n + lam) for value, n in Counter(row[factor] for row in rows).items()}
+    return effects
+
+
+def assert_effects(model, expected):
+    for factor, table in model.effects.items():
+        found = table.select(factor, "effect").collect()
+        assert len(found) == len(expected[factor]) and dict(found) == pytest.approx(expected[factor], abs=1e-12)
+
+
 def with_lambda(lam, factors=FACTORS):
     return [(factor, lam) for factor in factors]
 
@@ -90,3 +111,23 @@ def test_cross_validation(train):
     errors = {lam: [true_error(with_lambda(lam), *pair) for pair in sides] for lam in (0, 5)}
     expected = [pytest.approx((lam, 3, mean(each), stdev(each)), abs=1e-12) for lam, each in errors.items()]
     assert sorted(map(tuple, tuning.cross_validate(train, 3, list(errors)).collect())) == expected
+
+
+def test_taste_vectors_are_those_of_plain_alternating_least_squares(train):
+    effects, mu, repeats = true_effects(), mean(row[2] for row in TRAIN), defaultdict(list)
+    for row in as_dicts(TRAIN):
+        explained = sum(effects[factor][row[factor]] for factor in FACTORS)
+        repeats[row["user_id"], row["movie_id"]].append(row["rating"] - mu - explained)
+    noise = (f"xxhash64({SEED}, {index}, movie_id) / pow(2, 64)" for index in range(2))
+    vectors = [{}, {movie: np.array(start) for movie, *start in train.selectExpr("movie_id", *noise).collect()}]
+    for side in (0, 1, 0, 1):
+        for member in {pair[side] for pair in repeats}:
+            own = [pair for pair in repeats if pair[side] == member]
+            partners, values = np.array([vectors[1 - side][pair[1 - side]] for pair in own]), map(repeats.get, own)
+            products = partners.T @ partners + 0.5 * np.eye(2), partners.T @ list(map(mean, values))
+            vectors[side][member] = np.linalg.solve(*products)
+
+    model = fit_latent(train, rank=2, penalty=0.5, iterations=2)
+    assert_effects(model.baseline, effects)
+    for table, expected in zip((model.users, model.movies), vectors):
+        assert sorted(map(tuple, table.collect())) == [(key, pytest.approx(expected[key])) for key in sorted(expected)]
