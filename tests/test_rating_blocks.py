@@ -12,6 +12,7 @@ from starcast.models import tuning
 from starcast.models.additive import FACTORS
 from starcast.models.block_fitting import blocks_of
 from starcast.models.latent import SEED, fit_latent
+from starcast.models.neighbours import fit_neighbours
 from starcast.operators import joins, skew
 from starcast.operators.rating_blocks import BlockRows
 from starcast.storage.scratch import materialize
@@ -131,3 +132,15 @@ def test_taste_vectors_are_those_of_plain_alternating_least_squares(train):
     assert_effects(model.baseline, effects)
     for table, expected in zip((model.users, model.movies), vectors):
         assert sorted(map(tuple, table.collect())) == [(key, pytest.approx(expected[key])) for key in sorted(expected)]
+
+
+def test_only_a_hot_users_neighbours_leave_their_block_one_by_one(train, held_out):
+    model, asked = fit_neighbours(train, k=3), held_out.select("user_id", "movie_id").distinct()
+    single, pooled = (model.candidates(asked, each).where("weight > 0").collect() for each in (False, True))
+    assert {row.pair.user_id for row in pooled if row.neighbour_id is not None} == {HOT_USER}
+    totals = [defaultdict(lambda: np.zeros(2)) for _ in range(2)]
+    for total, rows in zip(totals, (single, pooled)):
+        for row in rows:
+            total[row.pair] += row.weight, row.weight * row.value
+    assert totals[0].keys() == totals[1].keys() and len(pooled) < len(single)
+    np.testing.assert_allclose([totals[1][pair] for pair in totals[0]], list(totals[0].values()))
