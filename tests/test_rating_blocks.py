@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from statistics import mean, stdev
 
 import numpy as np
 import pytest
 
 from starcast.functions.hashing import seeded_bucket
-from starcast.models import tuning
+from starcast.models import trees, tuning
 from starcast.models.additive import FACTORS
 from starcast.models.block_fitting import blocks_of
 from starcast.models.latent import SEED, fit_latent
@@ -144,3 +145,21 @@ def test_only_a_hot_users_neighbours_leave_their_block_one_by_one(train, held_ou
             total[row.pair] += row.weight, row.weight * row.value
     assert totals[0].keys() == totals[1].keys() and len(pooled) < len(single)
     np.testing.assert_allclose([totals[1][pair] for pair in totals[0]], list(totals[0].values()))
+
+
+def test_a_training_row_gets_the_effects_and_counts_of_the_other_folds(train):
+    rows = train.selectExpr("*", f"pmod(xxhash64({trees.SEED}, user_id, movie_id, ts), {trees.FOLDS}) fold").collect()
+    mu = mean(row.rating for row in rows)
+
+    @cache
+    def statistics(key, value, fold):
+        others = [row for row in rows if row[key] == value and row.fold != fold]
+        explained = sum(statistics("movie_id", row.movie_id, row.fold)[0] for row in others if key == "user_id")
+        return (sum(row.rating - mu for row in others) - explained) / (len(others) + 4.75), len(others) * 1.25
+
+    expected = []
+    for row, copies in Counter(rows).items():
+        effects, counts = zip(*(statistics(key, row[key], row.fold) for key in ("movie_id", "user_id", "genres")))
+        expected.append((row.rating, copies, *effects, *counts[:2]))
+    found = [row[:7] for row in trees.TreeFeatures(train).training.collect()]
+    np.testing.assert_allclose(sorted(found), sorted(np.float32(expected).tolist()), atol=1e-6)
