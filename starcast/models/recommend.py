@@ -21,13 +21,24 @@ from starcast.models.additive import DEFAULT_LAMBDA, AdditiveModel
 from starcast.models.latent import LatentModel, dot_product
 from starcast.operators.features import movie_traits
 from starcast.operators.joins import lookup
-from starcast.operators.partitions import shuffle_partitions
+from starcast.operators.partitions import union_all
 from starcast.operators.ranking import top_per_group, with_running_total
+from starcast.operators.rating_blocks import as_lists
 from starcast.sources.tables import with_stars
 from starcast.storage.scratch import materialize
 
 PAGE_SIZE = 1024
 USERS_PER_GROUP = 4096
+GROUPS_PER_TASK = 8
+# Taste vectors meet the pages a shelf at a time. Each shelf is twice as long as the last, up to a limit.
+FIRST_SHELF_PAGES = 16
+MAX_SHELF_PAGES = 256
+# Bounds are exact for user vectors of length 0, of the greatest length, and of this many halvings of that.
+LENGTH_HALVINGS = 7
+
+# The score of an empty place in a list. That of a rated movie is lower still.
+_EMPTY = float(np.finfo(float).min)
+_READERS = "user_id bigint, user_mean double, vector array<double>, movies array<bigint>, scores array<double>"
 
 
 def best_per_genres(ratings: DataFrame, movies: DataFrame, k: int = 10, lam: float = DEFAULT_LAMBDA) -> DataFrame:
@@ -55,7 +66,7 @@ def recommend_additive(model: AdditiveModel, ratings: DataFrame, movies: DataFra
 
     first_slots = f"sequence(0, least(size(rated) + {k}, {PAGE_SIZE}) - 1)"
     unrated = F.expr(f"slice(array_except({first_slots}, rated), 1, {k})")
-    visits, visited = _page_visits(users, ratings, pages, first_page=0)
+    visits, visited = _page_visits(users, ratings, pages)
     offers = visits.withColumn("unrated", unrated).drop("rated")
     earlier = "sum(size(unrated)) OVER (PARTITION BY user_id ORDER BY page) - size(unrated) AS earlier"
     listed = (
@@ -72,29 +83,38 @@ def recommend_latent(model: LatentModel, ratings: DataFrame, movies: DataFrame,
     """Return the same columns from taste vectors, among the catalogue's movies that have one.
 
     A dot product is at most the product of the two lengths. That bounds what later pages can offer
-    a user, who reads them only if the bound beats the worst movie of their list so far.
+    a user, who reads them only if the bound beats the worst movie of their list so far. A user is one
+    row that carries this list, however many pages they read.
     """
-    length = F.expr(f"sqrt({dot_product('vector', 'vector', model.rank)})")
-    user_means = model.baseline.effects["user_id"].selectExpr(
-        "user_id", f"{literal(model.baseline.mu)} + effect AS user_mean"
-    )
-    users = model.users.withColumn("length", length)
-    n_users, longest = users.selectExpr("count(*)", f"greatest(max(length), {NOISE}D)").collect()[0]
-    users = users.join(user_means, "user_id")
+    length = f"sqrt({dot_product('vector', 'vector', model.rank)})"
+    n_readers, longest = model.users.selectExpr("count(*)", f"greatest(max({length}), {NOISE}D)").collect()[0]
+    lengths = [0.0, *(longest / 2**halvings for halvings in range(LENGTH_HALVINGS, -1, -1))]
+    ceilings = [f"(score + length * {literal(each)})" for each in lengths]
 
     scores = _movie_scores(model.baseline, ratings, movies).select("movie_id", "score")
-    candidates = scores.join(model.movies, "movie_id").withColumn("ceiling", F.col("score") + length * longest)
-    pages = _paged(candidates, [F.expr("score + ceiling").desc(), "movie_id"])
-
-    def best_offers(readers: DataFrame, first_page: int) -> DataFrame:
-        return _best_on_pages(*_page_visits(readers, ratings, pages, first_page), n_users, model.rank, k)
-
-    first = materialize(best_offers(users.withColumn("last_page", F.lit(0)), first_page=0))
-    to_beat = first.groupBy("user_id").agg(F.expr(f"if(count(*) = {k}, min(prediction), NULL) AS to_beat"))
-    readers = users.join(to_beat, "user_id", "left").withColumn("last_page", _last_useful_page(pages, longest))
-    offers = first.unionByName(best_offers(materialize(readers.where("last_page > 0")), first_page=1))
-    best = top_per_group(offers, "user_id", [F.desc("prediction"), "movie_id"], k)
-    return best.select("user_id", "place", "movie_id", "prediction")
+    candidates = materialize(scores.join(model.movies, "movie_id").withColumn("length", F.expr(length)))
+    pages = _paged(candidates, [_promise(candidates, ceilings).desc(), "movie_id"])
+
+    readers = model.users.join(model.baseline.effects["user_id"], "user_id").selectExpr(
+        "user_id",
+        f"{literal(model.baseline.mu)} + effect AS user_mean",
+        "vector",
+        f"array_repeat(0L, {k:d}) AS movies",
+        f"array_repeat({literal(_EMPTY)}, {k:d}) AS scores",
+    )
+    finished, first_page, n_pages = [], 0, FIRST_SHELF_PAGES
+    while n_readers or not finished:
+        shelf = pages.where(f"page >= {first_page} AND page < {first_page + n_pages}")
+        lists = materialize(_read_shelf(readers, n_readers, ratings, shelf, lengths))
+        first_page, n_pages = first_page + n_pages, min(2 * n_pages, MAX_SHELF_PAGES)
+        unread = pages.where(f"page >= {first_page}").selectExpr(*(f"max{each}" for each in ceilings)).collect()[0]
+        reads_on = "false" if unread[0] is None else f"{_bound(length, lengths, unread)} >= scores[{k - 1}]"
+        finished.append(lists.where(f"NOT ({reads_on})"))
+        readers = lists.where(reads_on)
+        n_readers = readers.count()
+    listed = union_all(finished).selectExpr("user_id", "user_mean", "movies", "posexplode(scores) AS (index, score)")
+    columns = ("user_id", "index + 1 AS place", "movies[index] AS movie_id", "user_mean + score AS prediction")
+    return listed.where(F.col("score") > _EMPTY).selectExpr(*columns)
 
 
 def _movie_scores(model: AdditiveModel, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -111,9 +131,7 @@ def _paged(candidates: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(numbered.selectExpr("*", f"rank DIV {PAGE_SIZE} AS page", f"int(rank % {PAGE_SIZE}) AS slot"))
 
 
-def _page_visits(
-    users: DataFrame, ratings: DataFrame, pages: DataFrame, first_page: int
-) -> tuple[DataFrame, DataFrame]:
+def _page_visits(users: DataFrame, ratings: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return a row per user and ``page`` up to their ``last_page``, with the slots they ``rated`` on it.
 
     Also returns the pages that anyone visits. They are usually few enough to broadcast, and then
@@ -121,54 +139,87 @@ def _page_visits(
     """
     deep_readers = materialize(users.where("last_page > 0").select("user_id", "last_page"))
     (deepest,) = deep_readers.selectExpr("coalesce(max(last_page), 0)").collect()[0]
-    visited = materialize(pages.where(f"page >= {first_page} AND page <= {deepest}"))
+    visited = materialize(pages.where(f"page <= {deepest}"))
     placed = lookup(with_stars(ratings), visited.select("movie_id", "page", "slot")).where("page IS NOT NULL")
     relevant = lookup(placed, deep_readers).where("page <= coalesce(last_page, 0)")
     rated = relevant.groupBy("user_id", "page").agg(F.collect_set("slot").alias("rated"))
-    visits = users.withColumn("page", F.expr(f"explode(sequence({first_page}L, last_page))"))
+    visits = users.withColumn("page", F.expr("explode(sequence(0L, last_page))"))
     return visits.join(rated, ["user_id", "page"], "left").withColumn("rated", F.coalesce("rated", F.array())), visited
 
 
-def _last_useful_page(pages: DataFrame, longest: float) -> Column:
-    """Return the last page that might improve a user's list, from bounds on pages 1, 2-3, 4-7 and so on.
+def _promise(candidates: DataFrame, ceilings: Sequence[str]) -> Column:
+    """Return how far a movie stands out by any one of its ``ceilings``. This order decides the work, never a list."""
+    marks = candidates.selectExpr(*(f"percentile_approx({each}, array(0.99, 0.999))" for each in ceilings)).collect()[0]
+    steps = (
+        F.expr(f"({ceiling} - {literal(good)}) / {literal(better - good + NOISE)}")
+        for ceiling, (good, better) in zip(ceilings, (mark or (0.0, 0.0) for mark in marks))
+    )
+    return F.greatest(*steps)
 
-    A movie can reach ``score`` for a user vector of length 0 and ``ceiling`` for the longest one.
-    """
-    tiers = pages.where("page > 0").groupBy(F.length(F.bin("page"))).max("page", "score", "ceiling")
-    last_pages = ["0L"]
-    for _, page, score, ceiling in tiers.collect():
-        best_possible = f"user_mean + {literal(score + NOISE)} + length * {literal((ceiling - score) / longest)}"
-        last_pages.append(f"if(to_beat > {best_possible}, 0L, {page}L)")
-    return F.expr(f"array_max(array({', '.join(last_pages)}))")
-
-
-def _best_on_pages(visits: DataFrame, pages: DataFrame, n_users: int, rank: int, k: int) -> DataFrame:
-    """Return each visit's ``k`` best unrated movies, multiplying a group of users with a page at a time."""
-    partitions = shuffle_partitions(visits.sparkSession)
-    groups = max(4 * partitions, math.ceil(n_users / USERS_PER_GROUP))
-    user_group = F.expr(f"pmod(xxhash64(user_id), {groups}) AS user_group")
-    readers = materialize(visits.select("page", user_group, "user_id", "user_mean", "vector", "rated"))
-    keys = ("page", "user_group")
-    # The list of groups is tiny, so it is spread out before each of its rows grows into a whole page.
-    wanted = materialize(readers.select(*keys).distinct()).repartition(partitions, *keys)
-    copies = lookup(wanted, pages.select("page", "slot", "movie_id", "score", "vector"))
-
-    def multiply(users: pa.Table, page: pa.Table) -> pa.Table:
-        page = page.sort_by("slot")
-        user_vectors, movie_vectors = (
-            side["vector"].combine_chunks().flatten().to_numpy().reshape(-1, rank) for side in (users, page)
-        )
-        scores = user_vectors @ movie_vectors.T + page["score"].to_numpy()
-        rated = users["rated"].combine_chunks()
-        scores[rated.value_parent_indices().to_numpy(), rated.flatten().to_numpy()] = -np.inf
-        kept = min(k, len(page))
-        user, slot = np.arange(len(users)).repeat(kept), np.argpartition(scores, -kept)[:, -kept:].ravel()
-        unrated = np.isfinite(scores[user, slot])
-        user, slot = user[unrated], slot[unrated]
-        prediction = users["user_mean"].to_numpy()[user] + scores[user, slot]
-        return pa.table(
-            {"user_id": users["user_id"].take(user), "movie_id": page["movie_id"].take(slot), "prediction": prediction}
-        )
-
-    left, right = (side.repartition(partitions, *keys).groupBy(*keys) for side in (readers, copies))
-    return left.cogroup(right).applyInArrow(multiply, "user_id bigint, movie_id bigint, prediction double")
+
+def _bound(length: str, lengths: Sequence[float], ceilings: Sequence[float]) -> str:
+    """Return SQL for the line through the ``ceilings`` at ``lengths``, which the convex true ceiling cannot cross."""
+    slopes = np.diff(ceilings) / np.diff(lengths)
+    chords = (
+        f"{literal(ceiling + NOISE)} + ({length} - {literal(start)}) * {literal(slope)}"
+        for start, ceiling, slope in zip(lengths, ceilings, slopes)
+    )
+    return f"greatest({', '.join(chords)})"
+
+
+def _read_shelf(
+    readers: DataFrame, n_readers: int, ratings: DataFrame, shelf: DataFrame, lengths: Sequence[float]
+) -> DataFrame:
+    """Return the readers with their lists improved by the unrated movies of a shelf, whose size is bounded."""
+
+    def read(users: pa.Table, offered: pa.Table) -> pa.Table:
+        if not len(users):
+            return users.drop_columns(["rated", "task"])
+        vectors, movies, scores = (_matrix(users[name]) for name in ("vector", "movies", "scores"))
+        length, rated = np.linalg.norm(vectors, axis=1), users["rated"].combine_chunks()
+        raters, ranks = rated.value_parent_indices().to_numpy(), rated.flatten().to_numpy()
+        offered = offered.sort_by("rank")
+        for page in (offered.slice(start, page_size) for start in range(0, len(offered), page_size)):
+            ids, base, page_vectors = page["movie_id"].to_numpy(), page["score"].to_numpy(), _matrix(page["vector"])
+            ceilings = (base + np.outer(lengths, np.linalg.norm(page_vectors, axis=1))).max(axis=1)
+            hopeful = np.flatnonzero(np.interp(length, lengths, ceilings) + NOISE >= scores[:, -1])
+            slots = ranks - page["rank"][0].as_py()
+            on_page = np.flatnonzero((slots >= 0) & (slots < len(page)))
+            for group in np.split(hopeful, range(USERS_PER_GROUP, len(hopeful), USERS_PER_GROUP)):
+                offers = vectors[group] @ page_vectors.T
+                offers += base
+                seen = on_page[np.isin(raters[on_page], group)]
+                offers[np.searchsorted(group, raters[seen]), slots[seen]] = -np.inf
+                _accept(offers, ids, group, movies, scores)
+        lists = {"movies": as_lists(movies.T), "scores": as_lists(scores.T)}
+        return pa.table({name: users[name] for name in ("user_id", "user_mean", "vector")} | lists)
+
+    spark, page_size, groups = readers.sparkSession, PAGE_SIZE, math.ceil(n_readers / USERS_PER_GROUP)
+    tasks = max(math.ceil(groups / GROUPS_PER_TASK), min(groups, spark.sparkContext.defaultParallelism), 1)
+    on_shelf = with_stars(ratings).join(F.broadcast(shelf.select("movie_id", "rank")), "movie_id")
+    visits = readers.join(on_shelf.groupBy("user_id").agg(F.collect_set("rank").alias("rated")), "user_id", "left")
+    dealt = visits.withColumn("task", F.expr(f"int(pmod(xxhash64(user_id), {tasks}))"))
+    offered = F.broadcast(shelf.select("rank", "movie_id", "score", "vector"))
+    copies = spark.range(tasks).selectExpr("int(id) AS task").crossJoin(offered)
+    left, right = (side.repartitionById(tasks, "task").groupBy("task") for side in (dealt, copies))
+    return left.cogroup(right).applyInArrow(read, _READERS)
+
+
+def _accept(offers: np.ndarray, ids: np.ndarray, users: np.ndarray, movies: np.ndarray, scores: np.ndarray) -> None:
+    """Merge the ``offers`` of the movies ``ids`` into the lists of ``users``, in place; the smaller id wins a tie."""
+    k = scores.shape[1]
+    contends = offers >= scores[users, -1:]
+    if np.count_nonzero(contends) > 2 * k * len(users):
+        contends &= offers >= np.partition(offers, -k)[:, -k, None]
+    row, slot = np.divmod(np.flatnonzero(contends), len(ids))
+    changed = np.unique(users[row])
+    owners = np.concatenate([users[row], changed.repeat(k)])
+    all_movies = np.concatenate([ids[slot], movies[changed].ravel()])
+    all_scores = np.concatenate([offers[row, slot], scores[changed].ravel()])
+    order = np.lexsort((all_movies, -all_scores, owners))
+    best = order[np.searchsorted(owners[order], changed)[:, None] + np.arange(k)]
+    movies[changed], scores[changed] = all_movies[best], all_scores[best]
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1).copy()

@@ -1,10 +1,12 @@
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.models import recommend
+from starcast.models.additive import AdditiveModel, Recipe
 from starcast.models.evaluation import list_quality
 from starcast.models.latent import fit_latent
 from starcast.operators import similarity, similarity_tiles
@@ -90,6 +92,38 @@ def test_latent_lists_equal_scoring_every_unrated_movie(spark, odd_dir, monkeypa
     np.testing.assert_allclose(lists.prediction, expected.prediction)
 
 
+def test_a_user_stays_one_row_however_many_pages_they_read(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    tastes, traits, effects = rng.normal(size=(40, 2)), rng.normal(size=(60, 2)), rng.integers(3, size=60) / 2
+    # Without any taste, a third of the movies tie for the first place.
+    tastes[0] = 0
+    rated = {(user, int(movie)) for user in range(40) for movie in rng.choice(60, 58 if user == 1 else 5, False)}
+
+    def vectors(key, matrix):
+        rows = frame(spark, [(number, *row) for number, row in enumerate(matrix)], f"{key} bigint, x double, y double")
+        return rows.selectExpr(key, "array(x, y) AS vector")
+
+    tables = {
+        key: frame(spark, enumerate(values), f"{key} bigint, effect double")
+        for key, values in (("movie_id", effects), ("user_id", np.zeros(40)))
+    }
+    baseline = AdditiveModel(3.0, len(rated), Recipe.of(tables).terms, tables)
+    model = SimpleNamespace(baseline=baseline, rank=2)
+    model.users, model.movies = vectors("user_id", tastes), vectors("movie_id", traits)
+    movies = frame(spark, [(movie, None, None) for movie in range(60)], "movie_id bigint, title string, genres string")
+    stored, store = [], recommend.materialize
+    monkeypatch.setattr(recommend, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(recommend, "PAGE_SIZE", 1)
+    lists = recommend.recommend_latent(model, frame(spark, [(*pair, 3.0, 0) for pair in rated]), movies, k=3)
+
+    expected = []
+    for user, scores in enumerate(tastes @ traits.T + effects):
+        unrated = [movie for movie in np.argsort(-scores, kind="stable") if (user, movie) not in rated]
+        expected += [(user, place, movie, 3 + scores[movie]) for place, movie in enumerate(unrated[:3], 1)]
+    np.testing.assert_allclose(sorted(lists.collect()), expected)
+    assert max(table.count() for table in stored if "user_id" in table.columns) == len(tastes)
+
+
 def test_list_quality_counts_only_liked_movies_that_could_be_offered(spark):
     lists = frame(spark, [(1, 10), (1, 11), (2, 10), (3, 12)], "user_id bigint, movie_id bigint")
     train = frame(spark, [(1, 30, 2.0, 0), (1, 20, None, 0), (4, 10, 5.0, 0)])
