@@ -1,54 +1,73 @@
 """Refining the four effects by fitting each against all the others, again and again."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.sql import literal
 from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, AdditiveModel, Recipe
-from starcast.operators.joins import lookup
+from starcast.models.block_fitting import blocks_of
+from starcast.operators.rating_blocks import Block, BlockRows
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import discard, materialize
+from starcast.storage.scratch import materialize
 
-_MOVIE_SIDE = ("movie_id", "genres", "movie_age")
+
+class _Progress(NamedTuple):
+    """The names of each factor's ``latest`` stored effects, and of those that the users' were fitted against."""
+
+    mu: float
+    lam: float
+    latest: Mapping[str, str]
+    before_users: Mapping[str, str]
+
+    @property
+    def needs(self) -> set[tuple[str, str]]:
+        return {*self.latest.items(), *self.before_users.items()}
+
+    def without(self, factor: str) -> "_Progress":
+        """Return what ``factor`` is to be refitted against."""
+        others = {other: name for other, name in self.latest.items() if other != factor}
+        return self._replace(latest=others, before_users=others if factor == "user_id" else self.before_users)
+
+    def sums(self, block: Block, factors: Sequence[str]) -> dict[str, np.ndarray]:
+        """Return the block's number of ratings per value, and the sum of what the latest effects leave of them."""
+        rows = BlockRows(block)
+        residuals = rows["rating"] - self.mu
+        for other in self.latest:
+            residuals -= self.effects(block, other)[1].take(rows[other])
+        return {factor: np.array([rows.sums(factor), rows.sums(factor, residuals)]) for factor in factors}
+
+    def shrink(self, totals: np.ndarray) -> np.ndarray:
+        n_rows, residuals = totals
+        return np.array([n_rows, residuals / (n_rows + self.lam)])
+
+    def effects(self, block: Block, factor: str) -> np.ndarray:
+        """Return the number of ratings and the latest effect per value. A block derives those of its own users."""
+        earlier = self._replace(latest=self.before_users)
+        return block.totals(factor, self.latest[factor], lambda: self.shrink(earlier.sums(block, [factor])[factor]))
 
 
 def backfit(rows: DataFrame, lam: float = DEFAULT_LAMBDA, iterations: int = 10) -> AdditiveModel:
     """Start all effects at zero and refit them in order, ``iterations`` times.
 
     One iteration equals the ordinary fit, and many approach the joint ridge solution, in which the
-    order no longer matters. The movie, genres and age effects need only the totals per combination
-    of the three, so an iteration reads the ratings twice rather than four times.
+    order no longer matters. The ratings are shuffled once, however many iterations there are.
     """
     if iterations < 1:
         raise ValueError("backfitting needs at least one iteration")
-    rated = with_stars(rows)
-    n_rows, mu = rated.agg(F.count("*"), F.avg("rating")).collect()[0]
-    ratings = rated.selectExpr(*FACTORS, "1L AS n", f"rating - {literal(mu)} AS residual")
-    effects: dict[str, DataFrame] = {}
-
-    def refit(factor: str, source: DataFrame) -> None:
-        others = {other: effects[other] for other in _MOVIE_SIDE if other != factor and other in effects}
-        totals = _residual_totals(source, others, factor)
-        outdated = [effects[factor]] if factor in effects else []
-        effects[factor] = materialize(totals.selectExpr(factor, "n AS n_rows", f"residual / (n + {lam}D) AS effect"))
-        discard(*outdated)
-
-    pools = materialize(_residual_totals(ratings, {}, *_MOVIE_SIDE))
-    for _ in range(iterations):
-        refit("movie_id", pools)
-        refit("user_id", ratings)
-        discard(pools)
-        pools = materialize(_residual_totals(ratings, {"user_id": effects["user_id"]}, *_MOVIE_SIDE))
-        refit("genres", pools)
-        refit("movie_age", pools)
-    return AdditiveModel(mu, n_rows, Recipe.of(FACTORS, lam).terms, effects)
-
-
-def _residual_totals(source: DataFrame, effects: Mapping[str, DataFrame], *keys: str) -> DataFrame:
-    """Add up ``n`` and ``residual`` per ``keys``, taking ``effects`` off each rating's residual."""
-    tables = (table.selectExpr(factor, f"effect AS {factor}_effect") for factor, table in effects.items())
-    explained = " + ".join(f"{factor}_effect" for factor in effects) or "0"
-    grouped = lookup(source, *tables).groupBy(*keys)
-    return grouped.agg(F.expr("sum(n) AS n"), F.expr(f"sum(residual - n * ({explained})) AS residual"))
+    n_rows, mu = with_stars(rows).agg(F.count("*"), F.avg("rating")).collect()[0]
+    progress = _Progress(mu or 0.0, lam, {}, {})
+
+    def table(factor: str) -> DataFrame:
+        columns, needs = "n_rows bigint, effect double", progress.needs
+        return materialize(blocks.per_value(factor, lambda block: progress.effects(block, factor), columns, needs))
+
+    with blocks_of(FACTORS, rows) as blocks:
+        for factor in FACTORS * iterations:
+            others = progress.without(factor)
+            name = blocks.add_up(others.sums, [factor], others.needs, others.shrink)
+            progress = others._replace(latest={**others.latest, factor: name})
+            blocks.keep_only(progress.needs)
+        return AdditiveModel(mu, n_rows, Recipe.of(FACTORS, lam).terms, {factor: table(factor) for factor in FACTORS})

@@ -11,6 +11,7 @@ import pytest
 from starcast.functions.hashing import seeded_bucket
 from starcast.models import trees, tuning
 from starcast.models.additive import FACTORS
+from starcast.models.backfitting import backfit
 from starcast.models.block_fitting import blocks_of
 from starcast.models.latent import SEED, fit_latent
 from starcast.models.neighbours import fit_neighbours
@@ -163,3 +164,7 @@ def test_a_training_row_gets_the_effects_and_counts_of_the_other_folds(train):
         expected.append((row.rating, copies, *effects, *counts[:2]))
     found = [row[:7] for row in trees.TreeFeatures(train).training.collect()]
     np.testing.assert_allclose(sorted(found), sorted(np.float32(expected).tolist()), atol=1e-6)
+
+
+def test_backfitting(train):
+    assert_effects(backfit(train, iterations=2), true_effects(iterations=2))
