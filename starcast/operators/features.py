@@ -1,13 +1,18 @@
 """Columns that may explain a rating: the movie, the calendar, and user and movie activity."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions import calendar
 from starcast.functions.catalogue import release_year
 from starcast.operators.joins import lookup
+from starcast.operators.rating_blocks import Block, BlockRows, Columns, RatingBlocks, is_bulky
 from starcast.session import in_parallel
-from starcast.sources.tables import with_stars
+from starcast.sources.tables import ID_COLUMNS, with_stars
 from starcast.storage.scratch import materialize
 
 NUMERIC_FEATURES = ("user_count", "movie_count", "movie_age", "rating_month", "rating_hour")
@@ -68,6 +73,8 @@ def with_activity_counts(rows: DataFrame, counted_in: DataFrame | None = None) -
     The counts are aggregated and looked up, since a window would put a hot movie on one task.
     They are null for an id that ``counted_in`` lacks.
     """
+    if counted_in is None and is_bulky(rows):
+        return _counted_in_blocks(rows)
     counts = activity_counts(rows if counted_in is None else counted_in)
     return lookup(rows, *counts).select(*rows.columns, "user_count", "movie_count")
 
@@ -83,3 +90,22 @@ def with_all_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     joined = lookup(rated, movie_traits(movies), *activity_counts(rated))
     added = ("genres", "movie_age", "rating_month", "rating_hour", "user_count", "movie_count")
     return with_month_and_hour(with_movie_age(joined)).select(*ratings.columns, *added)
+
+
+def _counted_in_blocks(rows: DataFrame) -> DataFrame:
+    """Add both counts with one packed shuffle of ``rows``, where lookups would take two at every reading."""
+
+    def counts(block: Block, keys: Sequence[str]) -> dict[str, np.ndarray]:
+        return {key: BlockRows(block).sums(key)[None] for key in keys}
+
+    def count_per_row(block: Block, key: str) -> pa.Array:
+        (totals,) = block.totals(key, name, lambda: counts(block, [key])[key])
+        return pa.array(totals, mask=np.asarray(block.values(key).is_null())).take(block.column(key))
+
+    def counted(block: Block) -> Columns:
+        return [*map(block.original, columns), *(count_per_row(block, key) for key in ID_COLUMNS)]
+
+    blocks, columns = RatingBlocks(rows, ID_COLUMNS, merge_copies=False), rows.columns
+    name = blocks.add_up(counts, ID_COLUMNS)
+    schema = rows.schema.toNullable().add("user_count", "long").add("movie_count", "long")
+    return blocks.map(counted, schema, [(key, name) for key in ID_COLUMNS])

@@ -16,10 +16,11 @@ from starcast.models.block_fitting import blocks_of
 from starcast.models.latent import SEED, fit_latent
 from starcast.models.neighbours import fit_neighbours
 from starcast.operators import joins, skew
+from starcast.operators.features import with_activity_counts
 from starcast.operators.rating_blocks import BlockRows
 from starcast.storage.scratch import materialize
 from tests import brute_force
-from tests.frames import frame, physical_plan
+from tests.frames import bag, frame, physical_plan
 
 SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, genres string, movie_age int"
 HOT_USER = -(2**62)
@@ -168,3 +169,10 @@ def test_a_training_row_gets_the_effects_and_counts_of_the_other_folds(train):
 
 def test_backfitting(train):
     assert_effects(backfit(train, iterations=2), true_effects(iterations=2))
+
+
+def test_activity_counts_keep_every_row_and_are_null_for_a_null_id(spark):
+    rows = [*TRAIN, (None, 1, None, None, None, None), (HOT_USER, None, 1.0, 0, "A", 0)]
+    users, movies = (Counter(row[column] for row in rows if row[column] is not None) for column in (0, 1))
+    expected = Counter((*row, users.get(row[0]), movies.get(row[1])) for row in rows)
+    assert bag(with_activity_counts(frame(spark, rows, SCHEMA))) == expected
