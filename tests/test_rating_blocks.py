@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from starcast.functions.hashing import seeded_bucket
-from starcast.models import trees, tuning
+from starcast.models import selection, trees, tuning
 from starcast.models.additive import FACTORS
 from starcast.models.backfitting import backfit
 from starcast.models.block_fitting import blocks_of
@@ -176,3 +176,10 @@ def test_activity_counts_keep_every_row_and_are_null_for_a_null_id(spark):
     users, movies = (Counter(row[column] for row in rows if row[column] is not None) for column in (0, 1))
     expected = Counter((*row, users.get(row[0]), movies.get(row[1])) for row in rows)
     assert bag(with_activity_counts(frame(spark, rows, SCHEMA))) == expected
+
+
+def test_forward_selection(train, held_out):
+    steps = sorted(selection.forward_selection(train, held_out, ["user_id", "movie_id"]).collect())
+    order = sorted(["user_id", "movie_id"], key=lambda factor: true_error([(factor, 4.75)]))
+    assert [row.factor for row in steps] == [None, *order]
+    assert [row.rmse for row in steps] == pytest.approx([true_error(with_lambda(4.75, order[:n])) for n in range(3)])
