@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import permutations
 from statistics import mean, stdev
 
 import numpy as np
@@ -183,3 +184,8 @@ def test_forward_selection(train, held_out):
     order = sorted(["user_id", "movie_id"], key=lambda factor: true_error([(factor, 4.75)]))
     assert [row.factor for row in steps] == [None, *order]
     assert [row.rmse for row in steps] == pytest.approx([true_error(with_lambda(4.75, order[:n])) for n in range(3)])
+
+
+def test_every_order_of_the_factors(train, held_out):
+    expected = {">".join(order): true_error(with_lambda(4.75, order)) for order in permutations(FACTORS)}
+    assert dict(selection.order_errors(train, held_out).collect()) == pytest.approx(expected, abs=1e-12)
