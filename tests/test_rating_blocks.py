@@ -189,3 +189,11 @@ def test_forward_selection(train, held_out):
 def test_every_order_of_the_factors(train, held_out):
     expected = {">".join(order): true_error(with_lambda(4.75, order)) for order in permutations(FACTORS)}
     assert dict(selection.order_errors(train, held_out).collect()) == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_lambda_per_factor(train, held_out):
+    best = {"movie_id": 4.75, "user_id": 4.75}
+    for factor in best:
+        best[factor] = min((0, 2, 20), key=lambda lam: true_error((best | {factor: lam}).items()))
+    found = tuning.lambda_per_factor(train, held_out, (0, 2, 20), list(best), max_cycles=1).collect()
+    assert {row.factor: row.lam for row in found} == best and found[0].rmse == pytest.approx(true_error(best.items()))
