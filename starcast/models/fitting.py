@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions.sql import literal
 from starcast.models.additive import DEFAULT_LAMBDA, EVERY_ROW, FACTORS, AdditiveModel, Recipe
+from starcast.models.block_fitting import BlockFitter, Fit, blocks_of
 from starcast.operators.joins import lookup_wide
 from starcast.operators.partitions import gather_if_tiny
+from starcast.operators.rating_blocks import is_bulky
 from starcast.sources.tables import ID_COLUMNS, with_stars
 from starcast.storage.scratch import materialize, materialize_parts
 
@@ -268,8 +270,15 @@ class EffectFitter:
 def fit_additive(
     train: DataFrame, lam: float = DEFAULT_LAMBDA, factors: Sequence[str] = FACTORS, mu: float | None = None
 ) -> AdditiveModel:
-    """Fit one model with the same lambda for all ``factors``; lambda 0 gives plain mean residuals."""
-    return EffectFitter(train, mu).model(Recipe.of(factors, lam))
+    """Fit one model with the same lambda for all ``factors``; lambda 0 gives plain mean residuals.
+
+    A table too large for broadcast lookups is fitted in blocks, so that it is shuffled once and not in every pass.
+    """
+    recipe = Recipe.of(factors, lam)
+    if len(factors) > 1 and set(factors) <= set(train.columns) and is_bulky(train):
+        with blocks_of(factors, train) as blocks:
+            return BlockFitter(blocks, mu).model(Fit(recipe.terms))
+    return EffectFitter(train, mu).model(recipe)
 
 
 def _single_ratings(recipes: Iterable[Recipe]) -> dict[Recipe, _Totals]:

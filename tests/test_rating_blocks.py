@@ -14,6 +14,7 @@ from starcast.models import selection, trees, tuning
 from starcast.models.additive import FACTORS
 from starcast.models.backfitting import backfit
 from starcast.models.block_fitting import blocks_of
+from starcast.models.fitting import fit_additive
 from starcast.models.latent import SEED, fit_latent
 from starcast.models.neighbours import fit_neighbours
 from starcast.operators import joins, skew
@@ -197,3 +198,14 @@ def test_a_lambda_per_factor(train, held_out):
         best[factor] = min((0, 2, 20), key=lambda lam: true_error((best | {factor: lam}).items()))
     found = tuning.lambda_per_factor(train, held_out, (0, 2, 20), list(best), max_cycles=1).collect()
     assert {row.factor: row.lam for row in found} == best and found[0].rmse == pytest.approx(true_error(best.items()))
+
+
+def test_a_single_fit(train):
+    model = fit_additive(train, lam=0)
+    assert (model.n_rows, model.mu) == (len(TRAIN), pytest.approx(mean(row[2] for row in TRAIN)))
+    assert_effects(model, true_effects(lam=0))
+
+
+def test_a_fit_without_ratings_has_no_effects(train):
+    model = fit_additive(train.where("rating > 5"), factors=["movie_id", "user_id"])
+    assert (model.n_rows, model.mu, model.listing().count()) == (0, None, 0)
