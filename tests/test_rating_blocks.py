@@ -20,6 +20,7 @@ from starcast.models.neighbours import fit_neighbours
 from starcast.operators import joins, skew
 from starcast.operators.features import with_activity_counts
 from starcast.operators.rating_blocks import BlockRows
+from starcast.operators.splits import Splits
 from starcast.storage.scratch import materialize
 from tests import brute_force
 from tests.frames import bag, frame, physical_plan
@@ -209,3 +210,8 @@ def test_a_single_fit(train):
 def test_a_fit_without_ratings_has_no_effects(train):
     model = fit_additive(train.where("rating > 5"), factors=["movie_id", "user_id"])
     assert (model.n_rows, model.mu, model.listing().count()) == (0, None, 0)
+
+
+def test_the_final_model_is_centred_on_the_development_set(train, held_out):
+    model = tuning.final_model(Splits(train, held_out, None), 2)
+    assert_effects(model, true_effects(lam=2, mu=mean(row[2] for row in TRAIN + TEST)))
