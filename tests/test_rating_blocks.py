@@ -215,3 +215,9 @@ def test_a_fit_without_ratings_has_no_effects(train):
 def test_the_final_model_is_centred_on_the_development_set(train, held_out):
     model = tuning.final_model(Splits(train, held_out, None), 2)
     assert_effects(model, true_effects(lam=2, mu=mean(row[2] for row in TRAIN + TEST)))
+
+
+def test_the_tuned_model_takes_only_its_lambda_and_mean_from_the_test_set(train, held_out):
+    best = min(tuning.LAMBDAS, key=lambda lam: true_error(with_lambda(lam)))
+    model = tuning.tuned_model(Splits(train, held_out, None))
+    assert_effects(model, true_effects(lam=best, mu=mean(row[2] for row in TRAIN + TEST)))
