@@ -1,6 +1,6 @@
 """How the model's error depends on which ratings it was given: earlier years, or a share of all."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -8,55 +8,48 @@ from pyspark.sql import functions as F
 
 from starcast.functions.calendar import utc_year
 from starcast.functions.hashing import seeded_bucket
-from starcast.functions.sql import choose
-from starcast.functions.statistics import rmse
+from starcast.functions.sql import constant_rows
 from starcast.models.additive import DEFAULT_LAMBDA, FACTORS, Recipe
-from starcast.models.evaluation import TRIALS_PER_FIT, Trial, score_trials
-from starcast.models.fitting import EffectFitter
-from starcast.operators.partitions import union_all
+from starcast.models.block_fitting import BlockFitter, Fit, blocks_by_part
+from starcast.models.evaluation import TRIALS_PER_FIT, score_table
 from starcast.sources.tables import with_stars
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import discard, materialize
 
 CURVE_SEED = 5
 
+_YEAR_COLUMNS = {
+    "rating_year": "int",
+    "train_rows": "bigint",
+    "test_rows": "bigint",
+    "fallback_rows": "bigint",
+    "rmse": "double",
+    "baseline_rmse": "double",
+}
+
 
 def backtest_by_year(rows: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
     """Score every UTC year but the first with a model of all earlier years, fitting the years together."""
-    dated = materialize(with_stars(rows).select(*FACTORS, "rating", utc_year("ts").alias("rating_year")))
-    years = sorted(year for (year,) in dated.select("rating_year").distinct().collect())
-    fitter = EffectFitter(dated)
-    # Each year has its own row counts as well as its own sums, so it takes two columns.
-    batches = list(batched(years[1:], TRIALS_PER_FIT // 2)) or [()]
-    return union_all(_score_years(fitter, dated, batch, lam) for batch in batches)
+    dated, results = materialize(with_stars(rows).select(*FACTORS, "rating", utc_year("ts").alias("part"))), []
+    with blocks_by_part(FACTORS, dated) as blocks:
+        discard(dated)
+        fitter = BlockFitter(blocks)
+        years = tuple(fitter.parts)
+        fits = [Fit(Recipe.of(lam=lam).terms, years[:place], year) for place, year in enumerate(years) if place]
+        # Each year has its own row counts as well as its own sums, so it takes two columns.
+        for batch in batched(fits, TRIALS_PER_FIT // 2):
+            scores = fitter.scores([*batch, *(fit._replace(terms=()) for fit in batch)])
+            results += [(fit.scored, *own, mean.rmse) for fit, own, mean in zip(batch, scores, scores[len(batch) :])]
+    named = [dict(zip(_YEAR_COLUMNS, result)) for result in results] or [dict.fromkeys(_YEAR_COLUMNS)]
+    typed = (F.col(name).cast(data_type) for name, data_type in _YEAR_COLUMNS.items())
+    return constant_rows(rows.sparkSession, named).select(*typed).dropna(subset="rating_year")
 
 
 def errors_by_train_share(
     train: DataFrame, test: DataFrame, lam: float = DEFAULT_LAMBDA, seed: int = CURVE_SEED
 ) -> DataFrame:
     """Return the test error of models fitted on 1 to 10 ``tenths`` of ``train``; each share contains the last."""
-    bucketed = materialize(train.select(*FACTORS, "rating", seeded_bucket(seed, 10).alias("bucket")))
-    trials = [Trial({"tenths": tenths}, Recipe.of(lam=lam, subset=f"bucket < {tenths}")) for tenths in range(1, 11)]
-    return score_trials(EffectFitter(bucketed), test, trials).select("tenths", "train_rows", "fallback_rows", "rmse")
-
-
-def _score_years(fitter: EffectFitter, dated: DataFrame, years: Sequence[int], lam: float) -> DataFrame:
-    recipes = {year: Recipe.of(lam=lam, subset=f"rating_year < {year}") for year in years}
-    attached = fitter.attach(dated.where(F.col("rating_year").isin(*years)), recipes.values())
-
-    def of_own_year(sql: Callable[[Recipe], str], otherwise: str) -> str:
-        return choose("rating_year", {year: sql(recipe) for year, recipe in recipes.items()}, otherwise)
-
-    scored = attached.rows.selectExpr(
-        "rating_year",
-        "rating",
-        of_own_year(attached.train_rows, "0L") + " AS train_rows",
-        of_own_year(attached.fallback, "true") + " AS fallback",
-        of_own_year(attached.prediction, "0D") + " AS prediction",
-        of_own_year(attached.mean, "0D") + " AS mu",
-    )
-    return scored.groupBy("rating_year", "train_rows").agg(
-        F.count("*").alias("test_rows"),
-        F.count_if("fallback").alias("fallback_rows"),
-        rmse().alias("rmse"),
-        rmse("mu").alias("baseline_rmse"),
-    )
+    shares = train.select(*FACTORS, "rating", seeded_bucket(seed, 10).alias("part"))
+    rows = shares.union(test.select(*FACTORS, "rating", F.lit(10)))
+    fits = {tenths: Fit(Recipe.of(lam=lam).terms, tuple(range(tenths)), scored=10) for tenths in range(1, 11)}
+    with blocks_by_part(FACTORS, rows) as blocks:
+        return score_table(train.sparkSession, BlockFitter(blocks), "tenths", fits).drop("n_rows")

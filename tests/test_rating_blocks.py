@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from starcast.functions.hashing import seeded_bucket
-from starcast.models import selection, trees, tuning
+from starcast.models import backtests, selection, trees, tuning
 from starcast.models.additive import FACTORS
 from starcast.models.backfitting import backfit
 from starcast.models.block_fitting import blocks_of
@@ -221,3 +221,13 @@ def test_the_tuned_model_takes_only_its_lambda_and_mean_from_the_test_set(train,
     best = min(tuning.LAMBDAS, key=lambda lam: true_error(with_lambda(lam)))
     model = tuning.tuned_model(Splits(train, held_out, None))
     assert_effects(model, true_effects(lam=best, mu=mean(row[2] for row in TRAIN + TEST)))
+
+
+def test_each_year_is_scored_by_the_earlier_ones(train):
+    found = sorted(backtests.backtest_by_year(train).collect())
+    assert [row.rating_year for row in found] == [1971, 1972, 1973]
+    for year, row in enumerate(found, 1):
+        sets = [each for each in TRAIN if each[3] < year * YEAR], [each for each in TRAIN if each[3] == year * YEAR]
+        expected = (*map(len, sets), true_error(with_lambda(4.75), *sets), true_error([], *sets))
+        assert (row.train_rows, row.test_rows, row.rmse, row.baseline_rmse) == pytest.approx(expected, abs=1e-12)
+    assert backtests.backtest_by_year(train.where("ts = 0")).collect() == []
