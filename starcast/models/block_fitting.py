@@ -218,6 +218,9 @@ class BlockFitter:
 
         name = self._blocks.add_up(sums, list(heights), fitted.needs)
         self._places |= {step: (name, row) for step, row in rows.items()}
+        if not steps[0].earlier:
+            # Counts and plain sums are the same for every lambda, so all later passes read them.
+            self._blocks.deliver(name)
 
 
 def blocks_of(factors: Sequence[str], *sets: DataFrame) -> RatingBlocks:

@@ -4,7 +4,8 @@ Joining ratings to a movie table and then to a user table shuffles every rating
 all ratings of its users, so their sums are complete within one task and need never be stored or moved. The
 values of other factors, such as movies, are shared between blocks. They are hashed into shards, which add up
 the blocks' partial sums; a block is later sent the totals of just the values that it holds. So a pass
-shuffles a few packed numbers per block and value, and no rating.
+shuffles a few packed numbers per block and value, and no rating. Totals that many passes read can be delivered
+to the blocks once, and then stay there.
 
 A user with too many ratings for one block is spread over all of them, and is then shared like a movie.
 """
@@ -28,7 +29,7 @@ from starcast.operators.parcels import in_parcels, pack, pack_numbers, places_by
 from starcast.operators.partitions import broadcast_limit, estimated_bytes, union_all
 from starcast.operators.skew import hot_key_test
 from starcast.storage.buckets import bucket_labels
-from starcast.storage.scratch import discard, materialize, materialize_buckets
+from starcast.storage.scratch import discard, extend_buckets, materialize, materialize_buckets
 
 # What one task should hold. No result depends on it.
 BLOCK_RATINGS = 3_000_000
@@ -143,6 +144,7 @@ class RatingBlocks:
         self._key, self._types, self._labels = key, dict(rows.dtypes), bucket_labels(spark, n_blocks)
         self._hot_test = hot_key_test(rows, key, 4 * n_blocks)
         self._totals: dict[str, DataFrame] = {}
+        self._delivered: set[str] = set()
         self._numbers = count()
 
         def encode(parcels: pa.Table) -> pa.Table:
@@ -174,16 +176,21 @@ class RatingBlocks:
         def alone(stored: pa.Table) -> pa.Table:
             return with_mail(stored, stored.slice(0, 0))
 
-        def send(routes: pa.Table, totals: pa.Table) -> pa.Table:
-            return _table(_to_blocks(_records(routes), _records(totals)))
-
-        sent = [] if visitors is None else [self._visits(visitors)]
-        if (totals := self._read(needs)) is not None:
-            routes = self._shards.where("name = 'places'").groupBy("shard")
-            sent.append(routes.cogroup(totals.groupBy("shard")).applyInArrow(send, _RECORDS))
+        needs, sent = list(needs), [] if visitors is None else [self._visits(visitors)]
+        if (totals := self._read(need for need in needs if need[1] not in self._delivered)) is not None:
+            sent.append(self._mail(totals))
+        at_hand = sorted(self._delivered.intersection(name for _, name in needs))
+        blocks = self._blocks.where(F.col("name").isin("values", "rows", *at_hand)).groupBy("block")
         if not sent:
-            return self._blocks.groupBy("block").applyInArrow(alone, schema)
-        return self._blocks.groupBy("block").cogroup(union_all(sent).groupBy("block")).applyInArrow(with_mail, schema)
+            return blocks.applyInArrow(alone, schema)
+        return blocks.cogroup(union_all(sent).groupBy("block")).applyInArrow(with_mail, schema)
+
+    def deliver(self, name: str) -> None:
+        """Store each block's share of the named totals with the block, so that no later pass has to send them."""
+        if name in self._totals.keys() - self._delivered:
+            mail = self._mail(self._totals[name]).repartition(len(self._labels), "block")
+            self._blocks = extend_buckets(self._blocks, mail, "block")
+            self._delivered.add(name)
 
     def add_up(
         self,
@@ -278,6 +285,13 @@ class RatingBlocks:
         hot = hot.withColumns({"_is_hot": F.lit(True), "_block": self._block_of(*spread_by)})
         return cold.where(f"NOT ({self._hot_test})").unionByName(hot)
 
+    def _mail(self, totals: DataFrame) -> DataFrame:
+        def send(routes: pa.Table, of_shard: pa.Table) -> pa.Table:
+            return _table(_to_blocks(_records(routes), _records(of_shard)))
+
+        routes = self._shards.where("name = 'places'").groupBy("shard")
+        return routes.cogroup(totals.groupBy("shard")).applyInArrow(send, _RECORDS)
+
     def _visits(self, visitors: DataFrame) -> DataFrame:
         own_block = F.array(self._block_of(F.col(self._key).cast(self._types[self._key])))
         blocks = F.when(F.expr(self._hot_test or "false"), F.lit(self._labels)).otherwise(own_block)

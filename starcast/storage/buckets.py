@@ -34,11 +34,23 @@ def bucket_labels(spark: SparkSession, n_buckets: int) -> list[int]:
 
 def read_bucketed(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Scan a folder that ``write_bucketed`` wrote."""
+    with _entered(spark, path, schema, keys) as name:
+        return spark.table(name)
+
+
+def append_bucketed(rows: DataFrame, path: str, schema: str, keys: Sequence[str]) -> None:
+    """Add ``rows`` to the buckets of such a folder. Earlier scans of it do not see them."""
+    with _entered(rows.sparkSession, path, schema, keys) as name:
+        rows.write.insertInto(name)
+
+
+@contextmanager
+def _entered(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> Iterator[str]:
     layout = f"CLUSTERED BY ({', '.join(keys)}) INTO {int(files.read_text(spark, f'{path}/_buckets'))} BUCKETS"
     location = literal(files.qualified(spark, path))
     with _catalog_entry(spark) as name:
         spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {location}")
-        return spark.table(name)
+        yield name
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from starcast.storage import files
-from starcast.storage.buckets import read_bucketed, write_bucketed
+from starcast.storage.buckets import append_bucketed, read_bucketed, write_bucketed
 
 # The folders behind each scan that this module handed out. Nothing else is ever deleted.
 _folders: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
@@ -83,6 +83,15 @@ def materialize_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
     return stored
 
 
+def extend_buckets(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Add ``rows`` to a table from ``materialize_buckets``, and return a scan of the whole."""
+    (path,), schema = _folders[stored], ", ".join(map(" ".join, stored.dtypes))
+    append_bucketed(rows.select(*stored.columns), path, schema, [key])
+    extended = read_bucketed(stored.sparkSession, path, schema, [key])
+    _folders[extended] = [path]
+    return extended
+
+
 def scan_together(schema: StructType, *scans: DataFrame) -> DataFrame:
     """Append the columns in ``schema`` of several frames, as a single scan if this module returned them all."""
     if not all(scan in _folders for scan in scans):

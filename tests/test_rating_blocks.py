@@ -19,7 +19,7 @@ from starcast.models.latent import SEED, fit_latent
 from starcast.models.neighbours import fit_neighbours
 from starcast.operators import joins, skew
 from starcast.operators.features import with_activity_counts
-from starcast.operators.rating_blocks import BlockRows
+from starcast.operators.rating_blocks import BlockRows, RatingBlocks
 from starcast.operators.splits import Splits
 from starcast.storage.scratch import materialize
 from tests import brute_force
@@ -96,6 +96,24 @@ def train_is_never_joined(train, no_broadcast, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEY_SAMPLE", 1.0)
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Return a list that gains the arguments and the result of each call of a method of ``RatingBlocks``."""
+
+    def watch(name):
+        calls, method = [], getattr(RatingBlocks, name)
+
+        def watched(blocks, *args, **options):
+            result = method(blocks, *args, **options)
+            calls.append((args, result))
+            return result
+
+        monkeypatch.setattr(RatingBlocks, name, watched)
+        return calls
+
+    return watch
+
+
 pytestmark = pytest.mark.usefixtures("train_is_never_joined")
 
 
@@ -201,6 +219,15 @@ def test_a_lambda_per_factor(train, held_out):
     assert {row.factor: row.lam for row in found} == best and found[0].rmse == pytest.approx(true_error(best.items()))
 
 
+def test_no_grid_sends_the_movie_totals_to_the_blocks_again(train, held_out, calls_of):
+    passes, factors = calls_of("map"), ["movie_id", "user_id"]
+    cold = [rows.where(f"user_id != {HOT_USER}") for rows in (train, held_out)]
+    found = tuning.lambda_per_factor(*cold, (0, 2, 20), factors, max_cycles=1).collect()
+    sets = ([row for row in rows if row[0] != HOT_USER] for rows in (TRAIN, TEST))
+    assert found[0].rmse == pytest.approx(true_error([row[:2] for row in found], *sets), abs=1e-12)
+    assert len(passes) > 2 and not any("Exchange" in physical_plan(result) for _, result in passes)
+
+
 def test_a_single_fit(train):
     model = fit_additive(train, lam=0)
     assert (model.n_rows, model.mu) == (len(TRAIN), pytest.approx(mean(row[2] for row in TRAIN)))
