@@ -1,8 +1,10 @@
 """A Spark session set up for this library, and a way to keep it busy."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +22,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting in use: how many callers hold it, and its value before the first of them.
+_held: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_held_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SESSION_DEFAULTS``; without ``master``, spark-submit chooses it."""
@@ -27,6 +33,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def holding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Keep a setting until the last caller that holds it leaves. Other threads see it, so it may only affect speed."""
+    with _held_lock:
+        callers, earlier = _held.get((spark, key), (0, spark.conf.get(key, None)))
+        spark.conf.set(key, value)
+        _held[spark, key] = callers + 1, earlier
+    try:
+        yield
+    finally:
+        with _held_lock:
+            callers, earlier = _held.pop((spark, key))
+            if callers > 1:
+                _held[spark, key] = callers - 1, earlier
+            elif earlier is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier)
+
+
 def in_parallel[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Apply ``action`` to each item, submitting the independent Spark jobs side by side."""
     items = list(items)

@@ -35,11 +35,15 @@ class MergeTable:
         if not self._store.latest():
             self._write_snapshot(self._merged(rows))
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``rows`` into the table, atomically. Batch ids must rise, and each is applied at most once."""
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, unique_keys: bool = False) -> None:
+        """Merge ``rows`` into the table, atomically. Batch ids must rise, and each is applied at most once.
+
+        Rows that are known to have ``unique_keys`` need no merging with one another, and so no shuffle.
+        """
         if batch_id is None or not self.has_batch(batch_id):
             with self._store.new_version("changes" if batch_id is None else batch_label(batch_id)) as path:
-                self._merged(rows).write.parquet(path)
+                changes = rows.to(StructType.fromDDL(self.schema)) if unique_keys else self._merged(rows)
+                changes.write.parquet(path)
         if len(self._live_paths()[1]) >= MAX_PENDING_CHANGES:
             self.compact()
 

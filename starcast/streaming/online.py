@@ -1,20 +1,28 @@
 """An additive model that goes on learning from the live feed."""
 
+import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.sql import as_rows, literal
 from starcast.models.additive import AdditiveModel, Term
 from starcast.operators.features import with_movie_features
-from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
+from starcast.operators.skew import hot_key_test
+from starcast.session import holding
 from starcast.sources.tables import RATING_COLUMNS, SCHEMAS, with_stars
+from starcast.storage.buckets import bucket_labels
 from starcast.storage.merge_table import MergeTable, add_up, keep_greatest
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, materialize_buckets
 from starcast.streaming.jobs import FeedJob
 
+# The events that one task should hold. No result depends on it.
+LOT_EVENTS = 250_000
+# Lets a join leave its tables in their buckets, although it has further keys than the bucketed one.
+_JOIN_IN_PLACE = ("spark.sql.requireAllClusterKeysForCoPartition", "false")
+
 
 class OnlineModel(FeedJob):
     """Predicts each rated event, then adds it to the totals behind all effects of ``model``.
@@ -25,6 +33,9 @@ class OnlineModel(FeedJob):
     therefore never change the result. Running totals let one batch cover any number of periods at
     once. Mu stays fixed.
 
+    A batch is stored in lots that keep a period's events together, and stays there while the factors
+    learn. Only sums per value and period travel, to their running totals and back to their lot.
+
     The result logs each event's ``prediction`` and ``fallback``, beside the ``frozen_prediction``
     of the starting model.
     """
@@ -51,7 +62,9 @@ class OnlineModel(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # The log comes first: if the job stops in between, it says what the totals still lack.
         if not self._log.has_batch(batch_id):
-            self._log.upsert(self._replay(with_stars(batch)).withColumn("batch_id", F.lit(batch_id)), batch_id)
+            with holding(self.spark, *_JOIN_IN_PLACE):
+                logged = self._replay(with_stars(batch)).withColumn("batch_id", F.lit(batch_id))
+                self._log.upsert(logged, batch_id, unique_keys=True)
         self._totals.upsert(self._per_factor(self._log.read_batch(batch_id), "bigint(is_new)", "{}_change"), batch_id)
 
     def result(self) -> DataFrame:
@@ -78,22 +91,30 @@ class OnlineModel(FeedJob):
     def _replay(self, batch: DataFrame) -> DataFrame:
         """Return log rows for the batch's events, and for all logged ones from its earliest period on."""
         factors, period = self._start.factors, f"unix_seconds(received_at) DIV {self._period_seconds:d}"
-        (earliest,) = batch.selectExpr(f"min({period})").collect()[0]
+        batch = batch.selectExpr("event_id", *RATING_COLUMNS, f"{period} AS period")
+        (earliest,) = batch.selectExpr("min(period)").collect()[0]
         replayed = materialize(self._log.read().where(f"period >= {literal(earliest)}"))
         new = self._start.predict(with_movie_features(batch, self._movies)).selectExpr(
-            *("event_id", *RATING_COLUMNS, f"{period} AS period", "prediction AS frozen_prediction"),
+            *(*batch.columns, "prediction AS frozen_prediction"),
             *(f"string({factor}) AS {factor}_value" for factor in factors),
         )
-        cells = (f"struct({factor}_value AS value, period) AS {factor}_cell" for factor in factors)
+        lot, n_lots = _lots(union_all(rows.select("period") for rows in (batch, replayed)))
+
+        def in_lots(rows: DataFrame) -> DataFrame:
+            return materialize_buckets(rows.repartition(n_lots, "lot"), "lot", n_lots)
+
+        # An id's text is made again on reading, which is cheaper than moving it beside the id.
+        texts = {f"{factor}_value": F.col(factor).cast("string") for factor in factors if factor in RATING_COLUMNS}
         both = union_all([new, replayed.drop("prediction", "fallback")])
-        events = materialize(both.selectExpr("*", f"double({literal(self._start.mu)}) AS mu", *cells))
+        events = in_lots(both.drop(*texts).withColumn("lot", lot))
+        events = events.withColumns({**texts, "mu": F.expr(f"double({literal(self._start.mu)})")})
 
         current = self._totals.read_matching(self._per_factor(events, "0L", "0D"))
         undone = current.unionByName(self._per_factor(replayed, "-1L", "-{}_residual"))
         stored = materialize(self._totals.merge(undone.groupBy("factor", "value")))
         learned = {}
         for term in self._start.terms:
-            learned[term.factor] = materialize(self._learn(term, events, learned, stored))
+            learned[term.factor] = in_lots(self._learn(term, events, learned, stored))
         return self._log_rows(events, learned)
 
     def _per_factor(self, log: DataFrame, n_rows: str, residual: str) -> DataFrame:
@@ -106,25 +127,25 @@ class OnlineModel(FeedJob):
 
     @staticmethod
     def _learn(term: Term, events: DataFrame, earlier: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
-        """Per value and period: what its events add, and the effect ``before`` and ``after`` them."""
-        cell = f"{term.factor}_cell"
-        per_cell = _with_effects(events, earlier).groupBy(f"{cell}.value", f"{cell}.period")
+        """Per lot, value and period: the effect ``before`` and ``after`` that period's events in all lots."""
+        per_cell = _with_effects(events, earlier).groupBy("lot", F.col(f"{term.factor}_value").alias("value"), "period")
         added = per_cell.agg(F.count("*").alias("n_rows"), F.expr(f"sum({_residual(earlier)}) AS residual"))
         own = stored.where(f"factor = {literal(term.factor)}")
-        known = lookup(added, own.selectExpr("value", "n_rows AS stored_rows", "residual AS stored_residual"))
+        # The stored totals have no period, so they come first in every running total.
+        known = union_all([added, own.selectExpr("value", "n_rows AS stored_rows", "residual AS stored_residual")])
         so_far = "OVER (PARTITION BY value ORDER BY period)"
+        in_period = "OVER (PARTITION BY value ORDER BY period RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
         running = known.selectExpr(
-            "*",
-            f"coalesce(stored_rows, 0) + sum(n_rows) {so_far} AS all_rows",
-            f"coalesce(stored_residual, 0) + sum(residual) {so_far} AS all_residual",
+            *("lot", "value", "period"),
+            f"sum(n_rows) {in_period} AS new_rows",
+            f"sum(residual) {in_period} AS new_residual",
+            f"sum(coalesce(n_rows, stored_rows)) {so_far} AS all_rows",
+            f"coalesce(sum(stored_residual) {so_far}, 0) + sum(residual) {so_far} AS all_residual",
         )
-        return running.selectExpr(
-            f"{literal(term.factor)} AS factor",
-            "value",
-            "period",
-            "n_rows",
-            "residual",
-            f"if(all_rows > n_rows, (all_residual - residual) / (all_rows - n_rows + {term.lam}D), NULL) AS before",
+        before = f"(all_residual - new_residual) / (all_rows - new_rows + {term.lam}D)"
+        return running.where("lot IS NOT NULL").selectExpr(
+            *("lot", "value", "period"),
+            f"if(all_rows > new_rows, {before}, NULL) AS before",
             f"all_residual / (all_rows + {term.lam}D) AS after",
         )
 
@@ -140,6 +161,16 @@ class OnlineModel(FeedJob):
         return _with_effects(events, learned).withColumns({**computed, "is_new": F.isnull("batch_id")})
 
 
+def _lots(periods: DataFrame) -> tuple[Column, int]:
+    """Return an event's lot and the number of lots. A period with too many events for one lot is spread over all."""
+    spark = periods.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    n_lots = cores * max(math.ceil(periods.count() / LOT_EVENTS / cores), 1)
+    is_busy = hot_key_test(periods, "period", 2 * n_lots) or "false"
+    place = f"int(pmod(xxhash64(period, if({is_busy}, event_id, NULL)), {n_lots}))"
+    return F.expr(f"array({', '.join(map(str, bucket_labels(spark, n_lots)))})[{place}]"), n_lots
+
+
 def _residual(earlier: Iterable[str]) -> str:
     """Return SQL for what the ``earlier`` factors leave unexplained, once they have learned the event's period."""
     return " - ".join(["rating - mu", *(f"{factor}_after" for factor in earlier)])
@@ -147,10 +178,8 @@ def _residual(earlier: Iterable[str]) -> str:
 
 def _with_effects(events: DataFrame, learned: dict[str, DataFrame]) -> DataFrame:
     """Add each learned factor's effect as it stood before and after the event's period."""
-    tables = (
-        table.selectExpr("struct(value, period)", "before", "after").toDF(
-            f"{factor}_cell", f"{factor}_before", f"{factor}_after"
-        )
-        for factor, table in learned.items()
-    )
-    return lookup(events, *tables)
+    for factor, table in learned.items():
+        cells = table.toDF("_lot", "_value", "_period", f"{factor}_before", f"{factor}_after").hint("shuffle_hash")
+        same_cell = F.expr(f"lot = _lot AND {factor}_value <=> _value AND period <=> _period")
+        events = events.join(cells, same_cell, "left").drop("_lot", "_value", "_period")
+    return events
