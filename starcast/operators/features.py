@@ -28,9 +28,15 @@ def movie_traits(movies: DataFrame) -> DataFrame:
     return movies.select("movie_id", "genres", release_year("title").alias("release_year"))
 
 
-def with_movie_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add ``genres`` and ``movie_age``. Titles are parsed once per movie and never join the ratings."""
-    return with_movie_age(lookup(ratings, movie_traits(movies))).select(*ratings.columns, "genres", "movie_age")
+def with_movie_features(ratings: DataFrame, movies: DataFrame, keep_ts: bool = True) -> DataFrame:
+    """Add ``genres`` and ``movie_age``. Titles are parsed once per movie and never join the ratings.
+
+    ``ts`` compresses worst of all columns. Without ``keep_ts`` it is dropped, and only its year goes through the join.
+    """
+    if keep_ts:
+        return with_movie_age(lookup(ratings, movie_traits(movies))).select(*ratings.columns, "genres", "movie_age")
+    joined = lookup(ratings.withColumn("_year", calendar.utc_year("ts")).drop("ts"), movie_traits(movies))
+    return joined.select(*ratings.drop("ts").columns, "genres", F.expr("_year - release_year AS movie_age"))
 
 
 def with_movie_age(rows: DataFrame) -> DataFrame:

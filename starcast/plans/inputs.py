@@ -1,5 +1,6 @@
 """The prepared inputs that several jobs start from."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -26,14 +27,14 @@ def rated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(with_stars(read_table(spark, data_dir, "ratings")))
 
 
-def factor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_rows(spark: SparkSession, data_dir: str, keep_ts: bool = True) -> DataFrame:
     """Return ``rated_rows`` with ``genres`` and ``movie_age``, which complete the model's factors."""
-    return with_movie_features(rated_rows(spark, data_dir), read_table(spark, data_dir, "movies"))
+    return with_movie_features(rated_rows(spark, data_dir), read_table(spark, data_dir, "movies"), keep_ts)
 
 
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store ``factor_rows`` for a fit, which reads them several times."""
-    return materialize(factor_rows(spark, data_dir))
+def model_rows(spark: SparkSession, data_dir: str, keep_ts: bool = True) -> DataFrame:
+    """Store ``factor_rows`` for a fit, which reads them several times and has no use for ``ts`` itself."""
+    return materialize(factor_rows(spark, data_dir, keep_ts))
 
 
 def model_splits(spark: SparkSession, data_dir: str) -> Splits:
@@ -65,7 +66,7 @@ def published_model(spark: SparkSession, data_dir: str, model_dir: str | None) -
     """
     store = ModelStore(spark, output_folder(spark, model_dir))
     if store.is_empty():
-        store.publish(fit_additive(model_rows(spark, data_dir)))
+        store.publish(fit_additive(model_rows(spark, data_dir, keep_ts=False)))
     model = store.load()
     if tuple(model.factors) != FACTORS:
         raise ValueError(f"the model in {model_dir} has the factors {model.factors}, but this job needs {FACTORS}")

@@ -23,7 +23,7 @@ from starcast.storage.versions import publish
 def publish_rating_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the four-effect model on all ratings, publish it atomically, and list it as read back."""
     store = ModelStore(spark, output_folder(spark, model_dir))
-    store.publish(fit_additive(model_rows(spark, data_dir)))
+    store.publish(fit_additive(model_rows(spark, data_dir, keep_ts=False)))
     return store.load().listing_with_mean()
 
 
@@ -94,7 +94,7 @@ def refit_effect_drift(spark: SparkSession, data_dir: str, model_dir: str | None
     """Show how far the published effects would move in a refit on history plus feed, to decide if one is due."""
     ratings, movies = ratings_and_movies(spark, data_dir)
     events = read_table(spark, data_dir, "rating_feed").dropDuplicates(["event_id"]).select(*ratings.columns)
-    refit = fit_additive(materialize(with_movie_features(ratings.union(events), movies)))
+    refit = fit_additive(materialize(with_movie_features(ratings.union(events), movies, keep_ts=False)))
     return effect_drift(published_model(spark, data_dir, model_dir), refit)
 
 

@@ -175,11 +175,14 @@ def _write_options(rows: DataFrame) -> dict[str, str]:
     """Try dictionary encoding only where values repeat; on ids, times and sums it costs much and gains nothing.
 
     A binary value may be a packed block of megabytes, so tables with any check their size from the first row on.
+    Tables of single ratings are long and nearly all numbers, on which the default codec saves little.
     """
     repeating = (name for name, data_type in rows.dtypes if data_type in ("string", "int") or name == "rating")
     exceptions = {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
     if "binary" in dict(rows.dtypes).values():
         exceptions["parquet.page.size.row.check.min"] = "1"
+    if "rating" in rows.columns:
+        exceptions |= {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
     return {"parquet.enable.dictionary": "false", **exceptions}
 
 
