@@ -1,8 +1,11 @@
 """Jobs must not store or move more of the ratings than they read."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
-from starcast.plans import inputs, serving, serving_sql
+from starcast.operators import features
+from starcast.plans import inputs, learners, serving, serving_sql
+from starcast.storage.scratch import materialize_parts
 from tests.compare import assert_same_table, run_sql
 
 
@@ -19,3 +22,28 @@ def test_both_fits_of_a_drift_report_store_compressed_ratings_without_their_time
     assert_same_table(drift.toArrow(), run_sql(serving_sql.REFIT_EFFECT_DRIFT, odd_dir))
     assert [footer.row_group(0).column(0).compression for footer in footers] == ["ZSTD", "ZSTD"]
     assert not any("ts" in footer.schema.names for footer in footers)
+
+
+def test_parts_are_written_side_by_side_instead_of_sorted(spark, monkeypatch):
+    open_files, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    parts = materialize_parts(spark.range(10).selectExpr("id", "int(id % 2) AS part"), "part", ([0], [1]))
+    assert [sorted(row.id for row in part.collect()) for part in parts] == [[0, 2, 4, 6, 8], [1, 3, 5, 7, 9]]
+    assert len(open_files) == 1 and open_files[0] > len(parts)
+
+
+def test_the_linear_model_counts_activity_on_just_the_columns_that_it_needs(spark, odd_dir, monkeypatch):
+    moved, count = [], features.with_activity_counts
+
+    def watched(rows):
+        moved.append(set(rows.columns))
+        return count(rows)
+
+    monkeypatch.setattr(features, "with_activity_counts", watched)
+    assert learners.linear_rating_model(spark, odd_dir).count() == 6
+    assert moved == [{"user_id", "movie_id", "rating", "movie_age", "rating_month", "rating_hour"}]
