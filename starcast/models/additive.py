@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.sql import constant_rows, literal
 from starcast.functions.statistics import without_noise
+from starcast.operators.block_joins import lookup_in_blocks, suits_blocks
 from starcast.operators.joins import lookup
 from starcast.operators.partitions import union_all
 from starcast.sources.tables import with_stars
@@ -82,9 +83,12 @@ class AdditiveModel:
 
         Adds ``mu``, one ``<factor>_effect`` each (null if missing), the unclipped ``prediction``,
         ``fallback`` where that is mu alone, and ``partial_prediction``: mu plus the known effects.
+        A stored table about as long as the train set gets its effects in blocks, with one packed shuffle.
         """
         names = [f"{factor}_effect" for factor in self.factors]
-        tables = (self.effects[factor].selectExpr(factor, f"effect AS {factor}_effect") for factor in self.factors)
+        tables = [self.effects[factor].selectExpr(factor, f"effect AS {factor}_effect") for factor in self.factors]
+        if not more_lookups and suits_blocks(rows, *tables) and 2 * rows.count() > self.n_rows:
+            rows, tables = lookup_in_blocks(rows, *tables), []
         mu = f"double({literal(self.mu)})"
         total = " + ".join([mu, *names])
         return lookup(rows, *tables, *more_lookups).selectExpr(

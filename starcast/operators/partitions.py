@@ -25,6 +25,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from files without any shuffle, so that reading them again costs little."""
+    if rows.isStreaming:
+        return False
+    waiting = [rows._jdf.queryExecution().optimizedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() not in ("Project", "Filter", "Union", "LogicalRelation"):
+            return False
+        waiting += map(node.children().apply, range(node.children().size()))
+    return True
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan too small to occupy them all; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

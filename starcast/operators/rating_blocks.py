@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcast.operators.joins import lookup
 from starcast.operators.parcels import in_parcels, pack, pack_numbers, places_by_value, unpack, unpack_numbers
 from starcast.operators.partitions import broadcast_limit, estimated_bytes, union_all
 from starcast.operators.skew import hot_key_test
@@ -90,7 +91,9 @@ class Block:
         """Return how many of them, from the first on, belong to this block alone."""
         return sum(record.size for record in self._records[factor, "values"] if record.shard == _NONE)
 
-    def totals(self, factor: str, name: str, own: Callable[[], np.ndarray], row: int | None = None) -> np.ndarray:
+    def totals(
+        self, factor: str, name: str, own: Callable[[], np.ndarray] | None, row: int | None = None
+    ) -> np.ndarray:
         """Return totals over all blocks, or one ``row`` of them; ``own`` computes those of the block's own values."""
         n_own, received = self.own_size(factor), self._records[factor, name]
         parts = [own()[..., :n_own]] if n_own else []
@@ -218,8 +221,11 @@ class RatingBlocks:
             self._totals[name] = materialize(self._shards.groupBy("shard").cogroup(parts).applyInArrow(total, _RECORDS))
         return name
 
-    def evaluate(self, factor: str, expressions: Sequence[str]) -> str:
-        """Store SQL ``expressions`` of the factor's shared values as if they were totals, and return their name."""
+    def evaluate(self, factor: str, expressions: Sequence[str], table: DataFrame | None = None) -> str:
+        """Store SQL ``expressions`` of the factor's shared values as if they were totals, and return their name.
+
+        They may also read the columns of a ``table`` that has at most one row per value.
+        """
         name = f"totals_{next(self._numbers)}"
 
         def listed(records: pa.Table) -> pa.Table:
@@ -233,6 +239,8 @@ class RatingBlocks:
 
         schema = f"shard int, place bigint, {factor} {self._types[factor]}"
         values = self._shared_values(factor).groupBy("shard").applyInArrow(listed, schema)
+        if table is not None:
+            values = lookup(values, table)
         numbers = values.selectExpr("shard", "place", *(f"{sql} AS row_{row}" for row, sql in enumerate(expressions)))
         self._totals[name] = materialize(numbers.groupBy("shard").applyInArrow(packed, _RECORDS))
         return name

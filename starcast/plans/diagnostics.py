@@ -21,7 +21,8 @@ def predict_test_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularized_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model's error on the train set it was fitted on with its error on the test set."""
     train, test, _ = model_splits(spark, data_dir)
-    return error_summary(fit_additive(train).predict(labelled({"train": train, "test": test})), "split")
+    both = labelled({"train": train, "test": test}).drop("ts")
+    return error_summary(fit_additive(train).predict(both), "split")
 
 
 @frees_scratch

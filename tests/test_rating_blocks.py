@@ -234,6 +234,19 @@ def test_a_single_fit(train):
     assert_effects(model, true_effects(lam=0))
 
 
+def test_scoring_the_whole_train_set_with_unseen_and_null_keys(spark, train):
+    rows = [*TRAIN, *TEST, (None, 1, 3.0, 0, "", 1), (HOT_USER, None, None, None, "unseen", 99)]
+    effects, mu, expected = true_effects(), mean(row[2] for row in TRAIN), {}
+    for row, named in zip(rows, as_dicts(rows)):
+        found = [effects[factor].get(named[factor]) for factor in FACTORS]
+        expected[row] = (*found, mu if None in found else mu + sum(found), None in found)
+    scored = fit_additive(train).predict(materialize(frame(spark, rows, SCHEMA)))
+    added = (*(f"{factor}_effect" for factor in FACTORS), "prediction", "fallback")
+    results = [(row[:6], row[6:]) for row in scored.select(*train.columns, *added).collect()]
+    assert Counter(row for row, _ in results) == Counter(rows)
+    assert all(numbers == pytest.approx(expected[row], abs=1e-12) for row, numbers in results)
+
+
 def test_a_fit_without_ratings_has_no_effects(train):
     model = fit_additive(train.where("rating > 5"), factors=["movie_id", "user_id"])
     assert (model.n_rows, model.mu, model.listing().count()) == (0, None, 0)
