@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.statistics import without_noise
 from starcast.models import tuning
+from starcast.models.additive import FACTORS
+from starcast.models.block_fitting import blocks_of
 from starcast.models.fitting import fit_additive
 from starcast.operators.splits import covered_holdout
 from starcast.plans.inputs import factor_rows, model_splits
@@ -58,5 +60,7 @@ def explain_validation_predictions(spark: SparkSession, data_dir: str) -> DataFr
 def refit_on_development(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``final_validation``, but refit the effects on the train and test rows together."""
     splits = model_splits(spark, data_dir)
-    lam = tuning.best_lambda(tuning.lambda_sweep(splits.train, splits.test))
-    return tuning.validation_report(fit_additive(splits.development, lam), splits.validation)
+    with blocks_of(FACTORS, splits.train, splits.test) as blocks:
+        lam = tuning.best_lambda(tuning.lambda_sweep(splits.train, splits.test, blocks=blocks))
+        model = fit_additive(splits.development, lam, blocks=blocks)
+    return tuning.validation_report(model, splits.validation)

@@ -21,6 +21,7 @@ from starcast.operators import joins, skew
 from starcast.operators.features import with_activity_counts
 from starcast.operators.rating_blocks import BlockRows, RatingBlocks
 from starcast.operators.splits import Splits
+from starcast.plans import tuning as tuning_jobs
 from starcast.storage.scratch import materialize
 from tests import brute_force
 from tests.frames import bag, frame, physical_plan
@@ -263,6 +264,17 @@ def test_the_tuned_model_takes_only_its_lambda_and_mean_from_the_test_set(train,
     assert_effects(model, true_effects(lam=best, mu=mean(row[2] for row in TRAIN + TEST)))
 
 
+def test_a_refit_on_the_development_set_uses_the_blocks_of_its_sweep(spark, train, held_out, calls_of, monkeypatch):
+    stored, validation = calls_of("__init__"), invented_ratings(3, 100, 44, 33)
+    splits = Splits(train, held_out, frame(spark, validation, SCHEMA))
+    monkeypatch.setattr(tuning_jobs, "model_splits", lambda *_: splits)
+    (report,) = tuning_jobs.refit_on_development(spark, "").collect()
+    best = min(tuning.LAMBDAS, key=lambda lam: true_error(with_lambda(lam)))
+    expected = best, mean(row[2] for row in TRAIN + TEST), true_error(with_lambda(best), TRAIN + TEST, validation)
+    assert (report.lam, report.mu, report.rmse) == pytest.approx(expected, abs=1e-12)
+    assert len(stored) == 1
+
+
 def test_each_year_is_scored_by_the_earlier_ones(train):
     found = sorted(backtests.backtest_by_year(train).collect())
     assert [row.rating_year for row in found] == [1971, 1972, 1973]
