@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 # A task packs its rows whenever it has gathered this much.
 GATHERED_BYTES = 48 * 2**20
 
+_IN_BYTE_PLANES = (pa.int32(), pa.int64(), pa.float32())
+
 
 def pack(table: pa.Table) -> bytes:
-    """Return ``table`` as one parcel."""
-    sink = pa.BufferOutputStream()
-    pq.write_table(table, sink, compression="zstd", write_statistics=False)
+    """Return ``table`` as one parcel.
+
+    The more parcels a table is cut into, the less its ids and times repeat within one, and the more a dictionary
+    of them costs. So their like bytes are put together instead, which takes the same room at any size.
+    """
+    planes = {field.name: "BYTE_STREAM_SPLIT" for field in table.schema if field.type in _IN_BYTE_PLANES}
+    others, sink = [name for name in table.column_names if name not in planes], pa.BufferOutputStream()
+    encodings = {"use_dictionary": others, "column_encoding": planes}
+    pq.write_table(table, sink, compression="zstd", write_statistics=False, **encodings)
     return sink.getvalue().to_pybytes()
 
 
