@@ -17,3 +17,12 @@ def test_a_parcel_keeps_nulls_and_extremes_of_every_type():
     table = pa.table({**numbers, "id": [-(2**63), None, 2**63 - 1], "text": ["", None, "A"], "list": [[1.5], None, []]})
     for rows in (table, table.slice(1, 1), table.slice(0, 0)):
         assert parcels.unpack([parcels.pack(rows)]).to_pydict() == rows.to_pydict()
+
+
+def test_sorted_parcels_hold_the_same_rows_in_less_room(spark):
+    columns = "xxhash64(pmod(hash(id), 2000)) AS user_id", "int(id % 2) AS lot"
+    rows = spark.range(40_000, numPartitions=1).selectExpr(*columns)
+    plain, ordered = (dict(parcels.in_parcels(rows, "lot", key).collect()) for key in (None, "user_id"))
+    for lot in (0, 1):
+        assert parcels.unpack([ordered[lot]]).equals(parcels.unpack([plain[lot]]).sort_by("user_id"))
+        assert len(ordered[lot]) < len(plain[lot]) / 2

@@ -264,6 +264,12 @@ def test_the_tuned_model_takes_only_its_lambda_and_mean_from_the_test_set(train,
     assert_effects(model, true_effects(lam=best, mu=mean(row[2] for row in TRAIN + TEST)))
 
 
+def test_the_tuned_model_adds_up_the_movies_once_for_its_sweep_and_its_final_fit(train, held_out, calls_of):
+    passes = calls_of("add_up")
+    tuning.tuned_model(Splits(train, held_out, None))
+    assert sum("movie_id" in factors for (_, factors, *_), _ in passes) == 1
+
+
 def test_a_refit_on_the_development_set_uses_the_blocks_of_its_sweep(spark, train, held_out, calls_of, monkeypatch):
     stored, validation = calls_of("__init__"), invented_ratings(3, 100, 44, 33)
     splits = Splits(train, held_out, frame(spark, validation, SCHEMA))
