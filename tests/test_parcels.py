@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from starcast.operators import parcels
+from tests.frames import bag
 
 
 @pytest.mark.parametrize("n_rows", [5_000, 100_000])
@@ -26,3 +27,10 @@ def test_sorted_parcels_hold_the_same_rows_in_less_room(spark):
     for lot in (0, 1):
         assert parcels.unpack([ordered[lot]]).equals(parcels.unpack([plain[lot]]).sort_by("user_id"))
         assert len(ordered[lot]) < len(plain[lot]) / 2
+
+
+def test_packed_rows_reach_the_partitions_of_a_plain_repartition(spark):
+    rows = spark.range(500).selectExpr("nullif(id % 90, 3) AS user_id", "id % 4 / 2D AS rating", "'A' AS genres")
+    keys = "user_id", "rating"
+    packed, plain = parcels.repartition_packed(rows, 7, *keys), rows.repartition(7, *keys)
+    assert bag(packed.selectExpr("*", "spark_partition_id()")) == bag(plain.selectExpr("*", "spark_partition_id()"))

@@ -189,6 +189,10 @@ def test_a_training_row_gets_the_effects_and_counts_of_the_other_folds(train):
     np.testing.assert_allclose(sorted(found), sorted(np.float32(expected).tolist()), atol=1e-6)
 
 
+def test_the_training_rows_of_trees_are_not_shuffled_one_by_one(train):
+    assert "hashpartitioning(user_id" not in physical_plan(trees.TreeFeatures(train).training)
+
+
 def test_backfitting(train):
     assert_effects(backfit(train, iterations=2), true_effects(iterations=2))
 
